@@ -5,6 +5,8 @@ import pytest
 
 from tests.warehouses import awkward_tables, write_warehouse
 from tillcast.session import build_session
+from tillcast.sources import keyed_table
+from tillcast.sources.folders import create_marker
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +64,19 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next write to the named table stop after its data is written but not yet marked."""
+
+    def arm(table: str) -> None:
+        def stop_once(spark, path: str) -> None:
+            if f"/{table}/_commits/" not in path:
+                return create_marker(spark, path)
+            monkeypatch.setattr(keyed_table, "create_marker", create_marker)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(keyed_table, "create_marker", stop_once)
+
+    return arm

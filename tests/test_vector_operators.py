@@ -85,6 +85,12 @@ def test_adapting_moves_centroids_by_their_remembered_weight(spark):
     assert (adapted.centroids.tolist(), adapted.sizes.tolist()) == ([[5], [100]], [4, 3])
 
 
+def test_a_deserted_centroid_restarts_on_the_worst_fit(spark):
+    model = SegmentModel(Scaler(["x"], [0.0], [1.0]), np.array([[0.0], [100.0]]), np.array([4, 6]))
+    revived = model.revived_on(spark.createDataFrame([(1,), (-11,)], "x long"))
+    assert (revived.centroids.tolist(), revived.sizes.tolist()) == ([[0], [-11]], [4, 1])
+
+
 def test_inertia_and_silhouette_on_a_line(spark):
     frame = points(spark, [0, 1, 4, 6], side=list("aabb"), labels=[[0], [0], [1], [1]])
     assert sorted(inertia(frame, "side").collect()) == [("a", 2, 0.5), ("b", 2, 2.0)]

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.operators.feature_table import Scaler
 from tillcast.operators.kmeans import DEFAULT_SEARCH, Clustering, Search, assign, fit_kmeans, refine
@@ -37,6 +38,17 @@ class SegmentModel:
         centroids = self.centroids + pull[:, None] * (seen.means - self.centroids)
         return SegmentModel(self.scaler, centroids, sizes)
 
+    def revived_on(self, table: DataFrame) -> "SegmentModel":
+        """Move centroids that no row is nearest to onto the rows that other segments fit worst."""
+        worst_fit = F.max(F.struct("distance", "vector"))
+        outermost = dict(self.score(table).groupBy("cluster").agg(worst_fit).collect())
+        deserted = [cluster for cluster in range(len(self.centroids)) if cluster not in outermost]
+        misfits = [row for row in sorted(outermost.values(), reverse=True) if row.distance > 0]
+        centroids, sizes = self.centroids.copy(), self.sizes.copy()
+        for cluster, misfit in zip(deserted, misfits, strict=False):
+            centroids[cluster], sizes[cluster] = misfit.vector, 1
+        return SegmentModel(self.scaler, centroids, sizes)
+
 
 def segment(
     table: DataFrame,

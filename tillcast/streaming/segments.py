@@ -52,7 +52,8 @@ def stream_online_segments(
 
     The first micro-batch with enough different stores founds the segments and fixes the scaling.
     Each later one pulls the centres towards the stores it touched, after the past has been
-    discounted to the share ``memory``. Segments keep their numbers, and nothing is refitted.
+    discounted to the share ``memory``. Segments keep their numbers, and nothing is refitted. A
+    centre that all stores have left starts again at the store that fits its segment worst.
 
     Only ratios and category shares are used. Totals grow as long as the stream runs, and would
     make every store drift for that reason alone.
@@ -69,7 +70,7 @@ def stream_online_segments(
         if model and len(model.centroids) >= k:
             stores = materialize(features_for(model, ledger, stream.warehouse))
             active = materialize(stores.join(touched, "store_id", "left_semi"))
-            saved.save(model.adapted_to(active, memory), batch)
+            saved.save(model.adapted_to(active, memory).revived_on(stores), batch)
         else:
             stores = materialize(features_from_ledger(ledger, stream.warehouse))
             features = [*RATIOS, *share_features(stores)]
