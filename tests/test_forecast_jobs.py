@@ -10,6 +10,7 @@ from tests.comparing import assert_same_table, csv_rows, only_run, sql_rows
 from tests.slow_model import SlowModel, days_after, series_by, weights_of
 from tests.warehouses import calendar, day, product, write_warehouse
 from tillcast.plans import backtests, demand, forecasts
+from tillcast.plans.backtests_sql import WEEKDAY_BASELINE_BACKTEST
 from tillcast.plans.daily_series_sql import (
     DAILY_CATEGORY_UNITS,
     DAILY_SALES,
@@ -227,6 +228,31 @@ def test_store_backtest_accuracy(spark, source):
             assert_scores(row, SlowModel(train), actuals)
 
 
+def test_skill_compares_model_and_baseline_on_the_same_days(spark, source):
+    series = series_by(source, DAILY_STORE_UNITS, "store_id")
+    held_out = grouped(sql_rows(source, WEEKDAY_BASELINE_BACKTEST), "store_id")
+    found = {row.store_id: row for row in backtests.store_forecast_skill(spark, source).collect()}
+    assert set(found) == set(held_out)
+    for store in some_long(series, min_days=LONG + 30):
+        slow = SlowModel({ds: y for ds, y in series[store].items() if ds < held_out[store][0]["ds"]})
+        reach = days_after(slow.days[-1], 30)
+        days = [row for row in held_out[store] if row["ds"] in reach and row["error"] is not None]
+        model = np.mean([abs(row["y"] - slow.predict([row["ds"]])) for row in days])
+        baseline = np.mean([row["abs_error"] for row in days])
+        expected = len(days), model, baseline, 1 - model / baseline
+        assert found[store][1:] == pytest.approx(expected, abs=0.01)
+
+
+def test_forecast_vs_actual(spark, source):
+    series = category_series(source)
+    found = grouped(backtests.forecast_vs_actual(spark, source).collect(), "category")
+    for category, days in series.items():
+        assert [(row.ds, row.y) for row in found[category]] == list(days.items())[-30:]
+    for category in some_long(series, 3, LONG + 30):
+        slow = SlowModel(dict(list(series[category].items())[:-30]))
+        slow.assert_predicts([r for r in found[category] if r.ds in days_after(slow.days[-1], 30)])
+
+
 def test_rolling_origin_backtest(spark, source):
     series = category_series(source)
     latest, checked = max(map(max, series.values())), some_long(series, 2)

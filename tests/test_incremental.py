@@ -10,7 +10,7 @@ from tests.warehouses import as_table, deliveries
 from tillcast.plans.forecasts import store_forecast
 from tillcast.plans.incremental import StoreDailySales, StoreForecasts
 from tillcast.plans.scopes_sql import PRICED_LINES, WITH_STORE
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import KeyedTable, TotalsTable
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -32,12 +32,14 @@ def test_upserts_replace_by_key_and_take_a_name_once(spark, tmp_path):
     assert dict(table.read().collect()) == {"c": 5}
 
 
-def test_totals_add_up_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+@pytest.mark.parametrize(("kind", "shared"), [(KeyedTable, 5), (TotalsTable, 15)])
+def test_updates_combine_through_compaction(spark, tmp_path, kind, shared):
+    table = kind(spark, str(tmp_path), ["key"], compact_after=2)
     for n in [1, 2, 3, 4, 5, 1]:
-        table.add(rows(spark, (None, n), (None, n), (str(n), n), ("blank", None)), f"load {n}")
-    assert dict(table.read().collect()) == {None: 30, "blank": None} | {str(n): n for n in range(1, 6)}
-    assert dict(table.written_by("load 3").collect()) == {None: 12, "blank": None, "3": 3}
+        table.upsert(rows(spark, (None, n), (str(n), n), ("blank", None)), f"load {n}")
+    own = {str(n): n for n in range(1, 6)}
+    assert dict(table.read().collect()) == {None: shared, "blank": None, **own}
+    assert {row.key for row in table.touched_by("load 3").collect()} == {None, "blank", "3"}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert len(table.superseded_folders()) == 4
 

@@ -101,6 +101,17 @@ def test_the_monitor_lists_a_new_category_without_a_forecast(spark, tmp_path):
     assert rows == [("New", day(58 + i), 2 + i, None, None, None, None) for i in range(2)]
 
 
+@pytest.mark.parametrize(
+    ("job", "final"),
+    [(stream_daily_sales, FINAL_DAILY_SALES), (stream_store_features, FINAL_STORE_FEATURES)],
+    ids=["daily sales", "store features"],
+)
+def test_a_job_may_start_before_the_first_file(spark, awkward, feed, state, job, final):
+    assert job(spark, awkward, state, feed).collect() == []
+    deliver(feed, deliveries(awkward, 1)[0])
+    assert_same_table(job(spark, awkward, state, feed), run_sql(awkward, final))
+
+
 def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, awkward, feed, state):
     first, second = deliveries(awkward, 2)
     table = KeyedTable(spark, f"{state}/daily_sales", ["ds"])
@@ -113,12 +124,16 @@ def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, awkward, feed, s
     deliver(feed, first)
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(stream_daily_sales, spark, awkward, state, Feed(feed.path, 1, "1 second"))
-        wait_for("batch 0")
-        deliver(feed, second)
-        wait_for("batch 1")
-        for query in spark.streams.active:
-            query.processAllAvailable()
-            query.stop()
+        try:
+            wait_for("batch 0")
+            deliver(feed, second)
+            wait_for("batch 1")
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            while not job.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
         assert_same_table(job.result(), run_sql(awkward, FINAL_DAILY_SALES))
 
 

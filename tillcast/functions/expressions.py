@@ -1,6 +1,7 @@
 """Small column expressions that several operators share."""
 
 import math
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ def sql_double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def sql_doubles(values: Iterable[float]) -> str:
+    """A SQL literal for an array of doubles."""
+    return f"array({', '.join(map(sql_double, values))})"
+
+
 def sql_name(column: str) -> str:
     """A column name quoted for use in SQL."""
     return "`" + column.replace("`", "``") + "`"

@@ -9,7 +9,7 @@ import pyarrow as pa
 # as a fraction of the squared lengths of the vectors involved.
 ROUNDING = 1e-13
 
-_CHUNK_CELLS = 1 << 18
+_CHUNK_CELLS = 1 << 16
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -25,38 +25,55 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distance of each left row to each right row; exactly 0 between equal rows."""
-    lengths = np.vecdot(left, left)[:, None]
-    squared = left @ (-2 * right.T)
+    lengths = squared_lengths(left)[:, None]
+    squared = (-2 * left) @ right.T
     squared += lengths
-    squared += np.vecdot(right, right)
+    squared += squared_lengths(right)
     squared[squared <= ROUNDING * lengths] = 0
     return squared
 
 
 def distance_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances for a few left rows at a time, so that they fit the processor's cache."""
-    step = max(_CHUNK_CELLS // len(right), 64)
-    for start in range(0, len(left), step):
-        rows = slice(start, start + step)
+    """Squared distances for a few left rows at a time, with the slice of those rows."""
+    for rows in _row_chunks(len(left), len(right)):
         yield rows, squared_distances(left[rows], right)
 
 
 def with_rounding_margin(squared: np.ndarray, points: np.ndarray) -> np.ndarray:
     """One squared distance per point, widened to take in every distance that ties with it."""
-    return (squared + ROUNDING * (squared + np.vecdot(points, points)))[:, None]
+    return (squared + ROUNDING * (squared + squared_lengths(points)))[:, None]
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centre. The first of equally near centres wins."""
+    """The index of each point's nearest centre. The first of equally near centres wins.
+
+    This is the inner loop of k-means. With a row per centre, NumPy reduces along the long axis,
+    which is several times faster than an ``argmin`` over the few centres of each point.
+    """
     labels = np.empty(len(points), dtype=np.int32)
-    for rows, squared in distance_chunks(points, centres):
-        closest = squared <= with_rounding_margin(squared.min(axis=1), points[rows])
-        labels[rows] = closest.argmax(axis=1)
+    handicaps = squared_lengths(centres)[:, None] / 2
+    countdown = np.arange(len(centres), 0, -1, dtype=np.int32)[:, None]
+    for rows in _row_chunks(len(points), len(centres)):
+        closeness = centres @ points[rows].T
+        closeness -= handicaps
+        best = closeness.max(axis=0)
+        ties = closeness >= best - ROUNDING * (squared_lengths(points[rows]) - best)
+        labels[rows] = len(centres) - (ties * countdown).max(axis=0)
     return labels
 
 
+def _row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Slices of rows whose distances fit the processor's cache."""
+    step = max(_CHUNK_CELLS // n_columns, 64)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def membership(labels: np.ndarray, n_groups: int) -> np.ndarray:
     """A matrix of zeros and ones with a row per group, whose products sum rows by group."""
     return (labels == np.arange(n_groups)[:, None]).astype(float)

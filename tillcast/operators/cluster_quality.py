@@ -152,8 +152,9 @@ def stability(
         .groupBy("resample", "cluster")
         .agg(F.max(F.struct("jaccard", "label")).alias("match"))
     )
+    # There are at most k matches per resample.
     return (
-        relabelled.join(matches, ["resample", "cluster"])
+        relabelled.join(F.broadcast(matches), ["resample", "cluster"])
         .groupBy(*ids, "cluster")
         .agg(
             F.count("*").alias("n_resamples"),

@@ -20,8 +20,6 @@ _SAME_VALUE = 1e-14
 
 def named_feature(value: Column, column: str, feature: str) -> Column:
     """``value`` as the column ``column`` that holds the feature called ``feature``."""
-    if feature == column:
-        return value.alias(column)
     return value.alias(column, metadata={_FEATURE_NAME: feature})
 
 

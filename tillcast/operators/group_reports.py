@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.expressions import round_half_even
 from tillcast.operators.execution import materialize
 from tillcast.operators.feature_table import to_long
+from tillcast.operators.lookup import lookup
 from tillcast.operators.quantiles import QUARTILES, exact_quantiles
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
@@ -58,7 +59,7 @@ def with_fences(stores: DataFrame, group: str, metrics: Sequence[str]) -> DataFr
     boxes = materialize(exact_quantiles(values, [group, "metric"]))
     reach = FENCE_REACH * F.expr("q3 - q1")
     fences = {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
-    return values.join(boxes.withColumns(fences), [group, "metric"])
+    return lookup(values, boxes.withColumns(fences), group, "metric")
 
 
 def box_stats(fenced: DataFrame, group: str) -> DataFrame:

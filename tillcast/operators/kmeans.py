@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.expressions import uniform_draw
+from tillcast.functions.expressions import sql_doubles, uniform_draw
 from tillcast.functions.seeding import starting_centres
 from tillcast.functions.vectors import as_matrix, as_vectors, membership, nearest
 from tillcast.operators.array_sums import array_sum
@@ -183,16 +183,16 @@ def _importance_sample(distinct: DataFrame, search: Search) -> DataFrame:
     A uniform sample would miss the rare outliers that deserve a cluster of their own.
     """
     length = "aggregate(vector, 0D, (total, x) -> total + x * x)"
-    rows = distinct.withColumn("energy", F.expr(f"weight * {length}"))
-    totals = rows.groupBy("group").agg(
-        F.count("*").alias("n"),
-        F.sum("weight").alias("all_weight"),
-        F.sum("energy").alias("all_energy"),
-    )
-    share = "greatest(1 / n, weight / all_weight, try_divide(energy, all_energy))"
+    rows = distinct.withColumns({"one": F.lit(1.0), "energy": F.expr(f"weight * {length}")})
+    measures = ["one", "weight", "energy"]
+    totals = {row[0]: row[1:] for row in rows.groupBy("group").sum(*measures).collect()}
+    by_group = [totals.get(group, (0, 0, 0)) for group in range(max(totals, default=0) + 1)]
+    shares = [
+        F.expr(f"try_divide({measure}, {sql_doubles(total)}[`group`])")
+        for measure, total in zip(measures, np.transpose(by_group), strict=True)
+    ]
     return (
-        rows.join(totals, "group")
-        .withColumn("chance", F.expr(f"least(1D, {search.sample_size} * {share})"))
+        rows.withColumn("chance", F.least(F.lit(1.0), search.sample_size * F.greatest(*shares)))
         .where(uniform_draw(search.seed, "tag") < F.col("chance"))
         .selectExpr("group", "tag", "vector", "weight / chance AS weight")
     )

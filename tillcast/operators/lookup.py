@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join batch or streaming facts to a dimension that has one row per ``key``.
+def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join batch or streaming facts to a dimension that has one row per key.
 
     A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and the facts are
     not shuffled. A larger one is joined on the key and a salt, which spreads a best seller's lines
@@ -15,10 +15,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     is a hash of the fact row, so a retried task sends every row to the same place.
     """
     if fits_in_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_in_broadcast(frame: DataFrame) -> bool:

@@ -22,6 +22,7 @@ from tillcast.functions.vectors import (
 )
 from tillcast.operators.execution import materialize
 from tillcast.operators.kmeans import Clustering, assign
+from tillcast.operators.lookup import lookup
 from tillcast.operators.tiles import BLOCK_ROWS, map_tiles
 
 CELL_ROWS = 1024
@@ -53,23 +54,42 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     candidates = materialize(points.withColumn("copy", copy).where(F.col("copy") <= n_listed))
 
+    lists = materialize(_search(candidates, n_listed, slack, cell_rows, block_rows))
+    listed = candidates.join(lists, "vector")
+
+    # The further copies may be a large part of all rows, so they get their lists by a salted join.
+    crowded = listed.where(F.col("copy") == n_listed).select("vector", "listed")
+    further = lookup(points.join(candidates, "id", "left_anti"), crowded, "vector")
+    peers = f"slice(filter(listed, peer -> peer.peer_id != id), 1, {n_peers})"
+    return (
+        further.unionByName(listed.drop("copy"))
+        .selectExpr("id", f"posexplode({peers}) AS (place, peer)")
+        .selectExpr(f"id AS {id_column}", "place + 1 AS peer_rank", "peer.peer_id", "peer.distance")
+    )
+
+
+def _search(
+    candidates: DataFrame, n_listed: int, slack: float, cell_rows: int, block_rows: int
+) -> DataFrame:
+    """Each distinct ``vector`` with ``listed``, its nearest candidates in order."""
     pivots = _draw_pivots(candidates.where("copy = 1"), cell_rows)
     placed = assign(candidates, Clustering.around(pivots))
     placed = materialize(placed.selectExpr("id", "vector", "copy", "cluster AS cell"))
-    residents = _blocks_per_cell(placed, "right_blocks", block_rows)
-    searchers = materialize(_plan_visits(placed.join(residents, "cell"), pivots, n_listed, slack))
+    host_blocks = _blocks_per_cell(placed, "right_blocks", block_rows)
+    hosts = placed.join(host_blocks, "cell")
+
+    searchers = materialize(_plan_visits(hosts, pivots, n_listed, slack))
     visits = searchers.select("id", "vector", F.explode("cells").alias("cell"))
-    blocks = _blocks_per_cell(visits, "left_blocks", block_rows).join(residents, "cell")
+    visit_blocks = _blocks_per_cell(visits, "left_blocks", block_rows)
     found = map_tiles(
-        visits.join(blocks, "cell"),
-        placed.drop("copy").join(blocks, "cell"),
+        visits.join(host_blocks, "cell").join(visit_blocks, "cell"),
+        hosts.drop("copy").join(visit_blocks, "cell"),
         ["cell"],
-        lambda visitors, hosts: _closest(visitors, hosts, n_listed),
+        lambda visitors, residents: _closest(visitors, residents, n_listed),
         _FOUND,
     )
-
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer_id"))
-    lists = (
+    return (
         found.withColumn("place", place)
         .where(F.col("place") <= n_listed)
         .groupBy("id")
@@ -77,12 +97,6 @@ def nearest_neighbours(
         .join(searchers, "id")
         .select("vector", "listed")
     )
-    peers = f"slice(filter(listed, peer -> peer.peer_id != id), 1, {n_peers})"
-    return (
-        points.join(lists, "vector")
-        .selectExpr("id", f"posexplode({peers}) AS (place, peer)")
-        .selectExpr(f"id AS {id_column}", "place + 1 AS peer_rank", "peer.peer_id", "peer.distance")
-    )
 
 
 def _draw_pivots(distinct: DataFrame, cell_rows: int) -> np.ndarray:
@@ -95,7 +109,8 @@ def _draw_pivots(distinct: DataFrame, cell_rows: int) -> np.ndarray:
 
 
 def _blocks_per_cell(rows: DataFrame, name: str, block_rows: int) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
+    """How many blocks each cell's rows fill. That is at most ``MAX_PIVOTS`` rows to broadcast."""
+    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name)))
 
 
 def _plan_visits(placed: DataFrame, pivots: np.ndarray, n_listed: int, slack: float) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.expressions import sql_double
+from tillcast.functions.expressions import sql_doubles
 from tillcast.functions.vectors import as_matrix
 from tillcast.operators.array_sums import array_sum, cell_sums
 from tillcast.operators.feature_table import Scaler
@@ -27,8 +27,7 @@ class Components(NamedTuple):
         """The position of ``vector`` along each direction, as ``pca1``, ``pca2`` and so on."""
         columns = []
         for number, direction in enumerate(self.loadings, start=1):
-            weights = f"array({', '.join(map(sql_double, direction))})"
-            products = f"zip_with(vector, {weights}, (value, weight) -> value * weight)"
+            products = f"zip_with(vector, {sql_doubles(direction)}, (z, loading) -> z * loading)"
             columns.append(F.expr(f"aggregate({products}, 0D, (a, b) -> a + b) AS pca{number}"))
         return columns
 

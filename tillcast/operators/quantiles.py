@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.expressions import sql_double
 from tillcast.operators.execution import materialize
+from tillcast.operators.lookup import lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -34,12 +35,8 @@ def exact_quantiles(
     )
     # A value equal to a cut is a slice of its own, so heavy ties do not widen their neighbours.
     slice_number = "aggregate(cuts, 0, (i, cut) -> i + int(cut < value) + int(cut <= value))"
-    tallies = (
-        values.groupBy("key", "value")
-        .agg(F.count("*").alias("copies"))
-        .join(cuts, "key")
-        .selectExpr("key", "n", "value", "copies", f"{slice_number} AS slice")
-    )
+    distinct = values.groupBy("key", "value").agg(F.count("*").alias("copies"))
+    tallies = lookup(distinct, cuts, "key").withColumn("slice", F.expr(slice_number)).drop("cuts")
 
     places = {name: f"({sql_double(p)} * (n - 1))" for name, p in quantiles.items()}
     touched = [f"({place} > below - 1 AND {place} < below + copies)" for place in places.values()]
@@ -50,7 +47,7 @@ def exact_quantiles(
         .where(" OR ".join(touched))
         .select("key", "slice", "below")
     )
-    ranked = tallies.join(wanted, ["key", "slice"]).withColumn(
+    ranked = lookup(tallies, materialize(wanted), "key", "slice").withColumn(
         "rank", F.col("below") + _copies_before(["key", "slice"], "value")
     )
     columns = [_value_at(place).alias(name) for name, place in places.items()]

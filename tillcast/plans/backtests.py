@@ -54,6 +54,34 @@ def weekday_baseline_backtest(
     return weekday_baseline(series, ["store_id"], holdout).select("store_id", *COMPARISON_COLUMNS)
 
 
+def store_forecast_skill(spark: SparkSession, source: str, holdout: int = HOLDOUT) -> DataFrame:
+    """Whether each store's model beats its weekday means, on the held-out days that both predict.
+
+    ``skill`` is the share of the baseline's absolute error that the model removes. Where it is
+    negative, the store is better planned with the baseline.
+    """
+    series = materialize(store_series(Warehouse(spark, source), keep_null_days=True))
+    day = ["store_id", "ds"]
+    model = backtest(series, holdout).selectExpr(*day, "abs_error AS model")
+    baseline = weekday_baseline(series, ["store_id"], holdout)
+    return (
+        model.join(baseline.selectExpr(*day, "abs_error AS baseline"), day)
+        .groupBy("store_id")
+        .agg(
+            F.expr("count(model, baseline) AS n_compared"),
+            F.expr("avg(model) FILTER (WHERE baseline IS NOT NULL) AS model_mae"),
+            F.expr("avg(baseline) FILTER (WHERE model IS NOT NULL) AS baseline_mae"),
+        )
+        .withColumn("skill", F.expr("1 - try_divide(model_mae, baseline_mae)"))
+    )
+
+
+def forecast_vs_actual(spark: SparkSession, source: str, holdout: int = HOLDOUT) -> DataFrame:
+    """Each category's last sales days beside their forecast, to see where the errors arise."""
+    series = category_series(categorised_lines(Warehouse(spark, source)))
+    return backtest(series, holdout).select("category", *COMPARISON_COLUMNS)
+
+
 def rolling_origin_backtest(
     spark: SparkSession, source: str, n_folds: int = 6, step: int = HOLDOUT
 ) -> DataFrame:

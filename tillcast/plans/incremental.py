@@ -19,7 +19,7 @@ from tillcast.operators.forecasting import (
 from tillcast.operators.series import HORIZON, days_after, pack
 from tillcast.plans.daily_series import sales_per_day, units_per_day
 from tillcast.plans.scopes import dated_lines, of_known_stores, priced_lines
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import KeyedTable, TotalsTable
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -28,12 +28,12 @@ class StoreDailySales:
 
     def __init__(self, warehouse: Warehouse, path: str):
         self._warehouse = warehouse
-        self._table = KeyedTable(warehouse.spark, path, ["store_id", "ds"])
+        self._table = TotalsTable(warehouse.spark, path, ["store_id", "ds"])
 
     def merge(self, lines: DataFrame, load: str) -> None:
         """Insert the load's new store days, and add its late lines to the days stored already."""
         daily = sales_per_day(priced_lines(self._warehouse.with_sales(lines)), "store_id")
-        self._table.add(of_known_stores(daily, self._warehouse), load)
+        self._table.upsert(of_known_stores(daily, self._warehouse), load)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumn("revenue", to_euros("revenue"))
@@ -55,7 +55,9 @@ class StoreForecasts:
         if not self.models.has(load):
             models = fit_models(self._extended_series(lines)).withColumn("load", F.lit(load))
             self.models.upsert(models.select("store_id", "load", *MODEL_COLUMNS, "history"), load)
-        self.forecasts.upsert(self._forecast(self.models.written_by(load)), load)
+        if not self.forecasts.has(load):
+            refitted = self.models.read(matching=self.models.touched_by(load))
+            self.forecasts.upsert(self._forecast(refitted), load)
 
     def state(self, load: str) -> DataFrame:
         """One row per store, with ``refitted`` telling whether that load made its present model."""

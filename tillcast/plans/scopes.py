@@ -50,5 +50,5 @@ def of_known_products(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def with_match(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Keep all rows, add the dimension's columns, and say in ``flag`` whether the key matched."""
-    matched = lookup(rows, dimension.withColumn(flag, F.lit(True)), key, "left")
+    matched = lookup(rows, dimension.withColumn(flag, F.lit(True)), key, how="left")
     return matched.withColumn(flag, F.col(flag).isNotNull())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators import group_reports as reports
+from tillcast.operators.cluster_quality import inertia, silhouettes
 from tillcast.operators.execution import materialize
 from tillcast.plans.store_features import SHARE_PREFIX, share_features
 from tillcast.plans.store_segments import sweep_stores
@@ -46,6 +47,24 @@ def category_mix(stores: DataFrame, group: str) -> DataFrame:
     )
 
 
+def tightness(stores: DataFrame, group: str) -> DataFrame:
+    """Each group's ``inertia``, with the ``total_inertia`` of the grouping on every row."""
+    groups = materialize(inertia(stores, group).withColumnRenamed("n_members", "n_stores"))
+    return groups.withColumn("total_inertia", groups.agg(F.sum("inertia")).scalar())
+
+
+def fit_of_members(stores: DataFrame, group: str) -> DataFrame:
+    """Each store's exact ``silhouette``, with the grouping's ``mean_silhouette`` on every row."""
+    points = stores.selectExpr("store_id AS id", "vector", f"array({group}) AS labels")
+    scores = materialize(
+        silhouettes(points)
+        .drop("labelling")
+        .withColumn("label", F.col("label").cast(stores.schema[group].dataType))
+        .withColumnsRenamed({"id": "store_id", "label": group})
+    )
+    return scores.withColumn("mean_silhouette", scores.agg(F.avg("silhouette")).scalar())
+
+
 def assignments(labelled: DataFrame) -> DataFrame:
     """Each store with its segment, sorted by segment, name (unnamed last) and id."""
     listed = labelled.select("store_id", *STORE_ATTRIBUTES, "cluster")
@@ -90,6 +109,16 @@ def cluster_members(spark: SparkSession, source: str) -> DataFrame:
     return reports.members(_labelled_stores(spark, source), "cluster")
 
 
+def cluster_inertia(spark: SparkSession, source: str) -> DataFrame:
+    """How tight each segment is, which shows the one that a higher k would split first."""
+    return tightness(_labelled_stores(spark, source), "cluster")
+
+
+def silhouette_score(spark: SparkSession, source: str) -> DataFrame:
+    """How well each store fits its segment. One below 0 lies nearer to another segment."""
+    return fit_of_members(_labelled_stores(spark, source), "cluster")
+
+
 def segment_site_mix(spark: SparkSession, source: str) -> DataFrame:
     """How the learned segments cut across the site types. A missing site type is one of them."""
 

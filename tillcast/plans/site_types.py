@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import group_reports as reports
 from tillcast.operators.aggregates import aggregate_to_rows, few_distinct
-from tillcast.operators.cluster_quality import inertia, rows_to_score, silhouettes
-from tillcast.operators.execution import materialize
+from tillcast.operators.cluster_quality import rows_to_score, silhouettes
 from tillcast.operators.kmeans import assign, refine
-from tillcast.plans.segment_reports import BOX_METRICS, PROFILE_FEATURES
+from tillcast.plans.segment_reports import BOX_METRICS, PROFILE_FEATURES, fit_of_members, tightness
 from tillcast.plans.store_features import feature_table, share_features
 from tillcast.plans.store_space import store_space
 from tillcast.sources.warehouse import Warehouse
@@ -44,27 +43,19 @@ def site_type_outliers(spark: SparkSession, source: str) -> DataFrame:
 
 def _fenced_metrics(warehouse: Warehouse) -> DataFrame:
     stores = feature_table(warehouse, categories=[]).where(_HAS_SITE_TYPE)
-    metrics = materialize(stores.select("store_id", "location", *BOX_METRICS))
-    return reports.with_fences(metrics, "location", BOX_METRICS)
+    return reports.with_fences(stores, "location", BOX_METRICS)
 
 
 def site_type_inertia(spark: SparkSession, source: str) -> DataFrame:
     """How tight each site type is: its stores' summed squared distance to their mean."""
     stores = store_space(Warehouse(spark, source)).stores.where(_HAS_SITE_TYPE)
-    groups = materialize(inertia(stores, "location").withColumnRenamed("n_members", "n_stores"))
-    return groups.withColumn("total_inertia", groups.agg(F.sum("inertia")).scalar())
+    return tightness(stores, "location")
 
 
 def site_type_silhouette(spark: SparkSession, source: str) -> DataFrame:
     """How well each store fits its site type, by the exact silhouette, and the mean over all."""
     stores = store_space(Warehouse(spark, source)).stores.where(_HAS_SITE_TYPE)
-    points = stores.selectExpr("store_id AS id", "vector", "array(location) AS labels")
-    scores = materialize(
-        silhouettes(points).selectExpr(
-            "id AS store_id", "label AS location", "own_distance", "other_distance", "silhouette"
-        )
-    )
-    return scores.withColumn("mean_silhouette", scores.agg(F.avg("silhouette")).scalar())
+    return fit_of_members(stores, "location")
 
 
 def approx_silhouette(
@@ -104,7 +95,6 @@ def site_type_kmeans(spark: SparkSession, source: str) -> DataFrame:
     without a site type get a segment too.
     """
     stores, scaler = store_space(Warehouse(spark, source))
-    stores = materialize(stores.select("store_id", "location", "vector"))
     names = few_distinct(stores, "location", MAX_SITE_TYPES)
     if names is None:
         raise ValueError(f"More than {MAX_SITE_TYPES} site types cannot each start a segment")

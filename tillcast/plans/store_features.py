@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import to_euros
@@ -52,17 +52,21 @@ _DESCRIPTION = ["store_id", *STORE_ATTRIBUTES]
 
 def sales_features(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The attributes and ten sales measures of each known store with a costed line."""
-    measures = ledger.groupBy("store_id").agg(
-        F.sum("total_rows").alias("total_rows"),
-        F.sum("total_units").alias("total_units"),
+    measures = ledger.groupBy("store_id").agg(*_sales_measures())
+    return warehouse.stores.join(measures.where("total_rows > 0"), "store_id")
+
+
+def _sales_measures() -> list[Column]:
+    return [
+        F.expr("sum(total_rows) AS total_rows"),
+        F.expr("sum(total_units) AS total_units"),
         F.expr("coalesce(sum(total_receipts), 0) AS total_receipts"),
         *(to_euros(F.sum(name)).alias(f"total_{name}") for name in ("revenue", "cost", "profit")),
         F.expr("try_divide(sum(total_units), sum(rows_with_units)) AS avg_units_per_line"),
         F.expr("count(category) FILTER (WHERE total_rows > 0) AS n_categories_sold"),
-        F.sum("n_products_sold").alias("n_products_sold"),
+        F.expr("sum(n_products_sold) AS n_products_sold"),
         F.expr("coalesce(sum(active_days), 0) AS active_days"),
-    )
-    return warehouse.stores.join(measures.where("total_rows > 0"), "store_id")
+    ]
 
 
 def with_ratios(totals: DataFrame, names: Sequence[str] = tuple(RATIOS)) -> DataFrame:
@@ -86,37 +90,37 @@ def category_units(warehouse: Warehouse) -> DataFrame:
 
 
 def category_shares(units: DataFrame) -> DataFrame:
-    """Each category's fraction of its store's units, which include those without a category."""
+    """Add each category's fraction of its store's units, those without a category included."""
     store_total = F.sum("cat_units").over(Window.partitionBy("store_id"))
-    totals = units.select(*LEDGER_KEYS, "cat_units", store_total.alias("store_total"))
+    totals = units.withColumn("store_total", store_total)
     return totals.withColumn("cat_share", F.try_divide("cat_units", "store_total"))
 
 
-def pivot_shares(shares: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
-    """One row per store with a share, and one feature per category, 0 where it sold none.
+def _share_map() -> Column:
+    """Aggregate: ``shares``, a store's map from each named category to its share, if it has one."""
+    entry = "if(category IS NULL OR cat_share IS NULL, NULL, struct(category, cat_share))"
+    return F.expr(f"map_from_entries(collect_list({entry})) AS shares")
 
-    ``categories`` are those of a saved model, or by default all that have a share.
-    """
-    shares = shares.dropna(subset=["category", "cat_share"])
-    if categories is None:
-        categories = few_distinct(shares, "category", MAX_CATEGORIES)
+
+def _shared_categories(stores: DataFrame) -> list[str]:
+    """The categories in any store's ``shares``, in code point order."""
+    listed = stores.selectExpr("explode(map_keys(shares)) AS category")
+    categories = few_distinct(listed, "category", MAX_CATEGORIES)
     if categories is None:
         raise ValueError(f"More than {MAX_CATEGORIES} categories cannot each be a feature")
-    by_category = F.map_from_entries(F.collect_list(F.struct("category", "cat_share")))
-    in_order = F.transform(
-        F.lit(list(categories)).cast("array<string>"),
-        lambda category: F.coalesce(F.try_element_at("shares", category), F.lit(0.0)),
-    )
-    columns = [
-        named_feature(F.expr(f"shares[{index}]"), _share_column(index, name), SHARE_PREFIX + name)
-        for index, name in enumerate(categories)
+    return categories
+
+
+def _share_columns(categories: Sequence[str]) -> list[Column]:
+    """One feature per category out of ``shares``, 0 where the store sold none."""
+    return [
+        named_feature(
+            F.coalesce(F.col("shares")[category], F.lit(0.0)),
+            _share_column(index, category),
+            SHARE_PREFIX + category,
+        )
+        for index, category in enumerate(categories)
     ]
-    return (
-        shares.groupBy("store_id")
-        .agg(by_category.alias("shares"))
-        .withColumn("shares", in_order)
-        .select("store_id", *columns)
-    )
 
 
 def _share_column(index: int, category: str) -> str:
@@ -140,26 +144,40 @@ def model_features(table: DataFrame) -> list[str]:
     return MODEL_FEATURES + share_features(table)
 
 
+def share_table(warehouse: Warehouse) -> DataFrame:
+    """The wide share table: one row per store that has a share, and one column per category."""
+    shares = category_shares(category_units(warehouse)).groupBy("store_id").agg(_share_map())
+    stores = materialize(shares.where("size(shares) > 0"))
+    return stores.select("store_id", *_share_columns(_shared_categories(stores)))
+
+
 def feature_table(warehouse: Warehouse, categories: Sequence[str] | None = None) -> DataFrame:
-    """The wide feature table: one row per trading store. A store with only stock has none."""
-    return features_from_ledger(materialize(store_ledger(warehouse)), warehouse, categories)
+    """The wide feature table: one row per trading store. A store with only stock has none.
+
+    ``categories`` are those of a saved model, or by default all that any store has a share of.
+    """
+    return features_from_ledger(store_ledger(warehouse), warehouse, categories)
 
 
 def features_from_ledger(
     ledger: DataFrame, warehouse: Warehouse, categories: Sequence[str] | None = None
 ) -> DataFrame:
-    """Derive the wide feature table. A missing number becomes 0; missing text stays null."""
-    table = (
-        with_ratios(sales_features(ledger, warehouse))
+    """Derive and materialise the wide table. A missing number is 0; missing text stays null."""
+    # Stores that get no row still have a say in the categories, so they are dropped last.
+    sellers = materialize(
+        category_shares(ledger)
+        .groupBy("store_id")
+        .agg(*_sales_measures(), _share_map())
+        .transform(with_ratios)
         .join(inventory_features(warehouse), "store_id", "left")
-        .join(pivot_shares(category_shares(ledger), categories), "store_id", "left")
+        .join(warehouse.stores.withColumn("is_known", F.lit(True)), "store_id", "left")
+    )
+    numbers = sellers.drop(*_DESCRIPTION, "shares", "is_known").columns
+    return sellers.where("is_known AND total_rows > 0").select(
+        *_DESCRIPTION,
+        *(F.expr(f"coalesce({number}, 0) AS {number}") for number in numbers),
+        *_share_columns(_shared_categories(sellers) if categories is None else categories),
     )
-    numbers = [
-        named_feature(F.expr(f"coalesce({column}, 0)"), column, feature)
-        for feature, column in feature_columns(table).items()
-        if column not in _DESCRIPTION
-    ]
-    return table.select(*_DESCRIPTION, *numbers)
 
 
 def store_sales_features(spark: SparkSession, source: str) -> DataFrame:
@@ -186,7 +204,7 @@ def store_category_share(spark: SparkSession, source: str) -> DataFrame:
 
 def category_share_pivot(spark: SparkSession, source: str) -> DataFrame:
     """The same share features for every store, listed long because they depend on the data."""
-    wide = pivot_shares(materialize(store_category_share(spark, source)))
+    wide = share_table(Warehouse(spark, source))
     return to_long(wide, ["store_id"], share_features(wide)).drop("position")
 
 

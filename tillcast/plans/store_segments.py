@@ -93,7 +93,7 @@ def segment_stores(
     warehouse: Warehouse, k: int = DEFAULT_K, search: Search = DEFAULT_SEARCH
 ) -> tuple[DataFrame, SegmentModel]:
     """The feature table with ``cluster`` and ``distance`` at a given k, and the model behind it."""
-    stores = materialize(feature_table(warehouse))
+    stores = feature_table(warehouse)
     return segment(stores, ["store_id"], model_features(stores), k, search)
 
 

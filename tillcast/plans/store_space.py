@@ -24,9 +24,9 @@ class StoreSpace(NamedTuple):
 
 def store_space(warehouse: Warehouse) -> StoreSpace:
     """Build the feature table once, so that nothing after it reads the facts again."""
-    stores = materialize(feature_table(warehouse))
+    stores = feature_table(warehouse)
     scaler = Scaler.fit(stores, model_features(stores))
-    return StoreSpace(scaler.transform(stores), scaler)
+    return StoreSpace(materialize(scaler.transform(stores)), scaler)
 
 
 def standardize_features(spark: SparkSession, source: str) -> DataFrame:

@@ -4,20 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # An overflowing sum of units or money must fail instead of wrapping around.
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next aggregation a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that must be in place when the session starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A segmentation alone compiles more than the hundred classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A dimension of this size is far cheaper to broadcast than the facts are to shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Split a hot join key even where that costs the next aggregation a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A sale line or a day of a series compresses to a few bytes, so small inputs hold much work.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(
     app_name: str = "tillcast",
@@ -25,5 +33,16 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not chosen for itself, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

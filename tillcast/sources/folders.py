@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,17 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return files.getFileStatus(location).getModificationTime() if files.exists(location) else None
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
+    """The sorted names in a folder; none if it does not exist.
+
+    Each name takes a call to the JVM. For a folder that only grows, pass the names ``known``
+    already, and they are fetched again only if there are more.
+    """
     files, location = _resolve(spark, folder)
-    if not files.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    entries = files.listStatus(location) if files.exists(location) else []
+    if len(entries) == len(known):
+        return sorted(known)
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,4 +1,4 @@
-"""A Parquet result table that takes each named change exactly once, even across restarts."""
+"""Parquet result tables that take each named change exactly once, even across restarts."""
 
 import hashlib
 import uuid
@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.aggregates import sum_by
 from tillcast.sources.folders import create_marker, list_names
 
 _VERSION = "_version"
@@ -27,12 +26,12 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """One row per key, for a single writer.
+    """A table for a single writer, in which a key's latest row replaces its earlier ones.
 
     A change writes only its own rows, into a new folder, and then creates a marker file. Readers
-    take each key's latest row from the marked folders, so a write that was cut short is never
-    seen, and a change whose name is already marked is skipped. After ``compact_after`` folders
-    the table is written whole again, which bounds the cost of reading. Nothing is ever deleted.
+    combine the marked folders, so a write that was cut short is never seen, and a change whose
+    name is already marked is skipped. After ``compact_after`` folders the table is written whole
+    again, which bounds the cost of reading. Nothing is ever deleted.
     """
 
     def __init__(
@@ -40,16 +39,17 @@ class KeyedTable:
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
         self.compact_after = compact_after
+        self._markers: list[str] = []
 
     def exists(self) -> bool:
         return bool(self._commits())
 
     def has(self, change: str) -> bool:
         """Whether a change of this name is in the table."""
-        return any(commit.change == _digest(change) for commit in self._commits())
+        return _digest(change) in {commit.change for commit in self._commits()}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` on its key columns."""
+        """The current rows, or those that equal a row of ``matching``, which has key columns."""
         live = self._live_commits()
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
@@ -57,31 +57,20 @@ class KeyedTable:
         if matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted"))
             rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        return (self._latest(rows) if len(live) > 1 else rows).drop(_VERSION)
+        return (self._combine(rows) if len(live) > 1 else rows).drop(_VERSION)
 
-    def written_by(self, change: str) -> DataFrame:
-        """The rows that a change inserted or updated, as it left them."""
-        (commit,) = (commit for commit in self._commits() if commit.change == _digest(change))
-        return self._scan([commit]).where(F.col(_VERSION) == int(commit.version)).drop(_VERSION)
-
-    def replace(self, rows: DataFrame, change: str) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, change, earlier=[])
+    def touched_by(self, change: str) -> DataFrame:
+        """The keys of the rows that a change inserted or updated."""
+        commit = {commit.change: commit for commit in self._commits()}[_digest(change)]
+        return self._scan([commit]).where(F.col(_VERSION) == int(commit.version)).select(self.keys)
 
     def upsert(self, rows: DataFrame, change: str) -> None:
-        """Insert the rows with new keys and replace the stored rows of the others."""
+        """Insert the rows with new keys and update the others. ``rows`` has each key once."""
         self._commit(rows, change, earlier=self._live_commits())
 
-    def add(self, increments: DataFrame, change: str) -> None:
-        """Add to running totals: every column other than the keys is summed, skipping nulls."""
-        totals = sum_by(increments, self.keys).persist()
-        try:
-            rows = totals
-            if self.exists():
-                rows = sum_by(totals.unionByName(self.read(totals.select(self.keys))), self.keys)
-            self.upsert(rows, change)
-        finally:
-            totals.unpersist()
+    def replace(self, rows: DataFrame, change: str) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, change, earlier=[])
 
     def superseded_folders(self) -> list[str]:
         """The data folders that no new reader needs, for a retention job to clear."""
@@ -89,21 +78,26 @@ class KeyedTable:
         superseded = commits[: len(commits) - len(self._live_commits())]
         return [f"{self.path}/{commit.folder}" for commit in superseded]
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _commit(self, rows: DataFrame, change: str, earlier: list[_Commit]) -> None:
         if self.has(change):
             return
         version = len(self._commits())
         rows = rows.withColumn(_VERSION, F.lit(version))
         if len(earlier) >= self.compact_after:
-            rows, earlier = self._latest(self._scan(earlier).unionByName(rows)), []
+            rows, earlier = self._combine(self._scan(earlier).unionByName(rows)), []
         kind = _CHANGES if earlier else _WHOLE
         commit = _Commit(f"{version:010d}", kind, _digest(change), uuid.uuid4().hex[:8])
         rows.write.parquet(f"{self.path}/{commit.folder}")
         create_marker(self.spark, f"{self.path}/_commits/{commit.folder}")
+        self._markers.append(commit.folder)
 
     def _commits(self) -> list[_Commit]:
-        markers = list_names(self.spark, f"{self.path}/_commits")
-        return [_Commit(*marker.split("_")) for marker in markers]
+        self._markers = list_names(self.spark, f"{self.path}/_commits", known=self._markers)
+        return [_Commit(*marker.split("_")) for marker in self._markers]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -113,9 +107,17 @@ class KeyedTable:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         return self.spark.read.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+class TotalsTable(KeyedTable):
+    """A table of running totals, in which an update adds to the key's row, skipping nulls.
+
+    The adding is left to readers and to compaction, so a change costs its own size alone.
+    """
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        measures = rows.drop(*self.keys, _VERSION).columns
+        totals = [F.sum(measure).alias(measure) for measure in measures]
+        return rows.groupBy(self.keys).agg(*totals, F.max(_VERSION).alias(_VERSION))
 
 
 def _digest(change: str) -> str:

@@ -16,6 +16,10 @@ class WarehouseError(ValueError):
     """A warehouse table is missing or does not have its declared columns."""
 
 
+class NoFilesError(WarehouseError):
+    """A table's folder exists, but nothing has been written to it yet."""
+
+
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

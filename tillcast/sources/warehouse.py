@@ -3,12 +3,13 @@
 from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import from_euros
 from tillcast.sources.folders import modified_at
-from tillcast.sources.schemas import SCHEMAS, WarehouseError, validate
+from tillcast.sources.schemas import SCHEMAS, NoFilesError, WarehouseError, validate
 
 STORE_ATTRIBUTES = ["storename", "city", "country", "location"]
 
@@ -59,7 +60,7 @@ class Warehouse:
     @cached_property
     def dates(self) -> DataFrame:
         """date_id, ds. A day may have several ids, and an id may stand for an unknown day."""
-        return self.table("dimdate").toDF("date_id", "ds")
+        return self.table("dimdate").withColumnsRenamed({"id": "date_id", "fulldate": "ds"})
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -94,4 +95,9 @@ def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 @lru_cache(maxsize=64)
 def _validate_once(spark: SparkSession, table: str, path: str, version: int) -> None:
     """Reading a stored schema takes a Spark job, so each ``version`` is checked only once."""
-    validate(table, spark.read.parquet(path).schema)
+    try:
+        validate(table, spark.read.parquet(path).schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise NoFilesError(f"Table {table} has no Parquet files at {path}") from error

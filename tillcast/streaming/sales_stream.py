@@ -1,13 +1,16 @@
 """What all streaming jobs share: the feed of sale lines, their state folder and their restarts."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.folders import new_run_folder
+from tillcast.operators.execution import materialize
+from tillcast.session import apply_defaults
+from tillcast.sources.folders import list_names, new_run_folder
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.schemas import SCHEMAS, NoFilesError
 from tillcast.sources.warehouse import Warehouse, read_table, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -55,8 +58,9 @@ class SalesStream:
     def arriving(self) -> Warehouse:
         """The warehouse with the feed as its sales. The other tables stand still."""
         path = (self.feed.path or table_path(self.warehouse.folder, "factsales")).rstrip("/")
-        schema = read_table(self.spark, "factsales", path).schema
-        reader = self.spark.readStream.schema(schema)
+        with suppress(NoFilesError):
+            read_table(self.spark, "factsales", path)
+        reader = self.spark.readStream.schema(SCHEMAS["factsales"])
         # The file source wants a folder or a pattern; as a pattern, a single file will do too.
         parent, slash, name = path.rpartition("/")
         pattern = f"{parent}{slash}{{{name}}}"
@@ -71,19 +75,19 @@ class SalesStream:
         self,
         updates: DataFrame,
         on_batch: Callable[[DataFrame, str], None],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         large_state: bool = False,
     ) -> None:
-        """Hand each micro-batch's changed rows, and the batch's name, to ``on_batch``."""
+        """Pass the changed rows of each micro-batch through ``condense`` to ``on_batch``.
+
+        ``on_batch`` also gets the batch's name. If no file has arrived yet, it is given one empty
+        batch, so that the job's tables exist.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
             # Spark commits its state only if the batch is read in full, even when it is replayed
             # and the tables have it already.
-            batch.persist()
-            try:
-                batch.write.format("noop").mode("append").save()
-                on_batch(batch, f"batch {number}")
-            finally:
-                batch.unpersist()
+            on_batch(materialize(condense(batch)), f"batch {number}")
 
         interval = self.feed.interval
         writer = (
@@ -92,22 +96,16 @@ class SalesStream:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _defaults(self.spark, _LARGE_STATE if large_state else {}):
+        # The query keeps the settings that it starts with, so the session can have its own back.
+        borrowed = apply_defaults(self.spark, _LARGE_STATE if large_state else {})
+        try:
             query = writer.start()
+        finally:
+            for name in borrowed:
+                self.spark.conf.unset(name)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those settings that the session has not chosen for itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        if not list_names(self.spark, f"{self.folder}/checkpoint/offsets"):
+            on_batch(condense(self.spark.createDataFrame([], updates.schema)), "nothing yet")

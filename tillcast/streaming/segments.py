@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators.execution import materialize
 from tillcast.operators.segment_model import DEFAULT_K, segment
 from tillcast.plans.store_features import RATIOS, features_from_ledger, share_features
-from tillcast.plans.store_ledger import LEDGER_KEYS
 from tillcast.plans.store_segments import features_for, segment_stores
 from tillcast.sources.saved_models import SavedModels
 from tillcast.streaming.sales_stream import SALES_TABLE, Feed, SalesStream
-from tillcast.streaming.store_totals import follow_ledger
+from tillcast.streaming.store_totals import follow_ledger, ledger_table
 
 _SEGMENT_COLUMNS = ["store_id", "total_rows", "cluster", "distance"]
 
@@ -65,14 +64,14 @@ def stream_online_segments(
     table = stream.table("segments", ["store_id"])
 
     def adapt(touched: DataFrame, batch: str) -> None:
-        ledger = stream.table("ledger", LEDGER_KEYS).read()
+        ledger = ledger_table(stream).read()
         model = saved.load() if saved.exists() else None
         if model and len(model.centroids) >= k:
-            stores = materialize(features_for(model, ledger, stream.warehouse))
+            stores = features_for(model, ledger, stream.warehouse)
             active = materialize(stores.join(touched, "store_id", "left_semi"))
             saved.save(model.adapted_to(active, memory).revived_on(stores), batch)
         else:
-            stores = materialize(features_from_ledger(ledger, stream.warehouse))
+            stores = features_from_ledger(ledger, stream.warehouse)
             features = [*RATIOS, *share_features(stores)]
             saved.save(segment(stores, ["store_id"], features, k)[1], batch)
         table.replace(saved.load().score(stores).select(_SEGMENT_COLUMNS), batch)

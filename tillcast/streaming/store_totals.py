@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.aggregates import sum_by
 from tillcast.plans.scopes import costed_lines
 from tillcast.plans.store_features import sales_features
 from tillcast.plans.store_ledger import LEDGER_KEYS, ledger_entries, lines_with_store
+from tillcast.sources.keyed_table import TotalsTable
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.sales_stream import SALES_TABLE, Feed, SalesStream
 
@@ -44,15 +46,20 @@ def stream_store_features(
     return table.read()
 
 
+def ledger_table(stream: SalesStream) -> TotalsTable:
+    return TotalsTable(stream.spark, f"{stream.folder}/ledger", LEDGER_KEYS)
+
+
 def follow_ledger(stream: SalesStream, on_change: Callable[[DataFrame, str], None]) -> None:
     """Add each micro-batch to the table ``ledger``, then pass on that of the stores it touched."""
-    ledger = stream.table("ledger", LEDGER_KEYS)
+    ledger = ledger_table(stream)
 
     def book(increments: DataFrame, batch: str) -> None:
-        ledger.add(increments, batch)
-        on_change(ledger.read(matching=ledger.written_by(batch).select("store_id")), batch)
+        ledger.upsert(increments, batch)
+        on_change(ledger.read(matching=ledger.touched_by(batch).select("store_id")), batch)
 
-    stream.run(ledger_increments(stream.arriving()), book, large_state=True)
+    increments = ledger_increments(stream.arriving())
+    stream.run(increments, book, lambda rows: sum_by(rows, LEDGER_KEYS), large_state=True)
 
 
 def ledger_increments(arriving: Warehouse) -> DataFrame:
