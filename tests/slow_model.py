@@ -54,7 +54,8 @@ class SlowModel:
     def design(self, days) -> np.ndarray:
         t = self.time(days)
         since_1970 = np.array([(day - date(1970, 1, 1)).days for day in days])
-        columns = [t, np.ones(len(t))] + [np.maximum(t - s, 0) for s in self.time(self.changepoints)]
+        columns = [t, np.ones(len(t))]
+        columns += [np.maximum(t - s, 0) for s in self.time(self.changepoints)]
         for period, harmonics in self.waves:
             for order in range(1, harmonics + 1):
                 angle = 2 * np.pi * order * since_1970 / period

@@ -45,8 +45,8 @@ def category_series(source: str) -> dict:
 
 
 def units_by(source: str, lines: str, *keys: str) -> dict:
-    sql = f"SELECT {', '.join(keys)}, fulldate ds, sum(unitssold)::BIGINT y FROM {lines} GROUP BY ALL"
-    return series_by(source, sql, *keys)
+    columns = ", ".join([*keys, "fulldate AS ds", "sum(unitssold)::BIGINT AS y"])
+    return series_by(source, f"SELECT {columns} FROM {lines} GROUP BY ALL", *keys)
 
 
 def assert_forecasts_each(rows, key: str, series: dict) -> None:
@@ -134,7 +134,7 @@ def test_a_metric_without_a_model_leaves_its_columns_null(spark, tmp_path):
     tables = {"factsales": lines, "dimdate": calendar(5), "dimproduct": [product(1, price=None)]}
     rows = forecasts.overall_forecast(spark, write_warehouse(tmp_path, **tables), 3).collect()
     assert [row.date for row in rows] == [day(number) for number in range(8)]
-    assert all(row.units_forecast and row.revenue_forecast is row.revenue_lower is None for row in rows)
+    assert all(row.units_forecast and row[4:] == (None, None, None) for row in rows)
 
 
 def test_components_add_up_to_the_units_forecast(spark, source):
@@ -167,7 +167,7 @@ def test_segment_forecast(spark, awkward):
 def test_reconciled_countries_add_up_to_the_chain(spark, source):
     lines = f"{DATED_LINES} {WITH_STORE}"
     countries = units_by(source, lines, "country")
-    chain = series_by(source, f"SELECT ds, sum(y)::BIGINT y FROM ({DAILY_STORE_UNITS}) GROUP BY 1")[()]
+    chain = units_by(source, lines)[()]
     rows = forecasts.forecast_reconciliation(spark, source).collect()
     found = grouped(rows, "country")
     assert set(found) == {country for country, days in countries.items() if len(days) > 1}
@@ -213,7 +213,7 @@ def test_backtest_and_its_accuracy(spark, source, tmp_path):
 
 def test_store_backtest_accuracy(spark, source):
     daily = grouped(sql_rows(source, DAILY_STORE_UNITS), "store_id")
-    found = {row.store_id: row for row in backtests.store_backtest_accuracy(spark, source).collect()}
+    found = {row[0]: row for row in backtests.store_backtest_accuracy(spark, source).collect()}
     assert set(found) == set(daily)
     checked = some_long(daily, min_days=LONG + 40)
     for store, days in daily.items():
@@ -221,7 +221,7 @@ def test_store_backtest_accuracy(spark, source):
         reach = days_after(max(train), 30) if len(train) > 1 else []
         actuals = {r["ds"]: r["y"] for r in days[-30:] if r["y"] is not None and r["ds"] in reach}
         row = found[store]
-        assert (row.n_train, row.n_test, row.n_scored) == (len(train), len(days[-30:]), len(actuals))
+        assert row[1:4] == (len(train), len(days[-30:]), len(actuals))
         if not actuals:
             assert row.bias is row.mae is row.mape is None
         elif store in checked:
@@ -234,7 +234,8 @@ def test_skill_compares_model_and_baseline_on_the_same_days(spark, source):
     found = {row.store_id: row for row in backtests.store_forecast_skill(spark, source).collect()}
     assert set(found) == set(held_out)
     for store in some_long(series, min_days=LONG + 30):
-        slow = SlowModel({ds: y for ds, y in series[store].items() if ds < held_out[store][0]["ds"]})
+        first_held_out = held_out[store][0]["ds"]
+        slow = SlowModel({ds: y for ds, y in series[store].items() if ds < first_held_out})
         reach = days_after(slow.days[-1], 30)
         days = [row for row in held_out[store] if row["ds"] in reach and row["error"] is not None]
         model = np.mean([abs(row["y"] - slow.predict([row["ds"]])) for row in days])
@@ -304,7 +305,7 @@ def test_stock_shortfall(spark, source):
     series = units_by(source, CATEGORISED_LINES, "idproduct")
     counted = sql_rows(source, "SELECT idproduct, sum(stockonhand) n FROM factinventory GROUP BY 1")
     stock = {row["idproduct"]: row["n"] for row in counted}
-    found = {row.product_id: row for row in demand.forecast_stock_shortfall(spark, source).collect()}
+    found = {row[0]: row for row in demand.forecast_stock_shortfall(spark, source).collect()}
     assert set(found) == {key for key, days in series.items() if len(days) > 1}
     for key, row in found.items():
         assert row[1:4] == (len(series[key]), max(series[key]), stock.get(key) or 0)

@@ -157,7 +157,8 @@ def test_the_mode_meets_its_optimality_conditions(seed, n_obs, noise):
     t = np.sort(random.random(n_obs))
     hinges = np.maximum(t[:, None] - t[np.linspace(1, n_obs - 3, 8).astype(int)], 0)
     design = np.column_stack([t, np.ones(n_obs), np.sin(9 * t), hinges])
-    y = design @ (random.normal(size=11) * (random.random(11) < 0.4)) + random.normal(0, noise, n_obs)
+    truth = random.normal(size=11) * (random.random(11) < 0.4)
+    y = design @ truth + random.normal(0, noise, n_obs)
     columns = np.column_stack([design, y])
     mode = posterior_mode((columns.T @ columns)[None], np.array([n_obs]), n_smooth=3, rate=20)
     smooth, sparse, sigma, _ = (part[0] for part in mode)

@@ -65,12 +65,18 @@ def test_small_dimensions_join_without_moving_the_facts(spark, small):
 
 
 def test_only_the_needed_columns_are_read(spark, small):
-    assert "struct<idcalendar:bigint,unitssold:bigint>" in plan_of(daily_series.daily_units(spark, small))
+    plan = plan_of(daily_series.daily_units(spark, small))
+    assert "struct<idcalendar:bigint,unitssold:bigint>" in plan
 
 
 @pytest.mark.parametrize(
     "job",
-    [backtests.store_backtest_accuracy, demand.store_product_forecast, forecasts.forecast_intervals],
+    [
+        backtests.store_backtest_accuracy,
+        demand.store_product_forecast,
+        forecasts.forecast_intervals,
+        forecasts.store_sales_anomalies,
+    ],
 )
 def test_a_forecast_scans_once_and_fits_once_after_summing(spark, small, job):
     plan = plan_of(job(spark, small))

@@ -57,7 +57,8 @@ def test_the_segmentation_run_writes_every_report(spark, awkward, tmp_path, conf
 
     tables = {folder.name: csv_rows(folder) for folder in only_run(tmp_path).iterdir()}
     assert len(tables) == 10 and all(tables.values())
-    named = [(int(r["cluster"]), r["storename"]) for r in tables["store_assignments"] if r["storename"]]
+    listed = [(int(row["cluster"]), row["storename"]) for row in tables["store_assignments"]]
+    named = [(cluster, name) for cluster, name in listed if name]
     assert named == sorted(named)
     sizes = Counter(row["cluster"] for row in tables["store_assignments"])
     summarised = [(row["cluster"], int(row["n_stores"])) for row in tables["cluster_summary"]]
@@ -104,7 +105,7 @@ def test_audit_command_quarantines_the_failing_rows(spark, awkward, tmp_path, ca
     main(["audit", awkward, str(tmp_path)])
     assert "n_unmatched_ids" in capsys.readouterr().out
     quarantine = spark.read.parquet(str(only_run(tmp_path) / "quarantine_factinventory"))
-    found = quarantine.selectExpr("* EXCEPT (failing_columns)", "array_join(failing_columns, ' ') bad")
+    found = quarantine.selectExpr(*quarantine.columns[:-1], "array_join(failing_columns, ' ') bad")
     expected = """
         SELECT f.*, concat_ws(' ', if(s.id IS NULL, 'idstore', NULL),
                                    if(p.id IS NULL, 'idproduct', NULL)) AS bad

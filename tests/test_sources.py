@@ -27,7 +27,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_every_faulty_column_is_named(spark, tmp_path):
     pq.write_table(pa.table({"id": ["one"]}), table_path(str(tmp_path), "dimdate"))
-    with pytest.raises(WarehouseError, match="id is string, not bigint; column fulldate is missing"):
+    faults = "column id is string, not bigint; column fulldate is missing"
+    with pytest.raises(WarehouseError, match=faults):
         Warehouse(spark, str(tmp_path)).table("dimdate")
 
 

@@ -26,7 +26,7 @@ def column(frame, name: str) -> list:
 
 def blobs(n_each: int, spread: float = 0.5) -> np.ndarray:
     centres = np.array([[-6, 0, 1], [6, 1, 0], [0, 8, -1]])
-    return np.tile(centres, (n_each, 1)) + np.random.default_rng(4).normal(0, spread, (3 * n_each, 3))
+    return np.random.default_rng(4).normal(np.tile(centres, (n_each, 1)), spread)
 
 
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
@@ -66,7 +66,9 @@ def test_the_partitioning_does_not_change_the_clusters(spark, configure):
     assert labels[0] == labels[1]
 
 
-@pytest.mark.parametrize(("values", "labels"), [([3, 3, 1, 3, 1], [0, 0, 1, 0, 1]), ([0, 0], [0, 0])])
+@pytest.mark.parametrize(
+    ("values", "labels"), [([3, 3, 1, 3, 1], [0, 0, 1, 0, 1]), ([0, 0], [0, 0])]
+)
 def test_there_are_no_more_clusters_than_distinct_vectors(spark, values, labels):
     frame = points(spark, values)
     clustering = fit_kmeans(frame, ["id"], [4])[4]

@@ -59,10 +59,10 @@ def changepoints() -> Column:
     """Evenly spaced days from the early part of ``history``, on which the slope may change."""
     last_row = f"(int(floor({CHANGEPOINT_RANGE} * size(history))) - 1)"
     count = f"least({MAX_CHANGEPOINTS}, {last_row})"
+    day = f"history[int(rint(j * {last_row} / {count}))].ds"
     return F.expr(
         f"""CASE
-            WHEN {count} > 0 THEN
-                transform(sequence(1, {count}), j -> history[int(rint(j * {last_row} / {count}))].ds)
+            WHEN {count} > 0 THEN transform(sequence(1, {count}), j -> {day})
             WHEN size(history) >= {MIN_OBSERVATIONS} THEN array()
         END"""
     )

@@ -16,6 +16,7 @@ import numpy as np
 
 MIN_SIGMA = 0.001
 _MAX_STEPS = 200
+_LEVELS = 8
 _TOLERANCE = 1e-7
 _JITTER = 1e-12
 
@@ -48,8 +49,9 @@ def posterior_mode(gram: np.ndarray, n_obs: np.ndarray, n_smooth: int, rate: flo
     """Minimise every problem by alternating an exact lasso step with the best noise level.
 
     The noise update is monotone, so a descent from above ends in the noisiest local minimum and
-    one from below in the quietest. Both are tried and the lower is kept. A problem with enough
-    coefficients to pass through all its points is only approached from above.
+    one from below in the quietest. They nearly always meet, which proves the minimum unique.
+    Where they do not, levels in between are tried too, and the lowest result is kept. A problem
+    with enough coefficients to pass through all its points is only approached from above.
     """
     spectrum, basis = np.linalg.eigh(gram[:, :n_smooth, :n_smooth])
     rest = gram[:, n_smooth:, n_smooth:] + _JITTER * np.eye(gram.shape[1] - n_smooth)
@@ -59,12 +61,19 @@ def posterior_mode(gram: np.ndarray, n_obs: np.ndarray, n_smooth: int, rate: flo
     no_change = np.zeros_like(rest[:, 0, :-1])
     mode = _descend(problems, _best_variance(rest[:, -1, -1], n_obs), no_change, rate)
 
+    def restart(rows: np.ndarray, variance: np.ndarray) -> np.ndarray:
+        other = _descend(problems.take(rows), variance, mode.sparse[rows], rate)
+        lower = other.objective < mode.objective[rows] - _TOLERANCE
+        for kept, found in zip(mode, other, strict=True):
+            kept[rows[lower]] = found[lower]
+        return other.sigma**2
+
     rows = np.flatnonzero(n_obs >= gram.shape[1])
-    determined = problems.take(rows)
-    quiet = _descend(determined, _lowest_variance(determined), mode.sparse[rows], rate)
-    lower = quiet.objective < mode.objective[rows] - _TOLERANCE
-    for kept, found in zip(mode, quiet, strict=True):
-        kept[rows[lower]] = found[lower]
+    noisiest = mode.sigma[rows] ** 2
+    quietest = restart(rows, _lowest_variance(problems.take(rows)))
+    apart = ~np.isclose(quietest, noisiest, rtol=1e-3, atol=0)
+    for variance in np.geomspace(quietest[apart], noisiest[apart], _LEVELS)[1:-1]:
+        restart(rows[apart], variance)
     return mode._replace(smooth=np.matvec(basis, mode.smooth))
 
 
@@ -98,7 +107,8 @@ def _descend(problems: _Problems, variance: np.ndarray, sparse: np.ndarray, rate
             break
         before = variance[live]
         ridge, reduced = problems.take(live).eliminate_smooth(before)
-        sparse[live] = _lasso(reduced[:, :-1, :-1], reduced[:, :-1, -1], rate * before, sparse[live])
+        curvature, pull = reduced[:, :-1, :-1], reduced[:, :-1, -1]
+        sparse[live] = _lasso(curvature, pull, rate * before, sparse[live])
         smooth[live], rss[live] = _complete(ridge, reduced, sparse[live], before)
         variance[live] = _best_variance(rss[live], problems.n_obs[live])
         live = live[np.abs(variance[live] - before) > _TOLERANCE * before]

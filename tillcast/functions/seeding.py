@@ -6,15 +6,19 @@ from tillcast.functions.vectors import membership, nearest, squared_distances
 
 _MAX_STEPS = 100
 
+# A small table has many poor local optima, and attempts on it cost next to nothing.
+_SMALL_SAMPLE = 256
+_EXTRA_ATTEMPTS = 20
+
 
 def starting_centres(
     sample: np.ndarray, weights: np.ndarray, k: int, n_starts: int, random: np.random.Generator
 ) -> list[np.ndarray]:
-    """The distinct outcomes of ``n_starts`` attempts to place ``k`` centres on the sample."""
+    """The distinct outcomes of at least ``n_starts`` attempts to place ``k`` centres."""
     starts = {}
-    for _ in range(n_starts):
+    for _ in range(n_starts + _EXTRA_ATTEMPTS * (len(sample) <= _SMALL_SAMPLE)):
         centres = _settle(sample, weights, _spread_out(sample, weights, k, random))
-        starts.setdefault(np.unique(centres.round(9), axis=0).tobytes(), centres)
+        starts.setdefault(frozenset(map(bytes, centres.round(9))), centres)
     return list(starts.values())
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.additive_model import total_ahead
+from tillcast.functions.expressions import sql_double
 from tillcast.operators.aggregates import sum_by
 from tillcast.operators.forecasting import IS_FITTED, fit_models, predict
 from tillcast.operators.series import HORIZON, days_after, pack
@@ -35,6 +36,34 @@ def store_product_forecast(spark: SparkSession, source: str, horizon: int = HORI
     )
 
 
+def intermittent_demand_forecast(
+    spark: SparkSession, source: str, horizon: int = HORIZON, half_life: int = 90
+) -> DataFrame:
+    """A flat forecast per store and product that counts days without a sale as zero.
+
+    This suits the slow sellers, which have too few sales days for a seasonal model. ``daily_rate``
+    is the mean of daily units from the first sale to the chain's latest day, in which a day's
+    weight halves every ``half_life`` days. The zeros add nothing to the sum, and the weights form
+    a geometric series, so no row is ever made for them.
+    """
+    warehouse = Warehouse(spark, source)
+    lines = dated_lines(warehouse).where("unitssold IS NOT NULL")
+    decay = sql_double(0.5 ** (1 / half_life))
+    weights = f"(1 - pow({decay}, max(age) + 1)) / (1 - {decay})"
+    rates = (
+        lines.withColumn("age", F.datediff(lines.agg(F.max("ds")).scalar(), "ds"))
+        .groupBy(*SHELF)
+        .agg(
+            F.max("ds").alias("last_ds"),
+            F.expr(f"sum(unitssold * pow({decay}, age)) / ({weights}) AS daily_rate"),
+        )
+    )
+    total = horizon * F.greatest("daily_rate", F.lit(0.0))
+    return _on_known_shelves(rates, warehouse).select(
+        *SHELF, "last_ds", "daily_rate", total.alias(f"units_next_{horizon}")
+    )
+
+
 def stock_cover(spark: SparkSession, source: str, period: int = 30) -> DataFrame:
     """How many days each store's stock of a product lasts at the pace of the last ``period`` days.
 

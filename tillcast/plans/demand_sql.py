@@ -1,6 +1,23 @@
-"""The stock cover in DuckDB SQL."""
+"""The forecast for slow sellers and the stock cover in DuckDB SQL."""
 
-from tillcast.plans.scopes_sql import CATEGORISED_LINES, WITH_PRODUCT, WITH_STORE
+from tillcast.plans.scopes_sql import CATEGORISED_LINES, DATED_LINES, WITH_PRODUCT, WITH_STORE
+
+INTERMITTENT_DEMAND_FORECAST = f"""
+WITH aged AS (
+    SELECT idstore, idproduct, fulldate, unitssold, max(fulldate) OVER () - fulldate AS age
+    FROM {DATED_LINES}
+    WHERE unitssold IS NOT NULL
+), sold AS (
+    SELECT idstore AS store_id, idproduct AS product_id, max(fulldate) AS last_ds,
+           sum(unitssold * pow(0.5, age / 90)) AS units, max(age) AS oldest
+    FROM aged {WITH_STORE} {WITH_PRODUCT}
+    GROUP BY ALL
+)
+SELECT store_id, product_id, last_ds,
+       units / list_sum([pow(0.5, age / 90) FOR age IN generate_series(0, oldest)]) AS daily_rate,
+       90 * greatest(daily_rate, 0) AS units_next_90
+FROM sold
+"""
 
 STOCK_COVER = f"""
 WITH lines AS (

@@ -34,7 +34,8 @@ def stream_forecast_monitor(
     """Keep the table ``monitor`` current: each category's days, flagged if they leave the band.
 
     The first start fits the categories on the warehouse's sales up to ``watch_days`` before their
-    latest day and stores the forecasts. The days after that cutoff are watched.
+    latest day, and stores forecasts that reach the usual horizon beyond that day. The days after
+    the cutoff are watched; one without a forecast is listed but not judged.
     """
     stream = SalesStream(spark, source, "stream_forecast_monitor", state_folder, feed)
     keys = ["category", "ds"]
