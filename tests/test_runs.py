@@ -15,6 +15,7 @@ from tillcast.plans.runs_sql import EXPORTED_STORE_TOTALS
 from tillcast.plans.scopes_sql import PRICED_LINES, WITH_STORE
 from tillcast.plans.store_segments import store_segments
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.saved_models import SavedModels
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.daily_totals_sql import FINAL_DAILY_SALES
 
@@ -55,7 +56,12 @@ def test_the_segmentation_run_writes_every_report(spark, awkward, tmp_path, conf
     labels = ["store_id", "cluster"]
     assert_same_table(result[labels], store_segments(spark, awkward)[labels])
 
-    tables = {folder.name: csv_rows(folder) for folder in only_run(tmp_path).iterdir()}
+    run = only_run(tmp_path)
+    features = spark.read.parquet(str(run / "store_features")).drop("cluster", "distance")
+    rescored = SavedModels(spark, str(run / "model")).load().score(features)
+    assert_same_table(rescored[labels], result[labels])
+
+    tables = {part.parent.name: csv_rows(part.parent) for part in run.glob("*/*.csv")}
     assert len(tables) == 10 and all(tables.values())
     listed = [(int(row["cluster"]), row["storename"]) for row in tables["store_assignments"]]
     named = [(cluster, name) for cluster, name in listed if name]
@@ -96,9 +102,23 @@ def test_forecast_command(spark, small, tmp_path):
     assert len(csv_rows(run / "forecast_results")) == sql_rows(small, HISTORY_SPAN)[0]["n_days"] + 7
 
 
-def test_segment_command(spark, medium, tmp_path):
-    main(["segment", medium, str(tmp_path), "--max-k", "3", "--scored-stores", "40"])
-    assert [row["k"] for row in csv_rows(only_run(tmp_path) / "k_sweep")] == ["2", "3"]
+def test_a_segment_command_leaves_a_model_for_the_stream(spark, medium, tmp_path):
+    main(["segment", medium, str(tmp_path / "runs"), "--max-k", "2", "--scored-stores", "40"])
+    run, state = only_run(tmp_path / "runs"), str(tmp_path / "state")
+    assert [row["k"] for row in csv_rows(run / "k_sweep")] == ["2"]
+    main(["stream", medium, state, "store-segments", "--model", str(run / "model")])
+    streamed = KeyedTable(spark, f"{state}/segments", ["store_id"]).read()
+    assert_same_table(streamed, spark.read.parquet(str(run / "store_features"))[streamed.columns])
+
+
+def test_export_command(spark, small, tmp_path, capsys):
+    main(["export", small, str(tmp_path), "daily_series.history_span"])
+    written = spark.read.parquet(str(only_run(tmp_path) / "history_span"))
+    assert_same_table(written, run_sql(small, HISTORY_SPAN))
+    for name in ("history_span", "daily_series.span_of", "daily_series.METRICS"):
+        with pytest.raises(SystemExit):
+            main(["export", small, str(tmp_path), name])
+        assert f"{name} is not a job" in capsys.readouterr().err
 
 
 def test_audit_command_quarantines_the_failing_rows(spark, awkward, tmp_path, capsys):

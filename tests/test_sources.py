@@ -12,12 +12,15 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_table, csv_rows, run_sql
-from tests.warehouses import store, write_warehouse
+from tests.warehouses import calendar, product, store, write_warehouse
+from tillcast.plans.daily_series import daily_sales
+from tillcast.plans.daily_series_sql import DAILY_SALES
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.database import Database, extract_warehouse
 from tillcast.sources.folders import new_run_folder, shared_folder
 from tillcast.sources.schemas import SCHEMAS, WarehouseError
 from tillcast.sources.warehouse import Warehouse, table_path
+from tillcast.streaming.daily_totals import stream_daily_sales
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -43,6 +46,22 @@ def test_a_table_is_checked_again_after_it_changes(spark, tmp_path):
         warehouse.table("dimstore")
 
 
+def test_sales_may_be_partitioned_by_their_date_id(spark, tmp_path):
+    tables = {
+        "factsales": [(1, 1, date_id, 1, 2) for date_id in (0, 1, 1, None)],
+        "dimdate": calendar(2),
+        "dimproduct": [product(1)],
+    }
+    flat, partitioned = write_warehouse(tmp_path / "flat", **tables), str(tmp_path / "partitioned")
+    for name in tables:
+        columns = ["idcalendar"] if name == "factsales" else None
+        table = Warehouse(spark, flat).table(name)
+        table.write.parquet(table_path(partitioned, name), partitionBy=columns)
+    expected = run_sql(flat, DAILY_SALES)
+    assert_same_table(daily_sales(spark, partitioned), expected)
+    assert_same_table(stream_daily_sales(spark, partitioned).drop("n_lines"), expected)
+
+
 # Made-up text, rich in the characters that CSV writers and readers treat specially.
 _TEXT = st.none() | st.text(st.sampled_from(',"\\\n\r\t #\0\ufeff\u2028\'aé😀'), max_size=6)
 

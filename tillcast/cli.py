@@ -3,8 +3,10 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
+from inspect import isfunction, signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.kmeans import DEFAULT_SEARCH, Search
 from tillcast.operators.series import HOLDOUT, HORIZON
@@ -13,6 +15,7 @@ from tillcast.plans.incremental import StoreDailySales, StoreForecasts
 from tillcast.plans.store_segments import MAX_K
 from tillcast.session import build_session
 from tillcast.sources.database import Database, extract_warehouse
+from tillcast.sources.run_folder import RunFolder
 from tillcast.sources.warehouse import Warehouse, read_table
 from tillcast.streaming import daily_totals, segments, store_totals
 from tillcast.streaming.sales_stream import Feed
@@ -72,7 +75,29 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a result table current as files of sale lines arrive."""
     feed = Feed(options.arrivals, options.files_per_batch, options.interval)
-    _STREAMS[options.table](spark, options.source, options.state, feed)
+    if options.model and options.table != "store-segments":
+        raise SystemExit("--model applies only to store-segments")
+    model = {"model_path": options.model} if options.model else {}
+    _STREAMS[options.table](spark, options.source, options.state, feed, **model)
+
+
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run any one batch job and write its result."""
+    name = options.table.__name__
+    run = RunFolder(spark, name, options.output)
+    write = run.csv if options.csv else run.parquet
+    write(name, options.table(spark, options.source))
+
+
+def _batch_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.rpartition(".")
+    try:
+        job = getattr(import_module(f"tillcast.plans.{module}"), function)
+    except (ImportError, AttributeError):
+        job = None
+    if not isfunction(job) or list(signature(job).parameters)[:2] != ["spark", "source"]:
+        raise argparse.ArgumentTypeError(f"{name} is not a job in tillcast.plans")
+    return job
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -110,6 +135,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--arrivals", help="folder to watch; by default the warehouse's sales table")
     option("--files-per-batch", type=int, default=Feed.files_per_batch, help="most files at once")
     option("--interval", help='keep running, and look for new files this often, as in "5 minutes"')
+    option("--model", help="saved model for store-segments, such as a segmentation run's")
+
+    option = command(export, "source", "output")
+    option("table", type=_batch_job, help="module and job, as in forecasts.store_forecast")
+    option("--csv", action="store_true", help="write CSV instead of Parquet")
     return parser
 
 

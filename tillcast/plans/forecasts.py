@@ -16,6 +16,7 @@ from tillcast.operators.forecasting import (
     forecast,
     predict,
 )
+from tillcast.operators.lookup import lookup
 from tillcast.operators.series import HORIZON, days_after, pack
 from tillcast.plans.daily_series import (
     METRICS,
@@ -108,14 +109,20 @@ def store_forecast(
     return forecast_each(store_series(Warehouse(spark, source)), "store_id", run, horizon)
 
 
-def segment_forecast(spark: SparkSession, source: str, horizon: int = HORIZON) -> DataFrame:
-    """Segment the stores, then forecast the daily units of each segment."""
+def segment_forecast(
+    spark: SparkSession, source: str, horizon: int = HORIZON, output_root: str | None = None
+) -> DataFrame:
+    """Segment the stores, then forecast the daily units of each segment.
+
+    The segments are stored as ``store_segments``. That records whose sales each forecast covers,
+    and tells the join their true size, so that it need not shuffle the lines.
+    """
+    run = RunFolder(spark, "segment_forecast", output_root)
     warehouse = Warehouse(spark, source)
-    segments = materialize(sweep_stores(warehouse).labelled_stores().select("store_id", "cluster"))
-    per_store = units_per_day(dated_lines(warehouse), "store_id").join(segments, "store_id")
-    daily = per_store.groupBy("cluster", "ds").agg(F.sum("y").alias("y"))
-    models = fit_models(pack(daily, ["cluster"]))
-    return forecast(models, horizon).select("cluster", "ds", "y", *BAND_COLUMNS)
+    labelled = sweep_stores(warehouse).labelled_stores()
+    segments = run.parquet("store_segments", labelled.select("store_id", "cluster"))
+    daily = units_per_day(lookup(dated_lines(warehouse), segments, "store_id"), "cluster")
+    return forecast_each(pack(daily, ["cluster"]), "cluster", run, horizon)
 
 
 def forecast_fit(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:

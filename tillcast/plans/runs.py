@@ -28,6 +28,7 @@ from tillcast.plans.segment_reports import (
 )
 from tillcast.plans.store_segments import MAX_K, sweep_stores
 from tillcast.sources.run_folder import RunFolder
+from tillcast.sources.saved_models import SavedModels
 from tillcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -104,14 +105,19 @@ def store_segmentation_run(
 ) -> DataFrame:
     """Build the features, choose k, cluster and map the stores, and write every report as CSV.
 
-    Returns ``store_assignments`` as read back from the new run folder. See :func:`sweep_stores`
-    for ``max_k``, ``search`` and ``n_scored``.
+    The new run folder also receives the labelled wide table ``store_features`` and the ``model``
+    for later scoring. Returns ``store_assignments`` as read back from there. See
+    :func:`sweep_stores` for ``max_k``, ``search`` and ``n_scored``.
     """
     run = RunFolder(spark, "store_segmentation", output_root)
     sweep = sweep_stores(Warehouse(spark, source), max_k, search, n_scored)
     log.info("Chose k = %d, with a silhouette of %.3f", sweep.best_k, sweep.scores[sweep.best_k])
     stores = materialize(sweep.labelled_stores())
 
+    def write_for_reuse() -> None:
+        run.parquet("store_features", stores)
+        SavedModels(spark, f"{run.path}/model").save(sweep.model())
+
     def write_map() -> None:
         axes = sweep.space.components()
         run.csv("store_map", stores.select("store_id", "storename", "cluster", *axes.scores()))
@@ -131,8 +137,8 @@ def store_segmentation_run(
         "cluster_members": reports.members(stores, "cluster"),
     }
     writes = [partial(run.csv, name, table) for name, table in tables.items()]
-    written_assignments, *_ = side_by_side(spark, *writes, write_map, write_spreads)
-    return written_assignments
+    assigned, *_ = side_by_side(spark, *writes, write_map, write_spreads, write_for_reuse)
+    return assigned
 
 
 def csv_export(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:

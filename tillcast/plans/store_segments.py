@@ -52,6 +52,11 @@ class Sweep:
         """The wide feature table with each store's ``cluster`` at the best k."""
         return assign(self.space.stores, self.clusterings[self.best_k])
 
+    def model(self) -> SegmentModel:
+        """The segmentation at the best k, for scoring other stores or periods."""
+        best = self.clusterings[self.best_k]
+        return SegmentModel(self.space.scaler, best.means, best.sizes)
+
     def curves(self) -> DataFrame:
         """The elbow and silhouette curves: one row per k."""
         ks = sorted(self.scores)

@@ -41,6 +41,11 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return files.getFileStatus(location).getModificationTime() if files.exists(location) else None
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = _resolve(spark, path)
+    return files.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
     """The sorted names in a folder; none if it does not exist.
 

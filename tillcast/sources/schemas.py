@@ -1,5 +1,7 @@
 """The declared columns of the five warehouse tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -44,14 +46,18 @@ SCHEMAS = {
 }
 
 
-def validate(table: str, found: StructType) -> None:
-    """Fail, naming every fault, unless ``found`` has the table's columns. Extra ones may stay."""
+def validate(table: str, found: StructType, untyped: Collection[str] = ()) -> None:
+    """Fail, naming every fault, unless ``found`` has the table's columns.
+
+    Extra columns may stay, and those in ``untyped`` only have to be present.
+    """
     types = {field.name.lower(): field.dataType for field in found}
+    untyped = {name.lower() for name in untyped}
     faults = []
     for field in SCHEMAS[table]:
         if field.name not in types:
             faults.append(f"column {field.name} is missing")
-        elif types[field.name] != field.dataType:
+        elif types[field.name] != field.dataType and field.name not in untyped:
             actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
             faults.append(f"column {field.name} is {actual}, not {declared}")
     if faults:

@@ -96,8 +96,13 @@ def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 def _validate_once(spark: SparkSession, table: str, path: str, version: int) -> None:
     """Reading a stored schema takes a Spark job, so each ``version`` is checked only once."""
     try:
-        validate(table, spark.read.parquet(path).schema)
+        found = spark.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         raise NoFilesError(f"Table {table} has no Parquet files at {path}") from error
+    in_files = found
+    if found != SCHEMAS[table]:
+        in_files = spark.read.parquet(path, recursiveFileLookup=True).schema
+    # A partition column is text in a folder name, and takes its declared type when it is read.
+    validate(table, found, untyped=set(found.names) - set(in_files.names))

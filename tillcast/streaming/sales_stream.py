@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.execution import materialize
 from tillcast.session import apply_defaults
-from tillcast.sources.folders import list_names, new_run_folder
+from tillcast.sources.folders import is_file, list_names, new_run_folder
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.schemas import SCHEMAS, NoFilesError
 from tillcast.sources.warehouse import Warehouse, read_table, table_path
@@ -57,14 +57,15 @@ class SalesStream:
 
     def arriving(self) -> Warehouse:
         """The warehouse with the feed as its sales. The other tables stand still."""
-        path = (self.feed.path or table_path(self.warehouse.folder, "factsales")).rstrip("/")
+        path = self.feed.path or table_path(self.warehouse.folder, "factsales")
         with suppress(NoFilesError):
             read_table(self.spark, "factsales", path)
+        if is_file(self.spark, path):
+            # The file source takes a folder or a pattern, so a single file is named as a pattern.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
         reader = self.spark.readStream.schema(SCHEMAS["factsales"])
-        # The file source wants a folder or a pattern; as a pattern, a single file will do too.
-        parent, slash, name = path.rpartition("/")
-        pattern = f"{parent}{slash}{{{name}}}"
-        lines = reader.option("maxFilesPerTrigger", self.feed.files_per_batch).parquet(pattern)
+        lines = reader.option("maxFilesPerTrigger", self.feed.files_per_batch).parquet(path)
         return self.warehouse.with_sales(lines)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
