@@ -59,6 +59,15 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_large_join(spark, configure):
     assert sum(sizes) == 40_000 and max(sizes) < 40_000 / 10
 
 
+def test_a_dimension_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "names")
+    spark.range(0, 1000, 1, 1).selectExpr("id", "repeat('x', 200) AS name").write.parquet(path)
+    facts, names = spark.range(5000), spark.read.parquet(path)
+    assert "BroadcastHashJoin" in plan_of(lookup(facts, names, "id", max_bytes=260_000))
+    joined = lookup(facts, names, "id", max_bytes=200_000)
+    assert joined.count() == 1000 and "Broadcast" not in plan_of(joined)
+
+
 def test_small_dimensions_join_without_moving_the_facts(spark, small):
     plan = plan_of(sale_lines.sales_star_join(spark, small))
     assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan

@@ -15,6 +15,8 @@ from tillcast.operators.execution import materialize
 from tillcast.operators.kmeans import DEFAULT_SEARCH, Search, fit_kmeans_per_group, labels_under
 from tillcast.operators.tiles import BLOCK_ROWS, map_tiles
 
+_WIDE_TILE = 8
+
 _DISTANCE_SUMS = pa.schema(
     {
         "id": pa.int64(),
@@ -53,12 +55,29 @@ def silhouettes(
     about that many rows per labelling are scored, still against all rows, in linear time.
     """
     points = materialize(points.selectExpr("id", "vector", "CAST(labels AS array<string>) labels"))
-    scored = points if n_scored is None else materialize(_draw_rows(points, n_scored, seed))
-    n_points = points.count()
-    n_left = n_points if scored is points else scored.count()
+    census = sorted(
+        points.selectExpr("posexplode(labels) AS (labelling, label)")
+        .groupBy("labelling")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("label").alias("n_labelled"),
+            F.approx_count_distinct("label", rsd=0.2).alias("n_groups"),
+        )
+        .collect()
+    )
+    n_points = n_left = census[0].n_rows if census else 0
+    scored = points
+    if n_scored is not None and n_scored < n_points:
+        rates = [n_scored / max(labelling.n_labelled, 1) for labelling in census]
+        scored = materialize(_draw_rows(points, rates, seed))
+        n_left = scored.count()
+
+    # A tile returns a sum per row and group, so wide tiles return fewer, while groups are few.
+    n_groups = sum(labelling.n_groups for labelling in census)
+    width = block_rows * (_WIDE_TILE if n_groups * _WIDE_TILE <= block_rows else 1)
     blocks = {
         "left_blocks": F.lit(n_left // block_rows + 1),
-        "right_blocks": F.lit(n_points // block_rows + 1),
+        "right_blocks": F.lit(n_points // width + 1),
     }
     sums = map_tiles(
         scored.withColumns(blocks), points.withColumns(blocks), [], _distance_sums, _DISTANCE_SUMS
@@ -82,12 +101,10 @@ def rows_to_score(error: float, risk: float = 0.01) -> int:
     return math.ceil(2 * math.log(2 / risk) / error**2)
 
 
-def _draw_rows(points: DataFrame, n_rows: int, seed: int) -> DataFrame:
-    """Keep a label for about ``n_rows`` of the rows of each labelling, or for all if fewer."""
-    counts = points.selectExpr("posexplode(labels)").groupBy("pos").agg(F.count("col")).collect()
-    rates = F.lit([n_rows / max(count, 1) for _, count in sorted(counts)]).cast("array<double>")
+def _draw_rows(points: DataFrame, rates: list[float], seed: int) -> DataFrame:
+    """Keep each labelling's labels at its rate, and the rows that still have a label."""
     draw = uniform_draw(seed, "id")
-    drawn = F.zip_with("labels", rates, lambda label, rate: F.when(draw < rate, label))
+    drawn = F.zip_with("labels", F.lit(rates), lambda label, rate: F.when(draw < rate, label))
     return points.withColumn("labels", drawn).where("exists(labels, label -> label IS NOT NULL)")
 
 

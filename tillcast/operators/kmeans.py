@@ -77,18 +77,8 @@ def fit_kmeans(
     found = fit_kmeans_per_group(_as_one_group(points), ids, ks, search)
     if not found:
         return {k: Clustering.around(np.empty((0, 0))) for k in ks}
-    clusterings = [found[0, k] for k in ks]
-    lowest = (
-        points.select(*ids, F.posexplode(labels_under(clusterings)).alias("which", "cluster"))
-        .groupBy("which", "cluster", *ids[:-1])
-        .agg(F.min(ids[-1]).alias(ids[-1]))
-    )
-    if len(ids) > 1:
-        lowest = lowest.groupBy("which", "cluster").agg(F.min(F.struct(*ids)))
-    orders = defaultdict(list)
-    for which, cluster, _ in sorted(lowest.collect(), key=lambda row: row[2]):
-        orders[which].append(cluster)
-    return {k: clusterings[which].reordered(orders[which]) for which, k in enumerate(ks)}
+    numbered = _in_order_of_lowest_id(points, ids, [found[0, k] for k in ks])
+    return dict(zip(ks, numbered, strict=True))
 
 
 def fit_kmeans_per_group(
@@ -150,6 +140,23 @@ def _as_one_group(points: DataFrame) -> DataFrame:
     return points.withColumns({"group": F.lit(0), "weight": F.lit(1.0)})
 
 
+def _in_order_of_lowest_id(
+    points: DataFrame, ids: Sequence[str], clusterings: list[Clustering]
+) -> list[Clustering]:
+    # The minimum of a compound id needs a sort, so its last part is reduced by hashing first.
+    lowest = (
+        points.select(*ids, F.posexplode(labels_under(clusterings)).alias("which", "cluster"))
+        .groupBy("which", "cluster", *ids[:-1])
+        .agg(F.min(ids[-1]).alias(ids[-1]))
+    )
+    if len(ids) > 1:
+        lowest = lowest.groupBy("which", "cluster").agg(F.min(F.struct(*ids)))
+    orders = defaultdict(list)
+    for which, cluster, _ in sorted(lowest.collect(), key=lambda row: row[2]):
+        orders[which].append(cluster)
+    return [clustering.reordered(orders[which]) for which, clustering in enumerate(clusterings)]
+
+
 def _merit(trial: _Trial) -> tuple[int, float]:
     """Most clusters in use, then lowest inertia, cut short so that rounding cannot decide."""
     return -np.count_nonzero(trial.clustering.sizes), float(f"{trial.clustering.inertia:.9e}")
@@ -201,6 +208,7 @@ def _importance_sample(distinct: DataFrame, search: Search) -> DataFrame:
 def _iterate(
     rows: DataFrame, trials: list[_Trial], max_iterations: int, tolerance: float
 ) -> list[_Trial]:
+    """Advance the trials together. Each pass also tells how settled the one before it was."""
     trials, unfinished = list(trials), range(len(trials))
     for iteration in range(max_iterations):
         if not unfinished:

@@ -2,26 +2,56 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 SALTS = 16
+MAX_BROADCAST_BYTES = 256 << 20
 
+# Spark estimates sizes from compressed files. In memory, rows may take this many times as much.
+_EXPANSION = 64
+_ROW_OVERHEAD, _FIELD_BYTES = 32, 8
 
-def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Join batch or streaming facts to a dimension that has one row per key.
 
-    A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and the facts are
-    not shuffled. A larger one is joined on the key and a salt, which spreads a best seller's lines
-    over several tasks; adaptive execution splits any partition that is still too large. The salt
-    is a hash of the fact row, so a retried task sends every row to the same place.
+    The dimension is broadcast, and the facts stay where they are, if its estimated size is within
+    ``spark.sql.autoBroadcastJoinThreshold`` and it takes at most ``max_bytes`` in memory. The
+    latter is measured unless the estimate leaves no doubt. Otherwise the join is salted.
+    """
+    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > dimension.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return _salted_join(facts, dimension, keys, how)
+    if estimate * _EXPANSION > max_bytes and _bytes_in_memory(dimension) > max_bytes:
+        # Without the hint, Spark would trust its estimate and broadcast after all.
+        return _salted_join(facts, dimension.hint("merge"), keys, how)
+    return facts.join(F.broadcast(dimension), list(keys), how)
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...], how: str
+) -> DataFrame:
+    """Spread a hot key over several tasks; adaptive execution splits what is still too large.
+
+    The salt is a hash of the fact row, so a retried task sends every row to the same place.
     """
-    if fits_in_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_in_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's broadcast limit."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _bytes_in_memory(frame: DataFrame) -> int:
+    lengths = [
+        F.sum(F.octet_length(F.col(field.name).cast("string")))
+        for field in frame.schema
+        if not isinstance(field.dataType, NumericType | BooleanType | DateType)
+    ]
+    n_rows, *variable = frame.agg(F.count("*"), *lengths).first()
+    fixed = _ROW_OVERHEAD + _FIELD_BYTES * len(frame.columns)
+    return n_rows * fixed + sum(filter(None, variable))
