@@ -92,3 +92,28 @@ def test_a_forecast_scans_once_and_fits_once_after_summing(spark, small, job):
     assert len(re.findall(r"FileScan parquet \[[^]]*unitssold", plan)) == 1
     _, below_fit = plan.split("MapInArrow")
     assert "partial_sum(unitssold" in below_fit
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backtests.forecast_vs_actual,
+        backtests.seasonality_selection,
+        backtests.store_backtest_accuracy,
+        baskets.receipt_baskets,
+        data_quality.sales_scope_reconciliation,
+        demand.forecast_stock_shortfall,
+        forecasts.forecast_intervals,
+        forecasts.store_forecast,
+        forecasts.store_sales_anomalies,
+        store_features.store_feature_matrix,
+        store_features.store_sales_features,
+    ],
+)
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(
+    spark, small, configure, capsys, job
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    job(spark, small).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000

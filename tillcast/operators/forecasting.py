@@ -81,8 +81,8 @@ def predict(models: DataFrame, days: Column | str, coverage: float = COVERAGE) -
     )
     components = {"trend": model.trend()}
     components |= {f"{wave.name}_wave": model.season(wave) for wave in model.WAVES}
-    # As the output of a generator, yhat is computed once. As a plain column, a later filter
-    # would inline the whole formula again, into more code than the JVM will compile.
+    # As the output of a generator, yhat is computed once. As a plain column, Spark would inline
+    # its whole formula again into every later filter.
     yhat = F.explode(F.array(F.expr(" + ".join(components))))
     rows = rows.withColumns(components).withColumn("yhat", yhat)
     return rows.withColumns(band(coverage)).drop("history", "holdout", "pieces", "piece")

@@ -39,7 +39,8 @@ def _salted_join(
 ) -> DataFrame:
     """Spread a hot key over several tasks; adaptive execution splits what is still too large.
 
-    The salt is a hash of the fact row, so a retried task sends every row to the same place.
+    The salt is a hash of the fact row, so a retried task sends every row to the same place. It
+    reads every column of the facts, so drop wide ones that are not needed first.
     """
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))

@@ -36,6 +36,7 @@ class StoreDailySales:
         self._table.upsert(of_known_stores(daily, self._warehouse), load)
 
     def read(self) -> DataFrame:
+        """The table after all loads so far, with its revenue in euros."""
         return self._table.read().withColumn("revenue", to_euros("revenue"))
 
 

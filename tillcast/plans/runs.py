@@ -52,7 +52,7 @@ def sales_forecast_run(
 
     # Summed by everything that tells the three stages' inputs apart, these rows serve them all.
     products = warehouse.products.select("product_id", "category", "priced", "price")
-    lines = lookup(dated_lines(warehouse), products, "product_id", how="left")
+    lines = lookup(dated_lines(warehouse).drop("receipt"), products, "product_id", how="left")
     daily = materialize(sales_per_day(lines, "category", "priced"))
     units = daily.withColumnRenamed("units_sold", "unitssold")
     priced = sum_by(daily.where("priced").drop("category", "priced"), ["ds"])

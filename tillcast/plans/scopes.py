@@ -20,13 +20,13 @@ def dated_lines(warehouse: Warehouse) -> DataFrame:
 def categorised_lines(warehouse: Warehouse) -> DataFrame:
     """Dated lines of known products, with their ``category``, which may be null."""
     categories = warehouse.products.select("product_id", "category")
-    return lookup(dated_lines(warehouse), categories, "product_id")
+    return lookup(dated_lines(warehouse).drop("receipt"), categories, "product_id")
 
 
 def priced_lines(warehouse: Warehouse) -> DataFrame:
     """Dated lines of products whose price is known, with that ``price``."""
     prices = warehouse.products.where("priced").select("product_id", "price")
-    return lookup(dated_lines(warehouse), prices, "product_id")
+    return lookup(dated_lines(warehouse).drop("receipt"), prices, "product_id")
 
 
 def costed_lines(warehouse: Warehouse) -> DataFrame:

@@ -70,6 +70,7 @@ def _sales_measures() -> list[Column]:
 
 
 def with_ratios(totals: DataFrame, names: Sequence[str] = tuple(RATIOS)) -> DataFrame:
+    """Add the named :data:`RATIOS` to the totals of stores or of products."""
     return totals.withColumns({name: F.expr(RATIOS[name]) for name in names})
 
 
@@ -83,7 +84,7 @@ def inventory_features(warehouse: Warehouse) -> DataFrame:
 
 def category_units(warehouse: Warehouse) -> DataFrame:
     """``cat_units`` per store id and category, whatever the dates, prices and costs."""
-    lines = warehouse.sales.where("store_id IS NOT NULL")
+    lines = warehouse.sales.where("store_id IS NOT NULL").drop("receipt")
     categories = warehouse.products.select("product_id", "category")
     units = F.sum("unitssold").alias("cat_units")
     return lookup(lines, categories, "product_id").groupBy(*LEDGER_KEYS).agg(units)

@@ -19,6 +19,7 @@ class StoreSpace(NamedTuple):
     scaler: Scaler
 
     def components(self, n_components: int = 2) -> Components:
+        """The leading principal components of the stores."""
         return fit_components(self.stores, len(self.scaler.features), n_components)
 
 

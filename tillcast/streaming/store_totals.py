@@ -47,6 +47,7 @@ def stream_store_features(
 
 
 def ledger_table(stream: SalesStream) -> TotalsTable:
+    """The ledger of all lines that the job has taken so far."""
     return TotalsTable(stream.spark, f"{stream.folder}/ledger", LEDGER_KEYS)
 
 
