@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_table, csv_rows, only_run, run_sql, sql_rows
-from tests.warehouses import deliveries
+from tests.warehouses import calendar, deliveries, product, store, write_warehouse
 from tillcast.cli import main
 from tillcast.plans import backtests, daily_series, forecasts, runs
 from tillcast.plans.daily_series_sql import CATEGORY_LIST, HISTORY_SPAN
 from tillcast.plans.incremental import StoreDailySales, StoreForecasts
 from tillcast.plans.runs_sql import EXPORTED_STORE_TOTALS
 from tillcast.plans.scopes_sql import PRICED_LINES, WITH_STORE
-from tillcast.plans.store_segments import store_segments
+from tillcast.plans.store_segments import segment_stability, store_segments
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.saved_models import SavedModels
 from tillcast.sources.warehouse import Warehouse
@@ -48,6 +48,26 @@ def test_the_forecast_run_agrees_with_its_three_stages(spark, awkward, tmp_path)
     assert (float(summary["mae"]), float(summary["mape"])) == pytest.approx(scores[2:])
 
 
+def test_a_forecast_run_without_sales_still_reports(spark, empty, tmp_path):
+    assert runs.sales_forecast_run(spark, empty, str(tmp_path)).collect() == []
+    (summary,) = csv_rows(only_run(tmp_path) / "run_summary")
+    assert (summary["n_days"], summary["n_test"], summary["mae"]) == ("0", "0", "")
+
+
+def test_three_stores_without_categories_can_be_segmented(spark, tmp_path):
+    source = write_warehouse(
+        tmp_path / "warehouse",
+        factsales=[(key, 1, 0, 1, units) for key, units in enumerate([50, 1, 2])],
+        dimstore=[store(key, name=None) for key in range(3)],
+        dimproduct=[product(1, category=None)],
+        dimdate=calendar(1),
+    )
+    result = runs.store_segmentation_run(spark, source, str(tmp_path / "runs"))
+    assert dict(result["store_id", "cluster"].collect()) == {0: 0, 1: 1, 2: 1}
+    assert csv_rows(only_run(tmp_path / "runs") / "cluster_category_mix") == []
+    assert segment_stability(spark, source).count() == 3
+
+
 def test_the_segmentation_run_writes_every_report(spark, awkward, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result = runs.store_segmentation_run(spark, awkward, str(tmp_path))

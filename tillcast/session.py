@@ -17,8 +17,6 @@ STARTUP_SETTINGS = {
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # A dimension of this size is far cheaper to broadcast than the facts are to shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sale line or a day of a series compresses to a few bytes, so small inputs hold much work.
