@@ -63,7 +63,7 @@ def _groups(documents: DataFrame, likeness: Likeness, block_documents: int) -> D
     if tiles is not None:
         roots = smallest_reachable(roots.union(_links(tiles, likeness)))
 
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("parent", "node"))
+    component = F.expr("if(doc_id IS NULL OR n_shingles = 0, doc_id, coalesce(parent, node))")
     return salted_lookup(sets, roots, "node", ["row"]).select(
         "doc_id",
         "n_shingles",
