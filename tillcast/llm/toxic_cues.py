@@ -2,8 +2,8 @@
 
 Labels are given per document, but a tagger needs them per token. A cue is a word or a word's
 beginning that is much more common in toxic documents. Many are there by chance, above all when a
-toxic document has copies. A noisy-OR model, in which any one cue may make a document toxic, gives
-the blame to those that explain the labels best.
+toxic document has copies. Each toxic document therefore blames only a few of its cues, and blame
+gathers on those that explain the labels best.
 """
 
 import unicodedata
@@ -20,7 +20,11 @@ N_FEATURES = 1 + len(PREFIX_LENGTHS)
 NO_FEATURE = 0
 
 _LAST_SYMBOL = 0xFFFF
-_N_PASSES, _START_STRENGTH, _LEAK, _PRIOR_CLEAN_DOCUMENTS = 30, 0.01, 0.01, 1.0
+_N_PASSES = 30
+# A toxic document has this much blame to share, and gives a cue 1 at most.
+_CULPRITS = 8
+# Each cue is taken to be in this many more clean documents, so that a few toxic ones prove little.
+_PRIOR_CLEAN_DOCUMENTS = 4
 
 
 @dataclass(frozen=True)
@@ -80,14 +84,14 @@ def distinct_per_text(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np
 
 
 def cue_strengths(cues: np.ndarray, offsets: np.ndarray, n_documents: np.ndarray) -> np.ndarray:
-    """Each cue's chance of making a document toxic by itself, by expectation maximisation.
+    """For each cue, the share of its documents for whose toxicity it takes the blame.
 
     ``cues`` lists those of every toxic document, and ``n_documents`` counts the documents of either
-    class that have each cue.
+    class that have each cue. In each pass, a document blames its cues by their strengths so far.
     """
-    documents, strengths = owners_of(offsets), np.full(len(n_documents), _START_STRENGTH)
+    documents, strengths = owners_of(offsets), np.ones(len(n_documents))
     for _ in range(_N_PASSES):
-        harmless = (1 - _LEAK) * np.exp(np.bincount(documents, np.log1p(-strengths)[cues]))
-        blame = strengths * np.bincount(cues, 1 / (1 - harmless[documents]), len(strengths))
+        shares = strengths[cues] / np.bincount(documents, strengths[cues])[documents]
+        blame = np.bincount(cues, np.minimum(_CULPRITS * shares, 1), len(strengths))
         strengths = blame / (n_documents + _PRIOR_CLEAN_DOCUMENTS)
     return strengths

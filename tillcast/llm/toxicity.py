@@ -28,6 +28,8 @@ from tillcast.llm.toxic_cues import WordReader, Words
 THRESHOLD = 0.7
 N_SUMMARIES = 4
 
+# Lower marginals are left out of the sums, or any text would be toxic if it were long enough.
+_SUSPECT = 0.05
 _VERDICT_TYPE = "struct<score: double, spans: array<struct<start: long, end: long>>>"
 # Blocks differ with the partitioning, and with them the order in which marginals are multiplied.
 _SCORE_DECIMALS = 9
@@ -83,7 +85,8 @@ def read_cues(blocks: Iterator[TextBlock], cues: np.ndarray) -> Iterator[tuple[W
 def summaries(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text: a constant, the top marginal, and logs of the expected toxic words and percent."""
     owners, n_words = owners_of(offsets), np.diff(offsets)
-    highest, expected = np.zeros(len(n_words)), np.bincount(owners, marginals, len(n_words))
+    expected = np.bincount(owners, marginals * (marginals >= _SUSPECT), len(n_words))
+    highest = np.zeros(len(n_words))
     np.maximum.at(highest, owners, marginals)
     percent = 100 * expected / np.maximum(n_words, 1)
     return np.column_stack([np.ones(len(n_words)), highest, np.log1p(expected), np.log1p(percent)])
