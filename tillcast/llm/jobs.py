@@ -15,6 +15,7 @@ from tillcast.llm.minmax_hashing import Likeness
 from tillcast.llm.mixing import Recipe, plan_mix, repeating_weights
 from tillcast.llm.near_duplicates import near_duplicate_groups
 from tillcast.llm.packing import pack, tokenize_pieces
+from tillcast.llm.personal_formats import mistyped_formats, standard_formats
 from tillcast.llm.pseudonyms import pseudonymize
 from tillcast.llm.repeated_passages import remove_repeated_passages
 from tillcast.llm.token_counts import count_tokens
@@ -82,7 +83,8 @@ def pseudonymized_documents(spark: SparkSession, source: str) -> DataFrame:
     key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
     if key == TRIAL_KEY:
         logging.getLogger(__name__).warning("Anyone can undo these pseudonyms: set %s", KEY_SETTING)
-    return pseudonymize(read_table(spark, source, "documents"), key)
+    formats = standard_formats() + mistyped_formats()
+    return pseudonymize(read_table(spark, source, "documents"), key, formats)
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:

@@ -32,8 +32,8 @@ def interleave(gaps: Column, values: Column) -> Column:
     return F.array_join(F.zip_with(gaps, values, lambda gap, one: F.concat_ws("", gap, one)), "")
 
 
-def _card(cipher: Feistel, value: Column) -> Column:
-    """Keeps the first digit, which names the network, and ends with a new Luhn digit."""
+def _card(cipher: Feistel, value: Column, validated: bool = True) -> Column:
+    """Keeps the first digit, which names the network, and by a new last one, the Luhn remainder."""
 
     def luhn_sum(digits: Column) -> Column:
         doubled = F.transform(F.reverse(_numbers(digits)), lambda d, place: d * (1 + place % 2))
@@ -41,8 +41,9 @@ def _card(cipher: Feistel, value: Column) -> Column:
 
     def rewrite(digits: Column) -> Column:
         body = _scramble(cipher, F.left(digits, F.length(digits) - 1), "card", n_kept=1)
-        checked = let(body, lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), 10)))
-        return F.when(luhn_sum(digits) % 10 == 0, checked)
+        rest = luhn_sum(digits) % 10
+        new = let(body, lambda b: F.concat(b, F.pmod(rest - luhn_sum(F.concat(b, F.lit("0"))), 10)))
+        return F.when(rest == 0, new) if validated else new
 
     return _within_layout(value, "0-9", rewrite)
 
@@ -80,17 +81,19 @@ def _social_security_number(cipher: Feistel, value: Column) -> Column:
 
 
 def _north_american_phone(cipher: Feistel, value: Column) -> Column:
-    """The area code and the exchange stay from 200 to 999."""
+    """An area code or exchange stays among the valid ones, from 200, or among those below."""
 
     def rewrite(digits: Column) -> Column:
-        area, exchange, line = (
-            F.substring(digits, *part).cast("int") for part in ((-10, 3), (-7, 3), (-4, 4))
-        )
-        parts = F.array(area - 200, exchange - 200, line)
+        *codes, line = (F.substring(digits, *at).cast("int") for at in ((-10, 3), (-7, 3), (-4, 4)))
+        lowest = [F.when(code >= 200, 200).otherwise(0) for code in codes]
+        radices = [F.when(code >= 200, 800).otherwise(200) for code in codes]
+        parts = F.array(codes[0] - lowest[0], codes[1] - lowest[1], line)
         prefix = F.left(digits, F.length(digits) - 10)
         return let(
-            cipher.permute(parts, F.lit([800, 800, 10_000]), F.lit("phone")),
-            lambda new: F.format_string("%s%d%d%04d", prefix, new[0] + 200, new[1] + 200, new[2]),
+            cipher.permute(parts, F.array(*radices, F.lit(10_000)), F.lit("phone")),
+            lambda new: F.format_string(
+                "%s%03d%03d%04d", prefix, new[0] + lowest[0], new[1] + lowest[1], new[2]
+            ),
         )
 
     return _within_layout(value, "0-9", rewrite)
@@ -175,6 +178,11 @@ def _numbers(value: Column, separator: str = "") -> Column:
     return F.split(value, separator).cast("array<int>")
 
 
+def _north_american_pattern(code: str) -> str:
+    spaced = rf"(?:\+?1[ .-]?)?(?:\({code}\) ?|{code}[ .-]){code}[ .-]"
+    return rf"(?:{spaced}|\+1 ?{code}{code})\d{{4}}"
+
+
 def standard_formats(day_first: bool = False) -> list[Format]:
     """The built-in formats, earlier ones first. ``day_first`` tells how to read 01/02/2003."""
     return [
@@ -190,12 +198,7 @@ def standard_formats(day_first: bool = False) -> list[Format]:
             _iban,
         ),
         Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-        Format(
-            "phone",
-            r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
-            r"|\+1 ?[2-9]\d\d[2-9]\d{6}",
-            _north_american_phone,
-        ),
+        Format("phone", _north_american_pattern(r"[2-9]\d\d"), _north_american_phone),
         Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
         Format("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ip_address),
         Format("date", rf"{_YEAR}-\d\d-\d\d", partial(_date, "ymd-")),
@@ -204,7 +207,19 @@ def standard_formats(day_first: bool = False) -> list[Format]:
         Format("credential", r"AKIA[A-Z\d]{16}", partial(_credential, "AKIA")),
         Format(
             "credential",
-            _CREDENTIAL_LABEL + r"[\w!#$%*+./@^~-]{6,}+",
+            _CREDENTIAL_LABEL + r"[\w!#$%*+./@^~-]{5,}\w",
             partial(_credential, _CREDENTIAL_LABEL),
         ),
     ]
+
+
+def mistyped_formats() -> list[Format]:
+    """Card and phone numbers that fail validation, and are permuted among those that fail alike.
+
+    A number with one wrong digit still tells much. These go after the standard formats.
+    """
+    sixteen_digits = r"\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}"
+    return [
+        Format("mistyped card", sixteen_digits, partial(_card, validated=False)),
+        Format("mistyped phone", _north_american_pattern(r"\d{3}"), _north_american_phone),
+    ]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import text_or_empty
-from tillcast.llm.feistel import Feistel
+from tillcast.llm.feistel import Feistel, let
 from tillcast.llm.personal_formats import Format, interleave, standard_formats
 
 
@@ -41,21 +41,20 @@ def _rewrite(documents: DataFrame, cipher: Feistel, formats: Sequence[Format]) -
     # A value is not part of a longer word or number, but a time may follow a date.
     pattern = rf"(?<![A-Za-z\d])(?:{either})(?=T\d\d:|(?![A-Za-z\d]))"
 
+    def as_format(one: Format, value: Column) -> Column:
+        def labelled(new: Column) -> Column:
+            return F.when(new.isNotNull(), F.struct(F.lit(one.kind).alias("kind"), new.alias("value")))
+
+        return F.when(value.rlike(f"^(?:{one.pattern})$"), let(one.rewrite(cipher, value), labelled))
+
     def replacement(value: Column) -> Column:
-        candidates = [
-            F.when(
-                value.rlike(f"^(?:{one.pattern})$"),
-                F.struct(F.lit(one.kind).alias("kind"), one.rewrite(cipher, value).alias("value")),
-            )
-            for one in formats
-        ]
-        return F.coalesce(*candidates)
+        return F.coalesce(*[as_format(one, value) for one in formats])
 
     matches = F.regexp_extract_all(text_or_empty(), F.lit(pattern), 0)
     found = documents.select("doc_id", "text", matches.alias("found"))
     replaced = found.withColumn("new", F.transform("found", replacement))
     values = F.zip_with("found", "new", lambda old, new: F.coalesce(new["value"], old))
-    pseudonyms = F.filter("new", lambda new: new["value"].isNotNull())
+    pseudonyms = F.array_compact("new")
     rewritten = F.when(F.size(pseudonyms) > 0, interleave(F.split("text", pattern), values))
     return replaced.select(
         "doc_id",
