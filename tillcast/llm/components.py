@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import checkpoint
-from tillcast.llm.groups import salted_lookup, with_group_totals
+from tillcast.llm.groups import with_group_totals
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -14,17 +14,21 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     to that parent's own, which halves the depth of the trees, and its other links are handed on
     to that parent, which joins trees. It ends when all trees are stars.
     """
-    links = checkpoint(links.distinct().withColumn("moved", F.lit(True)))
+    links = checkpoint(links.withColumn("moved", F.lit(True)))
     while not links.where("moved").isEmpty():
-        upper = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        ranked = with_group_totals(links, "node", ["parent"], best=(F.min, "parent"))
-        is_best = F.col("parent") == F.col("best")
-        one = F.when(is_best, F.col("node")).otherwise(F.col("best"))
-        other = F.coalesce("above", "parent")
-        stepped = salted_lookup(ranked, upper, "parent", ["node"]).where(one != other)
+        ends = links.select("node", "parent", F.explode(F.array("node", "parent")).alias("end"))
+        # At either end, the smallest parent of the links there is the end's own, or the end itself.
+        both = (
+            with_group_totals(ends, "end", ["node", "parent"], lowest=(F.min, "parent"))
+            .groupBy("node", "parent")
+            .agg(F.max_by("lowest", "end").alias("best"), F.min_by("lowest", "end").alias("above"))
+        )
+        start = F.expr("if(parent = best, node, best)")
         links = checkpoint(
-            stepped.groupBy(
-                F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-            ).agg(F.max(~is_best | F.col("above").isNotNull()).alias("moved"))
+            both.where(start != F.col("above")).select(
+                F.greatest(start, "above").alias("node"),
+                F.least(start, "above").alias("parent"),
+                F.expr("parent != best OR parent != above AS moved"),
+            )
         )
     return links.drop("moved")

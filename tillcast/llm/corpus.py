@@ -10,6 +10,7 @@ from tillcast.session import apply_defaults
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_READ_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -41,12 +42,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame into the shared checkpoint folder, and free its shuffle files at once.
 
     Nothing reads them again, and a job's disk use then peaks at its largest step, not their sum.
+    As with any table, a task reads several of the files if they are small.
     """
     spark = frame.sparkSession
     changed = apply_defaults(spark, _DROP_SHUFFLE_FILES)
     try:
         # A DataFrame reads the setting when it is made, hence the projection.
-        return materialize(frame.select("*"))
+        stored = materialize(frame.select("*"))
     finally:
         for name in changed:
             spark.conf.unset(name)
+    n_bytes = _stored_bytes(stored)
+    return stored.coalesce(max(spark.sparkContext.defaultParallelism, n_bytes // _READ_BYTES))
+
+
+def _stored_bytes(stored: DataFrame) -> int:
+    spark, folder = stored.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(location).getLength()

@@ -80,8 +80,8 @@ def sketch(block: TextBlock, likeness: Likeness) -> pa.Array:
 
 def join_labels(
     hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, percent: int
-) -> set[tuple[int, int]]:
-    """Compare whole sets, and tie each label to the smallest one that its links reach.
+) -> np.ndarray:
+    """Compare whole sets, and give each the smallest label that its links reach.
 
     Sets with the same label are known to be connected already.
     """
@@ -93,15 +93,17 @@ def join_labels(
     crossing[columns[one_holder[columns] != labels[owners]]] = True
     shared = crossing[columns]
     hopeful = 100 * np.bincount(owners[shared], minlength=len(sizes)) >= percent * sizes
+    hopeful &= sizes > 0
     if hopeful.sum() < 2:
-        return set()
+        return labels
 
     counted = shared & hopeful[owners]
     rows = (np.cumsum(hopeful) - 1)[owners[counted]]
     common = _overlaps(rows, (np.cumsum(crossing) - 1)[columns[counted]])
-    sizes, labels = sizes[hopeful], labels[hopeful]
+    sizes, own, joined = sizes[hopeful], labels[hopeful], labels.copy()
     linked = (100 + percent) * common >= percent * (sizes[:, None] + sizes)
-    return _ties(linked | (labels[:, None] == labels), labels)
+    joined[hopeful] = _smallest_linked(linked | (own[:, None] == own), own)
+    return joined
 
 
 def _overlaps(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -117,12 +119,12 @@ def _overlaps(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return common
 
 
-def _ties(linked: np.ndarray, labels: np.ndarray) -> set[tuple[int, int]]:
-    ties, unseen = set(), np.ones(len(labels), bool)
+def _smallest_linked(linked: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    smallest, unseen = labels.copy(), np.ones(len(labels), bool)
     for root in np.argsort(labels):
         frontier = linked[root] & unseen
         while frontier.any():
-            ties.update((label, int(labels[root])) for label in labels[frontier].tolist())
+            smallest[frontier] = labels[root]
             unseen &= ~frontier
             frontier = linked[frontier].any(axis=0) & unseen
-    return {(label, root) for label, root in ties if label != root}
+    return smallest

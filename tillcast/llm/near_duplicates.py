@@ -4,7 +4,7 @@
 2. Every bucket with several members names its most central member as its hub. The buckets of one
    hub form a cell, so a document travels once per cell and not once per band or per partner.
 3. Cells are cut into bounded blocks, each with a copy of the hub. Tasks compare the whole sets in
-   a block, and return only the links that span it. That connects most of a large group of copies
+   a block, and return one link per member. That connects most of a large group of copies
    in linear work.
 4. In a cell of several blocks, the members that are still apart from the hub meet all the other
    members in bounded tiles, unless they have too many shingles of their own to match any.
@@ -22,12 +22,13 @@ from tillcast.llm.corpus import checkpoint, fetch_documents, row_key
 from tillcast.llm.groups import into_tiles, map_groups, salted_lookup, with_group_totals
 from tillcast.llm.hashing import Shingles
 from tillcast.llm.minmax_hashing import SKETCH_TYPE, Likeness, join_labels, sketch
-from tillcast.llm.text_blocks import TextBlock, list_array, per_text
+from tillcast.llm.text_blocks import TextBlock, list_array, per_text, utf8
 
 BLOCK_DOCUMENTS = 256
 
 # Towards the size of a block, a document counts once for every so many shingles or part of that.
 _SHINGLES_PER_DOCUMENT = 2048
+_MAX_OVERLOAD = 4
 
 
 def near_duplicate_groups(
@@ -37,7 +38,7 @@ def near_duplicate_groups(
 
     The component is the smallest id that links reach, and the document with that id is kept.
     Links are confirmed on whole sets, of texts of any length, and a tie with the threshold counts.
-    A null or wordless text has no shingles and no links. Rows that share an id share a component.
+    A null or wordless text has no shingles and no links. Repeated rows get the same answer.
     A row without an id links nothing, has no component and is kept. No rows give no rows.
     """
     return _groups(documents, likeness, block_documents).drop("row")
@@ -53,18 +54,23 @@ def _groups(documents: DataFrame, likeness: Likeness, block_documents: int) -> D
     sketched = per_text("text", lambda blocks: (sketch(b, likeness) for b in blocks), SKETCH_TYPE)
     sketches = documents.select(row_key().alias("row"), sketched.alias("sketch"))
     sketches = checkpoint(sketches.select("row", "row.doc_id", "sketch.*"))
-    sets = checkpoint(with_group_totals(sketches, "set_digest", ["row"], node=(F.min, "doc_id")))
-
-    cells = _cells(sets.where("doc_id = node"), block_documents)
-    texts = documents.select(row_key().alias("row"), "text")
-    members = checkpoint(texts.join(cells.hint("merge"), "row"))
-    roots = smallest_reachable(_links(_blocks(members), likeness))
-    tiles = _open_tiles(members, roots, likeness, block_documents)
-    if tiles is not None:
-        roots = smallest_reachable(roots.union(_links(tiles, likeness)))
-
-    component = F.expr("if(doc_id IS NULL OR n_shingles = 0, doc_id, coalesce(parent, node))")
-    return salted_lookup(sets, roots, "node", ["row"]).select(
+    sets = sketches.where("doc_id IS NOT NULL").groupBy("set_digest").agg(
+        F.min("doc_id").alias("node"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.first("buckets").alias("buckets"),
+    )
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), utf8("text").alias("text"))
+    members = checkpoint(texts.join(_cells(sets, block_documents).hint("merge"), "node"))
+    compared = checkpoint(_compare(_blocks(members), likeness))
+    if not compared.where("apart AND n_blocks > 1").isEmpty():
+        tiles = _open_tiles(members, compared, likeness, block_documents)
+        compared = compared.union(_compare(tiles, likeness))
+    roots = smallest_reachable(compared.where("parent != node").select("node", "parent"))
+
+    components = sets.join(roots, "node", "left").selectExpr("set_digest", "nvl(parent, node) root")
+    component = F.expr("if(doc_id IS NULL OR n_shingles = 0, doc_id, root)")
+    return salted_lookup(sketches, components, "set_digest", ["row"]).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -75,24 +81,26 @@ def _groups(documents: DataFrame, likeness: Likeness, block_documents: int) -> D
 
 def _cells(sets: DataFrame, block_documents: int) -> DataFrame:
     """For each document that shares a bucket, its cells and how many blocks each of them has."""
-    entries = sets.select("node", F.explode("buckets").alias("bucket"))
-    sized = with_group_totals(entries, "bucket", ["node"], size=(F.sum, F.lit(1)))
-    # The original of many edited copies is in the most and the largest buckets.
-    sharing = sized.where("size > 1").groupBy("node").agg(
-        F.struct((-F.sum("size")).alias("remoteness"), "node").alias("standing"),
-        F.collect_set("bucket").alias("buckets"),
+    load = _load(block_documents)
+    entries = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    weighed = with_group_totals(entries, "bucket", ["node"], crowd=(F.sum, load))
+
+    # The original of many edited copies is in the most and the largest buckets. These mostly have
+    # the same members; if they have none in common, a block gets a few times its share.
+    extent = F.greatest(F.max("crowd"), F.sum("crowd") / _MAX_OVERLOAD)
+    standing = F.struct(-F.sum("crowd"), "node", F.ceil(extent / block_documents).alias("n_blocks"))
+    sharing = checkpoint(
+        weighed.where(F.col("crowd") > load)
+        .groupBy("node", "n_shingles")
+        .agg(standing.alias("standing"), F.collect_set("bucket").alias("buckets"))
     )
-    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT)
-    loads = sets.select("row", "node", "n_shingles", F.least(load, F.lit(block_documents)))
-    sharing = checkpoint(loads.toDF("row", "node", "n_shingles", "load").join(sharing, "node"))
 
-    member = ["row", "node", "n_shingles", "load"]
-    entries = sharing.select(*member, "standing", F.explode("buckets").alias("bucket"))
+    entries = sharing.withColumn("bucket", F.explode("buckets"))
     led = with_group_totals(entries, "bucket", ["node"], leader=(F.min, "standing"))
-    cells = checkpoint(led.select(*member, F.col("leader.node").alias("hub")).distinct())
-    weighed = with_group_totals(cells, "hub", ["node"], cell_load=(F.sum, "load"))
-    n_blocks = F.ceil(F.col("cell_load") / block_documents).alias("n_blocks")
-    return weighed.groupBy(*member).agg(F.collect_list(F.struct("hub", n_blocks)).alias("cells"))
+    cell = F.struct(F.col("leader.node").alias("hub"), "leader.n_blocks")
+    return led.groupBy("node").agg(
+        F.max("n_shingles").alias("n_shingles"), F.collect_set(cell).alias("cells")
+    )
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -100,23 +108,18 @@ def _blocks(members: DataFrame) -> DataFrame:
     own_block = F.array(_block_among("n_blocks"))
     blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(own_block)
     dealt = members.select("node", "text", F.inline("cells")).withColumn("block", F.explode(blocks))
-    return dealt.select(F.struct("hub", "block").alias("tile"), F.col("node").alias("label"), "text")
+    return dealt.withColumns({"tile": F.struct("hub", "block"), "parent": F.col("node")})
 
 
 def _open_tiles(
-    members: DataFrame, roots: DataFrame, likeness: Likeness, block_documents: int
-) -> DataFrame | None:
-    """Tiles in which each member that is apart from its hub meets its whole cell, if there is any."""
-    split = members.select("row", "node", "load", F.inline("cells")).where("n_blocks > 1")
-    labelled = split.join(roots, "node", "left").withColumn("label", F.coalesce("parent", "node"))
-    labelled = salted_lookup(labelled, roots.toDF("hub", "hub_root"), "hub", ["node"])
-    apart = F.col("label") != F.coalesce("hub_root", "hub")
-    labelled = checkpoint(labelled.withColumn("apart", apart))
-    if labelled.where("apart").isEmpty():
-        return None
-
+    members: DataFrame, compared: DataFrame, likeness: Likeness, block_documents: int
+) -> DataFrame:
+    """Tiles in which each member that is still apart from its hub meets its whole cell."""
     in_split_cell = F.exists("cells", lambda cell: cell["n_blocks"] > 1)
-    hopeful = checkpoint(labelled.join(_hopeful(members.where(in_split_cell), likeness), "row"))
+    hopeful = _hopeful(members.where(in_split_cell), likeness)
+    hopeful = hopeful.select("node", "text", _load(block_documents).alias("load"))
+    # A hub has met all its members already.
+    hopeful = checkpoint(hopeful.join(compared.where("n_blocks > 1 AND node != hub"), "node"))
     weighed = with_group_totals(
         hopeful,
         "hub",
@@ -134,7 +137,7 @@ def _open_tiles(
     inner_block = F.col("n_outer") + _block_among("n_inner")
     block = F.when(F.col("apart"), _block_among("n_outer")).otherwise(inner_block)
     n_partners = F.col("n_outer") + F.col("n_inner") * F.col("apart").cast("int")
-    return into_tiles(counted, "hub", block, n_partners).select("tile", "label", "text")
+    return into_tiles(counted, "hub", block, n_partners)
 
 
 def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -145,29 +148,35 @@ def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
             sets = Shingles.of(block, likeness.width)
             yield list_array(sets.offsets, sets.hashes.view(np.int64))
 
-    held = members.select("row", F.explode(per_text("text", hashes, "array<long>")).alias("hash"))
-    holders = held.groupBy("hash").agg(
-        F.count("*").alias("n_holders"),
-        F.struct(*[F.min(f"row.{f}").alias(f) for f in ("doc_id", "content")]).alias("row"),
-    )
-    private = holders.where("n_holders = 1").groupBy("row").agg(F.count("*").alias("n_private"))
-    n_common = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
-    enough = 100 * n_common >= likeness.percent * F.col("n_shingles")
-    return members.join(private, "row", "left").where(enough).select("row", "text")
+    held = members.select("node", per_text("text", hashes, "array<long>").alias("hashes"))
+    holders = held.select("node", F.explode("hashes").alias("hash")).groupBy("hash")
+    private = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    counted = members.join(private.groupBy("node").count(), "node", "left")
+    return counted.where(f"100 * (n_shingles - nvl(count, 0)) >= {likeness.percent} * n_shingles")
+
 
+def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """Link each member's ``parent`` so far to the smallest it reaches, which may be ``apart`` from the hub."""
 
-def _links(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    def span(rows: pa.RecordBatch, tile_offsets: np.ndarray) -> pa.RecordBatch:
+    def compare(rows: pa.RecordBatch, tile_offsets: np.ndarray) -> pa.RecordBatch:
         sets = Shingles.of(TextBlock.of(rows["text"]), likeness.width)
-        labels, links = rows["label"].to_numpy(), set()
-        for first, last in zip(tile_offsets, tile_offsets[1:]):
-            offsets = sets.offsets[first : last + 1]
+        parents, apart = rows["parent"].to_numpy().copy(), np.ones(len(rows), bool)
+        is_hub = rows["node"].to_numpy() == rows["hub"].to_numpy()
+        for tile in map(slice, tile_offsets, tile_offsets[1:]):
+            offsets = sets.offsets[tile.start : tile.stop + 1]
             hashes = sets.hashes[offsets[0] : offsets[-1]]
-            links |= join_labels(hashes, offsets - offsets[0], labels[first:last], likeness.percent)
-        nodes, parents = np.array(sorted(links), np.int64).reshape(-1, 2).T
-        return pa.record_batch({"node": nodes, "parent": parents})
+            parents[tile] = join_labels(hashes, offsets - offsets[0], parents[tile], likeness.percent)
+            apart[tile] = ~np.isin(parents[tile], parents[tile][is_hub[tile]])
+        columns = [rows["hub"], rows["n_blocks"], rows["parent"], parents, apart]
+        return pa.record_batch(columns, ["hub", "n_blocks", "node", "parent", "apart"])
+
+    needed = tiles.select("tile", "hub", "n_blocks", "node", "parent", "text")
+    schema = "hub long, n_blocks long, node long, parent long, apart boolean"
+    return map_groups(needed, "tile", compare, schema)
+
 
-    return map_groups(tiles, "tile", span, "node long, parent long")
+def _load(block_documents: int) -> Column:
+    return F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT), F.lit(block_documents))
 
 
 def _block_among(n_blocks: str) -> Column:

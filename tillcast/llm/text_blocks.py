@@ -48,7 +48,7 @@ class TextBlock:
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text, with none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
 
 
 def per_text(
