@@ -44,6 +44,10 @@ _WORD_SPLITTERS = [
     },
 ]
 
+# These are letters in every version of Unicode, and combine with none of the others.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_IS_ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+
 _MEMO_BYTES, _MEMO_ENTRY_BYTES = 96 << 20, 128
 _STRINGS_PER_CALL = 256
 
@@ -131,6 +135,10 @@ class JsonVocabulary:
             and all(step["type"] == "ByteLevel" for step in splitters[1:])
             and not any(re.search(r"\s", token["content"]) for token in settings["added_tokens"])
         )
+        # A mark that follows a letter starts a pre-token, so "word" and "word," are merged once.
+        added = "".join(token["content"] for token in settings["added_tokens"])
+        marks = [] if {"type": "WhitespaceSplit"} in splitters else set(".,;:!?") - set(added)
+        self.parting_marks = np.isin(np.arange(256), [ord(mark) for mark in marks])
 
     def strings(self) -> list[str]:
         """The entries of the vocabulary, as pre-tokens would spell them."""
@@ -144,15 +152,23 @@ class JsonVocabulary:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [
-            one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        spelling = _spelling(tokenizer) if self.cuts_at_words else None
+        is_plain, merge = re.compile(f"[{_PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+        def encode(text: str) -> list[int]:
+            if spelling and is_plain(text):
+                return [token.id for token in merge(text.translate(spelling))]
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        return lambda texts: list(map(encode, texts))
 
     def cut(self, block: TextBlock) -> PreTokens:
         if not self.cuts_at_words:
             return PreTokens.uncut(block)
         inside = in_words(block.data)
-        starts, ends = runs_of(inside, block.offsets)
+        marks = np.flatnonzero(self.parting_marks[block.data])
+        marks = marks[_IS_ASCII_LETTER[block.data[marks - 1]]]
+        starts, ends = runs_of(inside, np.concatenate([block.offsets, marks]))
         words = TextBlock(block.data[inside], offsets_of(ends - starts))
         return PreTokens.of(words, np.searchsorted(starts, block.offsets))
 
@@ -195,5 +211,19 @@ class Merger:
         return TextBlock.of(pa.array(packed, pa.large_binary()))
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each plain letter has become when it reaches the merges, if words go letter by letter.
+
+    With it, a plain word skips the normaliser and the splitter, which cost twice what merging does.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelling = {ord(letter): "".join(prepared(letter)) for letter in _PLAIN_LETTERS}
+    return spelling if prepared(_PLAIN_LETTERS) == [_PLAIN_LETTERS.translate(spelling)] else None
+
+
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])
