@@ -10,8 +10,9 @@ from tillcast.sources.folders import create_marker
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -71,9 +72,9 @@ def stop_before_commit(monkeypatch):
     """Make the next write to the named table stop after its data is written but not yet marked."""
 
     def arm(table: str) -> None:
-        def stop_once(spark, path: str) -> None:
+        def stop_once(spark, path: str, text: str) -> None:
             if f"/{table}/_commits/" not in path:
-                return create_marker(spark, path)
+                return create_marker(spark, path, text)
             monkeypatch.setattr(keyed_table, "create_marker", create_marker)
             raise InterruptedError("stopped by the test")
 

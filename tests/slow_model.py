@@ -26,7 +26,9 @@ def days_after(last: date, n_days: int = 90) -> list[date]:
 class SlowModel:
     """The posterior mode by iteratively reweighted least squares."""
 
-    def __init__(self, series: Series, weekly: bool = True, yearly: bool = True):
+    def __init__(
+        self, series: Series, weekly: bool = True, yearly: bool = True, start_variance: float = 1.0
+    ):
         self.days = list(series)
         self.scale = max(map(abs, series.values())) or 1
         self.y = np.array(list(series.values())) / self.scale
@@ -39,7 +41,7 @@ class SlowModel:
         design = self.design(self.days)
         gram, pull = design.T @ design, design.T @ self.y
         prior = np.full(design.shape[1], 10.0)
-        prior[:2], prior[self.changes], variance = 5, 0.1, 1.0
+        prior[:2], prior[self.changes], variance = 5, 0.1, start_variance
         for _ in range(1500):
             system = gram * np.outer(prior, prior) + variance * np.eye(len(prior))
             self.weights = prior * np.linalg.solve(system, prior * pull)

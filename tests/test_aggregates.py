@@ -9,9 +9,17 @@ from tests.comparing import assert_same_table, run_sql, sql_rows
 from tests.warehouses import HIGHEST_ID, LOWEST_ID, calendar, product, store, write_warehouse
 from tillcast.functions.expressions import poisson_draw
 from tillcast.operators import group_reports
-from tillcast.operators.aggregates import count_distinct_integers, few_distinct, with_position
+from tillcast.operators.aggregates import (
+    bitmap_bit,
+    bitmap_word,
+    count_bits,
+    few_distinct,
+    with_position,
+)
+from tillcast.operators.feature_table import to_wide
 from tillcast.operators.quantiles import QUARTILES, exact_quantiles
-from tillcast.plans import baskets, sketches
+from tillcast.plans import affinity, baskets, sketches
+from tillcast.plans.affinity_sql import PRODUCT_AFFINITY
 from tillcast.plans.baskets_sql import RECEIPT_BASKETS
 from tillcast.plans.scopes_sql import COSTED_STORE_LINES
 from tillcast.plans.store_features import feature_table, share_features
@@ -30,8 +38,9 @@ def test_distinct_integers_at_the_edges_of_their_bitmaps(spark):
     rows = [("edges", value) for value in [*values, *values, None]] + [(None, None)]
     rows += [("dense", value) for value in range(-200, 200)]
     table = spark.createDataFrame(rows, "key string, x long")
-    counts = count_distinct_integers(table, ["key"], n=table.x, signs=F.signum("x"))
-    assert set(counts.collect()) == {("edges", len(values), 3), ("dense", 400, 3), (None, 0, 0)}
+    words = table.groupBy("key", bitmap_word(table.x)).agg(count_bits(bitmap_bit(table.x)).alias("n"))
+    counts = words.groupBy("key").agg(F.sum("n"))
+    assert set(counts.collect()) == {("edges", len(values)), ("dense", 400), (None, 0)}
 
 
 def test_positions_run_through_all_ranges(spark, configure):
@@ -64,6 +73,26 @@ def test_quantiles_are_exact_whatever_the_sketch(spark, sketch_accuracy):
         np.testing.assert_allclose(row[2:], np.quantile(groups[row.name], list(wanted.values())))
 
 
+def test_quantiles_by_rank_take_a_value_that_occurs(spark):
+    table = spark.range(1, 101).selectExpr("id <= 15 AS few", "double(id) AS value")
+    found = exact_quantiles(table, ["few"], {"p20": 0.2, "p95": 0.95}, 10, interpolate=False)
+    assert sorted(found.collect()) == [(False, 85, 32, 96), (True, 15, 3, 15)]
+
+
+def test_member_pages_are_bounded_and_in_order(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stores = spark.range(500).selectExpr("id store_id", "id % 2 cluster", "string(-id) storename")
+    pages = sorted(group_reports.member_pages(stores, "cluster", page_size=20).collect())
+    assert max(page.n_stores for page in pages) == 20
+    for cluster, _, names in group_reports.members(stores, "cluster").collect():
+        assert ", ".join(page.stores for page in pages if page.cluster == cluster) == names
+
+
+def test_affinity_is_exact_when_baskets_are_cut_into_tiles(spark, awkward):
+    found = affinity.product_affinity(spark, awkward, block_products=2)
+    assert_same_table(found, run_sql(awkward, PRODUCT_AFFINITY))
+
+
 def test_a_box_with_one_outlier(spark):
     rows = [(key, "all", value) for key, value in enumerate([1, 2, 4, 8, 100])]
     stores = spark.createDataFrame(rows, "store_id long, kind string, x long")
@@ -80,7 +109,7 @@ def test_summary_ties_go_to_the_even_digit(spark):
 
 def test_the_wide_table_keeps_look_alike_categories_apart_on_disk(spark, awkward, tmp_path):
     path = str(tmp_path / "features")
-    feature_table(Warehouse(spark, awkward)).write.parquet(path)
+    to_wide(feature_table(Warehouse(spark, awkward))).write.parquet(path)
     stored = spark.read.parquet(path)
     assert {"cat_share_Tea", "cat_share_tea", "cat_share_Tea "} < set(share_features(stored))
     assert len(stored.columns) == 22 + len(share_features(stored))

@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_table, csv_rows, only_run, sql_rows
 from tests.slow_model import SlowModel, days_after, series_by, weights_of
-from tests.warehouses import calendar, day, product, write_warehouse
+from tests.warehouses import calendar, day, product, store, write_warehouse
 from tillcast.plans import backtests, demand, forecasts
 from tillcast.plans.backtests_sql import WEEKDAY_BASELINE_BACKTEST
 from tillcast.plans.daily_series_sql import (
@@ -340,3 +340,49 @@ def test_no_sales_give_no_forecast(spark, empty, job):
 
 def test_the_accuracy_of_no_sales_is_one_empty_row(spark, empty):
     assert backtests.forecast_accuracy(spark, empty).collect() == [(0, 0, None, None)]
+
+
+def test_band_calibration(spark, awkward, empty):
+    series = series_by(awkward, DAILY_STORE_UNITS, "store_id")
+    cutoff, scores = max(map(max, series.values())) - timedelta(90), defaultdict(list)
+    for days in series.values():
+        history = {ds: y for ds, y in days.items() if ds <= cutoff}
+        if len(history) >= LONG:
+            slow = SlowModel(history)
+            for ds in days.keys() - history:
+                error, period = abs(days[ds] - slow.predict([ds])[0]), -((cutoff - ds).days // 30)
+                for width, z in {80: 1.2816, 95: 1.96}.items():
+                    scores[width, 30 * period].append(error / slow.half_width([ds], z)[0])
+    rows = backtests.forecast_band_calibration(spark, awkward).collect()
+    assert len(rows) == len(scores) == 6
+    for width, horizon, n_scored, coverage, factor in rows:
+        expected = np.sort(scores[width, horizon])
+        assert n_scored == len(expected)
+        assert coverage == pytest.approx(np.mean(expected <= 1), abs=2 / n_scored)
+        assert factor == pytest.approx(expected[-(-n_scored * width // 100) - 1], rel=0.01)
+    unscored = backtests.forecast_band_calibration(spark, empty).collect()
+    assert sorted(unscored) == [(*cell, 0, None, None) for cell in sorted(scores)]
+
+
+def test_slow_sellers_are_forecast_better_with_their_zeros(spark, tmp_path):
+    random = np.random.default_rng(11)
+    sold = random.poisson(random.uniform(0.01, 0.1, (6, 10, 1)), (6, 10, 490))
+    lines = [(*place, 1, int(sold[*place])) for place in np.argwhere(sold[..., :400]).tolist()]
+    source = write_warehouse(
+        tmp_path,
+        factsales=[*lines, (0, 10, 5, 1, 1), (1, 10, 399, 1, 3), (1, 11, 399, 1, 3)],
+        dimstore=[store(key) for key in range(6)],
+        dimproduct=[product(key) for key in range(12)],
+        dimdate=calendar(400),
+    )
+
+    def totals(job) -> dict:
+        return {row[:2]: row.units_next_90 or 0 for row in job(spark, source).collect()}
+
+    def held_out_error(forecast: dict) -> float:
+        actual = np.ndenumerate(sold[..., 400:].sum(axis=2))
+        return np.mean([abs(forecast.get(pair, 0) - units) for pair, units in actual])
+
+    flat, seasonal = map(totals, [demand.intermittent_demand_forecast, demand.store_product_forecast])
+    assert held_out_error(flat) < min(held_out_error(seasonal) / 10, 0.6 * held_out_error({}))
+    assert flat[1, 10] < 3 and flat[1, 11] < 11

@@ -14,6 +14,8 @@ from tillcast.functions.posterior_mode import MIN_SIGMA, posterior_mode
 from tillcast.operators.backtesting import accuracy, backtest, with_errors
 from tillcast.operators.forecasting import MODEL_COLUMNS, fit_models, forecast, predict
 from tillcast.operators.series import days_after, hold_out, pack
+from tillcast.plans.forecasts import forecast_each
+from tillcast.sources.run_folder import RunFolder
 
 N_DAYS = 1095
 STEPS = np.arange(N_DAYS + 90)
@@ -60,6 +62,26 @@ def test_hard_series_reach_the_optimum(spark):
         assert slow.objective(weights_of(row), row.sigma) <= best + 1e-4, row.key
 
 
+def test_short_series_get_the_same_search(spark):
+    random = np.random.default_rng(4)
+    shapes = {
+        f"{n} days": dict(zip(np.sort(random.choice(900, n, False)).tolist(), random.poisson(2, n) + 1))
+        for n in range(5, 54, 2)
+    }
+    for row in fit_models(packed(spark, **shapes)).collect():
+        series = {day(number): y for number, y in shapes[row.key].items()}
+        for slow in (SlowModel(series), SlowModel(series, start_variance=1e-6)):
+            best = slow.objective(slow.weights, slow.sigma)
+            assert row.converged and slow.objective(weights_of(row), row.sigma) <= best + 1e-3
+
+
+def test_a_fit_that_runs_out_of_steps_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.functions.posterior_mode._MAX_STEPS", 1)
+    run = RunFolder(spark, "test", str(tmp_path))
+    forecast_each(packed(spark, planted=PLANTED, single={0: 5}), "key", run)
+    assert [row.key for row in spark.read.parquet(f"{run.path}/unconverged_series").collect()] == ["planted"]
+
+
 def test_short_and_degenerate_series(spark):
     series = packed(
         spark,
@@ -161,7 +183,8 @@ def test_the_mode_meets_its_optimality_conditions(seed, n_obs, noise):
     y = design @ truth + random.normal(0, noise, n_obs)
     columns = np.column_stack([design, y])
     mode = posterior_mode((columns.T @ columns)[None], np.array([n_obs]), n_smooth=3, rate=20)
-    smooth, sparse, sigma, _ = (part[0] for part in mode)
+    smooth, sparse, sigma, _, converged = (part[0] for part in mode)
+    assert converged
 
     residual = y - design @ np.concatenate([smooth, sparse])
     pull = design.T @ residual / sigma**2

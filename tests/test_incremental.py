@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
-from tests.warehouses import as_table, deliveries
+from tests.warehouses import as_table, day, deliveries
 from tillcast.plans.forecasts import store_forecast
 from tillcast.plans.incremental import StoreDailySales, StoreForecasts
 from tillcast.plans.scopes_sql import PRICED_LINES, WITH_STORE
-from tillcast.sources.keyed_table import KeyedTable, TotalsTable
+from tillcast.sources.keyed_table import BY_MONTH, KeyedTable, TotalsTable
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -44,6 +44,28 @@ def test_updates_combine_through_compaction(spark, tmp_path, kind, shared):
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_change_reads_and_compacts_only_its_partitions(spark, tmp_path):
+    def opened() -> TotalsTable:
+        return TotalsTable(spark, str(tmp_path), ["ds"], BY_MONTH, compact_after=2)
+
+    def days(*numbers: int):
+        return spark.createDataFrame([(day(number), 1) for number in numbers], "ds date, n long")
+
+    def months_in(files) -> set[str]:
+        return {Path(file).parent.name for file in files}
+
+    opened().upsert(days(0, 40, 70), "history")
+    history = set(opened().read().inputFiles())
+    for night in range(5):
+        opened().upsert(days(70), f"night {night}")
+    table = opened()
+    assert dict(table.read().collect()) == {day(0): 1, day(40): 1, day(70): 6}
+    assert months_in(history ^ set(table.read().inputFiles())) == {"part=202308"}
+    assert months_in(table.read(matching=days(40).select("ds")).inputFiles()) == {"part=202307"}
+    assert {Path(folder).name for folder in table.superseded_folders()} == {"part=202308"}
+    assert table.has("night 1") and not table.has("night 5")
+
+
 def test_merged_loads_equal_a_single_pass(spark, source, tmp_path, stop_before_commit):
     first, second, third = map(spark.createDataFrame, deliveries(source, 3))
     table = StoreDailySales(Warehouse(spark, source), str(tmp_path / "daily"))

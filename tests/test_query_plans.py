@@ -17,12 +17,16 @@ from tillcast.plans import (
     demand,
     forecasts,
     products,
+    runs,
     sale_lines,
+    site_types,
     store_features,
+    store_segments,
 )
 from tillcast.streaming import store_totals
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FACT_SCAN = r"FileScan parquet \[[^]]*unitssold"
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -50,6 +54,58 @@ def test_results_hold_when_no_dimension_may_be_broadcast(spark, awkward, configu
     assert_same_table(result, run_sql(awkward, DEFINITIONS[job]))
 
 
+@pytest.fixture
+def fact_plans(spark, monkeypatch):
+    """Run a job, and give the plans of its result and its checkpoints that read the units sold."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame: DataFrame) -> DataFrame:
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    def run(job, source: str) -> list[str]:
+        plans.append(plan_of(job(spark, source)))
+        return [plan for plan in plans if re.search(FACT_SCAN, plan)]
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return run
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        daily_series.daily_category_units,
+        daily_series.daily_sales,
+        runs.sales_forecast_run,
+        store_features.store_category_share,
+    ],
+)
+def test_lines_are_summed_before_they_meet_a_large_range(small, configure, fact_plans, job):
+    configure(NO_BROADCAST)
+    (plan,) = fact_plans(job, small)
+    below_join = plan[re.search(r"Join \[product_id", plan).end() :]
+    assert "partial_sum(unitssold" in below_join[: re.search(FACT_SCAN, below_join).start()]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        products.product_features,
+        store_features.store_feature_matrix,
+        store_features.store_sales_features,
+        store_segments.segment_migration,
+    ],
+)
+def test_features_come_from_one_scan(small, fact_plans, job):
+    (plan,) = fact_plans(job, small)
+    assert len(re.findall(FACT_SCAN, plan)) == 1
+
+
+def test_a_small_checkpoint_is_measured_and_not_salted(spark, medium):
+    assert "_salt" not in plan_of(site_types.site_type_box_stats(spark, medium))
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_large_join(spark, configure):
     many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}
     configure(NO_BROADCAST | many_tasks)
@@ -89,7 +145,7 @@ def test_only_the_needed_columns_are_read(spark, small):
 )
 def test_a_forecast_scans_once_and_fits_once_after_summing(spark, small, job):
     plan = plan_of(job(spark, small))
-    assert len(re.findall(r"FileScan parquet \[[^]]*unitssold", plan)) == 1
+    assert len(re.findall(FACT_SCAN, plan)) == 1
     _, below_fit = plan.split("MapInArrow")
     assert "partial_sum(unitssold" in below_fit
 

@@ -4,16 +4,17 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from tests.comparing import assert_same_table, csv_rows, only_run, run_sql, sql_rows
 from tests.warehouses import calendar, deliveries, product, store, write_warehouse
 from tillcast.cli import main
-from tillcast.plans import backtests, daily_series, forecasts, runs
+from tillcast.plans import backtests, daily_series, forecasts, runs, segment_reports
 from tillcast.plans.daily_series_sql import CATEGORY_LIST, HISTORY_SPAN
 from tillcast.plans.incremental import StoreDailySales, StoreForecasts
 from tillcast.plans.runs_sql import EXPORTED_STORE_TOTALS
 from tillcast.plans.scopes_sql import PRICED_LINES, WITH_STORE
-from tillcast.plans.store_segments import segment_stability, store_segments
+from tillcast.plans.store_segments import kmeans_clusters, segment_stability, store_segments
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.saved_models import SavedModels
 from tillcast.sources.warehouse import Warehouse
@@ -131,6 +132,33 @@ def test_a_segment_command_leaves_a_model_for_the_stream(spark, medium, tmp_path
     assert_same_table(streamed, spark.read.parquet(str(run / "store_features"))[streamed.columns])
 
 
+def test_a_saved_model_gives_the_reports_without_clustering(spark, awkward, tmp_path, monkeypatch):
+    fitted = runs.saved_segmentation_report(spark, awkward, str(tmp_path / "first"), k=3).toArrow()
+    labels = kmeans_clusters(spark, awkward, k=3).select("store_id", "cluster").toArrow()
+    model = str(only_run(tmp_path / "first") / "model")
+    for step in ("kmeans._place_starts", "cluster_quality._distance_sums"):
+        monkeypatch.delattr(f"tillcast.operators.{step}")
+
+    def report(name: str):
+        return getattr(segment_reports, name)(spark, awkward, model_path=model)
+
+    assert_same_table(report("store_assignments").select("store_id", "cluster"), labels)
+    expected = {}
+    for name, item in {"profile": "feature", "category_mix": "category", "box_stats": "metric"}.items():
+        for row in map(Row.asDict, report(f"cluster_{name}").collect()):
+            cluster, label, n_stores = (row.pop(key) for key in ("cluster", item, "n_stores"))
+            expected |= {(name, cluster, label, key, n_stores): value for key, value in row.items()}
+    for row in map(Row.asDict, report("cluster_summary").collect()):
+        cluster, n_stores = row.pop("cluster"), row.pop("n_stores")
+        expected |= {("summary", cluster, key, "mean_value", n_stores): row[key] for key in row}
+    found = {tuple(row.values())[:-1]: row["value"] for row in fitted.to_pylist()}
+    assert found == pytest.approx(expected) and len(found) == len(fitted)
+
+    main(["report", awkward, str(tmp_path / "second"), "--model", model])
+    first, second = (only_run(tmp_path / name) / "store_assignments" for name in ("first", "second"))
+    assert csv_rows(first) == csv_rows(second)
+
+
 def test_export_command(spark, small, tmp_path, capsys):
     main(["export", small, str(tmp_path), "daily_series.history_span"])
     written = spark.read.parquet(str(only_run(tmp_path) / "history_span"))
@@ -155,11 +183,16 @@ def test_audit_command_quarantines_the_failing_rows(spark, awkward, tmp_path, ca
     assert_same_table(found, run_sql(awkward, expected))
 
 
-def test_load_commands_count_a_file_once(spark, small, tmp_path):
+def test_load_commands_count_a_name_once_and_say_so(spark, small, tmp_path, caplog):
     load = str(tmp_path / "load.parquet")
     pq.write_table(deliveries(small, 1)[0], load)
-    for command in ["merge", "refresh"] * 2:
-        main([command, small, str(tmp_path / command), load])
+    for command in ["merge", "refresh"]:
+        with pytest.raises(SystemExit):
+            main([command, small, str(tmp_path / command), load])
+        for spelling in (load, f"{tmp_path}/./load.parquet"):
+            caplog.clear()
+            main([command, small, str(tmp_path / command), spelling, "--name", "monday"])
+            assert ("has taken 'monday' already" in caplog.text) == (spelling != load)
     warehouse = Warehouse(spark, small)
     merged = StoreDailySales(warehouse, str(tmp_path / "merge")).read().selectExpr("sum(n_lines) n")
     assert_same_table(merged, run_sql(small, f"SELECT count(*) n FROM {PRICED_LINES} {WITH_STORE}"))

@@ -1,5 +1,6 @@
 """The streaming jobs under late lines, several micro-batches, stops and restarts."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -12,11 +13,21 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_table, run_sql
 from tests.slow_model import SlowModel, series_by
-from tests.warehouses import as_table, calendar, day, deliveries, product, store, write_warehouse
+from tests.warehouses import (
+    as_table,
+    awkward_tables,
+    calendar,
+    day,
+    deliveries,
+    product,
+    store,
+    write_warehouse,
+)
 from tillcast.plans.daily_series_sql import DAILY_CATEGORY_UNITS
 from tillcast.plans.store_segments import kmeans_clusters
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.saved_models import SavedModels
+from tillcast.sources.warehouse import table_path
 from tillcast.streaming.daily_totals import stream_daily_sales, stream_forecast_monitor
 from tillcast.streaming.daily_totals_sql import FINAL_DAILY_SALES
 from tillcast.streaming.sales_stream import Feed
@@ -36,17 +47,18 @@ def state(tmp_path) -> str:
     return str(tmp_path / "state")
 
 
-def deliver(feed: Feed, lines: pa.Table) -> None:
+def deliver(feed: Feed, lines: pa.Table, days_old: int = 0) -> None:
     """Add a file to the feed. Spark ignores it until it has lost its leading dot."""
     folder = Path(feed.path)
     name = f"{len(list(folder.iterdir()))}.parquet"
     pq.write_table(lines, folder / f".{name}")
+    os.utime(folder / f".{name}", (time.time() - 86_400 * days_old,) * 2)
     (folder / f".{name}").rename(folder / name)
 
 
 @pytest.fixture
 def run_with_a_stop(spark, awkward, feed, state, stop_before_commit):
-    """Stream the awkward sales in three parts, and stop in the middle of the second."""
+    """Stream the awkward sales in three parts: a stop hits the second, the third is a month old."""
 
     def run(job, table: str, **options):
         first, second, third = deliveries(awkward, 3)
@@ -56,7 +68,7 @@ def run_with_a_stop(spark, awkward, feed, state, stop_before_commit):
         stop_before_commit(table)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, awkward, state, feed, **options)
-        deliver(feed, third)
+        deliver(feed, third, days_old=30)
         job(spark, awkward, state, feed, **options)
         return job(spark, awkward, state, feed, **options)
 
@@ -112,6 +124,54 @@ def test_a_job_may_start_before_the_first_file(spark, awkward, feed, state, job,
     assert_same_table(job(spark, awkward, state, feed), run_sql(awkward, final))
 
 
+@pytest.mark.parametrize(
+    "job", [stream_forecast_monitor, stream_store_segments, stream_online_segments]
+)
+def test_a_job_started_on_an_empty_warehouse_ends_like_a_fresh_one(spark, tmp_path, state, job):
+    tables = awkward_tables()
+    lines = as_table("factsales", tables.pop("factsales"))
+    source, sales = str(tmp_path), Feed(table_path(str(tmp_path), "factsales"))
+    Path(sales.path).mkdir()
+    for name, rows in tables.items():
+        pq.write_table(as_table(name, rows), table_path(source, name))
+    assert job(spark, source, state).collect() == []
+    deliver(sales, lines.slice(0, 0))
+    early = job(spark, source, state).toArrow()
+    deliver(sales, lines)
+    fresh = job(spark, source).toArrow()
+    assert len(fresh)
+    assert_same_table(early, fresh.slice(0, 0))
+    assert_same_table(job(spark, source, state), fresh)
+
+
+def test_the_monitor_judges_a_day_far_beyond_its_cutoff(spark, tmp_path, feed, state):
+    source = write_warehouse(
+        tmp_path / "warehouse",
+        factsales=[(1, 1, number, 1, 20 + number % 3) for number in range(800)],
+        dimdate=calendar(1000),
+        dimproduct=[product(1)],
+    )
+    deliver(feed, as_table("factsales", [(1, 1, 969, 1, 21), (1, 1, 970, 1, 90)]))
+    rows = sorted(stream_forecast_monitor(spark, source, state, feed).collect())
+    assert [(row.ds, row.outside) for row in rows] == [(day(969), False), (day(970), True)]
+
+
+def test_online_segments_part_stores_by_a_later_category(spark, tmp_path, feed, state):
+    source = write_warehouse(
+        tmp_path / "warehouse",
+        dimdate=calendar(10),
+        dimstore=[store(key) for key in range(6)],
+        dimproduct=[product(1, "Coffee"), product(2, "Tea"), product(3, "Cake"), product(4, None)],
+    )
+    deliver(feed, as_table("factsales", [(key, 1 + key // 4, 0, 0, 10) for key in range(6)]))
+    # Only what they sell from now on tells store 0 from stores 1 to 3: cake, or goods of no category.
+    later = [(key, 3 + (key > 0), number, number, 10) for key in range(6) for number in range(1, 10)]
+    deliver(feed, as_table("factsales", later))
+    rows = sorted(stream_online_segments(spark, source, state, feed, k=2, memory=0).collect())
+    assert "cat_share_Cake" in SavedModels(spark, f"{state}/model").load().scaler.features
+    assert rows[0].cluster != rows[1].cluster == rows[2].cluster == rows[3].cluster
+
+
 def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, awkward, feed, state):
     first, second = deliveries(awkward, 2)
     table = KeyedTable(spark, f"{state}/daily_sales", ["ds"])
@@ -126,7 +186,7 @@ def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, awkward, feed, s
         job = pool.submit(stream_daily_sales, spark, awkward, state, Feed(feed.path, 1, "1 second"))
         try:
             wait_for("batch 0")
-            deliver(feed, second)
+            deliver(feed, second, days_old=30)
             wait_for("batch 1")
             spark.streams.active[0].processAllAvailable()
         finally:
@@ -166,8 +226,8 @@ def test_online_centres_follow_drift_and_keep_their_numbers(
     np.testing.assert_allclose(tea_shares, [0, 1], atol=1e-12)
 
     # The coffee stores' tea share becomes 0.3, and their 2 rows outweigh a remembered 1.
-    deliver(feed, as_table("factsales", trade(1, range(2), coffee=4, tea=6)))
-    stop_before_commit("segments")
+    deliver(feed, as_table("factsales", trade(1, range(2), coffee=4, tea=6)), days_old=30)
+    stop_before_commit("profiles")
     with pytest.raises(StreamingQueryException):
         run()
     labels, tea_shares = run()

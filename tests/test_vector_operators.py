@@ -5,10 +5,12 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
+from tests.comparing import assert_same_table
 from tillcast.operators.cluster_quality import inertia, silhouettes, stability
 from tillcast.operators.execution import materialize
 from tillcast.operators.feature_table import Scaler
 from tillcast.operators.kmeans import Search, assign, fit_kmeans, refine
+from tillcast.operators.named_centroids import refine_groups
 from tillcast.operators.neighbours import nearest_neighbours
 from tillcast.operators.principal_components import fit_components
 from tillcast.operators.segment_model import SegmentModel
@@ -41,26 +43,58 @@ def test_planted_groups_are_found_and_numbered_by_lowest_id(spark):
     assert column(assign(frame, fit_kmeans(frame, ["id"], [3])[3]), "cluster") == [0, 1, 2] * 40
 
 
-def test_a_small_sample_only_starts_what_all_rows_finish(spark):
+def test_a_few_candidates_only_start_what_all_rows_finish(spark):
     random = np.random.default_rng(5)
     vectors = random.lognormal(size=(6000, 3))
     vectors[17], vectors[2000:4000] = 400, vectors[3]
     vectors = brute_force.standardized(vectors)
     frame = materialize(points(spark, vectors).repartition(5))
-    for k, clustering in fit_kmeans(frame, ["id"], [2, 5], Search(sample_size=100)).items():
+    for k, clustering in fit_kmeans(frame, ["id"], [2, 5], Search(oversampling=30)).items():
         labelled = assign(frame, clustering)
         own = brute_force.assert_good_clustering(vectors, column(labelled, "cluster"), k, 10)
         np.testing.assert_allclose(column(labelled, "distance"), own, atol=1e-9)
         assert (clustering.inertia, clustering.sizes.sum()) == pytest.approx((own @ own, 6000))
 
 
+@pytest.mark.parametrize("n_vectors", [8, 80, 800, 12_000])
+def test_the_inertia_is_near_the_lowest_at_every_size(spark, n_vectors):
+    vectors = brute_force.standardized(np.random.default_rng(7).lognormal(size=(n_vectors, 5)))
+    for k, clustering in fit_kmeans(points(spark, vectors), ["id"], [2, 4, 7]).items():
+        n_starts = 100 if n_vectors < 1000 else 8
+        assert clustering.inertia <= 1.05 * brute_force.lowest_inertia(vectors, k, n_starts)
+        assert clustering.sizes.sum() == n_vectors
+
+
+def test_a_clustering_that_is_cut_short_is_reported(spark, caplog):
+    refine(points(spark, range(50)), np.array([[0.0], [1.0]]), max_iterations=2)
+    assert "still moving after 2 passes" in caplog.text
+
+
+def test_centroids_in_a_table_end_like_those_in_the_tasks(spark):
+    names = [None if i % 4 == 0 else "edcba"[i % 5] for i in range(24)]
+    frame = points(spark, blobs(8), name=names)
+    assert_same_table(refine_groups(frame, block_rows=4), refine_groups(frame))
+
+
+def test_running_moments_equal_a_new_fit(spark):
+    def fit(*rows):
+        table = spark.createDataFrame(rows, ["x", "settles", "new"][: len(rows[0])])
+        return Scaler.fit(table, table.columns)
+
+    stayed, left, came = [(1.0, 0.3), (4.0, 0.3)], (9.0, 7.1), [(2.0, 0.3, 5.0), (3.0, 0.3, 1.0)]
+    found = fit(*stayed, left).exchanged(fit(left), fit(*came))
+    expected = fit(*[(*row, 0.0) for row in stayed], *came)
+    assert (found.features, found.n_rows, found.deviations[1]) == (expected.features, 4, 0)
+    assert found.means + found.deviations == pytest.approx(expected.means + expected.deviations)
+
+
 def test_the_partitioning_does_not_change_the_clusters(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     frame = points(spark, np.random.default_rng(6).normal(size=(300, 4)))
     labels = []
     for n_partitions in (1, 40):
         configure({"spark.sql.shuffle.partitions": str(n_partitions)})
-        search = Search(n_starts=2, sample_size=200)
+        search = Search(n_starts=2, oversampling=50)
         clustering = fit_kmeans(frame.repartition(n_partitions), ["id"], [6], search)[6]
         labels.append(column(assign(frame, clustering), "cluster"))
     assert labels[0] == labels[1]

@@ -9,6 +9,7 @@ from inspect import isfunction, signature
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.kmeans import DEFAULT_SEARCH, Search
+from tillcast.operators.segment_model import DEFAULT_K
 from tillcast.operators.series import HOLDOUT, HORIZON
 from tillcast.plans import data_quality, runs
 from tillcast.plans.incremental import StoreDailySales, StoreForecasts
@@ -49,6 +50,11 @@ def segment(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the segment reports from a saved model, or at a given k, without choosing k."""
+    runs.saved_segmentation_report(spark, options.source, options.output, options.model, options.k)
+
+
 def audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count and quarantine the fact rows with null or unknown ids."""
     data_quality.warehouse_key_audit(spark, options.source, options.output).show()
@@ -60,16 +66,23 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> None:
     print(extract_warehouse(spark, database, options.output).folder)
 
 
+def query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Have the database at TILLCAST_DB_URL answer a query, and write its result."""
+    database = Database.from_environment(connections=options.connections)
+    result = database.query(spark, options.sql, options.split_by)
+    RunFolder(spark, "query", options.output).parquet("result", result)
+
+
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a load of sale lines into the stored daily sales of the stores."""
     table = StoreDailySales(Warehouse(spark, options.source), options.state)
-    table.merge(read_table(spark, "factsales", options.load), options.name or options.load)
+    table.merge(read_table(spark, "factsales", options.load), options.name)
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refit the stored forecasts of the stores that have lines in a load."""
     stored = StoreForecasts(Warehouse(spark, options.source), options.state)
-    stored.refresh(read_table(spark, "factsales", options.load), options.name or options.load)
+    stored.refresh(read_table(spark, "factsales", options.load), options.name)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,14 +134,23 @@ def build_parser() -> argparse.ArgumentParser:
     option("--seed", type=int, default=DEFAULT_SEARCH.seed, help="seed of those starts")
     option("--scored-stores", type=int, help="estimate silhouettes from this many stores")
 
+    option = command(report, "source", "output")
+    option("--model", help="saved model, such as a segmentation run's")
+    option("--k", type=int, default=DEFAULT_K, help="segments to fit if no model is given")
+
     command(audit, "source", "output")
 
     option = command(extract, "output")
     option("--connections", type=int, default=Database.connections, help="connections at a time")
 
+    option = command(query, "output")
+    option("sql", help="a query in the database's own SQL")
+    option("--split-by", nargs="+", default=(), help="whole-number columns to split the result by")
+    option("--connections", type=int, default=Database.connections, help="parts of a split result")
+
     for job in (merge, refresh):
         option = command(job, "source", "state", "load")
-        option("--name", help="name under which the load counts once; by default its path")
+        option("--name", required=True, help="name under which the load counts once")
 
     option = command(stream, "source", "state")
     option("table", choices=_STREAMS, help="the result to keep current")

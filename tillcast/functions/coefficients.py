@@ -1,5 +1,7 @@
 """Coefficients of the forecast model for one Arrow batch of series, for use inside tasks."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,8 +16,10 @@ from tillcast.functions.additive_model import (
 )
 from tillcast.functions.posterior_mode import posterior_mode
 
-COEFFICIENT_SCHEMA = "k double, m double, sigma double, delta array<double>, " + ", ".join(
-    f"{wave.column} array<double>" for wave in WAVES
+COEFFICIENT_SCHEMA = (
+    "k double, m double, sigma double, delta array<double>, "
+    + "".join(f"{wave.column} array<double>, " for wave in WAVES)
+    + "converged boolean"
 )
 
 # The regression columns: slope and offset, each wave, a hinge per changepoint, and the target.
@@ -48,7 +52,9 @@ def with_coefficients(series: pa.RecordBatch) -> pa.RecordBatch:
     for name, values in (scalars | arrays).items():
         kind = pa.float64() if name in scalars else pa.list_(pa.float64())
         series = series.append_column(name, pa.array(values, kind).take(places))
-    return series
+    if not mode.converged.all():
+        logging.getLogger(__name__).warning("%d fits did not converge", (~mode.converged).sum())
+    return series.append_column("converged", pa.array(mode.converged).take(places))
 
 
 def _gram_matrices(series: pa.RecordBatch) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Small column expressions that several operators share."""
 
+import json
 import math
 from collections.abc import Iterable
 from itertools import accumulate
@@ -18,6 +19,11 @@ def sql_doubles(values: Iterable[float]) -> str:
     return f"array({', '.join(map(sql_double, values))})"
 
 
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array that reaches Spark as one value, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def sql_name(column: str) -> str:
     """A column name quoted for use in SQL."""
     return "`" + column.replace("`", "``") + "`"

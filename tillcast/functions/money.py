@@ -1,24 +1,16 @@
-"""Exact money arithmetic in whole ten-thousandths of a euro.
+"""Exact money arithmetic.
 
-The warehouse keeps four decimal places, so every amount is a whole number of this unit. Sums of
-64-bit integers are exact in any order and about twice as fast as sums of wide decimals. They
-reach 922 trillion euros; beyond that Spark's ANSI mode raises an error.
+Prices are decimals with four places, so products and sums are exact in any order and have room for
+any number of units. Wide decimals are slow, so jobs sum the units of a product first where they can.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PER_EURO = 10_000
-
-
-def from_euros(column: str) -> Column:
-    """A decimal amount in euros as an exact amount."""
-    return (F.col(column) * _PER_EURO).cast("long")
-
 
 def to_euros(amount: Column | str) -> Column:
     """An exact amount as a double in euros. Convert last, after all summing."""
-    return (F.col(amount) if isinstance(amount, str) else amount) / _PER_EURO
+    return (F.col(amount) if isinstance(amount, str) else amount).cast("double")
 
 
 def revenue() -> Column:

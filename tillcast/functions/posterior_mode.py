@@ -26,6 +26,7 @@ class Mode(NamedTuple):
     sparse: np.ndarray
     sigma: np.ndarray
     objective: np.ndarray
+    converged: np.ndarray
 
 
 class _Problems(NamedTuple):
@@ -50,8 +51,7 @@ def posterior_mode(gram: np.ndarray, n_obs: np.ndarray, n_smooth: int, rate: flo
 
     The noise update is monotone, so a descent from above ends in the noisiest local minimum and
     one from below in the quietest. They nearly always meet, which proves the minimum unique.
-    Where they do not, levels in between are tried too, and the lowest result is kept. A problem
-    with enough coefficients to pass through all its points is only approached from above.
+    Where they do not, levels in between are tried too, and the lowest result is kept.
     """
     spectrum, basis = np.linalg.eigh(gram[:, :n_smooth, :n_smooth])
     rest = gram[:, n_smooth:, n_smooth:] + _JITTER * np.eye(gram.shape[1] - n_smooth)
@@ -68,9 +68,8 @@ def posterior_mode(gram: np.ndarray, n_obs: np.ndarray, n_smooth: int, rate: flo
             kept[rows[lower]] = found[lower]
         return other.sigma**2
 
-    rows = np.flatnonzero(n_obs >= gram.shape[1])
-    noisiest = mode.sigma[rows] ** 2
-    quietest = restart(rows, _lowest_variance(problems.take(rows)))
+    rows, noisiest = np.arange(len(n_obs)), mode.sigma**2
+    quietest = restart(rows, _lowest_variance(problems))
     apart = ~np.isclose(quietest, noisiest, rtol=1e-3, atol=0)
     for variance in np.geomspace(quietest[apart], noisiest[apart], _LEVELS)[1:-1]:
         restart(rows[apart], variance)
@@ -101,27 +100,29 @@ def _complete(ridge, reduced, sparse, variance) -> tuple[np.ndarray, np.ndarray]
 
 def _descend(problems: _Problems, variance: np.ndarray, sparse: np.ndarray, rate: float) -> Mode:
     smooth, rss = np.zeros_like(problems.spectrum), np.zeros_like(variance)
-    live = np.arange(len(variance))
+    live, converged = np.arange(len(variance)), np.zeros(len(variance), bool)
     for _ in range(_MAX_STEPS):
         if not live.size:
             break
         before = variance[live]
         ridge, reduced = problems.take(live).eliminate_smooth(before)
         curvature, pull = reduced[:, :-1, :-1], reduced[:, :-1, -1]
-        sparse[live] = _lasso(curvature, pull, rate * before, sparse[live])
+        sparse[live], converged[live] = _lasso(curvature, pull, rate * before, sparse[live])
         smooth[live], rss[live] = _complete(ridge, reduced, sparse[live], before)
         variance[live] = _best_variance(rss[live], problems.n_obs[live])
         live = live[np.abs(variance[live] - before) > _TOLERANCE * before]
+    converged[live] = False
     noise = problems.n_obs * np.log(variance) / 2 + rss / (2 * variance) + 2 * variance
     priors = np.vecdot(smooth, smooth) / 2 + rate * np.abs(sparse).sum(axis=1)
-    return Mode(smooth, sparse, np.sqrt(variance), noise + priors)
+    return Mode(smooth, sparse, np.sqrt(variance), noise + priors, converged)
 
 
-def _lasso(gram, target, penalty, start) -> np.ndarray:
+def _lasso(gram, target, penalty, start) -> tuple[np.ndarray, np.ndarray]:
     """Minimise ``x'Gx/2 - target'x + penalty*sum|x|`` by active sets (Osborne et al., 2000).
 
     Neighbouring trend hinges are almost collinear, which makes coordinate descent crawl. An
-    active set needs only a few exact solves, and one when it is warm.
+    active set needs only a few exact solves, and one when it is warm. Returns the solutions, and
+    which of them were reached in time.
     """
     solution, signs, penalty = start.copy(), np.sign(start), penalty[:, None]
     identity = np.eye(start.shape[1])
@@ -151,4 +152,4 @@ def _lasso(gram, target, penalty, start) -> np.ndarray:
 
         solution[live], signs[live] = x, sign
         live = live[blocked | grows]
-    return solution
+    return solution, ~np.isin(np.arange(len(solution)), live)

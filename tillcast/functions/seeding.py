@@ -1,4 +1,4 @@
-"""Starting centres for k-means from a bounded, weighted sample, for use inside tasks."""
+"""Starting centres for k-means, from the few weighted candidates that stand for a table."""
 
 import numpy as np
 
@@ -6,20 +6,25 @@ from tillcast.functions.vectors import membership, nearest, squared_distances
 
 _MAX_STEPS = 100
 
-# A small table has many poor local optima, and attempts on it cost next to nothing.
-_SMALL_SAMPLE = 256
-_EXTRA_ATTEMPTS = 20
-
 
 def starting_centres(
     sample: np.ndarray, weights: np.ndarray, k: int, n_starts: int, random: np.random.Generator
 ) -> list[np.ndarray]:
-    """The distinct outcomes of at least ``n_starts`` attempts to place ``k`` centres."""
+    """The distinct outcomes of ``n_starts`` attempts to place ``k`` centres, the tightest first."""
     starts = {}
-    for _ in range(n_starts + _EXTRA_ATTEMPTS * (len(sample) <= _SMALL_SAMPLE)):
+    for _ in range(n_starts):
         centres = _settle(sample, weights, _spread_out(sample, weights, k, random))
         starts.setdefault(frozenset(map(bytes, centres.round(9))), centres)
-    return list(starts.values())
+
+    def cost(centres: np.ndarray) -> float:
+        return without_noise(squared_distances(centres, sample).min(axis=0) @ weights)
+
+    return sorted(starts.values(), key=cost)
+
+
+def without_noise(cost: float) -> float:
+    """A cost cut short, so that rounding cannot decide between equal ones."""
+    return float(f"{cost:.9e}")
 
 
 def _spread_out(sample, weights, k, random) -> np.ndarray:

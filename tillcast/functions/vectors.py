@@ -77,3 +77,10 @@ def _row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
 def membership(labels: np.ndarray, n_groups: int) -> np.ndarray:
     """A matrix of zeros and ones with a row per group, whose products sum rows by group."""
     return (labels == np.arange(n_groups)[:, None]).astype(float)
+
+
+def sums_by_label(labels: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of the rows of ``values`` in each group, at a cost that does not grow with the groups."""
+    width = values.shape[1]
+    cells = labels[:, None].astype(np.intp) * width + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), n_groups * width).reshape(n_groups, width)

@@ -31,25 +31,13 @@ def bitmap_bit(value: Column) -> Column:
 
 
 def count_bits(bits: Column | str) -> Column:
-    """Aggregate: how many different bits the rows have set."""
-    return F.coalesce(F.bit_count(F.bit_or(bits)), F.lit(0)).cast("long")
-
+    """Aggregate: how many different bits the rows have set.
 
-def count_distinct_integers(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """Count the distinct non-null values of several whole-number columns per key, exactly.
-
-    Values are folded into 64-bit bitmaps before the shuffle. Days and running numbers thus move
-    up to 64 times fewer rows than ``count(DISTINCT)``, scattered values no more, and a busy key
-    is spread over as many tasks as it has bitmaps.
+    Grouped by :func:`bitmap_word` and then summed, this counts distinct whole numbers exactly.
+    Days and running numbers move up to 64 times fewer rows than with ``count(DISTINCT)``,
+    scattered values no more, and a busy key is spread over as many tasks as it has words.
     """
-    stacked = F.array(*(value.cast("long") for value in values.values()))
-    bitmaps = (
-        rows.select(*keys, F.posexplode(stacked).alias("which", "value"))
-        .groupBy(*keys, "which", bitmap_word(F.col("value")))
-        .agg(count_bits(bitmap_bit(F.col("value"))).alias("n"))
-    )
-    counts = [F.expr(f"sum(if(which = {i}, n, 0))").alias(name) for i, name in enumerate(values)]
-    return bitmaps.groupBy(*keys).agg(*counts)
+    return F.coalesce(F.bit_count(F.bit_or(bits)), F.lit(0)).cast("long")
 
 
 def few_distinct(rows: DataFrame, column: str, at_most: int) -> list | None:

@@ -23,7 +23,7 @@ def array_sum(rows: DataFrame, batch_sum: BatchSum, size: int) -> np.ndarray:
     """The same sum as a flat array. ``rows`` should be materialised."""
     total = np.zeros(size)
     if rows.rdd.getNumPartitions() <= _FEW_PARTITIONS:
-        return sum((row.sums for row in _partial_sums(rows, batch_sum, size).collect()), total)
+        return sum(_partial_sums(rows, batch_sum, size).toArrow()["sums"].to_numpy(), total)
     cells = cell_sums(rows, batch_sum, size).toArrow()
     total[cells["cell"].to_numpy()] = cells["total"].to_numpy()
     return total

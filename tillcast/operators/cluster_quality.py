@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.expressions import poisson_draw, uniform_draw
 from tillcast.functions.vectors import as_matrix, distance_chunks, membership
-from tillcast.operators.execution import materialize
+from tillcast.operators.execution import materialize, shuffle_partitions
 from tillcast.operators.kmeans import DEFAULT_SEARCH, Search, fit_kmeans_per_group, labels_under
+from tillcast.operators.lookup import lookup
 from tillcast.operators.tiles import BLOCK_ROWS, map_tiles
 
-_WIDE_TILE = 8
+TILE_ROWS = 1 << 16
+
+# A tile returns a sum for each of its rows and groups, and at most about this many.
+_TILE_SUMS = 1 << 22
+# Within a tile, this many rows at a time stay in the processor's cache.
+_STRIP_ROWS = 512
 
 _DISTANCE_SUMS = pa.schema(
     {
@@ -42,7 +48,7 @@ def inertia(points: DataFrame, group: str) -> DataFrame:
 
 
 def silhouettes(
-    points: DataFrame, n_scored: int | None = None, seed: int = 42, block_rows: int = BLOCK_ROWS
+    points: DataFrame, n_scored: int | None = None, seed: int = 42, block_rows: int = TILE_ROWS
 ) -> DataFrame:
     """The Euclidean silhouette (Rousseeuw, 1987) of each row under one or more labellings.
 
@@ -50,38 +56,57 @@ def silhouettes(
     labelling, null where that labelling leaves the row out. The result has ``id``, ``labelling``
     (from 0), ``label`` as text, ``own_distance``, ``other_distance`` and ``silhouette``.
 
-    Every distance enters the definition, so the arithmetic is quadratic. It is done in tiles,
-    once for all labellings, and only sums per row and group are shuffled. With ``n_scored``,
-    about that many rows per labelling are scored, still against all rows, in linear time.
+    Every distance enters the definition, so the arithmetic is quadratic in the distinct rows. It
+    is done in large tiles, once for all labellings, and only sums per row and group come back. With
+    ``n_scored``, about that many rows per labelling are scored, still against all, in linear time.
     """
     points = materialize(points.selectExpr("id", "vector", "CAST(labels AS array<string>) labels"))
+    distinct = materialize(_collapse(points))
     census = sorted(
-        points.selectExpr("posexplode(labels) AS (labelling, label)")
+        distinct.selectExpr("weight", "posexplode(labels) AS (labelling, label)")
         .groupBy("labelling")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count("label").alias("n_labelled"),
+            F.count("*").alias("n_distinct"),
+            F.sum("weight").alias("n_rows"),
+            F.expr("sum(if(label IS NULL, 0, weight)) AS n_labelled"),
             F.approx_count_distinct("label", rsd=0.2).alias("n_groups"),
         )
         .collect()
     )
-    n_points = n_left = census[0].n_rows if census else 0
-    scored = points
-    if n_scored is not None and n_scored < n_points:
+    n_distinct, n_rows = (census[0].n_distinct, census[0].n_rows) if census else (0, 0)
+    scored, n_left = distinct, n_distinct
+    if n_scored is not None and n_scored < n_rows:
         rates = [n_scored / max(labelling.n_labelled, 1) for labelling in census]
-        scored = materialize(_draw_rows(points, rates, seed))
+        points = _draw_rows(points, rates, seed)
+        scored = materialize(_collapse(points))
         n_left = scored.count()
 
-    # A tile returns a sum per row and group, so wide tiles return fewer, while groups are few.
+    # Every row is copied once per block of the other side, so tiles are as large as memory and
+    # the need to keep all tasks busy allow.
     n_groups = sum(labelling.n_groups for labelling in census)
-    width = block_rows * (_WIDE_TILE if n_groups * _WIDE_TILE <= block_rows else 1)
-    blocks = {
-        "left_blocks": F.lit(n_left // block_rows + 1),
-        "right_blocks": F.lit(n_points // width + 1),
-    }
+    busy = math.isqrt(n_left * n_distinct // (2 * shuffle_partitions(points))) + 1
+    side = min(block_rows, max(BLOCK_ROWS, min(busy, _TILE_SUMS // max(n_groups, 1))))
+    blocks = {"left_blocks": F.lit(n_left // side + 1), "right_blocks": F.lit(n_distinct // side + 1)}
     sums = map_tiles(
-        scored.withColumns(blocks), points.withColumns(blocks), [], _distance_sums, _DISTANCE_SUMS
+        scored.withColumns(blocks), distinct.withColumns(blocks), [], _distance_sums, _DISTANCE_SUMS
     )
+    scores = _contrast(sums)
+    return scores if n_distinct == n_rows else _for_every_copy(scores, scored, points)
+
+
+def _collapse(points: DataFrame) -> DataFrame:
+    """Rows with equal vectors and labels as one, under the lowest id and with their ``weight``."""
+    totals = F.min("id").alias("id"), F.count("*").alias("weight")
+    return points.groupBy("vector", "labels").agg(*totals)
+
+
+def _for_every_copy(scores: DataFrame, distinct: DataFrame, points: DataFrame) -> DataFrame:
+    listed = F.collect_list(F.struct(*scores.drop("id").columns)).alias("scores")
+    known = distinct.join(scores.groupBy("id").agg(listed), "id").drop("id", "weight")
+    return lookup(points, materialize(known), "vector", "labels").select("id", F.inline("scores"))
+
+
+def _contrast(sums: DataFrame) -> DataFrame:
     row = ["id", "labelling", "label"]
     contrast = "try_divide(other_distance - own_distance, greatest(own_distance, other_distance))"
     return (
@@ -116,10 +141,16 @@ def _distance_sums(scored: pa.Table, others: pa.Table) -> pa.Table:
         labellings += [labelling] * len(coded.dictionary)
         groups.append(coded.dictionary)
         members.append(membership(coded.indices.fill_null(-1).to_numpy(), len(coded.dictionary)))
-    labellings, members = np.array(labellings, dtype=int), np.concatenate(members)
-
-    chunks = distance_chunks(as_matrix(scored["vector"]), as_matrix(others["vector"]))
-    totals = np.concatenate([np.sqrt(squared, out=squared) @ members.T for _, squared in chunks])
+    labellings = np.array(labellings, dtype=int)
+    members = np.concatenate(members) * others["weight"].to_numpy()
+
+    left, right = as_matrix(scored["vector"]), as_matrix(others["vector"])
+    totals = np.zeros((len(left), len(members)))
+    for first in range(0, len(right), _STRIP_ROWS):
+        strip = slice(first, first + _STRIP_ROWS)
+        weights = np.ascontiguousarray(members[:, strip].T)
+        for rows, squared in distance_chunks(left, right[strip]):
+            totals[rows] += np.sqrt(squared, out=squared) @ weights
     row, group = (index.ravel() for index in np.indices(totals.shape))
     own_labels = scored["labels"].combine_chunks()
     sums = {

@@ -1,36 +1,58 @@
-"""Wide feature tables: naming their features, listing them long, and standardising them.
+"""Feature tables: naming their features, listing them long or wide, and standardising them.
 
-Features can be named after data values, which may differ only in case or hold any character.
-Such a feature gets a plain column name and carries its true name in the column's metadata.
+Features can be named after data values, which may be very many, differ only in case or hold any
+character. They are kept in one array column, with their names in its metadata, so that a plan does
+not grow with their number. Any other column is a feature of its own name.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.expressions import sql_double, sql_name
+from tillcast.functions.expressions import array_literal, sql_double, sql_name
 
-_FEATURE_NAME = "feature"
+_FEATURE_NAME, _FEATURE_NAMES = "feature", "features"
 
 # Values this close, relative to their size, are one number computed in different ways.
 _SAME_VALUE = 1e-14
 
 
-def named_feature(value: Column, column: str, feature: str) -> Column:
-    """``value`` as the column ``column`` that holds the feature called ``feature``."""
-    return value.alias(column, metadata={_FEATURE_NAME: feature})
+def feature_array(values: Column, column: str, features: Sequence[str]) -> Column:
+    """An array of doubles as the column ``column`` that holds the named features."""
+    return values.alias(column, metadata={_FEATURE_NAMES: list(features)})
 
 
-def feature_columns(table: DataFrame) -> dict[str, str]:
-    """The column of each feature name. An ordinary column is a feature of its own name."""
-    return {field.metadata.get(_FEATURE_NAME, field.name): field.name for field in table.schema}
+def feature_places(table: DataFrame) -> dict[str, tuple[str, int | None]]:
+    """The column of each feature name, and its index there if the column is an array of features."""
+    places = {}
+    for field in table.schema:
+        if (names := field.metadata.get(_FEATURE_NAMES)) is None:
+            places[field.metadata.get(_FEATURE_NAME, field.name)] = field.name, None
+        else:
+            places |= {name: (field.name, index) for index, name in enumerate(names)}
+    return places
+
+
+def to_wide(table: DataFrame) -> DataFrame:
+    """One column per feature. Those from an array get plain, unique names, and keep their own too."""
+
+    def spread(feature: str, column: str, index: int | None) -> Column:
+        if index is None:
+            return F.col(sql_name(column))
+        name = "_".join([column, str(index + 1), *re.findall(r"[a-z0-9]+", feature.lower())])
+        return F.col(sql_name(column))[index].alias(name[:64], metadata={_FEATURE_NAME: feature})
+
+    return table.select([spread(name, *place) for name, place in feature_places(table).items()])
 
 
 def to_long(table: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per row and feature: ``keep``, ``position`` (from 1), ``feature`` and ``value``."""
-    names = F.lit(list(features)).cast("array<string>")
+    names = array_literal(features, "string")
     return _explode_values(table, keep, features).select(
         *keep, F.expr("_index + 1 AS position"), names[F.col("_index")].alias("feature"), "value"
     )
@@ -43,6 +65,7 @@ class Scaler:
     features: list[str]
     means: list[float]
     deviations: list[float]
+    n_rows: int = 0
 
     @classmethod
     def fit(cls, table: DataFrame, features: Sequence[str]) -> "Scaler":
@@ -51,28 +74,59 @@ class Scaler:
         moments = (
             _explode_values(table, [], features)
             .groupBy("_index")
-            .agg(F.avg("value"), F.expr(f"if({varies}, stddev_pop(value), 0D)"))
+            .agg(F.avg("value"), F.expr(f"if({varies}, stddev_pop(value), 0D)"), F.count("*"))
         )
-        means, deviations = [0.0] * len(features), [0.0] * len(features)
-        for index, mean, deviation in moments.collect():
-            means[index], deviations[index] = mean, deviation
-        return cls(list(features), means, deviations)
+        means, deviations, n_rows = [0.0] * len(features), [0.0] * len(features), 0
+        for index, mean, deviation, count in moments.collect():
+            means[index], deviations[index], n_rows = mean, deviation, count
+        return cls(list(features), means, deviations, n_rows)
+
+    def exchanged(self, removed: "Scaler", added: "Scaler") -> "Scaler":
+        """The scaling after some rows are exchanged for others, from the moments of those alone.
+
+        It has the features of ``added``. One that is new has been 0 in all other rows.
+        """
+        parts = (self, removed, added)
+        counts = np.array([self.n_rows, -removed.n_rows, added.n_rows])
+        means = np.array([part.aligned(part.means, added.features) for part in parts])
+        spreads = np.array([part.aligned(part.deviations, added.features) for part in parts]) ** 2
+        mean = counts @ means / counts.sum()
+        squares = spreads + (means - mean) ** 2
+        variance = counts @ squares / counts.sum()
+        noise = _SAME_VALUE * (np.abs(counts) @ squares + mean**2)
+        deviation = np.sqrt(np.where(variance > noise, variance, 0))
+        return Scaler(added.features, mean.tolist(), deviation.tolist(), int(counts.sum()))
+
+    def aligned(self, values: Sequence[float], features: Sequence[str]) -> list[float]:
+        """A value for each of this scaling's features, as one for each of those, 0 for a new one."""
+        by_feature = dict(zip(self.features, values, strict=True))
+        return [by_feature.get(feature, 0.0) for feature in features]
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Add ``vector``, the z-scores in feature order. A constant feature scores 0."""
-        scales = zip(_values(table, self.features), self.means, self.deviations, strict=True)
-        scores = [
-            f"({value} - {sql_double(mean)}) / {sql_double(deviation)}" if deviation else "0D"
-            for value, mean, deviation in scales
-        ]
-        return table.withColumn("vector", F.expr(f"array({', '.join(scores)})"))
+        means, deviations = (array_literal(x, "double") for x in (self.means, self.deviations))
+        centred = F.zip_with(F.expr(_values(table, self.features)), means, lambda x, mean: x - mean)
+        scores = F.zip_with(centred, deviations, lambda x, d: F.when(d > 0, x / d).otherwise(0.0))
+        return table.withColumn("vector", scores)
+
+
+def _values(table: DataFrame, features: Sequence[str]) -> str:
+    """SQL for the features as an array of doubles. Neighbours in an array are taken as a slice."""
+    places = feature_places(table)
 
+    def run_of(numbered: tuple[int, str]) -> tuple[str, int] | None:
+        column, index = places[numbered[1]]
+        return None if index is None else (column, index - numbered[0])
 
-def _values(table: DataFrame, features: Sequence[str]) -> list[str]:
-    columns = feature_columns(table)
-    return [f"double({sql_name(columns[feature])})" for feature in features]
+    parts = ["CAST(array() AS array<double>)"]
+    for in_array, run in groupby(enumerate(features), run_of):
+        columns, indices = zip(*(places[feature] for _, feature in run))
+        if in_array:
+            parts.append(f"slice({sql_name(columns[0])}, {indices[0] + 1}, {len(indices)})")
+        else:
+            parts.append(f"array({', '.join(f'double({sql_name(name)})' for name in columns)})")
+    return f"concat({', '.join(parts)})"
 
 
 def _explode_values(table: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    values = f"CAST(array({', '.join(_values(table, features))}) AS array<double>)"
-    return table.selectExpr(*keep, f"posexplode({values}) AS (_index, value)")
+    return table.selectExpr(*keep, f"posexplode({_values(table, features)}) AS (_index, value)")

@@ -41,7 +41,7 @@ def fit_models(
 
     A series of fewer than two days gets the ``status`` 'skipped' and null coefficients, and does
     not hold up the others. ``weekly`` and ``yearly`` switch a wave for all series or, given as a
-    column, for each.
+    column, for each. A fit that ran out of steps has ``converged`` false, and its task logs that.
     """
     observed = series.withColumn("history", F.expr("filter(history, day -> day.y IS NOT NULL)"))
     largest = "double(greatest(array_max(history.y), -array_min(history.y)))"

@@ -44,13 +44,23 @@ def profile(stores: DataFrame, group: str, features: Sequence[str]) -> DataFrame
     return feature_means(stores, group, features).withColumn("normalized", normalized)
 
 
-def members(stores: DataFrame, group: str) -> DataFrame:
+def member_pages(stores: DataFrame, group: str, page_size: int = 1000) -> DataFrame:
+    """Each group's sorted names, at most ``page_size`` to a row: ``page``, ``n_stores``, ``stores``.
+
+    Names are sorted in ranges, so no task holds a whole group. Page numbers ascend, with gaps.
+    """
+    ordered = stores.select(group, "storename", "store_id").orderBy(group, "storename", "store_id")
+    paged = ordered.withColumn("page", F.expr(f"monotonically_increasing_id() div {page_size}"))
+    return members(paged, group, "page")
+
+
+def members(stores: DataFrame, *group: str) -> DataFrame:
     """One row per group: ``n_stores``, and their sorted names as the single text ``stores``.
 
-    That text is as long as the group is large. Sorted assignments give the same as rows.
+    That text is as long as the group is large. :func:`member_pages` suits groups of any size.
     """
     names = F.array_join(F.sort_array(F.collect_list("storename")), ", ")
-    return stores.groupBy(group).agg(F.count("*").alias("n_stores"), names.alias("stores"))
+    return stores.groupBy(*group).agg(F.count("*").alias("n_stores"), names.alias("stores"))
 
 
 def with_fences(stores: DataFrame, group: str, metrics: Sequence[str]) -> DataFrame:

@@ -1,18 +1,21 @@
 """Euclidean k-means over a ``vector`` column, for many values of k and many starts at once.
 
-Choosing k from nine values with ten starts each would be ninety separate MLlib fits. Here they
+Choosing k from nine values with many starts each would be as many separate MLlib fits. Here they
 share their passes over the table:
 
 1. Equal vectors collapse into one weighted row, so copies cost nothing and stay together.
-2. Starts are placed on an importance sample of bounded size, as a group of rows for each k.
+2. Passes of k-means|| (Bahmani et al., 2012) draw candidate centres from all rows, and weigh each
+   by the rows that are nearest to it. All starts are placed among those candidates.
 3. Lloyd's iterations run over all rows. One pass advances every unfinished start, and only sums
    per cluster leave the executors.
 
 Every random choice is a function of the seed and the row ids, not of the partitioning.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,25 +23,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.expressions import sql_doubles, uniform_draw
-from tillcast.functions.seeding import starting_centres
-from tillcast.functions.vectors import as_matrix, as_vectors, membership, nearest
+from tillcast.functions.expressions import uniform_draw
+from tillcast.functions.seeding import starting_centres, without_noise
+from tillcast.functions.vectors import as_matrix, as_vectors, nearest, sums_by_label
 from tillcast.operators.array_sums import array_sum
 from tillcast.operators.execution import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Search(NamedTuple):
     """How hard to look for the best clustering.
 
-    A start is finished once at most the share ``tolerance`` of rows is nearer to the mean of
-    another cluster than to its own. The sample holds at most about three times ``sample_size``.
+    Each of ``n_draws`` passes draws about ``oversampling`` candidates. Of the ``n_starts`` starts
+    among them, the ``n_finalists`` tightest go on over all rows. One is finished once at most the
+    share ``tolerance`` of rows is nearer to the mean of another cluster than to its own.
     """
 
-    n_starts: int = 10
+    n_starts: int = 30
     seed: int = 42
     max_iterations: int = 300
     tolerance: float = 0.002
-    sample_size: int = 8192
+    n_finalists: int = 10
+    n_draws: int = 2
+    oversampling: int = 1024
 
 
 DEFAULT_SEARCH = Search()
@@ -110,6 +118,12 @@ def refine(points: DataFrame, centres: np.ndarray, max_iterations: int = 300) ->
     return _iterate(rows, [start], max_iterations, tolerance=0)[0].clustering
 
 
+def measure(points: DataFrame, centres: np.ndarray) -> Clustering:
+    """The clusters of the rows that are nearest to each of the given centres, from one pass."""
+    start = _Trial(0, len(centres), Clustering.around(centres))
+    return _lloyd_pass(_as_one_group(points.select("vector")), [start])[0][0]
+
+
 def assign(points: DataFrame, clustering: Clustering) -> DataFrame:
     """Add each row's ``cluster`` and its ``distance`` to that cluster's mean."""
     centres, means = clustering.centres, clustering.means
@@ -158,51 +172,60 @@ def _in_order_of_lowest_id(
 
 
 def _merit(trial: _Trial) -> tuple[int, float]:
-    """Most clusters in use, then lowest inertia, cut short so that rounding cannot decide."""
-    return -np.count_nonzero(trial.clustering.sizes), float(f"{trial.clustering.inertia:.9e}")
+    """Most clusters in use, then lowest inertia."""
+    return -np.count_nonzero(trial.clustering.sizes), without_noise(trial.clustering.inertia)
 
 
 def _place_starts(distinct: DataFrame, ks: Sequence[int], search: Search) -> list[_Trial]:
-    def place(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
-        group, k = (part.as_py() for part in key)
-        sample = sample.sort_by("tag")
-        random = np.random.default_rng([search.seed, group, k])
-        matrix, weights = as_matrix(sample["vector"]), sample["weight"].to_numpy()
-        starts = starting_centres(matrix, weights, k, search.n_starts, random)
-        return pa.table({"group": [group], "k": [k], "starts": [[s.tolist() for s in starts]]})
-
-    placed = (
-        _importance_sample(distinct, search)
-        .withColumn("k", F.explode(F.lit(list(ks))))
-        .groupBy("group", "k")
-        .applyInArrow(place, "group long, k long, starts array<array<array<double>>>")
-    )
-    return [
-        _Trial(group, k, Clustering.around(np.array(centres)))
-        for group, k, starts in sorted(placed.collect())
-        for centres in starts
-    ]
-
+    trials = []
+    for group, cells in _candidate_cells(distinct, max(ks), search).items():
+        for k in ks:
+            random = np.random.default_rng([search.seed, group, k])
+            starts = starting_centres(cells.means, cells.sizes, k, search.n_starts, random)
+            trials += [_Trial(group, k, Clustering.around(s)) for s in starts[: search.n_finalists]]
+    return trials
 
-def _importance_sample(distinct: DataFrame, search: Search) -> DataFrame:
-    """A reweighted sample that favours heavy and remote vectors (after Bachem et al., 2018).
 
-    A uniform sample would miss the rare outliers that deserve a cluster of their own.
-    """
-    length = "aggregate(vector, 0D, (total, x) -> total + x * x)"
-    rows = distinct.withColumns({"one": F.lit(1.0), "energy": F.expr(f"weight * {length}")})
-    measures = ["one", "weight", "energy"]
-    totals = {row[0]: row[1:] for row in rows.groupBy("group").sum(*measures).collect()}
-    by_group = [totals.get(group, (0, 0, 0)) for group in range(max(totals, default=0) + 1)]
-    shares = [
-        F.expr(f"try_divide({measure}, {sql_doubles(total)}[`group`])")
-        for measure, total in zip(measures, np.transpose(by_group), strict=True)
-    ]
-    return (
-        rows.withColumn("chance", F.least(F.lit(1.0), search.sample_size * F.greatest(*shares)))
-        .where(uniform_draw(search.seed, "tag") < F.col("chance"))
-        .selectExpr("group", "tag", "vector", "weight / chance AS weight")
-    )
+def _candidate_cells(distinct: DataFrame, max_k: int, search: Search) -> dict[int, Clustering]:
+    """Per group, the clusters around its candidates. They grow from a single one at the origin."""
+    widths = sorted(distinct.groupBy("group").agg(F.max(F.size("vector"))).collect())
+    centres = {group: np.zeros((1, width)) for group, width in widths}
+    for draw in count() if centres else ():
+        trials = [_Trial(group, 0, Clustering.around(c)) for group, c in centres.items()]
+        measured = zip(centres, _lloyd_pass(distinct, trials), strict=True)
+        cells = {group: c.reordered(np.flatnonzero(c.sizes)) for group, (c, _) in measured}
+        costs = {
+            group: c.inertia + c.sizes @ np.square(c.means - c.centres).sum(axis=1)
+            for group, c in cells.items()
+            if draw < search.n_draws or len(c.sizes) < max_k and draw < search.n_draws + max_k
+        }
+        if not any(costs.values()):
+            return cells
+        rates = {group: (search.oversampling + max_k) / cost for group, cost in costs.items() if cost}
+        drawn = _draw_candidates(distinct, cells, rates, uniform_draw(search.seed, "tag", F.lit(draw)))
+        centres = {group: np.vstack([c.centres, *drawn[group]]) for group, c in cells.items()}
+    return {}
+
+
+def _draw_candidates(
+    distinct: DataFrame, cells: dict[int, Clustering], rates: dict[int, float], lot: Column
+) -> dict[int, list]:
+    """Draw each row with a chance of its weighted squared distance times its group's rate."""
+
+    def draw(batch: pa.RecordBatch) -> pa.RecordBatch:
+        groups, matrix = batch["group"].to_numpy(), as_matrix(batch["vector"])
+        chances = np.zeros(len(batch))
+        for group, rate in rates.items():
+            own, centres = matrix[groups == group], cells[group].centres
+            offsets = own - centres[nearest(own, centres)]
+            chances[groups == group] = rate * np.vecdot(offsets, offsets)
+        return batch.filter(batch["lot"].to_numpy() < chances * batch["weight"].to_numpy())
+
+    rows, drawn = distinct.withColumn("lot", lot), defaultdict(list)
+    chosen = rows.mapInArrow(lambda batches: map(draw, batches), rows.schema).toArrow()
+    for row in chosen.sort_by("tag").to_pylist():
+        drawn[row["group"]].append(row["vector"])
+    return drawn
 
 
 def _iterate(
@@ -221,6 +244,8 @@ def _iterate(
             trials[index] = trials[index]._replace(clustering=stepped)
             if not np.allclose(stepped.means, stepped.centres, rtol=1e-12, atol=1e-12):
                 unfinished.append(index)
+    if unfinished:
+        log.warning("%d k-means starts were still moving after %d passes", len(unfinished), max_iterations)
     return trials
 
 
@@ -249,6 +274,7 @@ def _cluster_sums(matrix: np.ndarray, weights: np.ndarray, before: Clustering) -
     """Per cluster: weight, squared distance, weight that moved in, and offset from the centre."""
     labels = nearest(matrix, before.means)
     offsets = matrix - before.means[labels]
-    moved = labels != nearest(matrix, before.centres)
+    is_new = before.centres is before.means
+    moved = labels != (labels if is_new else nearest(matrix, before.centres))
     terms = np.column_stack([np.ones(len(matrix)), np.vecdot(offsets, offsets), moved, offsets])
-    return (membership(labels, len(before.means)) * weights) @ terms
+    return sums_by_label(labels, terms * weights[:, None], len(before.means))

@@ -1,37 +1,56 @@
 """Joining facts to a dimension, whatever the dimension's size and however skewed the facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-SALTS = 16
+from tillcast.operators.aggregates import sum_by
+from tillcast.operators.execution import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 256 << 20
 
 # Spark estimates sizes from compressed files. In memory, rows may take this many times as much.
 _EXPANSION = 64
 _ROW_OVERHEAD, _FIELD_BYTES = 32, 8
 
+# A key with a third of all rows then loads a task with under three times its fair share.
+_PARTITIONS_PER_SALT, _MIN_SALTS = 8, 16
+
 
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     *keys: str,
     how: str = "inner",
+    additive: Sequence[str] = (),
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join batch or streaming facts to a dimension that has one row per key.
 
-    The dimension is broadcast, and the facts stay where they are, if its estimated size is within
-    ``spark.sql.autoBroadcastJoinThreshold`` and it takes at most ``max_bytes`` in memory. The
-    latter is measured unless the estimate leaves no doubt. Otherwise the join is salted.
+    The dimension is broadcast, and the facts stay where they are, if its size is within
+    ``spark.sql.autoBroadcastJoinThreshold`` and it takes at most ``max_bytes`` in memory.
+    Otherwise the facts are shuffled to a salted join. If the caller only sums some ``additive``
+    columns, batch facts that agree in all the others are summed before that.
     """
+    if _fits_a_broadcast(dimension, max_bytes):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    if additive and not facts.isStreaming:
+        facts = sum_by(facts, facts.drop(*additive).columns)
+    # Without the hint, Spark might trust a low estimate and broadcast after all.
+    return _salted_join(facts, dimension.hint("merge"), keys, how)
+
+
+def _fits_a_broadcast(dimension: DataFrame, max_bytes: int) -> bool:
+    """Measures the rows unless the size of their files leaves no doubt."""
+    limit = dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
     estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate > dimension.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return _salted_join(facts, dimension, keys, how)
-    if estimate * _EXPANSION > max_bytes and _bytes_in_memory(dimension) > max_bytes:
-        # Without the hint, Spark would trust its estimate and broadcast after all.
-        return _salted_join(facts, dimension.hint("merge"), keys, how)
-    return facts.join(F.broadcast(dimension), list(keys), how)
+    if estimate <= limit:
+        return estimate * _EXPANSION <= max_bytes or _bytes_in_memory(dimension) <= max_bytes
+    # A checkpoint inherits the estimate of all that it was computed from.
+    doubtful = limit > 0 and not dimension.inputFiles()
+    return doubtful and _bytes_in_memory(dimension) <= min(limit, max_bytes)
 
 
 def _salted_join(
@@ -42,8 +61,9 @@ def _salted_join(
     The salt is a hash of the fact row, so a retried task sends every row to the same place. It
     reads every column of the facts, so drop wide ones that are not needed first.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
+    n_salts = max(shuffle_partitions(facts) // _PARTITIONS_PER_SALT, _MIN_SALTS)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(n_salts)))
+    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0L, {n_salts - 1}L))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

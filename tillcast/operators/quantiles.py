@@ -17,9 +17,12 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Mapping[str, float] = QUARTILES,
     sketch_accuracy: int = 10_000,
+    interpolate: bool = True,
 ) -> DataFrame:
     """Per key: ``n``, and each named quantile of the non-null ``value``, linearly interpolated.
 
+    Without ``interpolate``, quantile ``p`` is the ``ceil(p * n)``-th smallest value.
+
     Spark's ``percentile`` keeps all of a group's values in one buffer. Here a sketch cuts a thin
     slice of values around each quantile. The other slices are only counted, and just those that
     hold a wanted rank are sorted. The sketch decides how thin they are, never the answer.
@@ -38,7 +41,10 @@ def exact_quantiles(
     distinct = values.groupBy("key", "value").agg(F.count("*").alias("copies"))
     tallies = lookup(distinct, cuts, "key").withColumn("slice", F.expr(slice_number)).drop("cuts")
 
-    places = {name: f"({sql_double(p)} * (n - 1))" for name, p in quantiles.items()}
+    places = {
+        name: f"({sql_double(p)} * (n - 1))" if interpolate else f"greatest(ceil({p}BD * n) - 1, 0)"
+        for name, p in quantiles.items()
+    }
     touched = [f"({place} > below - 1 AND {place} < below + copies)" for place in places.values()]
     wanted = (
         tallies.groupBy("key", "n", "slice")

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.feature_table import Scaler
-from tillcast.operators.kmeans import DEFAULT_SEARCH, Clustering, Search, assign, fit_kmeans, refine
+from tillcast.operators.kmeans import (
+    DEFAULT_SEARCH,
+    Clustering,
+    Search,
+    assign,
+    fit_kmeans,
+    measure,
+)
 
 DEFAULT_K = 4
 
@@ -26,13 +33,20 @@ class SegmentModel:
             return table.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
         return assign(self.scaler.transform(table), Clustering.around(self.centroids))
 
+    def rescaled(self, scaler: Scaler) -> "SegmentModel":
+        """The same centroids under another scaling. They have been 0 in any feature that is new."""
+        plain = self.centroids * self.scaler.deviations + self.scaler.means
+        offsets = np.array([self.scaler.aligned(row, scaler.features) for row in plain]) - scaler.means
+        deviations = np.array(scaler.deviations)
+        return SegmentModel(scaler, offsets / np.where(deviations, deviations, np.inf), self.sizes)
+
     def adapted_to(self, table: DataFrame, memory: float) -> "SegmentModel":
         """Pull each centroid towards the rows nearest to it: one step of streaming k-means.
 
         What a centroid has seen so far keeps the share ``memory`` of its weight. At 0 only the new
         rows count; at 1 nothing is ever forgotten.
         """
-        seen = refine(self.scaler.transform(table), self.centroids, max_iterations=1)
+        seen = measure(self.scaler.transform(table), self.centroids)
         sizes = memory * self.sizes + seen.sizes
         pull = np.divide(seen.sizes, sizes, out=np.zeros_like(sizes), where=sizes > 0)
         centroids = self.centroids + pull[:, None] * (seen.means - self.centroids)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.additive_model import MIN_OBSERVATIONS
+from tillcast.functions.additive_model import MIN_OBSERVATIONS, half_width
 from tillcast.operators.backtesting import (
     COMPARISON_COLUMNS,
     accuracy,
@@ -13,7 +13,8 @@ from tillcast.operators.backtesting import (
 )
 from tillcast.operators.execution import materialize
 from tillcast.operators.forecasting import fit_models, predict
-from tillcast.operators.series import HOLDOUT, cut_at, hold_out, latest_day
+from tillcast.operators.quantiles import exact_quantiles
+from tillcast.operators.series import HOLDOUT, HORIZON, cut_at, hold_out, latest_day
 from tillcast.plans.daily_series import category_series, chain_series, store_series
 from tillcast.plans.scopes import categorised_lines, dated_lines
 from tillcast.sources.run_folder import RunFolder
@@ -115,3 +116,42 @@ def seasonality_selection(spark: SparkSession, source: str, holdout: int = HOLDO
     return accuracy(with_errors(predict(models, "holdout")), [*variant, "n_obs"]).select(
         *variant, F.col("n_obs").alias("n_train"), "mae", (rank == 1).alias("chosen")
     )
+
+
+def forecast_band_calibration(
+    spark: SparkSession,
+    source: str,
+    widths: tuple[int, ...] = (80, 95),
+    horizon: int = HORIZON,
+    step: int = HOLDOUT,
+    min_days: int = 100,
+) -> DataFrame:
+    """Whether the stores' bands hold their share of unseen days, for each ``step`` of the horizon.
+
+    Stores with ``min_days`` of history are fitted up to ``horizon`` days before the latest day. Each
+    later day scores its error in half-widths of the band. ``coverage`` is the share of scores up to
+    1, and ``factor`` is what the half-width must be multiplied by to hold the promised share.
+    """
+    series = materialize(store_series(Warehouse(spark, source)))
+    cut = cut_at(series.withColumn("cutoff", F.date_sub(latest_day(series), horizon)), "cutoff", horizon)
+    predicted = predict(fit_models(cut.where(F.size("history") >= min_days)), "holdout")
+    by_width = [
+        F.struct(
+            F.lit(width).alias("width_pct"),
+            (F.expr("abs(y - yhat)") / half_width(width / 100)).alias("value"),
+        )
+        for width in widths
+    ]
+    period = F.expr(f"int(ceil(datediff(ds, cutoff) / {step}) * {step}) AS horizon_days")
+    scores = materialize(predicted.where("y IS NOT NULL").select(period, F.inline(F.array(*by_width))))
+
+    cell = ["width_pct", "horizon_days"]
+    shares = {f"p{width}": width / 100 for width in widths}
+    factor = F.coalesce(*[F.when(F.col("width_pct") == w, F.col(f"p{w}")) for w in widths])
+    periods = spark.range(step, horizon + step, step, 1).selectExpr("int(id) AS horizon_days")
+    return (
+        periods.withColumn("width_pct", F.explode(F.lit(list(widths))))
+        .join(exact_quantiles(scores, cell, shares, interpolate=False), cell, "left")
+        .join(scores.groupBy(cell).agg(F.expr("avg(int(value <= 1)) AS coverage")), cell, "left")
+        .select(*cell, F.expr("coalesce(n, 0) AS n_scored"), "coverage", factor.alias("factor"))
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.additive_model import total_ahead
 from tillcast.functions.expressions import sql_double
 from tillcast.operators.aggregates import sum_by
+from tillcast.operators.execution import materialize
 from tillcast.operators.forecasting import IS_FITTED, fit_models, predict
+from tillcast.operators.lookup import lookup
 from tillcast.operators.series import HORIZON, days_after, pack
 from tillcast.plans.daily_series import units_per_day
 from tillcast.plans.scopes import dated_lines, of_known_products, of_known_stores
@@ -37,30 +39,40 @@ def store_product_forecast(spark: SparkSession, source: str, horizon: int = HORI
 
 
 def intermittent_demand_forecast(
-    spark: SparkSession, source: str, horizon: int = HORIZON, half_life: int = 90
+    spark: SparkSession,
+    source: str,
+    horizon: int = HORIZON,
+    half_life: int = 90,
+    min_days: int = 30,
 ) -> DataFrame:
     """A flat forecast per store and product that counts days without a sale as zero.
 
     This suits the slow sellers, which have too few sales days for a seasonal model. ``daily_rate``
-    is the mean of daily units from the first sale to the chain's latest day, in which a day's
-    weight halves every ``half_life`` days. The zeros add nothing to the sum, and the weights form
-    a geometric series, so no row is ever made for them.
+    is the mean of daily units up to the chain's latest day, in which a day's weight halves every
+    ``half_life`` days. It covers all days since both the store and the product first sold anything,
+    and ``min_days`` at least, so a single recent sale is not taken for a daily habit. The zeros add
+    nothing to the sum, and the weights form a geometric series, so no row is ever made for them.
     """
     warehouse = Warehouse(spark, source)
     lines = dated_lines(warehouse).where("unitssold IS NOT NULL")
     decay = sql_double(0.5 ** (1 / half_life))
-    weights = f"(1 - pow({decay}, max(age) + 1)) / (1 - {decay})"
-    rates = (
+    sold = materialize(
         lines.withColumn("age", F.datediff(lines.agg(F.max("ds")).scalar(), "ds"))
         .groupBy(*SHELF)
         .agg(
             F.max("ds").alias("last_ds"),
-            F.expr(f"sum(unitssold * pow({decay}, age)) / ({weights}) AS daily_rate"),
+            F.max("age").alias("age"),
+            F.expr(f"sum(unitssold * pow({decay}, age)) AS units"),
         )
     )
-    total = horizon * F.greatest("daily_rate", F.lit(0.0))
-    return _on_known_shelves(rates, warehouse).select(
-        *SHELF, "last_ds", "daily_rate", total.alias(f"units_next_{horizon}")
+    shelves = _on_known_shelves(sold, warehouse)
+    for key in SHELF:
+        shelves = lookup(shelves, sold.groupBy(key).agg(F.max("age").alias(f"{key}_age")), key)
+    n_days = f"greatest(least(store_id_age, product_id_age) + 1, {min_days})"
+    rate = F.expr(f"units * (1 - {decay}) / (1 - pow({decay}, {n_days}))")
+    total = horizon * F.greatest(rate, F.lit(0.0))
+    return shelves.select(
+        *SHELF, "last_ds", rate.alias("daily_rate"), total.alias(f"units_next_{horizon}")
     )
 
 

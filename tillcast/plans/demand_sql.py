@@ -7,10 +7,14 @@ WITH aged AS (
     SELECT idstore, idproduct, fulldate, unitssold, max(fulldate) OVER () - fulldate AS age
     FROM {DATED_LINES}
     WHERE unitssold IS NOT NULL
+), trading AS (
+    SELECT *,
+           least(max(age) OVER (PARTITION BY idstore), max(age) OVER (PARTITION BY idproduct)) since
+    FROM aged
 ), sold AS (
     SELECT idstore AS store_id, idproduct AS product_id, max(fulldate) AS last_ds,
-           sum(unitssold * pow(0.5, age / 90)) AS units, max(age) AS oldest
-    FROM aged {WITH_STORE} {WITH_PRODUCT}
+           sum(unitssold * pow(0.5, age / 90)) AS units, greatest(max(since), 29) AS oldest
+    FROM trading {WITH_STORE} {WITH_PRODUCT}
     GROUP BY ALL
 )
 SELECT store_id, product_id, last_ds,

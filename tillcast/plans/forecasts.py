@@ -1,6 +1,7 @@
 """Sales forecasts for the chain and for its categories, countries, segments and stores."""
 
 import logging
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tillcast.plans.daily_series import (
     units_per_day,
 )
 from tillcast.plans.scopes import categorised_lines, dated_lines, of_known_stores, priced_lines
-from tillcast.plans.store_segments import sweep_stores
+from tillcast.plans.store_segments import Segments, label_stores
 from tillcast.sources.run_folder import RunFolder
 from tillcast.sources.warehouse import Warehouse
 
@@ -65,12 +66,14 @@ def components(lines: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def forecast_each(series: DataFrame, key: str, run: RunFolder, horizon: int = HORIZON) -> DataFrame:
-    """Forecast every series. Those too short to fit are listed in the run's ``skipped_series``."""
+    """Forecast every series, and list the ``skipped_series`` and ``unconverged_series`` in the run."""
     models = materialize(fit_models(series))
-    skipped = models.where(f"NOT {IS_FITTED}").select(key, "n_obs", "last_ds")
-    if n_skipped := skipped.count():
-        run.parquet("skipped_series", skipped)
-        log.warning("%d series too short to fit; see %s/skipped_series", n_skipped, run.path)
+    doubts = {"skipped_series": f"NOT {IS_FITTED}", "unconverged_series": "NOT converged"}
+    counts = models.selectExpr(*[f"count_if({doubt})" for doubt in doubts.values()]).first()
+    for (name, doubt), count in zip(doubts.items(), counts, strict=True):
+        if count:
+            run.parquet(name, models.where(doubt).select(key, "n_obs", "last_ds"))
+            log.warning("%d %s; see %s/%s", count, name.replace("_", " "), run.path, name)
     return forecast(models, horizon).select(key, "ds", "y", *BAND_COLUMNS)
 
 
@@ -110,7 +113,11 @@ def store_forecast(
 
 
 def segment_forecast(
-    spark: SparkSession, source: str, horizon: int = HORIZON, output_root: str | None = None
+    spark: SparkSession,
+    source: str,
+    horizon: int = HORIZON,
+    output_root: str | None = None,
+    **segments: Unpack[Segments],
 ) -> DataFrame:
     """Segment the stores, then forecast the daily units of each segment.
 
@@ -119,9 +126,10 @@ def segment_forecast(
     """
     run = RunFolder(spark, "segment_forecast", output_root)
     warehouse = Warehouse(spark, source)
-    labelled = sweep_stores(warehouse).labelled_stores()
-    segments = run.parquet("store_segments", labelled.select("store_id", "cluster"))
-    daily = units_per_day(lookup(dated_lines(warehouse), segments, "store_id"), "cluster")
+    labelled = label_stores(warehouse, **segments)
+    members = run.parquet("store_segments", labelled.select("store_id", "cluster"))
+    lines = dated_lines(warehouse).select("store_id", "ds", "unitssold")
+    daily = units_per_day(lookup(lines, members, "store_id", additive=["unitssold"]), "cluster")
     return forecast_each(pack(daily, ["cluster"]), "cluster", run, horizon)
 
 
@@ -129,7 +137,8 @@ def forecast_fit(spark: SparkSession, source: str, output_root: str | None = Non
     """Fit a model per category and store them as the Parquet table ``category_models``."""
     models = fit_models(category_series(categorised_lines(Warehouse(spark, source))))
     run = RunFolder(spark, "forecast_fit", output_root)
-    return run.parquet("category_models", models.select("category", *MODEL_COLUMNS))
+    stored = run.parquet("category_models", models.select("category", *MODEL_COLUMNS, "converged"))
+    return stored.drop("converged")
 
 
 def forecast_predict(

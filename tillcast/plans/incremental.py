@@ -1,6 +1,7 @@
 """Stored tables that take new loads of sale lines without reading the earlier loads again.
 
-Every load has a name. A load that is delivered again, or repeated after a stop, counts once.
+Every load has a name. A load that is delivered again, or repeated after a stop, counts once, and
+the skip is logged. A load reads and compacts only the months or the groups of stores that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from tillcast.operators.forecasting import (
 from tillcast.operators.series import HORIZON, days_after, pack
 from tillcast.plans.daily_series import sales_per_day, units_per_day
 from tillcast.plans.scopes import dated_lines, of_known_stores, priced_lines
-from tillcast.sources.keyed_table import KeyedTable, TotalsTable
+from tillcast.sources.keyed_table import BY_MONTH, BY_STORE, KeyedTable, TotalsTable
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -28,11 +29,12 @@ class StoreDailySales:
 
     def __init__(self, warehouse: Warehouse, path: str):
         self._warehouse = warehouse
-        self._table = TotalsTable(warehouse.spark, path, ["store_id", "ds"])
+        self._table = TotalsTable(warehouse.spark, path, ["store_id", "ds"], BY_MONTH)
 
     def merge(self, lines: DataFrame, load: str) -> None:
         """Insert the load's new store days, and add its late lines to the days stored already."""
-        daily = sales_per_day(priced_lines(self._warehouse.with_sales(lines)), "store_id")
+        priced = priced_lines(self._warehouse.with_sales(lines), "store_id")
+        daily = sales_per_day(priced, "store_id")
         self._table.upsert(of_known_stores(daily, self._warehouse), load)
 
     def read(self) -> DataFrame:
@@ -48,17 +50,16 @@ class StoreForecasts:
 
     def __init__(self, warehouse: Warehouse, path: str, horizon: int = HORIZON):
         self._warehouse, self._horizon = warehouse, horizon
-        self.models = KeyedTable(warehouse.spark, f"{path}/models", ["store_id"])
-        self.forecasts = KeyedTable(warehouse.spark, f"{path}/forecasts", ["store_id"])
+        self.models = KeyedTable(warehouse.spark, f"{path}/models", ["store_id"], BY_STORE)
+        self.forecasts = KeyedTable(warehouse.spark, f"{path}/forecasts", ["store_id"], BY_STORE)
 
     def refresh(self, lines: DataFrame, load: str) -> None:
         """Refit the stores that have a line in the load. The others stay as they are stored."""
         if not self.models.has(load):
             models = fit_models(self._extended_series(lines)).withColumn("load", F.lit(load))
             self.models.upsert(models.select("store_id", "load", *MODEL_COLUMNS, "history"), load)
-        if not self.forecasts.has(load):
-            refitted = self.models.read(matching=self.models.touched_by(load))
-            self.forecasts.upsert(self._forecast(refitted), load)
+        refitted = self.models.read(matching=self.models.touched_by(load))
+        self.forecasts.upsert(self._forecast(refitted), load)
 
     def state(self, load: str) -> DataFrame:
         """One row per store, with ``refitted`` telling whether that load made its present model."""

@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from tillcast.operators import group_reports as reports
 from tillcast.operators.aggregates import sum_by
 from tillcast.operators.backtesting import accuracy
 from tillcast.operators.execution import materialize, side_by_side
+from tillcast.operators.feature_table import to_wide
 from tillcast.operators.forecasting import BAND_COLUMNS
 from tillcast.operators.kmeans import DEFAULT_SEARCH, Search
-from tillcast.operators.lookup import lookup
+from tillcast.operators.segment_model import DEFAULT_K, segment
 from tillcast.operators.series import HOLDOUT, HORIZON
 from tillcast.plans.backtests import chain_backtest
 from tillcast.plans.daily_series import METRICS, category_series, sales_per_day, span_of
 from tillcast.plans.forecasts import chain_forecast, components, forecast_each, metric_columns
-from tillcast.plans.scopes import costed_lines, dated_lines
+from tillcast.plans.scopes import costed_lines, dated_sales
 from tillcast.plans.segment_reports import (
     BOX_METRICS,
     PROFILE_FEATURES,
@@ -26,7 +28,9 @@ from tillcast.plans.segment_reports import (
     assignments,
     category_mix,
 )
-from tillcast.plans.store_segments import MAX_K, sweep_stores
+from tillcast.plans.store_features import features_from_ledger, model_features
+from tillcast.plans.store_ledger import store_ledger
+from tillcast.plans.store_segments import MAX_K, features_for, sweep_stores
 from tillcast.sources.run_folder import RunFolder
 from tillcast.sources.saved_models import SavedModels
 from tillcast.sources.warehouse import Warehouse
@@ -52,7 +56,7 @@ def sales_forecast_run(
 
     # Summed by everything that tells the three stages' inputs apart, these rows serve them all.
     products = warehouse.products.select("product_id", "category", "priced", "price")
-    lines = lookup(dated_lines(warehouse).drop("receipt"), products, "product_id", how="left")
+    lines = dated_sales(warehouse, products, how="left")
     daily = materialize(sales_per_day(lines, "category", "priced"))
     units = daily.withColumnRenamed("units_sold", "unitssold")
     priced = sum_by(daily.where("priced").drop("category", "priced"), ["ds"])
@@ -115,7 +119,7 @@ def store_segmentation_run(
     stores = materialize(sweep.labelled_stores())
 
     def write_for_reuse() -> None:
-        run.parquet("store_features", stores)
+        run.parquet("store_features", to_wide(stores))
         SavedModels(spark, f"{run.path}/model").save(sweep.model())
 
     def write_map() -> None:
@@ -123,22 +127,78 @@ def store_segmentation_run(
         run.csv("store_map", stores.select("store_id", "storename", "cluster", *axes.scores()))
         run.csv("explained_variance", spark.createDataFrame(axes.explained_variance()).coalesce(1))
 
-    def write_spreads() -> None:
+    def write_sweep() -> None:
+        run.csv("k_sweep", sweep.curves().coalesce(1))
+
+    write_reports = partial(_write_segment_reports, run, stores)
+    written, *_ = side_by_side(spark, write_reports, write_sweep, write_map, write_for_reuse)
+    return written["store_assignments"]
+
+
+def saved_segmentation_report(
+    spark: SparkSession,
+    source: str,
+    output_root: str | None = None,
+    model_path: str | None = None,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Label the stores from the model at ``model_path``, and write every segment report as CSV.
+
+    Nothing is refitted and no silhouette is computed. Without a model, one is first fitted at ``k``
+    and saved in the new run folder. Returns the summary, profile, category mix and box statistics
+    as one long table.
+    """
+    run = RunFolder(spark, "segmentation_report", output_root)
+    warehouse = Warehouse(spark, source)
+    ledger = materialize(store_ledger(warehouse))
+    saved = SavedModels(spark, model_path or f"{run.path}/model")
+    if model_path is None:
+        table = features_from_ledger(ledger, warehouse)
+        _, model = segment(table, ["store_id"], model_features(table), k)
+        saved.save(model)
+    if model_path or saved.exists():
+        model = saved.load()
+    stores = materialize(model.score(features_for(model, ledger, warehouse)))
+    written = _write_segment_reports(run, stores)
+
+    group = ["cluster", "n_stores"]
+    summary = written["cluster_summary"].unpivot(group, SUMMARY_FEATURES, "item", "mean_value")
+    tables = {
+        "summary": summary,
+        "profile": written["cluster_profile"].withColumnRenamed("feature", "item"),
+        # An empty category name would read back from CSV as null.
+        "category_mix": category_mix(stores, "cluster").withColumnRenamed("category", "item"),
+        "box_stats": written["cluster_box_stats"].withColumnRenamed("metric", "item"),
+    }
+    listed = [
+        table.unpivot([*group, "item"], None, "statistic", "value").select(
+            F.lit(name).alias("report"), "cluster", "item", "statistic", "n_stores", "value"
+        )
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.union, listed)
+
+
+def _write_segment_reports(run: RunFolder, stores: DataFrame) -> dict[str, DataFrame]:
+    """Write the reports on labelled stores side by side, and return them as read back, by name."""
+
+    def write(name: str, table: DataFrame) -> dict[str, DataFrame]:
+        return {name: run.csv(name, table)}
+
+    def write_spreads() -> dict[str, DataFrame]:
         fenced = reports.with_fences(stores, "cluster", BOX_METRICS)
-        run.csv("cluster_box_stats", reports.box_stats(fenced, "cluster"))
-        run.csv("cluster_outliers", reports.outliers(fenced, "cluster"))
+        boxes, outliers = reports.box_stats(fenced, "cluster"), reports.outliers(fenced, "cluster")
+        return write("cluster_box_stats", boxes) | write("cluster_outliers", outliers)
 
     tables = {
         "store_assignments": assignments(stores),
-        "k_sweep": sweep.curves().coalesce(1),
         "cluster_summary": reports.summary(stores, "cluster", SUMMARY_FEATURES).orderBy("cluster"),
         "cluster_profile": reports.profile(stores, "cluster", PROFILE_FEATURES),
         "cluster_category_mix": category_mix(stores, "cluster"),
-        "cluster_members": reports.members(stores, "cluster"),
+        "cluster_members": reports.member_pages(stores, "cluster"),
     }
-    writes = [partial(run.csv, name, table) for name, table in tables.items()]
-    assigned, *_ = side_by_side(spark, *writes, write_map, write_spreads, write_for_reuse)
-    return assigned
+    writes = [partial(write, name, table) for name, table in tables.items()]
+    return reduce(or_, side_by_side(stores.sparkSession, *writes, write_spreads))
 
 
 def csv_export(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:

@@ -17,16 +17,28 @@ def dated_lines(warehouse: Warehouse) -> DataFrame:
     return lookup(warehouse.sales, warehouse.dates.where("ds IS NOT NULL"), "date_id")
 
 
+def dated_sales(
+    warehouse: Warehouse, products: DataFrame, *keys: str, how: str = "inner"
+) -> DataFrame:
+    """Dated sales with the columns of ``products``, for summing by those, ``ds`` and the keys.
+
+    A row stands for ``n_lines`` lines with ``unitssold`` units in all. A range too large to
+    broadcast meets each product once per day and key, however many lines it has.
+    """
+    sold = warehouse.sales.selectExpr(*keys, "product_id", "date_id", "1L AS n_lines", "unitssold")
+    described = lookup(sold, products, "product_id", how=how, additive=["n_lines", "unitssold"])
+    return lookup(described, warehouse.dates.where("ds IS NOT NULL"), "date_id")
+
+
 def categorised_lines(warehouse: Warehouse) -> DataFrame:
-    """Dated lines of known products, with their ``category``, which may be null."""
-    categories = warehouse.products.select("product_id", "category")
-    return lookup(dated_lines(warehouse).drop("receipt"), categories, "product_id")
+    """The :func:`dated_sales` of known products, with their ``category``, which may be null."""
+    return dated_sales(warehouse, warehouse.products.select("product_id", "category"))
 
 
-def priced_lines(warehouse: Warehouse) -> DataFrame:
-    """Dated lines of products whose price is known, with that ``price``."""
+def priced_lines(warehouse: Warehouse, *keys: str) -> DataFrame:
+    """The :func:`dated_sales` of products whose price is known, with that ``price``."""
     prices = warehouse.products.where("priced").select("product_id", "price")
-    return lookup(dated_lines(warehouse).drop("receipt"), prices, "product_id")
+    return dated_sales(warehouse, prices, *keys)
 
 
 def costed_lines(warehouse: Warehouse) -> DataFrame:

@@ -1,13 +1,20 @@
-"""What the learned store segments are like, and how they differ."""
+"""What the learned store segments are like, and how they differ.
+
+Every report takes a ``model_path`` or a ``k``, so that stores are segmented once and reported on
+many times. With neither, it chooses k and clusters the stores itself.
+"""
+
+from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType
 
 from tillcast.operators import group_reports as reports
 from tillcast.operators.cluster_quality import inertia, silhouettes
 from tillcast.operators.execution import materialize
 from tillcast.plans.store_features import SHARE_PREFIX, share_features
-from tillcast.plans.store_segments import sweep_stores
+from tillcast.plans.store_segments import Segments, label_stores, sweep_stores
 from tillcast.sources.run_folder import RunFolder
 from tillcast.sources.warehouse import STORE_ATTRIBUTES, Warehouse
 
@@ -56,13 +63,18 @@ def tightness(stores: DataFrame, group: str) -> DataFrame:
 def fit_of_members(stores: DataFrame, group: str) -> DataFrame:
     """Each store's exact ``silhouette``, with the grouping's ``mean_silhouette`` on every row."""
     points = stores.selectExpr("store_id AS id", "vector", f"array({group}) AS labels")
-    scores = materialize(
-        silhouettes(points)
-        .drop("labelling")
-        .withColumn("label", F.col("label").cast(stores.schema[group].dataType))
-        .withColumnsRenamed({"id": "store_id", "label": group})
+    return _with_mean(materialize(silhouettes(points)), group, stores.schema[group].dataType)
+
+
+def _with_mean(fits: DataFrame, group: str, group_type: DataType) -> DataFrame:
+    return fits.select(
+        F.col("id").alias("store_id"),
+        F.col("label").cast(group_type).alias(group),
+        "own_distance",
+        "other_distance",
+        "silhouette",
+        fits.agg(F.avg("silhouette")).scalar().alias("mean_silhouette"),
     )
-    return scores.withColumn("mean_silhouette", scores.agg(F.avg("silhouette")).scalar())
 
 
 def assignments(labelled: DataFrame) -> DataFrame:
@@ -71,68 +83,74 @@ def assignments(labelled: DataFrame) -> DataFrame:
     return listed.orderBy("cluster", F.asc_nulls_last("storename"), "store_id")
 
 
-def store_assignments(spark: SparkSession, source: str) -> DataFrame:
+def store_assignments(spark: SparkSession, source: str, **segments: Unpack[Segments]) -> DataFrame:
     """The list that area managers work from: every store and its segment, in reading order."""
-    return assignments(_labelled_stores(spark, source))
+    return assignments(label_stores(Warehouse(spark, source), **segments))
 
 
-def cluster_summary(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:
+def cluster_summary(
+    spark: SparkSession, source: str, output_root: str | None = None, **segments: Unpack[Segments]
+) -> DataFrame:
     """Each segment's size and feature means, also written as the CSV ``cluster_summary``."""
     run = RunFolder(spark, "cluster_summary", output_root)
-    summary = reports.summary(_labelled_stores(spark, source), "cluster", SUMMARY_FEATURES)
+    stores = label_stores(Warehouse(spark, source), **segments)
+    summary = reports.summary(stores, "cluster", SUMMARY_FEATURES)
     return run.csv("cluster_summary", summary.orderBy("cluster"))
 
 
-def cluster_profile(spark: SparkSession, source: str) -> DataFrame:
+def cluster_profile(spark: SparkSession, source: str, **segments: Unpack[Segments]) -> DataFrame:
     """The segments compared on seven feature means, raw and scaled from 0 to 1."""
-    return reports.profile(_labelled_stores(spark, source), "cluster", PROFILE_FEATURES)
+    stores = label_stores(Warehouse(spark, source), **segments)
+    return reports.profile(stores, "cluster", PROFILE_FEATURES)
 
 
-def cluster_category_mix(spark: SparkSession, source: str) -> DataFrame:
+def cluster_category_mix(
+    spark: SparkSession, source: str, **segments: Unpack[Segments]
+) -> DataFrame:
     """The average category mix of each segment."""
-    return category_mix(_labelled_stores(spark, source), "cluster")
+    return category_mix(label_stores(Warehouse(spark, source), **segments), "cluster")
 
 
 def cluster_box_stats(
-    spark: SparkSession, source: str, output_root: str | None = None
+    spark: SparkSession, source: str, output_root: str | None = None, **segments: Unpack[Segments]
 ) -> DataFrame:
     """The spread of four metrics in each segment. Outlying stores go to ``cluster_outliers``."""
     run = RunFolder(spark, "cluster_box_stats", output_root)
-    stores = _labelled_stores(spark, source).select("store_id", "cluster", *BOX_METRICS)
-    fenced = reports.with_fences(materialize(stores), "cluster", BOX_METRICS)
+    stores = label_stores(Warehouse(spark, source), **segments)
+    metrics = materialize(stores.select("store_id", "cluster", *BOX_METRICS))
+    fenced = reports.with_fences(metrics, "cluster", BOX_METRICS)
     run.csv("cluster_outliers", reports.outliers(fenced, "cluster"))
     return reports.box_stats(fenced, "cluster")
 
 
-def cluster_members(spark: SparkSession, source: str) -> DataFrame:
+def cluster_members(spark: SparkSession, source: str, **segments: Unpack[Segments]) -> DataFrame:
     """The names of the stores in each segment."""
-    return reports.members(_labelled_stores(spark, source), "cluster")
+    return reports.members(label_stores(Warehouse(spark, source), **segments), "cluster")
 
 
-def cluster_inertia(spark: SparkSession, source: str) -> DataFrame:
+def cluster_inertia(spark: SparkSession, source: str, **segments: Unpack[Segments]) -> DataFrame:
     """How tight each segment is, which shows the one that a higher k would split first."""
-    return tightness(_labelled_stores(spark, source), "cluster")
+    return tightness(label_stores(Warehouse(spark, source), **segments), "cluster")
 
 
-def silhouette_score(spark: SparkSession, source: str) -> DataFrame:
+def silhouette_score(spark: SparkSession, source: str, **segments: Unpack[Segments]) -> DataFrame:
     """How well each store fits its segment. One below 0 lies nearer to another segment."""
-    return fit_of_members(_labelled_stores(spark, source), "cluster")
+    if any(segments.values()):
+        return fit_of_members(label_stores(Warehouse(spark, source), **segments), "cluster")
+    sweep = sweep_stores(Warehouse(spark, source))
+    return _with_mean(sweep.fits.where(F.col("k") == sweep.best_k), "cluster", IntegerType())
 
 
-def segment_site_mix(spark: SparkSession, source: str) -> DataFrame:
+def segment_site_mix(spark: SparkSession, source: str, **segments: Unpack[Segments]) -> DataFrame:
     """How the learned segments cut across the site types. A missing site type is one of them."""
 
     def stores_of(group: str) -> Column:
         return F.sum("n_stores").over(Window.partitionBy(group))
 
     return (
-        _labelled_stores(spark, source)
+        label_stores(Warehouse(spark, source), **segments)
         .groupBy("cluster", "location")
         .agg(F.count("*").alias("n_stores"))
         .withColumn("location_stores", stores_of("location"))
         .withColumn("cluster_share", F.col("n_stores") / stores_of("cluster"))
     )
-
-
-def _labelled_stores(spark: SparkSession, source: str) -> DataFrame:
-    return sweep_stores(Warehouse(spark, source)).labelled_stores()

@@ -6,22 +6,18 @@ are left out of the reports only afterwards.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import group_reports as reports
-from tillcast.operators.aggregates import aggregate_to_rows, few_distinct
+from tillcast.operators.aggregates import aggregate_to_rows
 from tillcast.operators.cluster_quality import rows_to_score, silhouettes
-from tillcast.operators.kmeans import assign, refine
+from tillcast.operators.named_centroids import refine_groups
 from tillcast.plans.segment_reports import BOX_METRICS, PROFILE_FEATURES, fit_of_members, tightness
 from tillcast.plans.store_features import feature_table, share_features
 from tillcast.plans.store_space import store_space
 from tillcast.sources.warehouse import Warehouse
 
-# Each site type starts a centroid, and all centroids travel to every task.
-MAX_SITE_TYPES = 10_000
-
 _HAS_SITE_TYPE = "location IS NOT NULL"
 
 
@@ -94,21 +90,6 @@ def site_type_kmeans(spark: SparkSession, source: str) -> DataFrame:
     Each site type starts a centroid at the mean of its stores, and k-means runs from there. Stores
     without a site type get a segment too.
     """
-    stores, scaler = store_space(Warehouse(spark, source))
-    names = few_distinct(stores, "location", MAX_SITE_TYPES)
-    if names is None:
-        raise ValueError(f"More than {MAX_SITE_TYPES} site types cannot each start a segment")
-    if not names:
-        return stores.selectExpr(
-            "store_id", "location", "string(NULL) AS segment", "double(NULL) AS distance"
-        )
-    means = (
-        stores.where(_HAS_SITE_TYPE)
-        .select("location", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("location", "axis")
-        .agg(F.avg("value").alias("mean"))
-    )
-    starts = np.reshape([row.mean for row in sorted(means.collect())], (-1, len(scaler.features)))
-    segment = F.lit(names)[F.col("cluster")].alias("segment")
-    refined = assign(stores, refine(stores, starts))
-    return refined.select("store_id", "location", segment, "distance")
+    stores = store_space(Warehouse(spark, source)).stores
+    refined = refine_groups(stores.selectExpr("store_id AS id", "location AS name", "vector"))
+    return refined.toDF("store_id", "location", "segment", "distance")

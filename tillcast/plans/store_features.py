@@ -1,24 +1,24 @@
-"""The feature table of the stores: volume, baskets, margins, stock and category mix."""
+"""The feature table of the stores: volume, baskets, margins, stock and category mix.
+
+The category shares are the array ``shares``. Only its header, the category names, is fetched from
+the cluster. :func:`tillcast.operators.feature_table.to_wide` gives each share a column of its own.
+"""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.expressions import array_literal
 from tillcast.functions.money import to_euros
-from tillcast.operators.aggregates import few_distinct
 from tillcast.operators.execution import materialize
-from tillcast.operators.feature_table import feature_columns, named_feature, to_long
+from tillcast.operators.feature_table import feature_array, feature_places, to_long
 from tillcast.operators.lookup import lookup
 from tillcast.plans.store_ledger import LEDGER_KEYS, store_ledger
 from tillcast.sources.warehouse import STORE_ATTRIBUTES, Warehouse
 
 SHARE_PREFIX = "cat_share_"
 
-# Each category becomes a column, and a row and a column of the covariance matrix.
-MAX_CATEGORIES = 2000
-
 # The inputs of the clustering in their fixed order; the category shares follow them.
 MODEL_FEATURES = [
     "total_units",
@@ -84,10 +84,10 @@ def inventory_features(warehouse: Warehouse) -> DataFrame:
 
 def category_units(warehouse: Warehouse) -> DataFrame:
     """``cat_units`` per store id and category, whatever the dates, prices and costs."""
-    lines = warehouse.sales.where("store_id IS NOT NULL").drop("receipt")
+    lines = warehouse.sales.where("store_id IS NOT NULL").drop("receipt", "date_id")
     categories = warehouse.products.select("product_id", "category")
-    units = F.sum("unitssold").alias("cat_units")
-    return lookup(lines, categories, "product_id").groupBy(*LEDGER_KEYS).agg(units)
+    sold = lookup(lines, categories, "product_id", additive=["unitssold"])
+    return sold.groupBy(*LEDGER_KEYS).agg(F.sum("unitssold").alias("cat_units"))
 
 
 def category_shares(units: DataFrame) -> DataFrame:
@@ -98,41 +98,28 @@ def category_shares(units: DataFrame) -> DataFrame:
 
 
 def _share_map() -> Column:
-    """Aggregate: ``shares``, a store's map from each named category to its share, if it has one."""
+    """Aggregate: ``mix``, a store's map from each named category to its share, if it has one."""
     entry = "if(category IS NULL OR cat_share IS NULL, NULL, struct(category, cat_share))"
-    return F.expr(f"map_from_entries(collect_list({entry})) AS shares")
+    return F.expr(f"map_from_entries(collect_list({entry})) AS mix")
 
 
-def _shared_categories(stores: DataFrame) -> list[str]:
-    """The categories in any store's ``shares``, in code point order."""
-    listed = stores.selectExpr("explode(map_keys(shares)) AS category")
-    categories = few_distinct(listed, "category", MAX_CATEGORIES)
-    if categories is None:
-        raise ValueError(f"More than {MAX_CATEGORIES} categories cannot each be a feature")
-    return categories
+def categories_in(stores: DataFrame) -> list[str]:
+    """The categories in any store's ``mix``, in code point order."""
+    return sorted(row[0] for row in stores.selectExpr("explode(map_keys(mix))").distinct().collect())
 
 
-def _share_columns(categories: Sequence[str]) -> list[Column]:
-    """One feature per category out of ``shares``, 0 where the store sold none."""
-    return [
-        named_feature(
-            F.coalesce(F.col("shares")[category], F.lit(0.0)),
-            _share_column(index, category),
-            SHARE_PREFIX + category,
-        )
-        for index, category in enumerate(categories)
-    ]
-
-
-def _share_column(index: int, category: str) -> str:
-    """A column name that is unique even where categories differ only in case or punctuation."""
-    words = re.findall(r"[a-z0-9]+", category.lower())
-    return "_".join([f"{SHARE_PREFIX}{index + 1}", *words])[:64]
+def shares_of(categories: Sequence[str]) -> Column:
+    """``shares``: a feature for each of these categories out of ``mix``, 0 where it has none."""
+    names = array_literal(categories, "string")
+    zeros = F.map_from_arrays(names, F.array_repeat(F.lit(0.0), len(categories)))
+    filled = F.map_zip_with(zeros, "mix", lambda _, zero, share: F.coalesce(share, zero))
+    shares = F.slice(F.map_values(filled), 1, len(categories))
+    return feature_array(shares, "shares", [SHARE_PREFIX + category for category in categories])
 
 
 def share_features(table: DataFrame) -> list[str]:
     """The names of a table's category share features, in column order."""
-    return [feature for feature in feature_columns(table) if feature.startswith(SHARE_PREFIX)]
+    return [feature for feature in feature_places(table) if feature.startswith(SHARE_PREFIX)]
 
 
 def categories_of(features: Sequence[str]) -> list[str]:
@@ -146,14 +133,14 @@ def model_features(table: DataFrame) -> list[str]:
 
 
 def share_table(warehouse: Warehouse) -> DataFrame:
-    """The wide share table: one row per store that has a share, and one column per category."""
+    """One row per store that has a share, with the same feature for every category."""
     shares = category_shares(category_units(warehouse)).groupBy("store_id").agg(_share_map())
-    stores = materialize(shares.where("size(shares) > 0"))
-    return stores.select("store_id", *_share_columns(_shared_categories(stores)))
+    stores = materialize(shares.where("size(mix) > 0"))
+    return stores.select("store_id", shares_of(categories_in(stores)))
 
 
 def feature_table(warehouse: Warehouse, categories: Sequence[str] | None = None) -> DataFrame:
-    """The wide feature table: one row per trading store. A store with only stock has none.
+    """The feature table: one row per trading store. A store with only stock has none.
 
     ``categories`` are those of a saved model, or by default all that any store has a share of.
     """
@@ -163,9 +150,20 @@ def feature_table(warehouse: Warehouse, categories: Sequence[str] | None = None)
 def features_from_ledger(
     ledger: DataFrame, warehouse: Warehouse, categories: Sequence[str] | None = None
 ) -> DataFrame:
-    """Derive and materialise the wide table. A missing number is 0; missing text stays null."""
+    """Derive and materialise the feature table. A missing number is 0; missing text stays null."""
     # Stores that get no row still have a say in the categories, so they are dropped last.
-    sellers = materialize(
+    sellers = materialize(_sellers(ledger, warehouse))
+    shares = shares_of(categories_in(sellers) if categories is None else categories)
+    return _trading(sellers).select("*", shares).drop("mix")
+
+
+def store_profiles(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The feature table with the map ``mix`` in place of ``shares``, to store as categories come."""
+    return _trading(_sellers(ledger, warehouse))
+
+
+def _sellers(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return (
         category_shares(ledger)
         .groupBy("store_id")
         .agg(*_sales_measures(), _share_map())
@@ -173,12 +171,12 @@ def features_from_ledger(
         .join(inventory_features(warehouse), "store_id", "left")
         .join(warehouse.stores.withColumn("is_known", F.lit(True)), "store_id", "left")
     )
-    numbers = sellers.drop(*_DESCRIPTION, "shares", "is_known").columns
-    return sellers.where("is_known AND total_rows > 0").select(
-        *_DESCRIPTION,
-        *(F.expr(f"coalesce({number}, 0) AS {number}") for number in numbers),
-        *_share_columns(_shared_categories(sellers) if categories is None else categories),
-    )
+
+
+def _trading(sellers: DataFrame) -> DataFrame:
+    numbers = sellers.drop(*_DESCRIPTION, "mix", "is_known").columns
+    filled = [f"coalesce({number}, 0) AS {number}" for number in numbers]
+    return sellers.where("is_known AND total_rows > 0").selectExpr(*_DESCRIPTION, *filled, "mix")
 
 
 def store_sales_features(spark: SparkSession, source: str) -> DataFrame:
@@ -212,5 +210,5 @@ def category_share_pivot(spark: SparkSession, source: str) -> DataFrame:
 def store_feature_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The whole feature table, listed long: one row per store and feature."""
     wide = feature_table(Warehouse(spark, source))
-    features = [feature for feature in feature_columns(wide) if feature not in _DESCRIPTION]
+    features = [feature for feature in feature_places(wide) if feature not in _DESCRIPTION]
     return to_long(wide, _DESCRIPTION, features).drop("position")

@@ -8,55 +8,62 @@ jobs from increments, and both derive their features with the same code.
 * ``total_receipts`` and ``active_days`` belong to no category and are booked under the null one.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import cost_of_goods, profit, revenue
-from tillcast.operators.aggregates import count_distinct_integers, sum_by
-from tillcast.operators.lookup import lookup
-from tillcast.plans.scopes import costed_lines, with_match
+from tillcast.operators.aggregates import bitmap_bit, bitmap_word, count_bits, sum_by
+from tillcast.plans.scopes import with_match
 from tillcast.sources.warehouse import Warehouse
 
 LEDGER_KEYS = ["store_id", "category"]
 
 
-def store_ledger(warehouse: Warehouse) -> DataFrame:
-    """The ledger of all sale lines.
+def store_ledger(warehouse: Warehouse, *keys: str) -> DataFrame:
+    """The ledger of all sale lines from one scan, split by further ``keys`` that the lines have.
 
-    Lines are summed per store and product before prices are looked up. That leaves no hot
-    product, multiplies once per pair instead of once per line, and counts the products for free.
+    Each line counts towards a sum per product, a bitmap of receipts and a bitmap of days. Prices
+    are looked up after that, which multiplies once per store and product instead of once per line.
     """
-    per_product = (
-        lines_with_store(warehouse)
-        .groupBy("store_id", "product_id", "on_calendar")
+    costed_products = warehouse.products.where("costed").select("product_id")
+    lines = with_match(lines_with_store(warehouse), costed_products, "product_id", "is_costed")
+    receipt, day = (
+        F.expr(f"if(is_costed AND on_calendar, {value}, NULL)")
+        for value in ("receipt", "unix_date(ds)")
+    )
+    store = [*keys, "store_id"]
+    groupings = [["product_id", "on_calendar"], ["receipt_word"], ["day_word"]]
+    sums = (
+        lines.where("product_id IS NOT NULL")
+        .withColumns({"receipt_word": bitmap_word(receipt), "receipt_bit": bitmap_bit(receipt)})
+        .withColumns({"day_word": bitmap_word(day), "day_bit": bitmap_bit(day)})
+        .groupingSets([store + grouping for grouping in groupings], *store, *chain(*groupings))
         .agg(
             F.count("*").alias("n_lines"),
             F.count("unitssold").alias("n_with_units"),
-            F.sum("unitssold").alias("unitssold"),
+            F.when(F.grouping("product_id") == 0, F.sum("unitssold")).alias("unitssold"),
             F.lit(1).alias("n_new_products"),
+            F.when(F.grouping("receipt_word") == 0, count_bits("receipt_bit")).alias("total_receipts"),
+            F.when(F.grouping("day_word") == 0, count_bits("day_bit")).alias("active_days"),
         )
     )
-    activity = count_distinct_integers(
-        costed_lines(warehouse).where("store_id IS NOT NULL"),
-        ["store_id"],
-        total_receipts=F.col("receipt"),
-        active_days=F.unix_date("ds"),
-    )
-    entries = ledger_entries(per_product, warehouse)
-    return sum_by(entries.unionByName(activity, allowMissingColumns=True), LEDGER_KEYS)
+    entries = ledger_entries(sums, warehouse, *keys, "total_receipts", "active_days")
+    return sum_by(entries, [*keys, *LEDGER_KEYS])
 
 
 def lines_with_store(warehouse: Warehouse) -> DataFrame:
-    """The lines that name a store, with ``on_calendar`` telling if their date id is known."""
+    """The lines that name a store, with their ``ds``, and ``on_calendar`` if its id is known."""
     lines = warehouse.sales.where("store_id IS NOT NULL")
-    return with_match(lines, warehouse.dates.select("date_id"), "date_id", "on_calendar")
+    return with_match(lines, warehouse.dates, "date_id", "on_calendar")
 
 
-def ledger_entries(sold: DataFrame, warehouse: Warehouse) -> DataFrame:
+def ledger_entries(sold: DataFrame, warehouse: Warehouse, *carried: str) -> DataFrame:
     """Price rows that each stand for some lines of one store and product.
 
     ``sold`` has ``on_calendar``, ``unitssold``, and the counts ``n_lines``, ``n_with_units`` and
-    ``n_new_products``.
+    ``n_new_products``. A row without a known product adds nothing but its ``carried`` columns.
     """
     costed = {
         "total_rows": F.col("n_lines"),
@@ -68,8 +75,9 @@ def ledger_entries(sold: DataFrame, warehouse: Warehouse) -> DataFrame:
         "profit": profit(),
     }
     counts = F.expr("costed AND on_calendar")
-    return lookup(sold, warehouse.products, "product_id").select(
+    return with_match(sold, warehouse.products, "product_id", "is_known").select(
         *LEDGER_KEYS,
-        F.col("unitssold").alias("cat_units"),
+        *carried,
+        F.expr("if(is_known, unitssold, NULL) AS cat_units"),
         *(F.when(counts, value).alias(name) for name, value in costed.items()),
     )

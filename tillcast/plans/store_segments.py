@@ -1,13 +1,14 @@
 """Segmenting the stores with k-means, at a given k or at the one with the best silhouette."""
 
 from dataclasses import dataclass
+from typing import TypedDict, Unpack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.cluster_quality import silhouettes, stability
-from tillcast.operators.execution import materialize, side_by_side
+from tillcast.operators.execution import materialize
 from tillcast.operators.kmeans import (
     DEFAULT_SEARCH,
     Clustering,
@@ -34,13 +35,21 @@ MAX_K = 10
 WEEKDAY_SHARES = [f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun")]
 
 
+class Segments(TypedDict, total=False):
+    """The keywords that tell a job which segmentation to use. See :func:`label_stores`."""
+
+    k: int | None
+    model_path: str | None
+
+
 @dataclass(frozen=True)
 class Sweep:
-    """The best clustering of the stores at each k, and its mean silhouette."""
+    """The best clustering of the stores at each k, its mean silhouette, and that of each store."""
 
     space: StoreSpace
     clusterings: dict[int, Clustering]
     scores: dict[int, float]
+    fits: DataFrame
 
     @property
     def best_k(self) -> int:
@@ -49,7 +58,7 @@ class Sweep:
         return min(k for k, score in self.scores.items() if score >= highest - 1e-12)
 
     def labelled_stores(self) -> DataFrame:
-        """The wide feature table with each store's ``cluster`` at the best k."""
+        """The feature table with each store's ``cluster`` at the best k."""
         return assign(self.space.stores, self.clusterings[self.best_k])
 
     def model(self) -> SegmentModel:
@@ -90,8 +99,9 @@ def sweep_stores(
     clusterings = fit_kmeans(space.stores, ["store_id"], ks, search)
     labels = labels_under([clusterings[k] for k in ks])
     points = space.stores.select(F.col("store_id").alias("id"), "vector", labels.alias("labels"))
-    means = silhouettes(points, n_scored, search.seed).groupBy("labelling").avg("silhouette")
-    return Sweep(space, clusterings, {ks[labelling]: mean for labelling, mean in means.collect()})
+    fits = silhouettes(points, n_scored, search.seed).withColumn("k", F.col("labelling") + ks[0])
+    fits = materialize(fits)
+    return Sweep(space, clusterings, dict(fits.groupBy("k").avg("silhouette").collect()), fits)
 
 
 def segment_stores(
@@ -107,6 +117,22 @@ def features_for(model: SegmentModel, ledger: DataFrame, warehouse: Warehouse) -
     return features_from_ledger(ledger, warehouse, categories_of(model.scaler.features))
 
 
+def label_stores(
+    warehouse: Warehouse, k: int | None = None, model_path: str | None = None
+) -> DataFrame:
+    """The feature table with each store's ``vector``, ``cluster`` and ``distance``.
+
+    With a ``model_path``, the model saved there labels the stores in one linear pass. With a ``k``,
+    they are clustered at that k. With neither, k is first chosen by silhouette, which costs most.
+    """
+    if model_path and k is not None:
+        raise ValueError("A saved model has its own k; give either k or model_path")
+    if model_path:
+        model = SavedModels(warehouse.spark, model_path).load()
+        return model.score(features_for(model, store_ledger(warehouse), warehouse))
+    return sweep_stores(warehouse).labelled_stores() if k is None else segment_stores(warehouse, k)[0]
+
+
 def k_sweep(spark: SparkSession, source: str, max_k: int = MAX_K) -> DataFrame:
     """The inertia and silhouette at every k, with the chosen one marked."""
     return sweep_stores(Warehouse(spark, source), max_k).curves()
@@ -127,14 +153,17 @@ def kmeans_clusters(
     return labelled.select("store_id", "cluster", "distance")
 
 
-def segment_stability(spark: SparkSession, source: str, n_resamples: int = 20) -> DataFrame:
+def segment_stability(
+    spark: SparkSession, source: str, n_resamples: int = 20, **segments: Unpack[Segments]
+) -> DataFrame:
     """How firmly each store and segment holds when resamples of the stores are clustered again.
 
     As a rule of thumb, a ``cluster_stability`` above 0.75 marks a real segment and one below 0.5
     an accident of the sample. A low ``store_stability`` marks a store between two segments.
     """
-    sweep = sweep_stores(Warehouse(spark, source))
-    firmness = stability(sweep.labelled_stores(), ["store_id"], sweep.best_k, n_resamples)
+    stores = materialize(label_stores(Warehouse(spark, source), **segments))
+    n_segments = stores.select("cluster").distinct().count()
+    firmness = stability(stores, ["store_id"], n_segments, n_resamples)
     return firmness.withColumnRenamed("member_stability", "store_stability")
 
 
@@ -149,18 +178,15 @@ def segment_migration(
     warehouse = Warehouse(spark, source)
     lines = dated_lines(warehouse)
     latest = F.lit(lines.agg(F.year(F.max("ds"))).first()[0])
-    earlier, later = (
-        warehouse.with_sales(lines.where(F.year("ds") == latest - years_back).drop("ds"))
-        for years_back in (1, 0)
-    )
-    (labelled, learned), later_ledger = side_by_side(
-        spark, lambda: segment_stores(earlier, k), lambda: materialize(store_ledger(later))
-    )
+    recent = lines.withColumn("years_back", latest - F.year("ds")).where("years_back <= 1")
+    ledgers = materialize(store_ledger(warehouse.with_sales(recent.drop("ds")), "years_back"))
+    stores = features_from_ledger(ledgers.where("years_back = 1"), warehouse)
+    labelled, learned = segment(stores, ["store_id"], model_features(stores), k)
     saved = SavedModels(spark, model_path or new_run_folder(spark, "segment_model"))
     saved.save(learned)
 
-    model = saved.load()
-    scored = model.score(features_for(model, later_ledger, later))
+    model = saved.load() if len(learned.centroids) else learned
+    scored = model.score(features_for(model, ledgers.where("years_back = 0"), warehouse))
     before = labelled.selectExpr("store_id", "cluster AS cluster_before")
     after = scored.selectExpr("store_id", "cluster AS cluster_after").dropna()
     presence = """CASE WHEN cluster_after IS NULL THEN 'before'

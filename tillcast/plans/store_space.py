@@ -13,7 +13,7 @@ from tillcast.sources.warehouse import Warehouse
 
 
 class StoreSpace(NamedTuple):
-    """The wide feature table with each store's z-scores as ``vector``, and their scaling."""
+    """The feature table with each store's z-scores as ``vector``, and their scaling."""
 
     stores: DataFrame
     scaler: Scaler

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -41,28 +41,37 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return files.getFileStatus(location).getModificationTime() if files.exists(location) else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _resolve(spark, path)
     return files.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
-    """The sorted names in a folder; none if it does not exist.
-
-    Each name takes a call to the JVM. For a folder that only grows, pass the names ``known``
-    already, and they are fetched again only if there are more.
-    """
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
     files, location = _resolve(spark, folder)
     entries = files.listStatus(location) if files.exists(location) else []
-    if len(entries) == len(known):
-        return sorted(known)
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which appears whole or not at all on every file system."""
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It is renamed into place, and so appears whole or not at all."""
+    files, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if files.exists(location) or not files.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
     files, location = _resolve(spark, path)
-    files.create(location, False).close()
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _resolve(spark: SparkSession, path: str):

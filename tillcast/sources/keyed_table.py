@@ -1,111 +1,182 @@
 """Parquet result tables that take each named change exactly once, even across restarts."""
 
 import hashlib
+import json
+import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.sources.folders import create_marker, list_names
+from tillcast.operators.execution import materialize
+from tillcast.sources.folders import create_marker, exists, list_names, read_marker
 
-_VERSION = "_version"
-_WHOLE, _CHANGES = "whole", "changes"
+log = logging.getLogger(__name__)
+
+# Ways to partition a table: SQL for a whole number of which there are at most a few hundred.
+UNPARTITIONED = "0"
+BY_MONTH = "100 * year(ds) + month(ds)"
+BY_STORE = "pmod(xxhash64(store_id), 16)"
+
+_VERSION, _PART = "_version", "part"
 
 
 class _Commit(NamedTuple):
-    version: str
-    kind: str
+    """One change, its data folder, and for each partition the folders that are live after it."""
+
+    version: int
     change: str
-    attempt: str
+    folder: str
+    schema: dict
+    live: dict[str, list[str]]
 
-    @property
-    def folder(self) -> str:
-        return "_".join(self)
+
+_NO_COMMIT = _Commit(-1, "", "", {}, {})
 
 
 class KeyedTable:
     """A table for a single writer, in which a key's latest row replaces its earlier ones.
 
-    A change writes only its own rows, into a new folder, and then creates a marker file. Readers
-    combine the marked folders, so a write that was cut short is never seen, and a change whose
-    name is already marked is skipped. After ``compact_after`` folders the table is written whole
-    again, which bounds the cost of reading. Nothing is ever deleted.
+    A change writes its rows into a new folder, and then a marker file that lists the live folders.
+    A write that was cut short is thus never seen, and a change whose name is marked is skipped. A
+    partition that a change finds in ``compact_after`` folders is merged into one, which bounds the
+    cost of reading; other partitions are not touched. Nothing is ever deleted.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition: str = UNPARTITIONED,
+        compact_after: int = 16,
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
-        self.compact_after = compact_after
-        self._markers: list[str] = []
+        self.partition, self.compact_after = partition, compact_after
+        self._known = _NO_COMMIT
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self._latest() is not _NO_COMMIT
 
     def has(self, change: str) -> bool:
         """Whether a change of this name is in the table."""
-        return _digest(change) in {commit.change for commit in self._commits()}
+        digest = _digest(change)
+        return self._latest().change == digest or exists(self.spark, self._index_entry(digest))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that equal a row of ``matching``, which has key columns."""
-        live = self._live_commits()
-        if not live:
+        """The current rows, or those that equal a row of ``matching`` in its key columns.
+
+        Those columns must decide the partition, and only the partitions that they name are read.
+        """
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        live = self._known.live if matching is None else self._live_for(matching)
         rows = self._scan(live)
         if matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted"))
             rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        return (self._combine(rows) if len(live) > 1 else rows).drop(_VERSION)
+        is_merged = all(len(folders) == 1 for folders in live.values())
+        return (rows if is_merged else self._combine(rows)).drop(_VERSION)
 
     def touched_by(self, change: str) -> DataFrame:
         """The keys of the rows that a change inserted or updated."""
-        commit = {commit.change: commit for commit in self._commits()}[_digest(change)]
-        return self._scan([commit]).where(F.col(_VERSION) == int(commit.version)).select(self.keys)
+        commit, digest = self._latest(), _digest(change)
+        if commit.change != digest:
+            commit = self._load(int(read_marker(self.spark, self._index_entry(digest))))
+        own = {part: [commit.folder] for part, live in commit.live.items() if commit.folder in live}
+        return self._scan(own).where(F.col(_VERSION) == commit.version).select(self.keys)
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         """Insert the rows with new keys and update the others. ``rows`` has each key once."""
-        self._commit(rows, change, earlier=self._live_commits())
+        self._commit(rows, change, earlier=self._latest().live)
 
     def replace(self, rows: DataFrame, change: str) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, change, earlier=[])
+        self._commit(rows, change, earlier={})
 
     def superseded_folders(self) -> list[str]:
         """The data folders that no new reader needs, for a retention job to clear."""
-        commits = self._commits()
-        superseded = commits[: len(commits) - len(self._live_commits())]
-        return [f"{self.path}/{commit.folder}" for commit in superseded]
+        latest = self._latest()
+        older = [name for name in list_names(self.spark, self.path) if name < latest.folder]
+        return [
+            self._data(folder, part)
+            for folder in older
+            for part in self._parts_in(folder)
+            if folder not in latest.live.get(part, ())
+        ]
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _commit(self, rows: DataFrame, change: str, earlier: list[_Commit]) -> None:
+    def _commit(self, rows: DataFrame, change: str, earlier: dict[str, list[str]]) -> None:
         if self.has(change):
+            log.warning("%s has taken %r already; these rows are skipped", self.path, change)
             return
-        version = len(self._commits())
-        rows = rows.withColumn(_VERSION, F.lit(version))
-        if len(earlier) >= self.compact_after:
-            rows, earlier = self._combine(self._scan(earlier).unionByName(rows)), []
-        kind = _CHANGES if earlier else _WHOLE
-        commit = _Commit(f"{version:010d}", kind, _digest(change), uuid.uuid4().hex[:8])
-        rows.write.parquet(f"{self.path}/{commit.folder}")
-        create_marker(self.spark, f"{self.path}/_commits/{commit.folder}")
-        self._markers.append(commit.folder)
-
-    def _commits(self) -> list[_Commit]:
-        self._markers = list_names(self.spark, f"{self.path}/_commits", known=self._markers)
-        return [_Commit(*marker.split("_")) for marker in self._markers]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        wholes = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
-        return commits[max(wholes, default=0) :]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        previous, version = self._known, self._known.version + 1
+        rows, merged = rows.withColumn(_VERSION, F.lit(version)), {}
+        if any(len(folders) >= self.compact_after for folders in earlier.values()):
+            rows = materialize(rows)
+            touched = self._live_for(rows).items()
+            merged = {part: live for part, live in touched if len(live) >= self.compact_after}
+            rows = self._combine(self._scan(merged).unionByName(rows))
+
+        folder = f"{version:010d}_{uuid.uuid4().hex[:8]}"
+        parted = rows.withColumn(_PART, F.expr(self.partition))
+        if self.partition != UNPARTITIONED:
+            parted = parted.hint("rebalance", _PART)
+        parted.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        live = {part: folders for part, folders in earlier.items() if part not in merged}
+        live |= {part: [*live.get(part, ()), folder] for part in self._parts_in(folder)}
+
+        # Only the latest marker is ever read, so the name in it is indexed before it is overtaken.
+        if version and not exists(self.spark, self._index_entry(previous.change)):
+            create_marker(self.spark, self._index_entry(previous.change), str(previous.version))
+        commit = _Commit(version, _digest(change), folder, rows.schema.jsonValue(), live)
+        create_marker(self.spark, self._marker(version), json.dumps(commit._asdict()))
+        self._known = commit
+
+    def _latest(self) -> _Commit:
+        """Versions have no gaps, so doubling and bisecting find the last one without a listing."""
+
+        def is_missing(ahead: int) -> bool:
+            return not exists(self.spark, self._marker(self._known.version + ahead))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond > 1:
+            first_missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing)
+            self._known = self._load(self._known.version + first_missing - 1)
+        return self._known
+
+    def _load(self, version: int) -> _Commit:
+        return _Commit(**json.loads(read_marker(self.spark, self._marker(version))))
+
+    def _live_for(self, rows: DataFrame) -> dict[str, list[str]]:
+        parts = {str(row[0]) for row in rows.selectExpr(self.partition).distinct().collect()}
+        return {part: folders for part, folders in self._known.live.items() if part in parts}
+
+    def _scan(self, live: dict[str, list[str]]) -> DataFrame:
+        paths = [self._data(folder, part) for part, folders in live.items() for folder in folders]
+        return self.spark.read.schema(StructType.fromJson(self._known.schema)).parquet(*paths)
+
+    def _parts_in(self, folder: str) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/{folder}")
+        return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
+
+    def _data(self, folder: str, part: str) -> str:
+        return f"{self.path}/{folder}/{_PART}={part}"
+
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}"
+
+    def _index_entry(self, digest: str) -> str:
+        return f"{self.path}/_changes/{digest}"
 
 
 class TotalsTable(KeyedTable):

@@ -1,5 +1,6 @@
 """Segment models on disk."""
 
+import logging
 import uuid
 
 import numpy as np
@@ -10,12 +11,15 @@ from tillcast.operators.feature_table import Scaler
 from tillcast.operators.segment_model import SegmentModel
 from tillcast.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 _NUMBERS = pa.list_(pa.float64())
 _SCHEMA = pa.schema(
     {
         "features": pa.list_(pa.string()),
         "means": _NUMBERS,
         "deviations": _NUMBERS,
+        "n_rows": pa.int64(),
         "centroids": pa.list_(_NUMBERS),
         "sizes": _NUMBERS,
     }
@@ -31,8 +35,17 @@ class SavedModels:
     def exists(self) -> bool:
         return self._table.exists()
 
+    def has(self, version: str) -> bool:
+        return self._table.has(version)
+
     def save(self, model: SegmentModel, version: str | None = None) -> None:
-        """Store the model as the latest, unless a version of that name is stored already."""
+        """Store the model as the latest, unless a version of that name is stored already.
+
+        A model without segments could label nothing, and is not stored.
+        """
+        if not len(model.centroids):
+            log.warning("No rows to learn segments from; nothing is saved in %s", self._table.path)
+            return
         row = vars(model.scaler) | {"centroids": model.centroids.tolist(), "sizes": model.sizes}
         frame = self._table.spark.createDataFrame(pa.Table.from_pylist([row], _SCHEMA))
         self._table.replace(frame, version or uuid.uuid4().hex)
@@ -41,5 +54,5 @@ class SavedModels:
         """The latest version."""
         row = self._table.read().first()
         centroids = np.array(row.centroids).reshape(-1, len(row.features))
-        scaler = Scaler(row.features, row.means, row.deviations)
+        scaler = Scaler(row.features, row.means, row.deviations, row.n_rows)
         return SegmentModel(scaler, centroids, np.array(row.sizes))

@@ -7,7 +7,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.money import from_euros
 from tillcast.sources.folders import modified_at
 from tillcast.sources.schemas import SCHEMAS, NoFilesError, WarehouseError, validate
 
@@ -69,15 +68,15 @@ class Warehouse:
 
     @cached_property
     def products(self) -> DataFrame:
-        """product_id, category, price and cost as exact amounts, and two flags, never null.
+        """product_id, category, price and cost as decimals, and two flags, never null.
 
         ``priced`` says that the price is known, ``costed`` that both price and cost are.
         """
         return self.table("dimproduct").select(
             F.col("id").alias("product_id"),
             "category",
-            from_euros("priceeur").alias("price"),
-            from_euros("costeur").alias("cost"),
+            F.col("priceeur").alias("price"),
+            F.col("costeur").alias("cost"),
             F.expr("ispricemissing IS FALSE").alias("priced"),
             F.expr("ispricemissing IS FALSE AND iscostmissing IS FALSE").alias("costed"),
         )

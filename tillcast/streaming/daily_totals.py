@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.money import to_euros
 from tillcast.operators.execution import materialize
-from tillcast.operators.forecasting import BAND_COLUMNS, fit_models, predict
-from tillcast.operators.series import HOLDOUT, HORIZON, cut_at, days_after, latest_day
+from tillcast.operators.forecasting import BAND_COLUMNS, MODEL_COLUMNS, fit_models, predict
+from tillcast.operators.series import HOLDOUT, HORIZON, cut_at, days_after, latest_day, pack
 from tillcast.plans.daily_series import category_series, sales_per_day, units_per_day
 from tillcast.plans.scopes import categorised_lines, priced_lines
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.sales_stream import SALES_TABLE, Feed, SalesStream
 
+_MONITOR_SCHEMA = """category string, ds date, y long,
+    yhat double, yhat_lower double, yhat_upper double, outside boolean"""
+
 
 def stream_daily_sales(
     spark: SparkSession, source: str, state_folder: str | None = None, feed: Feed = SALES_TABLE
@@ -33,21 +36,29 @@ def stream_forecast_monitor(
 ) -> DataFrame:
     """Keep the table ``monitor`` current: each category's days, flagged if they leave the band.
 
-    The first start fits the categories on the warehouse's sales up to ``watch_days`` before their
-    latest day, and stores forecasts that reach the usual horizon beyond that day. The days after
-    the cutoff are watched; one without a forecast is listed but not judged.
+    The first start that finds sales in the warehouse fits the categories on them, up to
+    ``watch_days`` before their latest day. It stores the ``models``, and ``forecasts`` to the usual
+    horizon beyond that day. Every day after the cutoff is judged by those models, however late; a
+    category without one is listed but not judged.
     """
     stream = SalesStream(spark, source, "stream_forecast_monitor", state_folder, feed)
     keys = ["category", "ds"]
-    stored, monitor = stream.table("forecasts", keys), stream.table("monitor", keys)
+    stored, monitor = stream.table("models", ["category"]), stream.table("monitor", keys)
+    if not stored.exists() and stream.has_history():
+        fitted = materialize(_models_to_cutoff(stream.warehouse, watch_days))
+        if not fitted.isEmpty():
+            stored.replace(fitted, "first fit")
     if not stored.exists():
-        stored.replace(_forecasts_from_cutoff(stream.warehouse, watch_days), "first fit")
-    forecasts = stored.read()
-    cutoff = forecasts.agg(F.max("cutoff")).first()[0]
+        return stream.postponed(_MONITOR_SCHEMA)
+    models, forecasts = stored.read(), stream.table("forecasts", keys)
+    if not forecasts.exists():
+        ahead = predict(models, days_after("cutoff", watch_days + HORIZON))
+        forecasts.replace(ahead.select(*keys, *BAND_COLUMNS), "first fit")
+    cutoff = models.first().cutoff
 
     def compare(actuals: DataFrame, batch: str) -> None:
         outside = F.expr("y < yhat_lower OR y > yhat_upper").alias("outside")
-        compared = actuals.join(forecasts, keys, "left")
+        compared = predict(pack(actuals, ["category"]).join(models, "category", "left"), "history")
         monitor.upsert(compared.select(*keys, "y", *BAND_COLUMNS, outside), batch)
 
     lines = categorised_lines(stream.arriving()).dropna(subset=["category", "unitssold"])
@@ -55,9 +66,7 @@ def stream_forecast_monitor(
     return monitor.read()
 
 
-def _forecasts_from_cutoff(warehouse: Warehouse, watch_days: int) -> DataFrame:
+def _models_to_cutoff(warehouse: Warehouse, watch_days: int) -> DataFrame:
     series = materialize(category_series(categorised_lines(warehouse)))
     cut = series.withColumn("cutoff", F.date_sub(latest_day(series), watch_days))
-    models = fit_models(cut_at(cut, "cutoff", n_days=0))
-    ahead = predict(models, days_after("cutoff", watch_days + HORIZON))
-    return ahead.select("category", "ds", "cutoff", *BAND_COLUMNS)
+    return fit_models(cut_at(cut, "cutoff", n_days=0)).select("category", "cutoff", *MODEL_COLUMNS)

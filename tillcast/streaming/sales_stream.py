@@ -1,5 +1,6 @@
 """What all streaming jobs share: the feed of sale lines, their state folder and their restarts."""
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -8,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.execution import materialize
 from tillcast.session import apply_defaults
-from tillcast.sources.folders import is_file, list_names, new_run_folder
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.folders import exists, is_file, new_run_folder
+from tillcast.sources.keyed_table import UNPARTITIONED, KeyedTable
 from tillcast.sources.schemas import SCHEMAS, NoFilesError
 from tillcast.sources.warehouse import Warehouse, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+# By default, Spark silently ignores a file that is a week older than the newest one it has seen.
+_NO_FILE_AGE_LIMIT = "1000000d"
+
 # State that grows with the receipts belongs on the executors' disks, not on their heaps.
 _LARGE_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -64,13 +70,27 @@ class SalesStream:
             # The file source takes a folder or a pattern, so a single file is named as a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        reader = self.spark.readStream.schema(SCHEMAS["factsales"])
-        lines = reader.option("maxFilesPerTrigger", self.feed.files_per_batch).parquet(path)
-        return self.warehouse.with_sales(lines)
+        reader = self.spark.readStream.schema(SCHEMAS["factsales"]).options(
+            maxFilesPerTrigger=self.feed.files_per_batch, maxFileAge=_NO_FILE_AGE_LIMIT
+        )
+        return self.warehouse.with_sales(reader.parquet(path))
+
+    def has_history(self) -> bool:
+        """Whether the warehouse's own sales table has any files to fit a model on."""
+        try:
+            self.warehouse.table("factsales")
+        except NoFilesError:
+            return False
+        return True
+
+    def postponed(self, schema: str) -> DataFrame:
+        """The empty result of a job that has no model yet, and so leaves its feed for a later run."""
+        log.warning("No sales to fit a model on yet; %s takes no lines until there are", self.folder)
+        return self.spark.createDataFrame([], schema)
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, keys: Sequence[str], partition: str = UNPARTITIONED) -> KeyedTable:
         """A result table in the job's state folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, partition)
 
     def run(
         self,
@@ -108,5 +128,5 @@ class SalesStream:
             query.awaitTermination()
         finally:
             query.stop()
-        if not list_names(self.spark, f"{self.folder}/checkpoint/offsets"):
+        if not exists(self.spark, f"{self.folder}/checkpoint/offsets/0"):
             on_batch(condense(self.spark.createDataFrame([], updates.schema)), "nothing yet")

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.execution import materialize
-from tillcast.operators.segment_model import DEFAULT_K, segment
-from tillcast.plans.store_features import RATIOS, features_from_ledger, share_features
+from tillcast.operators.feature_table import Scaler
+from tillcast.operators.segment_model import DEFAULT_K, SegmentModel, segment
+from tillcast.plans.store_features import (
+    RATIOS,
+    categories_in,
+    categories_of,
+    share_features,
+    shares_of,
+    store_profiles,
+)
 from tillcast.plans.store_segments import features_for, segment_stores
+from tillcast.sources.keyed_table import BY_STORE, KeyedTable
 from tillcast.sources.saved_models import SavedModels
 from tillcast.streaming.sales_stream import SALES_TABLE, Feed, SalesStream
-from tillcast.streaming.store_totals import follow_ledger, ledger_table
+from tillcast.streaming.store_totals import follow_ledger
 
 _SEGMENT_COLUMNS = ["store_id", "total_rows", "cluster", "distance"]
+_SEGMENT_SCHEMA = "store_id long, total_rows long, cluster int, distance double"
 
 
 def stream_store_segments(
@@ -23,13 +33,15 @@ def stream_store_segments(
     """Keep the table ``segments`` current by rescoring the stores that each micro-batch touches.
 
     The model stands still. If none is saved at ``model_path``, by default in the state folder,
-    one is first fitted on the warehouse's sales.
+    the first start that finds sales in the warehouse fits one on them.
     """
     stream = SalesStream(spark, source, "stream_store_segments", state_folder, feed)
     saved = SavedModels(spark, model_path or f"{stream.folder}/model")
-    if not saved.exists():
+    if not saved.exists() and stream.has_history():
         saved.save(segment_stores(stream.warehouse)[1])
-    model, table = saved.load(), stream.table("segments", ["store_id"])
+    if not saved.exists():
+        return stream.postponed(_SEGMENT_SCHEMA)
+    model, table = saved.load(), stream.table("segments", ["store_id"], BY_STORE)
 
     def rescore(ledger: DataFrame, batch: str) -> None:
         scored = model.score(features_for(model, ledger, stream.warehouse))
@@ -47,12 +59,13 @@ def stream_online_segments(
     k: int = DEFAULT_K,
     memory: float = 0.5,
 ) -> DataFrame:
-    """Keep the table ``segments`` current under centres that follow the stores as they drift.
+    """Keep the stores' ``profiles`` current, and a ``model`` whose centres follow their drift.
 
-    The first micro-batch with enough different stores founds the segments and fixes the scaling.
-    Each later one pulls the centres towards the stores it touched, after the past has been
-    discounted to the share ``memory``. Segments keep their numbers, and nothing is refitted. A
-    centre that all stores have left starts again at the store that fits its segment worst.
+    The first micro-batch with enough different stores founds the segments. Each later one adds any
+    new categories as features, updates the scaling from running moments, and pulls the centres
+    towards the stores it touched, after the past has been discounted to the share ``memory``.
+    Segments keep their numbers, and nothing is refitted. A centre that all stores have left starts
+    again at the store that fits its segment worst. Returns :func:`online_segments`.
 
     Only ratios and category shares are used. Totals grow as long as the stream runs, and would
     make every store drift for that reason alone.
@@ -60,21 +73,60 @@ def stream_online_segments(
     if not 0 <= memory <= 1:
         raise ValueError(f"memory must lie between 0 and 1, not {memory}")
     stream = SalesStream(spark, source, "stream_online_segments", state_folder, feed)
-    saved = SavedModels(spark, f"{stream.folder}/model")
-    table = stream.table("segments", ["store_id"])
-
-    def adapt(touched: DataFrame, batch: str) -> None:
-        ledger = ledger_table(stream).read()
-        model = saved.load() if saved.exists() else None
-        if model and len(model.centroids) >= k:
-            stores = features_for(model, ledger, stream.warehouse)
-            active = materialize(stores.join(touched, "store_id", "left_semi"))
-            saved.save(model.adapted_to(active, memory).revived_on(stores), batch)
-        else:
-            stores = features_from_ledger(ledger, stream.warehouse)
-            features = [*RATIOS, *share_features(stores)]
-            saved.save(segment(stores, ["store_id"], features, k)[1], batch)
-        table.replace(saved.load().score(stores).select(_SEGMENT_COLUMNS), batch)
+    saved, profiles = _online_state(spark, stream.folder)
+
+    def adapt(ledger: DataFrame, batch: str) -> None:
+        touched = store_profiles(ledger, stream.warehouse)
+        touched = materialize(touched.select("store_id", "total_rows", *RATIOS, "mix"))
+        # The model is saved first, as it needs the touched stores' earlier profiles.
+        if not saved.has(batch):
+            model = saved.load() if saved.exists() else None
+            if model and len(model.centroids) >= k:
+                saved.save(_followed(model, touched, profiles, memory), batch)
+            else:
+                stores = _all_stores(touched, profiles)
+                stores = stores.select("*", shares_of(categories_in(stores)))
+                saved.save(segment(stores, ["store_id"], _drifting(stores), k)[1], batch)
+        profiles.upsert(touched, batch)
 
     follow_ledger(stream, adapt)
-    return table.read()
+    return online_segments(spark, stream.folder)
+
+
+def online_segments(spark: SparkSession, state_folder: str) -> DataFrame:
+    """Every store's segment under the present centres of a :func:`stream_online_segments` job."""
+    saved, profiles = _online_state(spark, state_folder)
+    if not (saved.exists() and profiles.exists()):
+        return spark.createDataFrame([], _SEGMENT_SCHEMA)
+    model = saved.load()
+    stores = profiles.read().select("*", shares_of(categories_of(model.scaler.features)))
+    return model.score(stores).select(_SEGMENT_COLUMNS)
+
+
+def _online_state(spark: SparkSession, folder: str) -> tuple[SavedModels, KeyedTable]:
+    profiles = KeyedTable(spark, f"{folder}/profiles", ["store_id"], BY_STORE)
+    return SavedModels(spark, f"{folder}/model"), profiles
+
+
+def _followed(
+    model: SegmentModel, touched: DataFrame, profiles: KeyedTable, memory: float
+) -> SegmentModel:
+    """The model after a batch. Other stores are read only if a centre drew no touched store."""
+    shares = shares_of(sorted({*categories_of(model.scaler.features), *categories_in(touched)}))
+    after = touched.select("*", shares)
+    before = profiles.read(matching=touched.select("store_id")).select("*", shares)
+    added, removed = (Scaler.fit(rows, _drifting(after)) for rows in (after, before))
+    moved = model.rescaled(model.scaler.exchanged(removed, added)).adapted_to(after, memory)
+    if (moved.sizes > memory * model.sizes).all():
+        return moved
+    return moved.revived_on(_all_stores(touched, profiles).select("*", shares))
+
+
+def _all_stores(touched: DataFrame, profiles: KeyedTable) -> DataFrame:
+    if not profiles.exists():
+        return touched
+    return profiles.read().join(touched, "store_id", "left_anti").unionByName(touched)
+
+
+def _drifting(stores: DataFrame) -> list[str]:
+    return [*RATIOS, *share_features(stores)]

@@ -9,7 +9,7 @@ from tillcast.operators.aggregates import sum_by
 from tillcast.plans.scopes import costed_lines
 from tillcast.plans.store_features import sales_features
 from tillcast.plans.store_ledger import LEDGER_KEYS, ledger_entries, lines_with_store
-from tillcast.sources.keyed_table import TotalsTable
+from tillcast.sources.keyed_table import BY_STORE, TotalsTable
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.sales_stream import SALES_TABLE, Feed, SalesStream
 
@@ -36,7 +36,7 @@ def stream_store_features(
 ) -> DataFrame:
     """Keep the table ``store_features`` current: each store's totals and distinct counts."""
     stream = SalesStream(spark, source, "stream_store_features", state_folder, feed)
-    table = stream.table("store_features", ["store_id"])
+    table = stream.table("store_features", ["store_id"], BY_STORE)
 
     def update(ledger: DataFrame, batch: str) -> None:
         features = sales_features(ledger, stream.warehouse)
@@ -46,14 +46,9 @@ def stream_store_features(
     return table.read()
 
 
-def ledger_table(stream: SalesStream) -> TotalsTable:
-    """The ledger of all lines that the job has taken so far."""
-    return TotalsTable(stream.spark, f"{stream.folder}/ledger", LEDGER_KEYS)
-
-
 def follow_ledger(stream: SalesStream, on_change: Callable[[DataFrame, str], None]) -> None:
     """Add each micro-batch to the table ``ledger``, then pass on that of the stores it touched."""
-    ledger = ledger_table(stream)
+    ledger = TotalsTable(stream.spark, f"{stream.folder}/ledger", LEDGER_KEYS, BY_STORE)
 
     def book(increments: DataFrame, batch: str) -> None:
         ledger.upsert(increments, batch)
