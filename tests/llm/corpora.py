@@ -15,7 +15,7 @@ CLASHING = ["row", "document", "copy", "kept", "size", "start", "score", "_salt"
 
 
 def corpus(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Rows of id, text and perhaps source in two partitions, with extra columns of clashing names."""
+    """Rows of id, text and perhaps source, with extra columns of clashing names."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     documents = spark.createDataFrame(table).repartition(2)
@@ -28,8 +28,8 @@ def stored_documents(source: str) -> list[tuple[int, str]]:
 
 
 def words(n_words: int, seed: int) -> list[str]:
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnoé", k=draw.randint(2, 11))) for _ in range(n_words)]
+    draw, letters = random.Random(seed), "abcdefghijklmnoé"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 11))) for _ in range(n_words)]
 
 
 def prose(n_words: int, seed: int) -> str:

@@ -24,7 +24,7 @@ def test_the_job_matches_its_sql(spark, medium):
 def test_odd_rows_and_a_third_of_copies(spark, fan_in):
     long = prose(200_000, 1)
     texts = [None, "", " ", "a", "A", "a ", "é", "é", long, long, long + "."]
-    rows = [*enumerate(texts), (-(2**63), "ends"), (2**63 - 1, "ends"), (50, "twice"), (50, "twice")]
+    rows = [*enumerate(texts), (-(2**63), "ends"), (2**63 - 1, "ends"), *[(50, "twice")] * 2]
     rows += [(100 + n, "copied" if n % 3 == 0 else str(n // 2)) for n in range(900)]
     documents = corpus(spark, rows)
     expected = groups_by_sql(documents.select("doc_id", "text").toArrow())
@@ -42,7 +42,8 @@ def test_dropping_keeps_one_whole_row_without_python(spark):
     documents = corpus(spark, rows)
     kept = drop_exact_duplicates(documents)
     assert kept.columns == documents.columns and not runs_python(kept)
-    assert in_any_order(r[:2] for r in kept.collect()) == [(2, "a"), (2, "c"), (4, None), (None, "b")]
+    found = in_any_order(row[:2] for row in kept.collect())
+    assert found == [(2, "a"), (2, "c"), (4, None), (None, "b")]
 
 
 def test_no_documents(spark):

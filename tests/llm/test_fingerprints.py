@@ -27,7 +27,8 @@ def test_fingerprints_and_neighbours_of_odd_rows(spark):
     prints = [(doc_id, voted_bit_by_bit(text)) for doc_id, text in documents]
     expected = [(i, p, sum(distance(p, other) <= 6 for _, other in prints) - 1) for i, p in prints]
     assert expected[7][2] == 1
-    assert in_any_order(fingerprint_documents(corpus(spark, documents)).collect()) == in_any_order(expected)
+    found = fingerprint_documents(corpus(spark, documents)).collect()
+    assert in_any_order(found) == in_any_order(expected)
 
 
 @pytest.mark.parametrize("radius, block_fingerprints", [(6, 1024), (3, 16), (0, 16)])
@@ -37,9 +38,9 @@ def test_the_tables_find_every_close_pair_once(spark, radius, block_fingerprints
     for _ in range(600):
         flips = sum(1 << bit for bit in draw.sample(range(128), draw.randrange(7)))
         prints[(draw.choice(centres) ^ flips).to_bytes(16)] += 1
-    frame = spark.createDataFrame([[one] for one in [*prints.elements(), None]], "fingerprint binary")
-    found = defaultdict(list)
-    for fingerprint, close, n_rows in close_fingerprints(frame, radius, block_fingerprints).collect():
+    frame = spark.createDataFrame(zip([*prints.elements(), None]), "fingerprint binary")
+    rows, found = close_fingerprints(frame, radius, block_fingerprints).collect(), defaultdict(list)
+    for fingerprint, close, n_rows in rows:
         found[fingerprint] += close
         assert n_rows == sum(prints[one] for one in close)
     for one in prints:
@@ -50,7 +51,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     text = prose(400, 1)
     rows = [(1, text, text, 2), (2, text, edited(text, 4, 2), 4), (3, text, edited(text, 90, 3), 9)]
     rows.append((4, prose(400, 5), None, None))
-    revisions = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long")
+    schema = "doc_id long, text string, edited_text string, next_id long"
+    revisions = spark.createDataFrame(rows, schema)
     same, light, heavy, other = sorted(compare_revisions(revisions).collect())
     assert 1 == same.near_edited == same.near_next > light.near_edited > heavy.near_edited > 0.6
     assert light.near_next == pytest.approx(0.5, abs=0.15)

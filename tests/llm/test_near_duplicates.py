@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import block_of, corpus, edited, in_any_order, prose, stored_documents, words
 from tillcast.llm import jobs
 from tillcast.llm.hashing import Shingles
-from tillcast.llm.minmax_hashing import Likeness, signatures
+from tillcast.llm.minmax_hashing import signatures
 from tillcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -22,11 +22,11 @@ def groups_by_all_pairs(documents: list[tuple], width: int) -> list[tuple]:
     sets = {doc_id: shingle_set(text, width) for doc_id, text in documents}
     group = {doc_id: doc_id for doc_id in sets}
     for (a, one), (b, other) in combinations(sets.items(), 2):
-        common = len(one & other)
-        if common and 100 * common >= 80 * (len(one) + len(other) - common) and group[a] != group[b]:
+        common = len(one & other) if group[a] != group[b] else 0
+        if common and 100 * common >= 80 * (len(one) + len(other) - common):
             low, high = sorted([group[a], group[b]])
             group = {doc_id: low if root == high else root for doc_id, root in group.items()}
-    return sorted((doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in group.items())
+    return sorted((key, len(sets[key]), root, key == root) for key, root in group.items())
 
 
 @given(st.lists(st.text("aAbÉé \t\n\x00\xa0", max_size=40), min_size=1), st.integers(1, 5))
@@ -76,7 +76,8 @@ def test_odd_texts_and_a_tie_with_the_threshold(spark):
 
 def test_dropping_keeps_whole_rows_once(spark):
     text = prose(100, 7)
-    documents = corpus(spark, [(2, text), (2, text), (3, edited(text, 1, 8)), (None, "a"), (4, None)])
+    rows = [(2, text), (2, text), (3, edited(text, 1, 8)), (None, "a"), (4, None)]
+    documents = corpus(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert in_any_order(row[:2] for row in kept.collect()) == [(2, text), (4, None), (None, "a")]

@@ -28,7 +28,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium, tmp_path):
     assert set(harmless) < set(texts_of(documents))
     assert fates[1, False] > 3 * fates[1, True] and fates[0, True] > 50 * fates[0, False]
 
-    assert sorted(distinct) == sorted((i, t) for t, i in {t: i for i, t in sorted(harmless)}.items())
+    largest_ids = {text: doc_id for doc_id, text in sorted(harmless)}
+    assert sorted(distinct) == sorted((doc_id, text) for text, doc_id in largest_ids.items())
     assert sorted(dict(unlike)) == [row[0] for row in groups_by_all_pairs(distinct, 5) if row[3]]
 
     n_before, n_after = (sum(len(text.split()) for _, text in rows) for rows in (unlike, mixed))

@@ -4,7 +4,7 @@ from itertools import takewhile
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, runs_python
-from tillcast.llm.preferences import format_preferences, gather_pairs
+from tillcast.llm.preferences import format_preferences, format_turns
 
 TURNS = "array<struct<role: string, text: string>>"
 PAIRS = f"pair_id long, chosen {TURNS}, rejected {TURNS}"
@@ -36,7 +36,7 @@ def test_random_pairs_match_a_plain_rendering(spark):
         common, one, other = (draw.choices(SAMPLE_TURNS, k=draw.randrange(4)) for _ in range(3))
         pairs.append((pair_id, common + one, common + other))
     long = [("user", prose(100_000, 1)), *SAMPLE_TURNS * 200]
-    pairs += [(300, None, SAMPLE_TURNS), (301, long * 2, long), (302, None, None), (302, None, None)]
+    pairs += [(300, None, SAMPLE_TURNS), (301, long * 2, long), *[(302, None, None)] * 2]
     result = format_preferences(spark.createDataFrame(pairs, PAIRS).withColumn("prompt", F.lit(1)))
     assert not runs_python(result)
     for row, (_, *sides) in zip(sorted(result.collect()), pairs, strict=True):
@@ -52,10 +52,24 @@ def test_turn_rows_are_ordered_and_counted_once(spark):
     rows = [(None, True, None, "user", "last"), (None, True, 1, "assistant", "b")]
     rows += [(None, True, 1, "assistant", "a"), (None, False, 1, "assistant", "c")]
     rows += [(None, None, 0, "user", "both")] * 2
-    (pair,) = gather_pairs(spark.createDataFrame(rows, TURN_ROWS)).collect()
-    assert [turn.text for turn in pair.chosen] == ["both", "a", "b", "last"]
-    assert [turn.text for turn in pair.rejected] == ["both", "c"]
+    (pair,) = format_turns(spark.createDataFrame(rows, TURN_ROWS)).collect()
+    assert pair.prompt == rendered([("user", "both")])[0]
+    assert pair.chosen == rendered([("assistant", "a"), ("assistant", "b"), ("user", "last")])[0]
+    assert pair.rejected == rendered([("assistant", "c")])[0]
+
+
+def test_the_pages_of_a_long_conversation_join_up(spark):
+    chosen = [(["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(100)]
+    rejected = [*chosen[:37], ("assistant", "other"), *chosen[38:90]]
+    sides = {True: chosen, False: rejected}
+    rows = [(1, side, n, *turn) for side, turns in sides.items() for n, turn in enumerate(turns)]
+    turns = spark.createDataFrame(rows, TURN_ROWS).withColumn("page", F.lit("clashing"))
+    pages = sorted(format_turns(turns, page_turns=16).collect())
+    assert [page.n_prompt_turns for page in pages] == [16, 16, 5, 0, 0, 0, 0]
+    whole = {"prompt": chosen[:37], "chosen": chosen[37:], "rejected": rejected[37:]}
+    for part, expected in whole.items():
+        assert "".join(page[part] for page in pages) == rendered(expected)[0]
 
 
 def test_no_turns(spark):
-    assert format_preferences(gather_pairs(spark.createDataFrame([], TURN_ROWS))).collect() == []
+    assert format_turns(spark.createDataFrame([], TURN_ROWS)).collect() == []

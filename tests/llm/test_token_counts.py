@@ -16,6 +16,7 @@ from tillcast.llm.vocabularies import ID_TYPE, Merger, load_vocabulary
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x0b", "\x0c", "\x1c", "\xa0", "\x00", "▁", "the", "ΟΣ"]
 FRAGMENTS += ["e", "́", "İ", "'s", "12", ".", ";", "<s>", "<|endoftext|>", "中文", "🙂", "�"]
+FRAGMENTS += ["Ärger", "ß", "µ", "ÿ", "ª", "!", ",", "Z"]
 
 
 def library_encoder(file: str):
@@ -61,7 +62,8 @@ def test_the_job_matches_the_library(spark, medium):
 @pytest.mark.parametrize("file", FILES)
 def test_odd_rows(spark, file):
     texts = [None, "", " ", "".join(FRAGMENTS), prose(50_000, 1), "x" * 20_000]
-    documents, encode = [*enumerate(texts), (9, "a b"), (9, "a b"), (None, "c")], library_encoder(file)
+    documents = [*enumerate(texts), (9, "a b"), (9, "a b"), (None, "c")]
+    encode = library_encoder(file)
     found = [(r.doc_id, r.n_tokens) for r in count_tokens(corpus(spark, documents), file).collect()]
     assert in_any_order(found) == in_any_order((i, len(encode(t or ""))) for i, t in documents)
 

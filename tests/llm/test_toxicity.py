@@ -1,3 +1,4 @@
+import os
 import random
 import zlib
 from itertools import product
@@ -50,9 +51,10 @@ def test_marginals_and_gradient_match_enumeration():
     assert ChainField(parameters).gradient(features, tags, offsets) == pytest.approx(gradient)
 
 
-def test_held_out_documents_are_judged_well(spark, medium):
-    source = medium.replace("sf0.01", "sf0.1")
-    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{source}/labels.parquet").to_pylist()}
+def test_held_out_documents_are_judged_well(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    stored = pq.read_table(f"{source}/labels.parquet").to_pylist()
+    labels = {row["doc_id"]: row["toxic"] for row in stored}
     rows = jobs.toxicity_scores(spark, source).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)

@@ -49,7 +49,7 @@ class ChainField:
         return _normalized(forward * backward)[1]
 
     def gradient(self, features: np.ndarray, tags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Of the log-likelihood: how often each parameter applies, less how often it is expected to."""
+        """Of the log-likelihood: each parameter's actual uses less its expected ones."""
         factors, forward, backward = self._messages(features, offsets)
         surplus = tags - _normalized(forward * backward)[1]
         pairs = _normalized(forward[:, None, :-1] * factors[..., 1:] * backward[:, 1:])

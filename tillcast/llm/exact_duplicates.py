@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import checkpoint, fetch_documents, row_key, text_or_empty
-from tillcast.llm.groups import n_partitions, salted_lookup
+from tillcast.llm.groups import salted_lookup
+from tillcast.operators.execution import shuffle_partitions
 
 FAN_IN = 16
 
@@ -58,7 +59,7 @@ def merge_runs(entries: DataFrame, keep: str = "smallest", fan_in: int = FAN_IN)
     if fan_in < 2 or fan_in.bit_count() != 1:
         raise ValueError("fan_in must be a power of two")
     digit_bits = fan_in.bit_length() - 1
-    leaf_bits = (_NODES_PER_PARTITION * n_partitions(entries) - 1).bit_length()
+    leaf_bits = (_NODES_PER_PARTITION * shuffle_partitions(entries) - 1).bit_length()
     n_levels = -(-leaf_bits // digit_bits)
 
     def ranked(identifier: Column) -> Column:

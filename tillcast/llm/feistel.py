@@ -6,18 +6,14 @@ its radix, so a value keeps its format without cycle walking.
 """
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-N_PASSES = 10
-
+from tillcast.llm.arrays import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+N_PASSES = 10
 
 
 @dataclass(frozen=True)
@@ -28,7 +24,7 @@ class Feistel:
     inverse: bool = False
 
     def permute(self, digits: Column, radices: Column, tweak: Column) -> Column:
-        """Permute an array of digits. Each tweak and each array of radices has its own permutation."""
+        """Permute an array of digits, in another way for every tweak and array of radices."""
         subkey = F.lit(hashlib.sha256(self.key.encode()).hexdigest())
         direction = -1 if self.inverse else 1
 

@@ -29,7 +29,7 @@ _KEY_BLOCKS = 2
 
 
 def simhash(text: Column | str, term_words: int = TERM_WORDS) -> Column:
-    """The 16-byte fingerprint of a whole text. A tied bit is 0, as are all of a wordless or null text."""
+    """A whole text's 16-byte fingerprint. A tied bit is 0, as are all of a text without words."""
 
     def vote(blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
         signs = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
@@ -72,8 +72,8 @@ def close_fingerprints(
     """
     tables = _tables(radius)
     keys = [
-        F.xxhash64(F.lit(number), *[F.substring("fingerprint", b.start + 1, len(b)) for b in blocks])
-        for number, blocks in enumerate(tables)
+        F.xxhash64(F.lit(table), *[F.substring("fingerprint", b.start + 1, len(b)) for b in blocks])
+        for table, blocks in enumerate(tables)
     ]
     distinct = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").count()
     entries = distinct.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
@@ -86,7 +86,7 @@ def close_fingerprints(
 
 
 def count_close(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """For each distinct ``fingerprint``, ``n_close``: the other rows within the radius of its own."""
+    """For each distinct ``fingerprint``, ``n_close``: how many other rows lie within the radius."""
     own = prints.groupBy("fingerprint").agg((F.count("*") - 1).alias("n_rows"))
     others = close_fingerprints(prints, radius).drop("close")
     return own.union(others).groupBy("fingerprint").agg(F.sum("n_rows").alias("n_close"))
@@ -106,8 +106,8 @@ def fingerprint_documents(documents: DataFrame, radius: int = RADIUS) -> DataFra
 def compare_revisions(revisions: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Tell how near each ``text`` is to its ``edited_text``, and to the document ``next_id``.
 
-    Returns both fingerprints in hex, ``near_edited``, ``near_next`` and ``n_close``, with the text's
-    length and the edited text's SHA-256. Odd rows count as in ``fingerprint_documents``. Without a
+    Returns both fingerprints in hex, ``near_edited``, ``near_next`` and ``n_close``, with the
+    text's length and the edit's SHA-256. Odd rows count as in ``fingerprint_documents``. Without a
     next document ``near_next`` is null, and of several, the smallest fingerprint counts.
     """
     prints = checkpoint(

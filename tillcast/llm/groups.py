@@ -12,11 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CHUNK_BYTES = 1 << 20
-
+from tillcast.operators.execution import shuffle_partitions
 
-def n_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_CHUNK_BYTES = 1 << 20
 
 
 def with_group_totals(
@@ -53,7 +51,7 @@ def with_shuffled_offset(
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, *identity), 32)
     sliced = rows.withColumns(
-        {"_draw": draw, "_slice": F.shiftright(draw * n_partitions(rows), 32), "_size": size}
+        {"_draw": draw, "_slice": F.shiftright(draw * shuffle_partitions(rows), 32), "_size": size}
     )
 
     def earlier(window) -> Column:
@@ -106,7 +104,7 @@ def map_groups(
         if rest is not None:
             yield compute(rest, _group_offsets(rest[key]))
 
-    together = rows.repartition(n_partitions(rows), key).sortWithinPartitions(key)
+    together = rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key)
     return together.mapInArrow(run, schema)
 
 
@@ -117,4 +115,4 @@ def _group_offsets(keys: pa.Array) -> np.ndarray:
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_partitions(rows))))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows))))

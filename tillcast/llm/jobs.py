@@ -88,7 +88,7 @@ def pseudonymized_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Each piece's place in the training sequences, with a checksum of its ids."""
     pieces = training_pieces(read_table(spark, source, "documents"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 

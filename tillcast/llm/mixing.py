@@ -41,7 +41,7 @@ def repeating_weights(weights: Sequence[float]) -> Weights:
 
 @dataclass(frozen=True)
 class Recipe:
-    """Sources share ``scale`` times the corpus's words by weight, each ``max_epochs`` times at most.
+    """Sources share ``scale`` times all words by weight, each read ``max_epochs`` times at most.
 
     What a source cannot give is shared again among the others. With ``whole_documents``, the
     document in which a source's target ends is taken whole if half of it fits; without, the mix
@@ -69,7 +69,7 @@ class Mix:
     draws: DataFrame
 
     def ledger(self) -> DataFrame:
-        """For every row, its source's size and target, the words ``taken``, and their ``places``."""
+        """Per row: its source's size and target, the words ``taken``, and their ``places``."""
         places = F.array_sort(F.collect_list(F.struct("shard", "position"))).alias("places")
         taken = self.draws.groupBy("row", "start").agg(F.sum("n_words").alias("taken"), places)
         return self.documents.join(taken, ["row", "start"], "left").select(
@@ -84,7 +84,7 @@ class Mix:
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
-    """Decide which documents the mix takes, how often, and at which ``position`` of which ``shard``.
+    """Decide how often the mix takes each document, and at which ``position`` of which ``shard``.
 
     Sizes are words of whole texts. A null or wordless text has size 0 and is never drawn. Null is a
     source like any other, and a weight that is not positive takes nothing. Every row is a document

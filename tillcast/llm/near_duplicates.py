@@ -156,7 +156,7 @@ def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link each member's ``parent`` so far to the smallest it reaches, which may be ``apart`` from the hub."""
+    """Link each ``parent`` to the smallest it reaches, and mark those ``apart`` from the hub."""
 
     def compare(rows: pa.RecordBatch, tile_offsets: np.ndarray) -> pa.RecordBatch:
         sets = Shingles.of(TextBlock.of(rows["text"]), likeness.width)
@@ -164,8 +164,8 @@ def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
         is_hub = rows["node"].to_numpy() == rows["hub"].to_numpy()
         for tile in map(slice, tile_offsets, tile_offsets[1:]):
             offsets = sets.offsets[tile.start : tile.stop + 1]
-            hashes = sets.hashes[offsets[0] : offsets[-1]]
-            parents[tile] = join_labels(hashes, offsets - offsets[0], parents[tile], likeness.percent)
+            hashes, offsets = sets.hashes[offsets[0] : offsets[-1]], offsets - offsets[0]
+            parents[tile] = join_labels(hashes, offsets, parents[tile], likeness.percent)
             apart[tile] = ~np.isin(parents[tile], parents[tile][is_hub[tile]])
         columns = [rows["hub"], rows["n_blocks"], rows["parent"], parents, apart]
         return pa.record_batch(columns, ["hub", "n_blocks", "node", "parent", "apart"])

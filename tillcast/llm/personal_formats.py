@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.llm.feistel import Feistel, let
+from tillcast.llm.arrays import interleave, let
+from tillcast.llm.feistel import Feistel
 
 # Dates are permuted among the 17 * 4297 days of the years 1900 to 2099.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
@@ -27,11 +28,6 @@ class Format:
     rewrite: Callable[[Feistel, Column], Column]
 
 
-def interleave(gaps: Column, values: Column) -> Column:
-    """The first gap, the first value, the second gap and so on, as one string."""
-    return F.array_join(F.zip_with(gaps, values, lambda gap, one: F.concat_ws("", gap, one)), "")
-
-
 def _card(cipher: Feistel, value: Column, validated: bool = True) -> Column:
     """Keeps the first digit, which names the network, and by a new last one, the Luhn remainder."""
 

@@ -1,4 +1,4 @@
-"""Formatting chosen and rejected conversations for preference training. Only built-in functions run.
+"""Formatting chosen and rejected conversations for training. Only built-in functions run.
 
 The turns that both conversations begin with are rendered once, as the prompt. What follows in each
 is its completion, with a mask of the characters that the model is trained on.
@@ -10,9 +10,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.arrays import running_sums
+from tillcast.llm.groups import with_group_totals
+
 UNKNOWN_ROLE = "unknown"
+PAGE_TURNS = 1024
 
-_SPANS = "array<struct<start: long, end: long>>"
+_SIDES = ("chosen", "rejected")
 
 
 @dataclass(frozen=True)
@@ -23,28 +27,26 @@ class ChatTemplate:
     end: str = "<|im_end|>"
     trained_role: str = "assistant"
 
-    def header(self, turn: Column) -> Column:
-        return F.concat(F.lit(self.start), self._defused(turn["role"]), F.lit("\n"))
-
     def body(self, turn: Column) -> Column:
         return F.concat(self._defused(turn["text"]), F.lit(self.end))
 
     def render(self, turns: Column) -> Column:
-        each = F.transform(turns, lambda t: F.concat(self.header(t), self.body(t), F.lit("\n")))
-        return F.array_join(each, "")
+        return F.array_join(F.transform(turns, self._whole), "")
 
     def mask(self, turns: Column) -> Column:
         """Where the bodies of the trained role's turns lie in the rendering, in code points."""
 
-        def advance(state: Column, turn: Column) -> Column:
-            start = state["length"] + F.char_length(self.header(turn))
-            end = start + F.char_length(self.body(turn))
-            longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"] == self.trained_role, longer).otherwise(state["spans"])
-            return F.struct((end + 1).alias("length"), spans.alias("spans"))
+        def span(turn: Column, turn_end: Column) -> Column:
+            start = turn_end - 1 - F.char_length(self.body(turn))
+            body = F.struct(start.alias("start"), (turn_end - 1).alias("end"))
+            return F.when(turn["role"] == self.trained_role, body)
+
+        lengths = F.transform(turns, lambda turn: F.char_length(self._whole(turn)))
+        return F.array_compact(F.zip_with(turns, running_sums(lengths), span))
 
-        nothing = F.lit(0).cast("long").alias("length"), F.array().cast(_SPANS).alias("spans")
-        return F.aggregate(turns, F.struct(*nothing), advance)["spans"]
+    def _whole(self, turn: Column) -> Column:
+        header = F.lit(self.start), self._defused(turn["role"]), F.lit("\n")
+        return F.concat(*header, self.body(turn), F.lit("\n"))
 
     def _defused(self, text: Column) -> Column:
         """A space inside any marker keeps a text from opening or closing a turn."""
@@ -55,22 +57,6 @@ class ChatTemplate:
         )
 
 
-def gather_pairs(turns: DataFrame) -> DataFrame:
-    """From rows of ``pair_id, preferred, turn, role, text``, one row per pair with both sides.
-
-    Turns are ordered by number, null last, and ties by role and text. A repeated row counts once.
-    A turn whose ``preferred`` is null belongs to both sides, and null is an id like any other. A
-    pair is one training example, so it has to fit in one row.
-    """
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")
-
-    def side(preferred: bool) -> Column:
-        belongs = ~F.col("preferred").eqNullSafe(not preferred)
-        return F.array_sort(F.collect_set(F.when(belongs, turn)))
-
-    return turns.groupBy("pair_id").agg(side(True).alias("chosen"), side(False).alias("rejected"))
-
-
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render each ``pair_id``'s ``chosen`` and ``rejected`` arrays of ``(role, text)``.
 
@@ -81,23 +67,53 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     text, turn or conversation counts as empty, and a null role as ``unknown``. Each row is treated
     by itself, and no rows give no rows.
     """
+    return _render(_with_common_turns(pairs, "pair_id"), template, "pair_id")
+
+
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), page_turns: int = PAGE_TURNS
+) -> DataFrame:
+    """The same from rows of ``pair_id, preferred, turn, role, text``, with a ``page`` for each row.
 
-    def cleaned(side: str) -> Column:
-        def filled(turn: Column) -> Column:
-            role = F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE))
-            return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
+    ``turn`` is the position in the conversation. A pair of up to ``page_turns`` turns is a single
+    row, page 0. A longer one has a row per page, whose prompts and completions join up to the
+    whole, so that no task holds all of it. A turn without a number goes last on page 0, and ties
+    are ordered by role and text. A repeated row counts once, a turn whose ``preferred`` is null
+    belongs to both sides, and null is an id like any other.
+    """
+    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")
+    sides = [
+        F.array_sort(F.collect_set(F.when(~F.col("preferred").eqNullSafe(other), turn))).alias(side)
+        for side, other in zip(_SIDES, (False, True), strict=True)
+    ]
+    page = F.expr(f"coalesce(turn, 0) div {page_turns} AS page")
+    pages = _with_common_turns(turns.groupBy("pair_id", page).agg(*sides), "pair_id", "page")
 
-        return F.coalesce(F.transform(side, filled), F.array()).alias(side)
+    differing = F.expr("if(n_prompt_turns < greatest(size(chosen), size(rejected)), page, NULL)")
+    keyed = pages.withColumn("pair", F.struct("pair_id"))
+    forked = with_group_totals(keyed, "pair", ["page"], fork=(F.min, differing))
+    ended = forked.withColumn("n_prompt_turns", F.expr("if(page > fork, 0, n_prompt_turns)"))
+    return _render(ended, template, "pair_id", "page")
 
-    agreeing = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+
+def _with_common_turns(pairs: DataFrame, *keys: str) -> DataFrame:
+    """Both sides without nulls, and in ``n_prompt_turns`` how many turns they begin with alike."""
+
+    def filled(turn: Column) -> Column:
+        role = F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE))
+        return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
+
+    sides = [F.coalesce(F.transform(side, filled), F.array()).alias(side) for side in _SIDES]
+    agreeing = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     n_common = (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")
-    compared = pairs.select("pair_id", cleaned("chosen"), cleaned("rejected"))
-    compared = compared.withColumn("n_prompt_turns", n_common)
+    return pairs.select(*keys, *sides).withColumn("n_prompt_turns", n_common)
+
 
+def _render(pairs: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
     n_common = F.col("n_prompt_turns")
-    rests = {side: F.slice(side, n_common + 1, F.size(side)) for side in ("chosen", "rejected")}
-    rendered = compared.select(
-        "pair_id",
+    rests = {side: F.slice(side, n_common + 1, F.size(side)) for side in _SIDES}
+    rendered = pairs.select(
+        *keys,
         n_common,
         template.render(F.slice("chosen", 1, n_common)).alias("prompt"),
         *[template.render(turns).alias(side) for side, turns in rests.items()],

@@ -10,20 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.arrays import interleave, let, running_sums
 from tillcast.llm.corpus import text_or_empty
-from tillcast.llm.feistel import Feistel, let
-from tillcast.llm.personal_formats import Format, interleave, standard_formats
+from tillcast.llm.feistel import Feistel
+from tillcast.llm.personal_formats import Format, standard_formats
 
 
 def pseudonymize(
     documents: DataFrame, key: str, formats: Sequence[Format] | None = None
 ) -> DataFrame:
-    """For every row: ``doc_id``, the new ``text``, ``n_replaced``, and the ``pseudonyms`` by kind.
+    """For every row: ``doc_id``, the new ``text``, ``n_replaced``, and the ``pseudonyms``.
 
-    Whole texts are searched, and keep their length. What only looks like a card number, account or
-    date but fails its validation stays as it is, and so does a null or empty text. Of overlapping
-    matches the leftmost counts. Each row is treated by itself, whatever its id, and no rows give
-    no rows.
+    Each of those has its ``kind``, its ``value`` and its ``start`` in code points. Whole texts are
+    searched, and keep their length. What only looks like a card number, account or date but fails
+    its validation stays as it is, and so does a null or empty text. Of overlapping matches the
+    leftmost counts. Each row is treated by itself, whatever its id, and no rows give no rows.
     """
     return _rewrite(documents, Feistel(key), formats or standard_formats())
 
@@ -41,24 +42,34 @@ def _rewrite(documents: DataFrame, cipher: Feistel, formats: Sequence[Format]) -
     # A value is not part of a longer word or number, but a time may follow a date.
     pattern = rf"(?<![A-Za-z\d])(?:{either})(?=T\d\d:|(?![A-Za-z\d]))"
 
-    def as_format(one: Format, value: Column) -> Column:
-        def labelled(new: Column) -> Column:
-            return F.when(new.isNotNull(), F.struct(F.lit(one.kind).alias("kind"), new.alias("value")))
-
-        return F.when(value.rlike(f"^(?:{one.pattern})$"), let(one.rewrite(cipher, value), labelled))
-
     def replacement(value: Column) -> Column:
-        return F.coalesce(*[as_format(one, value) for one in formats])
+        return F.coalesce(*[_pseudonym(one, cipher, value) for one in formats])
 
     matches = F.regexp_extract_all(text_or_empty(), F.lit(pattern), 0)
-    found = documents.select("doc_id", "text", matches.alias("found"))
-    replaced = found.withColumn("new", F.transform("found", replacement))
+    between = F.when(F.size("found") > 0, F.split("text", pattern)).otherwise(F.array())
+    cut = documents.select("doc_id", "text", matches.alias("found")).withColumns(
+        {"new": F.transform("found", replacement), "gaps": between}
+    )
+
+    def located(new: Column, end: Column) -> Column:
+        return new.withField("start", end - F.char_length(new["value"]))
+
+    steps = F.zip_with("gaps", "found", lambda gap, old: F.char_length(gap) + F.char_length(old))
     values = F.zip_with("found", "new", lambda old, new: F.coalesce(new["value"], old))
-    pseudonyms = F.array_compact("new")
-    rewritten = F.when(F.size(pseudonyms) > 0, interleave(F.split("text", pattern), values))
-    return replaced.select(
+    n_replaced = F.size(F.array_compact("new")).cast("long")
+    rewritten = F.when(n_replaced > 0, interleave(F.col("gaps"), values))
+    return cut.select(
         "doc_id",
         rewritten.otherwise(F.col("text")).alias("text"),
-        F.size(pseudonyms).cast("long").alias("n_replaced"),
-        pseudonyms.alias("pseudonyms"),
+        n_replaced.alias("n_replaced"),
+        F.array_compact(F.zip_with("new", running_sums(steps), located)).alias("pseudonyms"),
     )
+
+
+def _pseudonym(one: Format, cipher: Feistel, value: Column) -> Column:
+    """The ``kind`` and the new ``value``, or null unless the value is valid in this format."""
+
+    def labelled(new: Column) -> Column:
+        return F.when(new.isNotNull(), F.struct(F.lit(one.kind).alias("kind"), new.alias("value")))
+
+    return F.when(value.rlike(f"^(?:{one.pattern})$"), let(one.rewrite(cipher, value), labelled))

@@ -42,10 +42,10 @@ def remove_repeated_passages(
     """Remove each byte covered by ``window`` bytes of UTF-8 that also start anywhere else.
 
     Returns for every row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans as byte offsets
-    ``(start, end)``, and the ``kept`` bytes, whose cuts may fall inside a character. All occurrences
-    go, overlapping ones and those within one document too, and no match crosses documents. Null
-    counts as empty, and texts shorter than the window stay. Repeated rows are copies of each other,
-    ids may be null or shared, and no rows give no rows.
+    ``(start, end)``, and the ``kept`` bytes, whose cuts may fall inside a character. All
+    occurrences go, overlapping ones and those within one document too, and no match crosses
+    documents. Null counts as empty, and texts shorter than the window stay. Repeated rows are
+    copies of each other, ids may be null or shared, and no rows give no rows.
     """
     if window < MIN_DEPTH:
         raise ValueError(f"The window must have at least {MIN_DEPTH} bytes")
@@ -94,7 +94,8 @@ def _runs_in_company(segments: DataFrame, window: int, anchor_bytes: int) -> Dat
     accompanied = checkpoint(counted.where("company > 1").drop("company"))
     copies = {"n_copies": (F.sum, F.lit(1)), "first": (F.min, F.struct(*place))}
     classed = with_group_totals(accompanied, "digest", place, **copies)
-    return checkpoint(classed.withColumn("first", F.col("first") == F.struct(*place)).drop("digest"))
+    is_first = F.col("first") == F.struct(*place)
+    return checkpoint(classed.withColumn("first", is_first).drop("digest"))
 
 
 def _describe(

@@ -64,8 +64,8 @@ def _split(node: np.ndarray, n_levels: int, seed: int) -> Iterator[np.ndarray]:
     middle = (low + high) // 2
     n_left = int(counts.sum()) * (middle - low) // (high - low)
     left = draw_without_replacement(np.random.default_rng([seed, low, high]), counts, n_left)
-    halves = (low, middle, sources, slots, left), (middle, high, sources, slots + left, counts - left)
-    for half in halves:
+    right = counts - left
+    for half in (low, middle, sources, slots, left), (middle, high, sources, slots + left, right):
         rows = np.column_stack(np.broadcast_arrays(*half))
         if len(rows := rows[rows[:, -1] > 0]):
             yield from _split(rows, n_levels - 1, seed)

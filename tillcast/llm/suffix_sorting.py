@@ -68,7 +68,7 @@ class SuffixSorter:
         return order, differs
 
     def _compare(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """-1, 0 or 1 for suffixes with equal first periods. The ranks reach into the last period."""
+        """-1, 0 or 1 for suffixes with equal first periods. Ranks reach into the last period."""
         steps = self.steps_to_cover[ones % PERIOD, others % PERIOD]
         sides = np.sign(self._rank(ones + steps) - self._rank(others + steps))
         undecided = np.flatnonzero((sides == 0) & (ones != others))

@@ -57,7 +57,7 @@ def per_text(
     result_type: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
-    """A column from a function that turns a task's blocks into one value for each of their texts."""
+    """A column from a function that turns a task's blocks into one value per text."""
 
     @F.arrow_udf(result_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -31,7 +31,7 @@ def whole_tokens(vocabulary: Vocabulary) -> list[str]:
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes``, ``n_tokens``, and ``n_whole`` of them by the shortcut.
+    """For every row: ``doc_id``, ``n_bytes``, ``n_tokens``, and ``n_whole`` found directly.
 
     Counts are those of the tokenizer's own library for the whole text, however long, without added
     special tokens. Null counts as empty and has no tokens. Each row is counted by itself, whatever
@@ -48,7 +48,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             merged = merger.packed_ids(pre_tokens.distinct.filter(~whole))
             lengths = np.ones(len(whole), np.int64)
             lengths[~whole] = np.diff(merged.offsets) // ID_TYPE.itemsize
-            yield struct_array(n_tokens=pre_tokens.totals(lengths), n_whole=pre_tokens.totals(whole))
+            n_tokens, n_whole = map(pre_tokens.totals, (lengths, whole))
+            yield struct_array(n_tokens=n_tokens, n_whole=n_whole)
 
     counts = per_text("text", count, "struct<n_tokens: long, n_whole: long>", TOKENIZER_BLOCK_BYTES)
     n_bytes = F.octet_length(text_or_empty()).cast("long")

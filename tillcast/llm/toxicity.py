@@ -37,7 +37,7 @@ _SCORE_DECIMALS = 9
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The feature hashes that have a weight in the field, and the weights of a document's summaries."""
+    """The feature hashes that have a weight in the field, and the weights of the summaries."""
 
     cues: np.ndarray
     field: ChainField
@@ -69,7 +69,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.select("doc_id", "verdict.*")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
     return documents.where(model.verdict(F.col("text"))["score"] < threshold)
 

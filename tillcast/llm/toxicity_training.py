@@ -1,8 +1,8 @@
 """Training the toxicity model from documents that are labelled as a whole.
 
-Spark makes four passes over the labelled sample: it counts cues, lists those of each toxic document,
-cuts out the words around them, and summarises each document under the fitted field. Only bounded
-results of those passes are collected, for the small fits between them.
+Spark makes four passes over the labelled sample: it counts cues, lists those of each toxic
+document, cuts out the words around them, and summarises each document under the fitted field. Only
+bounded results of those passes are collected, for the small fits between them.
 """
 
 from collections.abc import Iterator
@@ -68,7 +68,8 @@ def train_toxicity(
     harmless = np.append(1 - strengths, 1)[features].prod(axis=1)
     tags = in_toxic & (1 - harmless >= _MIN_STRENGTH)
     field = ChainField.fit(features, tags.astype(float), offsets, len(cues))
-    return ToxicityModel(cues, field, _fit_logistic(*_summarize(examples, cues, field, max_examples)))
+    summary_weights = _fit_logistic(*_summarize(examples, cues, field, max_examples))
+    return ToxicityModel(cues, field, summary_weights)
 
 
 def _count_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,8 @@ def _count_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndar
                 numbers, features = pd.factorize(words.features.ravel())
                 texts, found = distinct_per_text(words, numbers.reshape(-1, N_FEATURES))
                 n_toxic = np.bincount(found[toxic[texts]], minlength=len(features))
-                yield pa.record_batch({"cue": features, "n": np.bincount(found), "n_toxic": n_toxic})
+                n_all = np.bincount(found)
+                yield pa.record_batch({"cue": features, "n": n_all, "n_toxic": n_toxic})
                 toxic = toxic[len(block) :]
 
     classes = dict(examples.groupBy("toxic").count().collect())

@@ -177,7 +177,7 @@ Vocabulary = PieceVocabulary | JsonVocabulary
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a tokenizer file. A relative path starts from the folder in ``TOKENIZER_DIR``, if set."""
+    """Read a tokenizer file. A relative path starts from ``TOKENIZER_DIR``, if that is set."""
     file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
     kinds = {".model": PieceVocabulary, ".json": JsonVocabulary}
     if file.suffix not in kinds:
