@@ -38,8 +38,8 @@ def test_distinct_integers_at_the_edges_of_their_bitmaps(spark):
     rows = [("edges", value) for value in [*values, *values, None]] + [(None, None)]
     rows += [("dense", value) for value in range(-200, 200)]
     table = spark.createDataFrame(rows, "key string, x long")
-    words = table.groupBy("key", bitmap_word(table.x)).agg(count_bits(bitmap_bit(table.x)).alias("n"))
-    counts = words.groupBy("key").agg(F.sum("n"))
+    words = table.groupBy("key", bitmap_word(table.x))
+    counts = words.agg(count_bits(bitmap_bit(table.x)).alias("n")).groupBy("key").agg(F.sum("n"))
     assert set(counts.collect()) == {("edges", len(values)), ("dense", 400), (None, 0)}
 
 

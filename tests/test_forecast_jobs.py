@@ -383,6 +383,7 @@ def test_slow_sellers_are_forecast_better_with_their_zeros(spark, tmp_path):
         actual = np.ndenumerate(sold[..., 400:].sum(axis=2))
         return np.mean([abs(forecast.get(pair, 0) - units) for pair, units in actual])
 
-    flat, seasonal = map(totals, [demand.intermittent_demand_forecast, demand.store_product_forecast])
+    flat = totals(demand.intermittent_demand_forecast)
+    seasonal = totals(demand.store_product_forecast)
     assert held_out_error(flat) < min(held_out_error(seasonal) / 10, 0.6 * held_out_error({}))
     assert flat[1, 10] < 3 and flat[1, 11] < 11

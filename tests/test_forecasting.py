@@ -64,10 +64,8 @@ def test_hard_series_reach_the_optimum(spark):
 
 def test_short_series_get_the_same_search(spark):
     random = np.random.default_rng(4)
-    shapes = {
-        f"{n} days": dict(zip(np.sort(random.choice(900, n, False)).tolist(), random.poisson(2, n) + 1))
-        for n in range(5, 54, 2)
-    }
+    days = {n: sorted(random.choice(900, n, replace=False).tolist()) for n in range(5, 54, 2)}
+    shapes = {f"{n} days": dict(zip(days[n], random.poisson(2, n) + 1)) for n in days}
     for row in fit_models(packed(spark, **shapes)).collect():
         series = {day(number): y for number, y in shapes[row.key].items()}
         for slow in (SlowModel(series), SlowModel(series, start_variance=1e-6)):
@@ -79,7 +77,8 @@ def test_a_fit_that_runs_out_of_steps_is_listed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillcast.functions.posterior_mode._MAX_STEPS", 1)
     run = RunFolder(spark, "test", str(tmp_path))
     forecast_each(packed(spark, planted=PLANTED, single={0: 5}), "key", run)
-    assert [row.key for row in spark.read.parquet(f"{run.path}/unconverged_series").collect()] == ["planted"]
+    listed = spark.read.parquet(f"{run.path}/unconverged_series").collect()
+    assert [row.key for row in listed] == ["planted"]
 
 
 def test_short_and_degenerate_series(spark):

@@ -14,7 +14,7 @@ from tillcast.plans.store_segments import kmeans_clusters
 def test_thousands_of_categories(spark, tmp_path):
     source = write_warehouse(
         tmp_path,
-        factsales=[(key % 2 + twin, key, 0, 1, 1 + key % 3) for key in range(2500) for twin in (0, 2)],
+        factsales=[(n % 2 + twin, n, 0, 1, 1 + n % 3) for n in range(2500) for twin in (0, 2)],
         dimproduct=[product(key, f"category {key}") for key in range(2500)],
         dimstore=[store(key) for key in range(4)],
         dimdate=calendar(1),
@@ -63,6 +63,7 @@ def test_a_line_of_a_quadrillion_euros(spark, tmp_path, configure, ansi):
     )
     jobs = [daily_series.daily_sales, sale_lines.line_financials, baskets.receipt_baskets]
     for job in jobs:
-        assert sum(row.revenue for row in job(spark, source).collect()) == pytest.approx(1e21 + 1e15, rel=1e-9)
+        revenue = sum(row.revenue for row in job(spark, source).collect())
+        assert revenue == pytest.approx(1e21 + 1e15, rel=1e-9)
     totals = store_features.store_sales_features(spark, source).first()
     assert totals.total_profit == pytest.approx(1e21 + 1e15, rel=1e-9)

@@ -143,8 +143,8 @@ def test_a_saved_model_gives_the_reports_without_clustering(spark, awkward, tmp_
         return getattr(segment_reports, name)(spark, awkward, model_path=model)
 
     assert_same_table(report("store_assignments").select("store_id", "cluster"), labels)
-    expected = {}
-    for name, item in {"profile": "feature", "category_mix": "category", "box_stats": "metric"}.items():
+    expected, items = {}, {"profile": "feature", "category_mix": "category", "box_stats": "metric"}
+    for name, item in items.items():
         for row in map(Row.asDict, report(f"cluster_{name}").collect()):
             cluster, label, n_stores = (row.pop(key) for key in ("cluster", item, "n_stores"))
             expected |= {(name, cluster, label, key, n_stores): value for key, value in row.items()}
@@ -155,8 +155,8 @@ def test_a_saved_model_gives_the_reports_without_clustering(spark, awkward, tmp_
     assert found == pytest.approx(expected) and len(found) == len(fitted)
 
     main(["report", awkward, str(tmp_path / "second"), "--model", model])
-    first, second = (only_run(tmp_path / name) / "store_assignments" for name in ("first", "second"))
-    assert csv_rows(first) == csv_rows(second)
+    first, second = (only_run(tmp_path / name) for name in ("first", "second"))
+    assert csv_rows(first / "store_assignments") == csv_rows(second / "store_assignments")
 
 
 def test_export_command(spark, small, tmp_path, capsys):

@@ -132,3 +132,10 @@ def test_an_extract_holds_every_row_once_and_unchanged(spark, awkward, tmp_path)
     extract = extract_warehouse(spark, database, str(tmp_path))
     for name in SCHEMAS:
         assert_same_table(extract.table(name), run_sql(awkward, f"FROM {name}"))
+
+    returns = "SELECT idstore, idproduct, unitssold FROM {}factsales WHERE unitssold < 0"
+    for split_by in ([], ["idstore", "idproduct"]):
+        found = database.query(spark, returns.format("retail."), split_by)
+        assert found.rdd.getNumPartitions() == (3 if split_by else 1)
+        expected = run_sql(awkward, returns.format(""))
+        assert_same_table(found.toDF(*map(str.lower, found.columns)), expected)

@@ -164,8 +164,8 @@ def test_online_segments_part_stores_by_a_later_category(spark, tmp_path, feed,
         dimproduct=[product(1, "Coffee"), product(2, "Tea"), product(3, "Cake"), product(4, None)],
     )
     deliver(feed, as_table("factsales", [(key, 1 + key // 4, 0, 0, 10) for key in range(6)]))
-    # Only what they sell from now on tells store 0 from stores 1 to 3: cake, or goods of no category.
-    later = [(key, 3 + (key > 0), number, number, 10) for key in range(6) for number in range(1, 10)]
+    # From now on store 0 sells cake, and stores 1 to 3, so far its twins, goods of no category.
+    later = [(key, 3 + (key > 0), n, n, 10) for key in range(6) for n in range(1, 10)]
     deliver(feed, as_table("factsales", later))
     rows = sorted(stream_online_segments(spark, source, state, feed, k=2, memory=0).collect())
     assert "cat_share_Cake" in SavedModels(spark, f"{state}/model").load().scaler.features

@@ -1,7 +1,7 @@
 """Exact money arithmetic.
 
 Prices are decimals with four places, so products and sums are exact in any order and have room for
-any number of units. Wide decimals are slow, so jobs sum the units of a product first where they can.
+any number of units. Wide decimals are slow, so jobs sum a product's units first where they can.
 """
 
 from pyspark.sql import Column

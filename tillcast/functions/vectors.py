@@ -80,7 +80,7 @@ def membership(labels: np.ndarray, n_groups: int) -> np.ndarray:
 
 
 def sums_by_label(labels: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sum of the rows of ``values`` in each group, at a cost that does not grow with the groups."""
+    """The sum of the rows of ``values`` in each of any number of groups."""
     width = values.shape[1]
     cells = labels[:, None].astype(np.intp) * width + np.arange(width)
     return np.bincount(cells.ravel(), values.ravel(), n_groups * width).reshape(n_groups, width)

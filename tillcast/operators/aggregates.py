@@ -15,6 +15,11 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*totals)
 
 
+def per(key: str, aggregate: Column) -> Column:
+    """An aggregate in those grouping sets that have the key, and null in the others."""
+    return F.when(F.grouping(key) == 0, aggregate)
+
+
 def aggregate_to_rows(table: DataFrame, rows: Sequence[Column]) -> DataFrame:
     """One output row per struct of aggregates, from one pass, even if the table is empty."""
     return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

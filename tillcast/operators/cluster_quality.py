@@ -86,7 +86,10 @@ def silhouettes(
     n_groups = sum(labelling.n_groups for labelling in census)
     busy = math.isqrt(n_left * n_distinct // (2 * shuffle_partitions(points))) + 1
     side = min(block_rows, max(BLOCK_ROWS, min(busy, _TILE_SUMS // max(n_groups, 1))))
-    blocks = {"left_blocks": F.lit(n_left // side + 1), "right_blocks": F.lit(n_distinct // side + 1)}
+    blocks = {
+        "left_blocks": F.lit(n_left // side + 1),
+        "right_blocks": F.lit(n_distinct // side + 1),
+    }
     sums = map_tiles(
         scored.withColumns(blocks), distinct.withColumns(blocks), [], _distance_sums, _DISTANCE_SUMS
     )

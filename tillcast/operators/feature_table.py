@@ -28,7 +28,7 @@ def feature_array(values: Column, column: str, features: Sequence[str]) -> Colum
 
 
 def feature_places(table: DataFrame) -> dict[str, tuple[str, int | None]]:
-    """The column of each feature name, and its index there if the column is an array of features."""
+    """The column of each feature name, and its index there if that is an array of features."""
     places = {}
     for field in table.schema:
         if (names := field.metadata.get(_FEATURE_NAMES)) is None:
@@ -39,7 +39,7 @@ def feature_places(table: DataFrame) -> dict[str, tuple[str, int | None]]:
 
 
 def to_wide(table: DataFrame) -> DataFrame:
-    """One column per feature. Those from an array get plain, unique names, and keep their own too."""
+    """One column per feature. One from an array gets a plain name, and its own as metadata."""
 
     def spread(feature: str, column: str, index: int | None) -> Column:
         if index is None:
@@ -98,7 +98,7 @@ class Scaler:
         return Scaler(added.features, mean.tolist(), deviation.tolist(), int(counts.sum()))
 
     def aligned(self, values: Sequence[float], features: Sequence[str]) -> list[float]:
-        """A value for each of this scaling's features, as one for each of those, 0 for a new one."""
+        """Values of this scaling's features in the order of those, with 0 for a new one."""
         by_feature = dict(zip(self.features, values, strict=True))
         return [by_feature.get(feature, 0.0) for feature in features]
 

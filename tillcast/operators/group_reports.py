@@ -45,7 +45,7 @@ def profile(stores: DataFrame, group: str, features: Sequence[str]) -> DataFrame
 
 
 def member_pages(stores: DataFrame, group: str, page_size: int = 1000) -> DataFrame:
-    """Each group's sorted names, at most ``page_size`` to a row: ``page``, ``n_stores``, ``stores``.
+    """The :func:`members` of each group, with at most ``page_size`` names on a ``page``.
 
     Names are sorted in ranges, so no task holds a whole group. Page numbers ascend, with gaps.
     """

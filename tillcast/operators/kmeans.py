@@ -201,8 +201,9 @@ def _candidate_cells(distinct: DataFrame, max_k: int, search: Search) -> dict[in
         }
         if not any(costs.values()):
             return cells
-        rates = {group: (search.oversampling + max_k) / cost for group, cost in costs.items() if cost}
-        drawn = _draw_candidates(distinct, cells, rates, uniform_draw(search.seed, "tag", F.lit(draw)))
+        n_wanted, lot = search.oversampling + max_k, uniform_draw(search.seed, "tag", F.lit(draw))
+        rates = {group: n_wanted / cost for group, cost in costs.items() if cost}
+        drawn = _draw_candidates(distinct, cells, rates, lot)
         centres = {group: np.vstack([c.centres, *drawn[group]]) for group, c in cells.items()}
     return {}
 
@@ -245,7 +246,7 @@ def _iterate(
             if not np.allclose(stepped.means, stepped.centres, rtol=1e-12, atol=1e-12):
                 unfinished.append(index)
     if unfinished:
-        log.warning("%d k-means starts were still moving after %d passes", len(unfinished), max_iterations)
+        log.warning("%d starts still moving after %d passes", len(unfinished), max_iterations)
     return trials
 
 

@@ -54,8 +54,8 @@ def _refine_in_tiles(
         targets = centroids.selectExpr("segment AS id", "centroid AS vector").withColumns(blocks)
         offers = map_tiles(points.withColumns(blocks), targets, [], _nearest_in_tile, _NEAREST)
         best = offers.groupBy("id").agg(F.min(F.struct("gap", "segment")).alias("best"))
-        moved = "NOT segment <=> best.segment AS moved"
-        placed = materialize(placed.join(best, "id").selectExpr(*points.columns, "best.segment", moved))
+        columns = [*points.columns, "best.segment", "NOT segment <=> best.segment AS moved"]
+        placed = materialize(placed.join(best, "id").selectExpr(columns))
         if placed.where("moved").isEmpty():
             break
         means = _means(placed).withColumnRenamed("centroid", "mean")

@@ -36,9 +36,9 @@ class SegmentModel:
     def rescaled(self, scaler: Scaler) -> "SegmentModel":
         """The same centroids under another scaling. They have been 0 in any feature that is new."""
         plain = self.centroids * self.scaler.deviations + self.scaler.means
-        offsets = np.array([self.scaler.aligned(row, scaler.features) for row in plain]) - scaler.means
-        deviations = np.array(scaler.deviations)
-        return SegmentModel(scaler, offsets / np.where(deviations, deviations, np.inf), self.sizes)
+        widened = np.array([self.scaler.aligned(row, scaler.features) for row in plain])
+        deviations = np.where(scaler.deviations, scaler.deviations, np.inf)
+        return SegmentModel(scaler, (widened - scaler.means) / deviations, self.sizes)
 
     def adapted_to(self, table: DataFrame, memory: float) -> "SegmentModel":
         """Pull each centroid towards the rows nearest to it: one step of streaming k-means.

@@ -2,8 +2,8 @@
 
 Counting shared baskets takes work in the square of a basket's size, and a till whose receipt number
 never advanced makes a basket of the whole range. Rare products are therefore dropped first, equal
-baskets are counted once, the very largest never form pairs, and other large ones are cut into tiles.
-The counts are exact.
+baskets are counted once, the very largest never form pairs, and other large ones are cut into
+tiles. The counts are exact.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

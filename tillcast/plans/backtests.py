@@ -128,12 +128,13 @@ def forecast_band_calibration(
 ) -> DataFrame:
     """Whether the stores' bands hold their share of unseen days, for each ``step`` of the horizon.
 
-    Stores with ``min_days`` of history are fitted up to ``horizon`` days before the latest day. Each
-    later day scores its error in half-widths of the band. ``coverage`` is the share of scores up to
-    1, and ``factor`` is what the half-width must be multiplied by to hold the promised share.
+    Stores with ``min_days`` of history are fitted up to ``horizon`` days before the latest day.
+    Each later day scores its error in half-widths of the band. ``coverage`` is the share of scores
+    up to 1, and ``factor`` is what the half-width must be multiplied by to hold the promised share.
     """
     series = materialize(store_series(Warehouse(spark, source)))
-    cut = cut_at(series.withColumn("cutoff", F.date_sub(latest_day(series), horizon)), "cutoff", horizon)
+    cutoff = F.date_sub(latest_day(series), horizon)
+    cut = cut_at(series.withColumn("cutoff", cutoff), "cutoff", horizon)
     predicted = predict(fit_models(cut.where(F.size("history") >= min_days)), "holdout")
     by_width = [
         F.struct(
@@ -143,7 +144,8 @@ def forecast_band_calibration(
         for width in widths
     ]
     period = F.expr(f"int(ceil(datediff(ds, cutoff) / {step}) * {step}) AS horizon_days")
-    scores = materialize(predicted.where("y IS NOT NULL").select(period, F.inline(F.array(*by_width))))
+    observed = predicted.where("y IS NOT NULL")
+    scores = materialize(observed.select(period, F.inline(F.array(*by_width))))
 
     cell = ["width_pct", "horizon_days"]
     shares = {f"p{width}": width / 100 for width in widths}

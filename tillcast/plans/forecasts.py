@@ -66,7 +66,7 @@ def components(lines: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def forecast_each(series: DataFrame, key: str, run: RunFolder, horizon: int = HORIZON) -> DataFrame:
-    """Forecast every series, and list the ``skipped_series`` and ``unconverged_series`` in the run."""
+    """Forecast every series, and write any ``skipped_series`` and ``unconverged_series``."""
     models = materialize(fit_models(series))
     doubts = {"skipped_series": f"NOT {IS_FITTED}", "unconverged_series": "NOT converged"}
     counts = models.selectExpr(*[f"count_if({doubt})" for doubt in doubts.values()]).first()

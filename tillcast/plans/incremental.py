@@ -1,7 +1,7 @@
 """Stored tables that take new loads of sale lines without reading the earlier loads again.
 
 Every load has a name. A load that is delivered again, or repeated after a stop, counts once, and
-the skip is logged. A load reads and compacts only the months or the groups of stores that it touches.
+the skip is logged. A load reads and compacts only the months or groups of stores that it touches.
 """
 
 from pyspark.sql import DataFrame

@@ -105,7 +105,8 @@ def _share_map() -> Column:
 
 def categories_in(stores: DataFrame) -> list[str]:
     """The categories in any store's ``mix``, in code point order."""
-    return sorted(row[0] for row in stores.selectExpr("explode(map_keys(mix))").distinct().collect())
+    categories = stores.selectExpr("explode(map_keys(mix)) AS name").distinct()
+    return sorted(row.name for row in categories.collect())
 
 
 def shares_of(categories: Sequence[str]) -> Column:
@@ -158,7 +159,7 @@ def features_from_ledger(
 
 
 def store_profiles(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The feature table with the map ``mix`` in place of ``shares``, to store as categories come."""
+    """The feature table with the map ``mix`` in place of ``shares``, open to new categories."""
     return _trading(_sellers(ledger, warehouse))
 
 

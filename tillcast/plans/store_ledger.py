@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import cost_of_goods, profit, revenue
-from tillcast.operators.aggregates import bitmap_bit, bitmap_word, count_bits, sum_by
+from tillcast.operators.aggregates import bitmap_bit, bitmap_word, count_bits, per, sum_by
 from tillcast.plans.scopes import with_match
 from tillcast.sources.warehouse import Warehouse
 
@@ -43,10 +43,10 @@ def store_ledger(warehouse: Warehouse, *keys: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_lines"),
             F.count("unitssold").alias("n_with_units"),
-            F.when(F.grouping("product_id") == 0, F.sum("unitssold")).alias("unitssold"),
+            per("product_id", F.sum("unitssold")).alias("unitssold"),
             F.lit(1).alias("n_new_products"),
-            F.when(F.grouping("receipt_word") == 0, count_bits("receipt_bit")).alias("total_receipts"),
-            F.when(F.grouping("day_word") == 0, count_bits("day_bit")).alias("active_days"),
+            per("receipt_word", count_bits("receipt_bit")).alias("total_receipts"),
+            per("day_word", count_bits("day_bit")).alias("active_days"),
         )
     )
     entries = ledger_entries(sums, warehouse, *keys, "total_receipts", "active_days")

@@ -130,7 +130,9 @@ def label_stores(
     if model_path:
         model = SavedModels(warehouse.spark, model_path).load()
         return model.score(features_for(model, store_ledger(warehouse), warehouse))
-    return sweep_stores(warehouse).labelled_stores() if k is None else segment_stores(warehouse, k)[0]
+    if k is None:
+        return sweep_stores(warehouse).labelled_stores()
+    return segment_stores(warehouse, k)[0]
 
 
 def k_sweep(spark: SparkSession, source: str, max_k: int = MAX_K) -> DataFrame:

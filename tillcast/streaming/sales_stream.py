@@ -84,8 +84,8 @@ class SalesStream:
         return True
 
     def postponed(self, schema: str) -> DataFrame:
-        """The empty result of a job that has no model yet, and so leaves its feed for a later run."""
-        log.warning("No sales to fit a model on yet; %s takes no lines until there are", self.folder)
+        """The empty result of a job that has no model yet, and leaves its feed for later."""
+        log.warning("%s takes no lines until there are sales to fit a model on", self.folder)
         return self.spark.createDataFrame([], schema)
 
     def table(self, name: str, keys: Sequence[str], partition: str = UNPARTITIONED) -> KeyedTable:
