@@ -1,5 +1,6 @@
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import block_of, corpus, edited, in_any_order, prose, stored_documents, words
-from tillcast.llm import jobs
+from tillcast.llm import jobs, near_duplicates
 from tillcast.llm.hashing import Shingles
 from tillcast.llm.minmax_hashing import signatures
 from tillcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -64,6 +65,14 @@ def test_crowded_buckets_lose_no_link(spark):
     assert sorted(found.collect()) == groups_by_all_pairs(documents, width=5)
 
 
+def test_a_crowd_just_below_the_threshold_needs_no_tiles(spark, monkeypatch):
+    dealt = Mock(wraps=near_duplicates.into_tiles)
+    monkeypatch.setattr(near_duplicates, "into_tiles", dealt)
+    documents = [(seed, f"{prose(100, 0)} {prose(15, seed)}") for seed in range(1, 900)]
+    assert near_duplicate_groups(corpus(spark, documents)).where("kept").count() == len(documents)
+    assert dealt.call_args.args[0].isEmpty()
+
+
 def test_odd_texts_and_a_tie_with_the_threshold(spark):
     fourteen, long = words(14, 4), prose(200_000, 5)
     texts = [None, None, "", " \n", "Two Words", "two\twords", "two words two", "É", "é"]

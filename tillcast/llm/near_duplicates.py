@@ -117,11 +117,13 @@ def _open_tiles(
     """Tiles in which each member that is still apart from its hub meets its whole cell."""
     in_split_cell = F.exists("cells", lambda cell: cell["n_blocks"] > 1)
     hopeful = _hopeful(members.where(in_split_cell), likeness)
-    hopeful = hopeful.select("node", "text", _load(block_documents).alias("load"))
+    hopeful = hopeful.select("node", "text", "slack", _load(block_documents).alias("load"))
     # A hub has met all its members already.
     hopeful = checkpoint(hopeful.join(compared.where("n_blocks > 1 AND node != hub"), "node"))
+    best = {"best": (F.max, "slack"), "best_apart": (F.max, F.expr("if(apart, slack, NULL)"))}
+    matchable = with_group_totals(hopeful, "hub", ["node"], **best)
     weighed = with_group_totals(
-        hopeful,
+        checkpoint(matchable.where("slack + if(apart, best, best_apart) >= 0")),
         "hub",
         ["node"],
         outer_load=(F.sum, F.col("load") * F.col("apart").cast("int")),
@@ -141,7 +143,11 @@ def _open_tiles(
 
 
 def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that have enough shingles in common with all the others to match one of them."""
+    """The members that have enough shingles in common with all the others to match one of them.
+
+    Two members overlap by at most the mean of those numbers, so they can match only if the sum of
+    their ``slack`` is not negative.
+    """
 
     def hashes(blocks):
         for block in blocks:
@@ -152,7 +158,9 @@ def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
     holders = held.select("node", F.explode("hashes").alias("hash")).groupBy("hash")
     private = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
     counted = members.join(private.groupBy("node").count(), "node", "left")
-    return counted.where(f"100 * (n_shingles - nvl(count, 0)) >= {likeness.percent} * n_shingles")
+    n_common, needed = F.expr("n_shingles - nvl(count, 0)"), likeness.percent * F.col("n_shingles")
+    slack = (100 + likeness.percent) * n_common - 2 * needed
+    return counted.where(100 * n_common >= needed).withColumn("slack", slack)
 
 
 def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
