@@ -5,7 +5,12 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import block_of, corpus, edited, in_any_order, prose
-from tillcast.llm.fingerprints import close_fingerprints, compare_revisions, fingerprint_documents
+from tillcast.llm.fingerprints import (
+    close_fingerprints,
+    compare_revisions,
+    count_close,
+    fingerprint_documents,
+)
 from tillcast.llm.hashing import GOLDEN, Shingles, mix
 
 
@@ -40,11 +45,12 @@ def test_the_tables_find_every_close_pair_once(spark, radius, block_fingerprints
         prints[(draw.choice(centres) ^ flips).to_bytes(16)] += 1
     frame = spark.createDataFrame(zip([*prints.elements(), None]), "fingerprint binary")
     rows, found = close_fingerprints(frame, radius, block_fingerprints).collect(), defaultdict(list)
-    for fingerprint, close, n_rows in rows:
+    for fingerprint, close in rows:
         found[fingerprint] += close
-        assert n_rows == sum(prints[one] for one in close)
+    counts = dict(count_close(frame, radius, block_fingerprints).collect())
     for one in prints:
         assert sorted(found[one]) == sorted(p for p in prints if 0 < distance(one, p) <= radius)
+        assert counts[one] == sum(prints[other] for other in [one, *found[one]]) - 1
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark):

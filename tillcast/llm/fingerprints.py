@@ -5,8 +5,7 @@ signs of the sums are the fingerprint. Terms are pairs of consecutive words, sin
 all texts of a language alike. A term weighs one more for each doubling of its count.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -17,16 +16,19 @@ from pyspark.sql import functions as F
 from tillcast.llm.corpus import checkpoint, text_or_empty
 from tillcast.llm.groups import into_tiles, map_groups, salted_lookup, with_group_totals
 from tillcast.llm.hashing import GOLDEN, Shingles, mix
-from tillcast.llm.text_blocks import TextBlock, list_array, offsets_of, owners_of, per_text
+from tillcast.llm.text_blocks import TextBlock, list_array, owners_of, per_text
 
 N_BYTES = 16
 TERM_WORDS = 2
 RADIUS = 6
-BLOCK_FINGERPRINTS = 1024
+BLOCK_FINGERPRINTS = 512
 
 # A table is keyed by this many blocks of the fingerprint.
 _KEY_BLOCKS = 2
 
+# Two sets of rows, and which of the second are close to each of the first.
+_Matches = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def simhash(text: Column | str, term_words: int = TERM_WORDS) -> Column:
     """A whole text's 16-byte fingerprint. A tied bit is 0, as are all of a text without words."""
@@ -63,33 +65,38 @@ def close_fingerprints(
 ) -> DataFrame:
     """Find all the other fingerprints within a Hamming radius of each distinct ``fingerprint``.
 
-    Returns ``fingerprint``, a list of ``close`` ones and the ``n_rows`` of the input that have
-    those. A fingerprint may have several rows, which together name each close one once.
-
-    Cut into ``radius + 2`` blocks, close fingerprints agree in two of them at least. There is a
-    table for every two blocks, with those moved to the front as its key, and only fingerprints with
-    the same key are compared. A crowded key is compared in bounded tiles.
+    Returns ``fingerprint`` and a list of ``close`` ones. A fingerprint may have several rows, which
+    together name each close one once.
     """
-    tables = _tables(radius)
-    keys = [
-        F.xxhash64(F.lit(table), *[F.substring("fingerprint", b.start + 1, len(b)) for b in blocks])
-        for table, blocks in enumerate(tables)
-    ]
-    distinct = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").count()
-    entries = distinct.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
-    sized = with_group_totals(entries, "key", ["fingerprint"], size=(F.sum, F.lit(1)))
-    n_blocks = F.ceil(F.col("size") / block_fingerprints)
-    block = F.pmod(F.xxhash64("fingerprint", "key"), n_blocks)
-    tiles = into_tiles(sized.where("size > 1"), "key", block, n_blocks).drop("key", "size")
-    schema = "fingerprint binary, close array<binary>, n_rows long"
-    return map_groups(tiles, "tile", partial(_compare_tiles, radius=radius), schema)
 
+    def listed(rows: pa.RecordBatch, matches: _Matches) -> pa.RecordBatch:
+        pairs = [np.empty((2, 0), np.int32)]
+        for ones, others, close in matches:
+            one, other = np.nonzero(close)
+            pairs.append(np.array([ones[one], others[other]], np.int32))
+        sources, targets = np.hstack(pairs)
+        firsts = np.flatnonzero(np.diff(sources, prepend=-1))
+        close = list_array(np.append(firsts, len(sources)), rows["fingerprint"].take(targets))
+        found = rows.select(["fingerprint"]).take(sources[firsts])
+        return found.append_column("close", close)
 
-def count_close(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    return _search(prints, radius, block_fingerprints, listed, "close array<binary>")
+
+
+def count_close(
+    prints: DataFrame, radius: int = RADIUS, block_fingerprints: int = BLOCK_FINGERPRINTS
+) -> DataFrame:
     """For each distinct ``fingerprint``, ``n_close``: how many other rows lie within the radius."""
-    own = prints.groupBy("fingerprint").agg((F.count("*") - 1).alias("n_rows"))
-    others = close_fingerprints(prints, radius).drop("close")
-    return own.union(others).groupBy("fingerprint").agg(F.sum("n_rows").alias("n_close"))
+
+    def counted(rows: pa.RecordBatch, matches: _Matches) -> pa.RecordBatch:
+        copies, totals = rows["count"].to_numpy(), np.zeros(len(rows), np.int64)
+        for ones, others, close in matches:
+            totals[ones] = close @ copies[others]
+        return rows.select(["fingerprint"]).append_column("n", pa.array(totals)).filter(totals > 0)
+
+    own = prints.groupBy("fingerprint").agg((F.count("*") - 1).alias("n"))
+    others = _search(prints, radius, block_fingerprints, counted, "n long")
+    return own.union(others).groupBy("fingerprint").agg(F.sum("n").alias("n_close"))
 
 
 def fingerprint_documents(documents: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -143,38 +150,56 @@ def _tables(radius: int) -> list[tuple[range, ...]]:
     return list(combinations([range(*ends) for ends in pairwise(cuts)], _KEY_BLOCKS))
 
 
-def _compare_tiles(rows: pa.RecordBatch, tile_offsets: np.ndarray, radius: int) -> pa.RecordBatch:
-    prints = TextBlock.of(rows["fingerprint"]).data.reshape(-1, N_BYTES)
-    ones, others = _close_pairs(prints.view(np.uint64), tile_offsets, radius)
-
-    # A pair counts in the first table that has it, and within one block only in that block's tile.
-    equal = prints[ones] == prints[others]
-    in_tables = [equal[:, np.concatenate(blocks)].all(axis=1) for blocks in _tables(radius)]
-    blocks, (_, low, high) = rows["block"].to_numpy(), rows["tile"].flatten()
-    counts_here = np.argmax(in_tables, axis=0) == rows["table"].to_numpy()[ones]
-    counts_here &= (blocks[ones] != blocks[others]) | (low.to_numpy() == high.to_numpy())[ones]
-
-    pairs = np.stack([ones[counts_here], others[counts_here]])
-    by_source = np.argsort(pairs.ravel())
-    targets = pairs[::-1].ravel()[by_source]
-    sources, n_targets = np.unique(pairs, return_counts=True)
-    offsets = offsets_of(n_targets)
-    return pa.record_batch(
-        {
-            "fingerprint": rows["fingerprint"].take(sources),
-            "close": list_array(offsets, rows["fingerprint"].take(targets)),
-            "n_rows": np.diff(offsets_of(rows["count"].to_numpy()[targets])[offsets]),
-        }
+def _search(
+    prints: DataFrame,
+    radius: int,
+    block_fingerprints: int,
+    summarize: Callable[[pa.RecordBatch, _Matches], pa.RecordBatch],
+    summary_column: str,
+) -> DataFrame:
+    """Compare the distinct fingerprints that have the same key in some table.
+
+    Cut into ``radius + 2`` blocks, close fingerprints agree in two of them at least. There is a
+    table for every two blocks, with those moved to the front as its key. A crowded key is compared
+    in bounded tiles.
+    """
+    tables = _tables(radius)
+    keys = [
+        F.xxhash64(F.lit(table), *[F.substring("fingerprint", b.start + 1, len(b)) for b in blocks])
+        for table, blocks in enumerate(tables)
+    ]
+    masks = np.array([np.isin(range(N_BYTES), np.concatenate(blocks)) for blocks in tables])
+    masks = (masks * np.uint8(0xFF)).view(np.uint64)
+
+    distinct = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").count()
+    entries = distinct.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
+    sized = with_group_totals(entries, "key", ["fingerprint"], size=(F.sum, F.lit(1)))
+    n_blocks = F.ceil(F.col("size") / block_fingerprints)
+    block = F.pmod(F.xxhash64("fingerprint", "key"), n_blocks)
+    return map_groups(
+        into_tiles(sized.where("size > 1"), "key", block, n_blocks).drop("key", "size"),
+        "tile",
+        lambda rows, offsets: summarize(rows, _matches(rows, offsets, radius, masks)),
+        f"fingerprint binary, {summary_column}",
     )
 
 
-def _close_pairs(words: np.ndarray, tile_offsets: np.ndarray, radius: int) -> np.ndarray:
-    """Compare every row with those 1, 2, ... places later in its tile, in all tiles at once."""
-    n_later = np.repeat(tile_offsets[1:], np.diff(tile_offsets)) - np.arange(len(words)) - 1
-    ones, found = np.arange(len(words)), [np.empty((2, 0), np.int64)]
-    for step in range(1, n_later.max() + 1):
-        ones = ones[n_later[ones] >= step]
-        distances = sum(np.bitwise_count(word[ones] ^ word[ones + step]) for word in words.T)
-        close = ones[distances <= radius]
-        found.append(np.stack([close, close + step]))
-    return np.hstack(found)
+def _matches(rows: pa.RecordBatch, offsets: np.ndarray, radius: int, masks: np.ndarray) -> _Matches:
+    words = TextBlock.of(rows["fingerprint"]).data.view(np.uint64).reshape(len(rows), -1)
+    blocks, tables = rows["block"].to_numpy(), rows["table"].to_numpy()
+    _, lows, highs = (field.to_numpy() for field in rows["tile"].flatten())
+    for first, end in pairwise(offsets.tolist()):
+        sides = lows[first], highs[first]
+        ones, others = (first + np.flatnonzero(blocks[first:end] == side) for side in sides)
+        differences = [word[ones, None] ^ word[others] for word in words.T]
+        distances = sum(map(np.bitwise_count, differences))
+        close = (distances > 0) & (distances <= radius)
+        if not close.any():
+            continue
+        # A pair counts only in the first table that has it.
+        front, back = (difference[close][:, None] for difference in differences)
+        earlier = masks[: tables[first]]
+        close[np.nonzero(close)] = ((front & earlier[:, 0]) | (back & earlier[:, 1])).all(axis=1)
+        yield ones, others, close
+        if sides[0] != sides[1]:
+            yield others, ones, close.T
