@@ -1,23 +1,29 @@
-"""Starting centres for k-means, from the few weighted candidates that stand for a table."""
+"""Starting centres for k-means, from the few weighted candidates that stand for a table.
+
+Several starts advance together, along the first axis of every array.
+"""
+
+from itertools import batched
 
 import numpy as np
 
-from tillcast.functions.vectors import membership, nearest, squared_distances
+from tillcast.functions.vectors import squared_distances
 
 _MAX_STEPS = 100
+_DISTANCES_AT_ONCE = 1 << 16
 
 
 def starting_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, n_starts: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, n_starts: int, random: np.random.Generator
 ) -> list[np.ndarray]:
     """The distinct outcomes of ``n_starts`` attempts to place ``k`` centres, the tightest first."""
     starts = {}
-    for _ in range(n_starts):
-        centres = _settle(sample, weights, _spread_out(sample, weights, k, random))
-        starts.setdefault(frozenset(map(bytes, centres.round(9))), centres)
+    for some in batched(range(n_starts), max(1, _DISTANCES_AT_ONCE // (k * len(points)))):
+        for centres in _settle(points, weights, _spread_out(points, weights, k, len(some), random)):
+            starts.setdefault(frozenset(map(bytes, centres.round(9))), centres)
 
     def cost(centres: np.ndarray) -> float:
-        return without_noise(squared_distances(centres, sample).min(axis=0) @ weights)
+        return without_noise(squared_distances(centres, points).min(axis=0) @ weights)
 
     return sorted(starts.values(), key=cost)
 
@@ -27,32 +33,42 @@ def without_noise(cost: float) -> float:
     return float(f"{cost:.9e}")
 
 
-def _spread_out(sample, weights, k, random) -> np.ndarray:
+def _spread_out(points, weights, k, n_starts, random) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007). It stops when no point is left apart."""
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    gaps = squared_distances(sample[chosen], sample)[0]
-    while len(chosen) < k and gaps.any():
-        tried = random.choice(len(sample), 2 + int(np.log(k)), p=weights * gaps / (weights @ gaps))
-        outcomes = np.minimum(gaps, squared_distances(sample[tried], sample))
+    chosen = [random.choice(len(points), n_starts, p=weights / weights.sum())]
+    gaps, each = squared_distances(points[chosen[0]], points), np.arange(n_starts)
+    while len(chosen) < k and gaps.any(axis=1).all():
+        odds = np.cumsum(weights * gaps, axis=1)
+        lots = random.random((n_starts, 2 + int(np.log(k)))) * odds[:, -1:]
+        tried = np.array([np.searchsorted(*drawn, "right") for drawn in zip(odds, lots)])
+        distances = squared_distances(points[tried.ravel()], points).reshape(*tried.shape, -1)
+        outcomes = np.minimum(gaps[:, None], distances)
         best = _first_lowest(outcomes @ weights)
-        chosen.append(tried[best])
-        gaps = outcomes[best]
-    return sample[chosen]
+        chosen.append(tried[each, best])
+        gaps = outcomes[each, best]
+    return points[np.column_stack(chosen)]
 
 
-def _first_lowest(costs: np.ndarray) -> int:
-    """Like ``argmin``, but rounding noise cannot decide between equal costs."""
-    return np.isclose(costs, costs.min(), rtol=1e-9, atol=0).argmax()
+def _first_lowest(costs: np.ndarray) -> np.ndarray:
+    """Like ``argmin`` for each row, but rounding noise cannot decide between equal costs."""
+    return (costs <= costs.min(axis=1, keepdims=True) * (1 + 1e-9)).argmax(axis=1)
 
 
-def _settle(sample, weights, centres) -> np.ndarray:
-    """Lloyd's steps on the sample, each of which saves a pass over the whole table."""
-    labels = None
+def _settle(points, weights, centres) -> np.ndarray:
+    """Lloyd's steps on the candidates, each of which saves a pass over the whole table."""
+    moving, countdown = np.arange(len(centres)), np.arange(centres.shape[1], 0, -1)[:, None]
+    countdown = countdown.astype(np.min_scalar_type(len(countdown)))
+    columns, weighted = points.T.copy(), np.column_stack([weights, points * weights[:, None]])
     for _ in range(_MAX_STEPS):
-        before, labels = labels, nearest(sample, centres)
-        if np.array_equal(before, labels):
+        if not moving.size:
             break
-        members = membership(labels, len(centres)) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        np.divide(members @ sample, sizes, out=centres, where=sizes > 0)
+        before = centres[moving]
+        closeness = before @ columns
+        closeness -= np.vecdot(before, before)[..., None] / 2
+        # The first of equally near centres wins.
+        claims = (closeness == closeness.max(axis=1, keepdims=True)) * countdown
+        members = np.equal(claims, claims.max(axis=1, keepdims=True), out=closeness)
+        sizes, sums = np.split(members @ weighted, [1], axis=2)
+        centres[moving] = np.divide(sums, sizes, out=before.copy(), where=sizes > 0)
+        moving = moving[(centres[moving] != before).any(axis=(1, 2))]
     return centres

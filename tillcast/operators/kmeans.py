@@ -15,7 +15,6 @@ Every random choice is a function of the seed and the row ids, not of the partit
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -65,6 +64,10 @@ class Clustering(NamedTuple):
         """Clusters around given centres, not yet measured on any rows."""
         return cls(centres, centres, np.zeros(len(centres)), 0.0)
 
+    def cost_at_centres(self) -> float:
+        """The summed squared distance of the rows to their centres, rather than their means."""
+        return self.inertia + self.sizes @ np.square(self.means - self.centres).sum(axis=1)
+
     def reordered(self, order: list[int]) -> "Clustering":
         return Clustering(self.centres[order], self.means[order], self.sizes[order], self.inertia)
 
@@ -187,29 +190,31 @@ def _place_starts(distinct: DataFrame, ks: Sequence[int], search: Search) -> lis
 
 
 def _candidate_cells(distinct: DataFrame, max_k: int, search: Search) -> dict[int, Clustering]:
-    """Per group, the clusters around its candidates. They grow from a single one at the origin."""
-    widths = sorted(distinct.groupBy("group").agg(F.max(F.size("vector"))).collect())
-    centres = {group: np.zeros((1, width)) for group, width in widths}
-    for draw in count() if centres else ():
-        trials = [_Trial(group, 0, Clustering.around(c)) for group, c in centres.items()]
-        measured = zip(centres, _lloyd_pass(distinct, trials), strict=True)
-        cells = {group: c.reordered(np.flatnonzero(c.sizes)) for group, (c, _) in measured}
-        costs = {
-            group: c.inertia + c.sizes @ np.square(c.means - c.centres).sum(axis=1)
-            for group, c in cells.items()
-            if draw < search.n_draws or len(c.sizes) < max_k and draw < search.n_draws + max_k
-        }
-        if not any(costs.values()):
-            return cells
+    """Per group, the clusters around its candidates. They grow from a single one at the origin.
+
+    Drawing goes on beyond ``n_draws`` while a group has fewer than ``max_k`` and rows apart.
+    """
+    cost = F.expr("sum(weight * aggregate(vector, 0D, (total, x) -> total + x * x)) AS cost")
+    groups = sorted(distinct.groupBy("group").agg(F.max(F.size("vector")), cost).collect())
+    centres = {group: np.zeros((1, width)) for group, width, _ in groups}
+    costs, cells = {row.group: row.cost for row in groups}, {}
+    for draw in range(1, search.n_draws + max_k) if groups else ():
         n_wanted, lot = search.oversampling + max_k, uniform_draw(search.seed, "tag", F.lit(draw))
         rates = {group: n_wanted / cost for group, cost in costs.items() if cost}
-        drawn = _draw_candidates(distinct, cells, rates, lot)
-        centres = {group: np.vstack([c.centres, *drawn[group]]) for group, c in cells.items()}
-    return {}
+        drawn = _draw_candidates(distinct, centres, rates, lot)
+        grown = {group: np.vstack([known, *drawn[group]]) for group, known in centres.items()}
+        trials = [_Trial(group, len(c), Clustering.around(c)) for group, c in grown.items()]
+        for group, (measured, _) in zip(grown, _lloyd_pass(distinct, trials), strict=True):
+            cells[group] = used = measured.reordered(np.flatnonzero(measured.sizes))
+            is_enough = draw >= search.n_draws and len(used.sizes) >= max_k
+            centres[group], costs[group] = used.centres, 0 if is_enough else used.cost_at_centres()
+        if not any(costs.values()):
+            break
+    return cells
 
 
 def _draw_candidates(
-    distinct: DataFrame, cells: dict[int, Clustering], rates: dict[int, float], lot: Column
+    distinct: DataFrame, known: dict[int, np.ndarray], rates: dict[int, float], lot: Column
 ) -> dict[int, list]:
     """Draw each row with a chance of its weighted squared distance times its group's rate."""
 
@@ -217,7 +222,7 @@ def _draw_candidates(
         groups, matrix = batch["group"].to_numpy(), as_matrix(batch["vector"])
         chances = np.zeros(len(batch))
         for group, rate in rates.items():
-            own, centres = matrix[groups == group], cells[group].centres
+            own, centres = matrix[groups == group], known[group]
             offsets = own - centres[nearest(own, centres)]
             chances[groups == group] = rate * np.vecdot(offsets, offsets)
         return batch.filter(batch["lot"].to_numpy() < chances * batch["weight"].to_numpy())

@@ -35,6 +35,12 @@ from tillcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The series that a run lists apart: the table, the condition on their models, and the reason.
+_DOUBTS = [
+    ("skipped_series", f"NOT {IS_FITTED}", "too short to fit"),
+    ("unconverged_series", "NOT converged", "whose fit did not converge"),
+]
+
 
 def metric_columns(metric: str) -> list[str]:
     """The names of a metric's forecast and bounds in the chain's forecast."""
@@ -68,12 +74,11 @@ def components(lines: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def forecast_each(series: DataFrame, key: str, run: RunFolder, horizon: int = HORIZON) -> DataFrame:
     """Forecast every series, and write any ``skipped_series`` and ``unconverged_series``."""
     models = materialize(fit_models(series))
-    doubts = {"skipped_series": f"NOT {IS_FITTED}", "unconverged_series": "NOT converged"}
-    counts = models.selectExpr(*[f"count_if({doubt})" for doubt in doubts.values()]).first()
-    for (name, doubt), count in zip(doubts.items(), counts, strict=True):
+    counts = models.selectExpr(*[f"count_if({condition})" for _, condition, _ in _DOUBTS]).first()
+    for (name, condition, reason), count in zip(_DOUBTS, counts, strict=True):
         if count:
-            run.parquet(name, models.where(doubt).select(key, "n_obs", "last_ds"))
-            log.warning("%d %s; see %s/%s", count, name.replace("_", " "), run.path, name)
+            run.parquet(name, models.where(condition).select(key, "n_obs", "last_ds"))
+            log.warning("%d series %s; see %s/%s", count, reason, run.path, name)
     return forecast(models, horizon).select(key, "ds", "y", *BAND_COLUMNS)
 
 

@@ -52,7 +52,7 @@ def follow_ledger(stream: SalesStream, on_change: Callable[[DataFrame, str], Non
 
     def book(increments: DataFrame, batch: str) -> None:
         ledger.upsert(increments, batch)
-        on_change(ledger.read(matching=ledger.touched_by(batch).select("store_id")), batch)
+        on_change(ledger.read(matching=increments.select("store_id")), batch)
 
     increments = ledger_increments(stream.arriving())
     stream.run(increments, book, lambda rows: sum_by(rows, LEDGER_KEYS), large_state=True)
