@@ -154,8 +154,9 @@ def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
             sets = Shingles.of(block, likeness.width)
             yield list_array(sets.offsets, sets.hashes.view(np.int64))
 
-    held = members.select("node", per_text("text", hashes, "array<long>").alias("hashes"))
-    holders = held.select("node", F.explode("hashes").alias("hash")).groupBy("hash")
+    # Exploding a named column would make Spark infer a filter that computes the hashes again.
+    held = F.explode(per_text("text", hashes, "array<long>")).alias("hash")
+    holders = members.select("node", held).groupBy("hash")
     private = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
     counted = members.join(private.groupBy("node").count(), "node", "left")
     n_common, needed = F.expr("n_shingles - nvl(count, 0)"), likeness.percent * F.col("n_shingles")
