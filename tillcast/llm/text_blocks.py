@@ -5,12 +5,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.session import apply_defaults
+
 BLOCK_BYTES = 1 << 20
 _BLOCK_TEXTS = 4096
 
+# Spark's own limit is 64 MB, and a task holds several copies of a batch outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 @dataclass(frozen=True)
 class TextBlock:
@@ -57,7 +62,11 @@ def per_text(
     result_type: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
-    """A column from a function that turns a task's blocks into one value per text."""
+    """A column from a function that turns a task's blocks into one value per text.
+
+    It limits the session's Arrow batches to 8 MB, unless the session has a limit of its own.
+    """
+    apply_defaults(SparkSession.active(), _SMALL_BATCHES)
 
     @F.arrow_udf(result_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
