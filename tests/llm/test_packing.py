@@ -40,10 +40,10 @@ def gapless_loads(places: list[tuple[int, int, int]]) -> list[int]:
     return sorted(loads.values())
 
 
-def pieces_by_library(documents: list[tuple], capacity: int) -> list[tuple]:
+def pieces_by_library(documents: list[tuple], capacity: int, id_type: str = "<u4") -> list[tuple]:
     encode, pieces = library_encoder(FILE), []
     for doc_id, text in documents:
-        ids = np.array([*encode(text or ""), 1], "<u4")
+        ids = np.array([*encode(text or ""), 1], id_type)
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
             pieces.append((doc_id, piece, start, len(part), part.tobytes()))

@@ -36,7 +36,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium, tmp_path):
     assert set(mixed) <= set(unlike) and max(Counter(mixed).values()) == 2
     assert n_after == pytest.approx(1.5 * n_before, rel=0.03)
 
-    assert in_any_order(row[:5] for row in packed) == in_any_order(pieces_by_library(mixed, 4096))
+    pieces = pieces_by_library(mixed, 4096, "<u2")
+    assert in_any_order(row[:5] for row in packed) == in_any_order(pieces)
     assert max(gapless_loads([(row.sequence_id, row.offset, row.length) for row in packed])) <= 4096
 
 

@@ -89,12 +89,13 @@ def pseudonymized_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Each piece's place in the training sequences, with a checksum of its ids."""
-    pieces = training_pieces(read_table(spark, source, "documents"))
+    pieces = training_pieces(read_table(spark, source, "documents"), id_bytes=4)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
-def training_pieces(documents: DataFrame) -> DataFrame:
-    return tokenize_pieces(documents, PACKING_TOKENIZER, CONTEXT_TOKENS, END_OF_DOCUMENT)
+def training_pieces(documents: DataFrame, id_bytes: int = 2) -> DataFrame:
+    """Pieces for the packing tokenizer, all of whose ids fit in two bytes."""
+    return tokenize_pieces(documents, PACKING_TOKENIZER, CONTEXT_TOKENS, END_OF_DOCUMENT, id_bytes)
 
 
 def toxicity_model(documents: DataFrame, source: str) -> ToxicityModel:

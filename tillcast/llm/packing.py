@@ -20,13 +20,13 @@ from tillcast.llm.vocabularies import ID_TYPE, TOKENIZER_BLOCK_BYTES, Merger, lo
 
 
 def tokenize_pieces(
-    documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int
+    documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_bytes: int = 4
 ) -> DataFrame:
     """Encode whole texts, end each with ``end_id``, and cut only those longer than the capacity.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and the ``ids`` as little-endian unsigned
-    32-bit numbers. A null or empty text is the end id alone. Each row has its own pieces, whatever
-    its id, and no rows give no rows.
+    numbers of ``id_bytes`` bytes; an id that needs more is an error. A null or empty text is the
+    end id alone. Each row has its own pieces, whatever its id, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive")
@@ -44,7 +44,8 @@ def tokenize_pieces(
 
             n_pieces = (np.diff(offsets) + capacity - 1) // capacity
             starts = np.repeat(offsets[:-1], n_pieces) + capacity * ranges(0, n_pieces)
-            pieces = TextBlock(ids.view(np.uint8), np.append(starts, len(ids)) * ID_TYPE.itemsize)
+            narrow = pa.array(ids).cast(f"uint{8 * id_bytes}").to_numpy()
+            pieces = TextBlock(narrow.view(np.uint8), np.append(starts, len(ids)) * id_bytes)
             yield list_array(offsets_of(n_pieces), pieces.to_arrow().cast(pa.binary()))
 
     pieces = per_text("text", encode, "array<binary>", TOKENIZER_BLOCK_BYTES)
@@ -52,7 +53,7 @@ def tokenize_pieces(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
-        F.expr(f"octet_length(ids) div {ID_TYPE.itemsize}").alias("length"),
+        F.expr(f"octet_length(ids) div {id_bytes}").alias("length"),
         "ids",
     )
 
