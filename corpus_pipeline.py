@@ -39,7 +39,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces with their places in sequences of 4096 tokens."""
+    """The 16-bit token ids of every row, as pieces with their places in 4096-token sequences."""
     return pack(jobs.training_pieces(docs), jobs.CONTEXT_TOKENS)
 
 
