@@ -51,7 +51,7 @@ def test_marginals_and_gradient_match_enumeration():
     assert ChainField(parameters).gradient(features, tags, offsets) == pytest.approx(gradient)
 
 
-def test_held_out_documents_are_judged_well(spark):
+def test_held_out_documents_are_rated_well(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     stored = pq.read_table(f"{source}/labels.parquet").to_pylist()
     labels = {row["doc_id"]: row["toxic"] for row in stored}

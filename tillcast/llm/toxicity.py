@@ -30,7 +30,7 @@ N_SUMMARIES = 4
 
 # Lower marginals are left out of the sums, or any text would be toxic if it were long enough.
 _SUSPECT = 0.05
-_VERDICT_TYPE = "struct<score: double, spans: array<struct<start: long, end: long>>>"
+_RATING_TYPE = "struct<score: double, spans: array<struct<start: long, end: long>>>"
 # Blocks differ with the partitioning, and with them the order in which marginals are multiplied.
 _SCORE_DECIMALS = 9
 
@@ -43,11 +43,11 @@ class ToxicityModel:
     field: ChainField
     summary_weights: np.ndarray
 
-    def verdict(self, text: Column | str) -> Column:
+    def rating(self, text: Column | str) -> Column:
         """A struct of the ``score`` and the toxic ``spans``, as ``(start, end)`` in code points."""
-        return per_text(text, self._judge, _VERDICT_TYPE)
+        return per_text(text, self._rate, _RATING_TYPE)
 
-    def _judge(self, blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
+    def _rate(self, blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
         for words, cue_numbers in read_cues(blocks, self.cues):
             marginals = self.field.marginals(cue_numbers[words.terms], words.offsets)
             scores = logistic(summaries(marginals, words.offsets) @ self.summary_weights)
@@ -65,15 +65,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Whole texts are tagged, however long. A null or wordless text scores 0. Each row is scored by
     itself, whatever its id, so equal texts tie. No rows give no rows, and nothing is shuffled.
     """
-    judged = documents.select("doc_id", model.verdict("text").alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
+    rated = documents.select("doc_id", model.rating("text").alias("rating"))
+    return rated.select("doc_id", "rating.*")
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return documents.where(model.verdict(F.col("text"))["score"] < threshold)
+    return documents.where(model.rating(F.col("text"))["score"] < threshold)
 
 
 def read_cues(blocks: Iterator[TextBlock], cues: np.ndarray) -> Iterator[tuple[Words, np.ndarray]]:

@@ -221,6 +221,8 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
     spelling = {ord(letter): "".join(prepared(letter)) for letter in _PLAIN_LETTERS}
     return spelling if prepared(_PLAIN_LETTERS) == [_PLAIN_LETTERS.translate(spelling)] else None
 
