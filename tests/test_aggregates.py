@@ -16,15 +16,13 @@ from tillcast.operators.aggregates import (
     few_distinct,
     with_position,
 )
-from tillcast.operators.feature_table import to_wide
 from tillcast.operators.quantiles import QUARTILES, exact_quantiles
 from tillcast.plans import affinity, baskets, sketches
 from tillcast.plans.affinity_sql import PRODUCT_AFFINITY
 from tillcast.plans.baskets_sql import RECEIPT_BASKETS
 from tillcast.plans.scopes_sql import COSTED_STORE_LINES
-from tillcast.plans.store_features import feature_table, share_features
+from tillcast.plans.store_features import share_features, wide_store_features
 from tillcast.plans.store_features_sql import STORE_SALES_FEATURES
-from tillcast.sources.warehouse import Warehouse
 
 
 def assert_close_counts(estimates, counts) -> None:
@@ -109,7 +107,7 @@ def test_summary_ties_go_to_the_even_digit(spark):
 
 def test_the_wide_table_keeps_look_alike_categories_apart_on_disk(spark, awkward, tmp_path):
     path = str(tmp_path / "features")
-    to_wide(feature_table(Warehouse(spark, awkward))).write.parquet(path)
+    wide_store_features(spark, awkward).write.parquet(path)
     stored = spark.read.parquet(path)
     assert {"cat_share_Tea", "cat_share_tea", "cat_share_Tea "} < set(share_features(stored))
     assert len(stored.columns) == 22 + len(share_features(stored))

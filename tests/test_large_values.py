@@ -21,6 +21,8 @@ def test_thousands_of_categories(spark, tmp_path):
     )
     for job in (store_features.category_share_pivot, store_features.store_feature_matrix):
         assert_same_table(job(spark, source), run_sql(source, DEFINITIONS[job]))
+    wide = store_features.wide_category_shares(spark, source).first()
+    assert len(wide) == 2501 and sum(wide[1:]) == pytest.approx(1)
     assert [row.cluster for row in sorted(kmeans_clusters(spark, source).collect())] == [0, 1, 0, 1]
 
 

@@ -81,15 +81,13 @@ def silhouettes(
         scored = materialize(_collapse(points))
         n_left = scored.count()
 
-    # Every row is copied once per block of the other side, so tiles are as large as memory and
-    # the need to keep all tasks busy allow.
+    # Every row is copied once per block of the other side, so tiles are the largest squares that
+    # fit, and flatter only where tasks would stand idle otherwise.
     n_groups = sum(labelling.n_groups for labelling in census)
-    busy = math.isqrt(n_left * n_distinct // (2 * shuffle_partitions(points))) + 1
-    side = min(block_rows, max(BLOCK_ROWS, min(busy, _TILE_SUMS // max(n_groups, 1))))
-    blocks = {
-        "left_blocks": F.lit(n_left // side + 1),
-        "right_blocks": F.lit(n_distinct // side + 1),
-    }
+    width = min(block_rows, max(BLOCK_ROWS, _TILE_SUMS // max(n_groups, 1)))
+    n_across = n_distinct // width + 1
+    height = min(width, max(BLOCK_ROWS, n_left * n_across // shuffle_partitions(points) + 1))
+    blocks = {"left_blocks": F.lit(n_left // height + 1), "right_blocks": F.lit(n_across)}
     sums = map_tiles(
         scored.withColumns(blocks), distinct.withColumns(blocks), [], _distance_sums, _DISTANCE_SUMS
     )

@@ -44,8 +44,8 @@ def to_wide(table: DataFrame) -> DataFrame:
     def spread(feature: str, column: str, index: int | None) -> Column:
         if index is None:
             return F.col(sql_name(column))
-        name = "_".join([column, str(index + 1), *re.findall(r"[a-z0-9]+", feature.lower())])
-        return F.col(sql_name(column))[index].alias(name[:64], metadata={_FEATURE_NAME: feature})
+        name = "_".join(re.findall(r"[a-z0-9]+", feature.lower()))[:56] + f"_{index + 1}"
+        return F.col(sql_name(column))[index].alias(name, metadata={_FEATURE_NAME: feature})
 
     return table.select([spread(name, *place) for name, place in feature_places(table).items()])
 

@@ -1,7 +1,7 @@
 """The feature table of the stores: volume, baskets, margins, stock and category mix.
 
 The category shares are the array ``shares``. Only its header, the category names, is fetched from
-the cluster. :func:`tillcast.operators.feature_table.to_wide` gives each share a column of its own.
+the cluster. The two ``wide_`` jobs give each share a column of its own.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.expressions import array_literal
 from tillcast.functions.money import to_euros
 from tillcast.operators.execution import materialize
-from tillcast.operators.feature_table import feature_array, feature_places, to_long
+from tillcast.operators.feature_table import feature_array, feature_places, to_long, to_wide
 from tillcast.operators.lookup import lookup
 from tillcast.plans.store_ledger import LEDGER_KEYS, store_ledger
 from tillcast.sources.warehouse import STORE_ATTRIBUTES, Warehouse
@@ -204,12 +204,22 @@ def store_category_share(spark: SparkSession, source: str) -> DataFrame:
 
 def category_share_pivot(spark: SparkSession, source: str) -> DataFrame:
     """The same share features for every store, listed long because they depend on the data."""
-    wide = share_table(Warehouse(spark, source))
-    return to_long(wide, ["store_id"], share_features(wide)).drop("position")
+    table = share_table(Warehouse(spark, source))
+    return to_long(table, ["store_id"], share_features(table)).drop("position")
 
 
 def store_feature_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The whole feature table, listed long: one row per store and feature."""
-    wide = feature_table(Warehouse(spark, source))
-    features = [feature for feature in feature_places(wide) if feature not in _DESCRIPTION]
-    return to_long(wide, _DESCRIPTION, features).drop("position")
+    table = feature_table(Warehouse(spark, source))
+    features = [feature for feature in feature_places(table) if feature not in _DESCRIPTION]
+    return to_long(table, _DESCRIPTION, features).drop("position")
+
+
+def wide_category_shares(spark: SparkSession, source: str) -> DataFrame:
+    """:func:`category_share_pivot` with one row per store and one column per category."""
+    return to_wide(share_table(Warehouse(spark, source)))
+
+
+def wide_store_features(spark: SparkSession, source: str) -> DataFrame:
+    """:func:`store_feature_matrix` with one row per store and one column per feature."""
+    return to_wide(feature_table(Warehouse(spark, source)))
