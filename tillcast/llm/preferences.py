@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import running_sums
-from tillcast.llm.groups import with_group_totals
+from tillcast.llm.groups import salted_lookup
 
 UNKNOWN_ROLE = "unknown"
 PAGE_TURNS = 1024
@@ -81,19 +81,24 @@ def format_turns(
     are ordered by role and text. A repeated row counts once, a turn whose ``preferred`` is null
     belongs to both sides, and null is an id like any other.
     """
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")
-    sides = [
-        F.array_sort(F.collect_set(F.when(~F.col("preferred").eqNullSafe(other), turn))).alias(side)
-        for side, other in zip(_SIDES, (False, True), strict=True)
-    ]
-    page = F.expr(f"coalesce(turn, 0) div {page_turns} AS page")
-    pages = _with_common_turns(turns.groupBy("pair_id", page).agg(*sides), "pair_id", "page")
-
-    differing = F.expr("if(n_prompt_turns < greatest(size(chosen), size(rejected)), page, NULL)")
-    keyed = pages.withColumn("pair", F.struct("pair_id"))
-    forked = with_group_totals(keyed, "pair", ["page"], fork=(F.min, differing))
-    ended = forked.withColumn("n_prompt_turns", F.expr("if(page > fork, 0, n_prompt_turns)"))
-    return _render(ended, template, "pair_id", "page")
+    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text").alias("turn")
+    gathered = F.array_sort(F.collect_set(F.struct(turn, "preferred"))).alias("turns")
+
+    def side(preferred: bool) -> Column:
+        own = F.filter("turns", lambda one: ~one["preferred"].eqNullSafe(not preferred))
+        return F.array_distinct(own["turn"]).alias("chosen" if preferred else "rejected")
+
+    page = F.expr(f"greatest(turn, 0) div {page_turns} AS page")
+    pages = turns.groupBy("pair_id", page).agg(gathered).select("*", side(True), side(False))
+    pages = _with_common_turns(pages, "pair_id", "page").withColumn("pair", F.struct("pair_id"))
+
+    # Only later pages depend on others, so the text of first pages is shuffled just once.
+    first, later = pages.where("page = 0"), pages.where("page > 0")
+    differing = first.union(later).where("n_prompt_turns < greatest(size(chosen), size(rejected))")
+    forks = differing.groupBy("pair").agg(F.min("page").alias("fork"))
+    forked = salted_lookup(later, forks, "pair", ["page"])
+    later = forked.withColumn("n_prompt_turns", F.expr("if(page > fork, 0, n_prompt_turns)"))
+    return _render(first.unionByName(later.drop("fork")), template, "pair_id", "page")
 
 
 def _with_common_turns(pairs: DataFrame, *keys: str) -> DataFrame:
