@@ -28,7 +28,7 @@ from tillcast.llm.suffix_sorting import MIN_DEPTH, SuffixSorter
 from tillcast.llm.text_blocks import TextBlock, list_array, offsets_of, ranges, struct_array, utf8
 
 WINDOW = 400
-BUCKET_BYTES = 1 << 18
+BUCKET_BYTES = 1 << 17
 
 _ROW = "row struct<doc_id: long, content: long>"
 _DIGEST_BYTES = 16
