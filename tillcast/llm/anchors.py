@@ -6,7 +6,7 @@ neighbouring suffixes mostly do too, so a run of them shares one stretch of text
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,8 +16,7 @@ from tillcast.llm.text_blocks import TextBlock, ranges
 _STRIDE = 1 << 16
 
 
-@dataclass(frozen=True)
-class Runs:
+class Runs(NamedTuple):
     """Runs of suffixes that start from ``starts`` to before ``ends`` in a block.
 
     ``n_anchors`` bounds how many of a run's windows can be equal: one, unless the text is periodic.

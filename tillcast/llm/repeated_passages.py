@@ -6,7 +6,7 @@ The result is exact. Three things keep it affordable:
 
 - Only the keys of runs are shuffled at first. A run that is alone in its bucket repeats nothing,
   and its text is never sent anywhere.
-- Identical runs are counted, and one of them is sorted for all.
+- Identical runs are counted, first within each task, and one of them is sorted for all.
 - A bucket that is still too large for a task, as around a passage in a third of all documents, is
   dealt again by longer anchors. The last anchor is the window itself.
 """
@@ -63,8 +63,10 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     """Overlapping spans that cover just the repeated windows."""
     segments, found = texts.withColumn("origin", F.lit(0).cast("long")), []
     for anchor_bytes in (window // 4, window - window // 12, window):
-        runs = _runs_in_company(segments, window, anchor_bytes)
-        found.append(runs.where("n_copies > 1").select("row", "start", "end"))
+        cut = checkpoint(_cut_into_runs(segments, window, anchor_bytes))
+        runs = _runs_in_company(cut.where("weight > 0"))
+        for copied in cut.where("weight = 0"), runs.where("n_copies > 1"):
+            found.append(copied.select("row", "start", "end"))
 
         # A bucket of whole windows has several different ones only where their hashes collide.
         crowded = (F.col("bucket_bytes") > bucket_bytes) & F.lit(anchor_bytes < window)
@@ -78,50 +80,66 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     return checkpoint(reduce(DataFrame.union, found))
 
 
-def _runs_in_company(segments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The runs that share their bucket, each with the number and the first of its exact copies."""
-
+def _cut_into_runs(segments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = TextBlock.of(batch["bytes"])
             for strides in batched(anchor_runs(block, window, anchor_bytes), _STRIDES_PER_BATCH):
-                yield pa.concat_batches([_describe(runs, batch, block, window) for runs in strides])
+                yield _describe(Runs(*map(np.concatenate, zip(*strides))), batch, block, window)
 
-    schema = "origin long, start long, end long, anchor long, n_anchors long, digest binary"
-    runs = checkpoint(segments.mapInArrow(cut, f"{_ROW}, {schema}"))
-    place = ["row", "start"]
-    counted = with_group_totals(runs, "anchor", place, company=(F.sum, "n_anchors"))
-    accompanied = checkpoint(counted.where("company > 1").drop("company"))
-    copies = {"n_copies": (F.sum, F.lit(1)), "first": (F.min, F.struct(*place))}
-    classed = with_group_totals(accompanied, "digest", place, **copies)
-    is_first = F.col("first") == F.struct(*place)
-    return checkpoint(classed.withColumn("first", is_first).drop("digest"))
+    numbers = "origin long, start long, end long, anchor long, n_anchors long, weight long"
+    return segments.mapInArrow(cut, f"{_ROW}, {numbers}, digest binary")
 
 
 def _describe(
     runs: Runs, segments: pa.RecordBatch, block: TextBlock, window: int
 ) -> pa.RecordBatch:
-    """Runs as rows: the bytes of their document that they cover, and a digest of those."""
-    data, ends = memoryview(block.data), runs.ends + window - 1
+    """Runs as rows: the bytes of their document that they cover, and a digest of those.
+
+    The first of identical runs has their number as its ``weight``. The others have 0, and where
+    they follow one another, as all through a periodic text, they make a single row.
+    """
+    data = memoryview(block.data)
     digests = [
-        hashlib.sha256(data[start:end]).digest()[:_DIGEST_BYTES]
-        for start, end in zip(runs.starts.tolist(), ends.tolist())
+        hashlib.sha256(data[start : end + window - 1]).digest()[:_DIGEST_BYTES]
+        for start, end in zip(runs.starts.tolist(), runs.ends.tolist())
     ]
-    origins = segments["origin"].to_numpy()[runs.owners]
-    shift = origins - block.offsets[runs.owners]
+    digests = pa.array(digests, pa.binary())
+    _, firsts, _, counts = np.unique_all(digests.dictionary_encode().indices)
+    weights = np.zeros(len(digests), np.int64)
+    weights[firsts] = counts
+    opens = np.ones(len(digests) + 1, bool)
+    opens[1:-1] = (weights[:-1] + weights[1:] > 0) | (runs.ends[:-1] < runs.starts[1:])
+    heads, tails = opens[:-1], opens[1:]
+
+    owners = runs.owners[heads]
+    origins = segments["origin"].to_numpy()[owners]
+    shift = origins - block.offsets[owners]
     return pa.record_batch(
         {
-            "row": segments["row"].take(runs.owners),
+            "row": segments["row"].take(owners),
             "origin": origins,
-            "start": runs.starts + shift,
-            "end": ends + shift,
-            "anchor": runs.anchors,
-            "n_anchors": runs.n_anchors,
-            "digest": pa.array(digests, pa.binary()),
+            "start": runs.starts[heads] + shift,
+            "end": runs.ends[tails] + window - 1 + shift,
+            "anchor": runs.anchors[heads],
+            "n_anchors": runs.n_anchors[heads],
+            "weight": weights[heads],
+            "digest": digests.filter(heads),
         }
     )
 
 
+def _runs_in_company(runs: DataFrame) -> DataFrame:
+    """The runs that share their bucket, each with the number and the first of its exact copies."""
+    place, n_anchors = ["row", "start"], F.col("n_anchors") * F.col("weight")
+    counted = with_group_totals(runs, "anchor", place, company=(F.sum, n_anchors))
+    accompanied = checkpoint(counted.where("company > 1").drop("company"))
+    copies = {"n_copies": (F.sum, "weight"), "first": (F.min, F.struct(*place))}
+    classed = with_group_totals(accompanied, "digest", place, **copies)
+    is_first = F.col("first") == F.struct(*place)
+    return checkpoint(classed.withColumn("first", is_first).drop("digest"))
+
+
 def _undecided(runs: DataFrame) -> DataFrame:
     """One copy of each run, in the buckets where a run without copies may still match another."""
     weighed = with_group_totals(
