@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import running_sums
+from tillcast.llm.corpus import text_or_empty
 from tillcast.llm.groups import salted_lookup
 
 UNKNOWN_ROLE = "unknown"
@@ -81,6 +82,19 @@ def format_turns(
     are ordered by role and text. A repeated row counts once, a turn whose ``preferred`` is null
     belongs to both sides, and null is an id like any other.
     """
+    # Where a pair forks is found from digests, and matters only to its later pages.
+    digests = _pages(turns.withColumn("text", F.sha2(text_or_empty(), 256)), page_turns)
+    differing = digests.where("n_prompt_turns < greatest(size(chosen), size(rejected))")
+    forks = differing.groupBy("pair").agg(F.min("page").alias("fork"))
+
+    pages = _pages(turns, page_turns)
+    forked = salted_lookup(pages.where("page > 0"), forks, "pair", ["page"])
+    later = forked.withColumn("n_prompt_turns", F.expr("if(page > fork, 0, n_prompt_turns)"))
+    whole = pages.where("page = 0").unionByName(later.drop("fork"))
+    return _render(whole, template, "pair_id", "page")
+
+
+def _pages(turns: DataFrame, page_turns: int) -> DataFrame:
     turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text").alias("turn")
     gathered = F.array_sort(F.collect_set(F.struct(turn, "preferred"))).alias("turns")
 
@@ -90,15 +104,7 @@ def format_turns(
 
     page = F.expr(f"greatest(turn, 0) div {page_turns} AS page")
     pages = turns.groupBy("pair_id", page).agg(gathered).select("*", side(True), side(False))
-    pages = _with_common_turns(pages, "pair_id", "page").withColumn("pair", F.struct("pair_id"))
-
-    # Only later pages depend on others, so the text of first pages is shuffled just once.
-    first, later = pages.where("page = 0"), pages.where("page > 0")
-    differing = first.union(later).where("n_prompt_turns < greatest(size(chosen), size(rejected))")
-    forks = differing.groupBy("pair").agg(F.min("page").alias("fork"))
-    forked = salted_lookup(later, forks, "pair", ["page"])
-    later = forked.withColumn("n_prompt_turns", F.expr("if(page > fork, 0, n_prompt_turns)"))
-    return _render(first.unionByName(later.drop("fork")), template, "pair_id", "page")
+    return _with_common_turns(pages, "pair_id", "page").withColumn("pair", F.struct("pair_id"))
 
 
 def _with_common_turns(pairs: DataFrame, *keys: str) -> DataFrame:
