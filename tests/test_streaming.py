@@ -159,17 +159,22 @@ def test_the_monitor_judges_a_day_far_beyond_its_cutoff(spark, tmp_path, feed, s
 def test_online_segments_part_stores_by_a_later_category(spark, tmp_path, feed, state):
     source = write_warehouse(
         tmp_path / "warehouse",
-        dimdate=calendar(10),
-        dimstore=[store(key) for key in range(6)],
-        dimproduct=[product(1, "Coffee"), product(2, "Tea"), product(3, "Cake"), product(4, None)],
+        dimdate=calendar(20),
+        dimstore=[store(key) for key in range(20)],
+        dimproduct=[product(0, None), product(1, "Tea"), product(2, "Cake")],
     )
-    deliver(feed, as_table("factsales", [(key, 1 + key // 4, 0, 0, 10) for key in range(6)]))
-    # From now on store 0 sells cake, and stores 1 to 3, so far its twins, goods of no category.
-    later = [(key, 3 + (key > 0), n, n, 10) for key in range(6) for n in range(1, 10)]
-    deliver(feed, as_table("factsales", later))
-    rows = sorted(stream_online_segments(spark, source, state, feed, k=2, memory=0).collect())
-    assert "cat_share_Cake" in SavedModels(spark, f"{state}/model").load().scaler.features
-    assert rows[0].cluster != rows[1].cluster == rows[2].cluster == rows[3].cluster
+
+    def clusters_after(sales: list[tuple[int, int, int]]) -> list[int]:
+        deliver(feed, as_table("factsales", [(key, item, n, n, 10) for key, item, n in sales]))
+        segments = stream_online_segments(spark, source, state, feed, k=2, memory=0)
+        return [row.cluster for row in sorted(segments.collect())]
+
+    founding = [(key, key // 10, n) for key in range(20) for n in (0, 1)]
+    assert clusters_after(founding) == [0] * 10 + [1] * 10
+
+    # The tea stores add cake. Store 0 turns to it, and nothing else tells it from stores 1 to 9.
+    later = [(key, 2 * (key >= 10), 2) for key in range(1, 20)] + [(0, 2, n) for n in range(2, 20)]
+    assert clusters_after(later) == [1] + [0] * 9 + [1] * 10
 
 
 def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, awkward, feed, state):
