@@ -28,7 +28,6 @@ BLOCK_DOCUMENTS = 256
 
 # Towards the size of a block, a document counts once for every so many shingles or part of that.
 _SHINGLES_PER_DOCUMENT = 2048
-_MAX_OVERLOAD = 4
 
 
 def near_duplicate_groups(
@@ -81,24 +80,21 @@ def _groups(documents: DataFrame, likeness: Likeness, block_documents: int) -> D
 
 def _cells(sets: DataFrame, block_documents: int) -> DataFrame:
     """For each document that shares a bucket, its cells and how many blocks each of them has."""
-    load = _load(block_documents)
-    entries = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    weighed = with_group_totals(entries, "bucket", ["node"], crowd=(F.sum, load))
-
-    # The original of many edited copies is in the most and the largest buckets. These mostly have
-    # the same members; if they have none in common, a block gets a few times its share.
-    extent = F.greatest(F.max("crowd"), F.sum("crowd") / _MAX_OVERLOAD)
-    standing = F.struct(-F.sum("crowd"), "node", F.ceil(extent / block_documents).alias("n_blocks"))
-    sharing = checkpoint(
-        weighed.where(F.col("crowd") > load)
-        .groupBy("node", "n_shingles")
-        .agg(standing.alias("standing"), F.collect_set("bucket").alias("buckets"))
-    )
-
+    member = ["node", "n_shingles"]
+    entries = sets.select(*member, F.explode("buckets").alias("bucket"))
+    counted = with_group_totals(entries, "bucket", ["node"], crowd=(F.sum, F.lit(1)))
+
+    # The original of many edited copies is in the most and the largest buckets.
+    standing = F.struct(-F.sum("crowd"), "node").alias("standing")
+    sharing = counted.where("crowd > 1").groupBy(member)
+    sharing = checkpoint(sharing.agg(standing, F.collect_set("bucket").alias("buckets")))
     entries = sharing.withColumn("bucket", F.explode("buckets"))
     led = with_group_totals(entries, "bucket", ["node"], leader=(F.min, "standing"))
-    cell = F.struct(F.col("leader.node").alias("hub"), "leader.n_blocks")
-    return led.groupBy("node").agg(
+
+    cells = checkpoint(led.select(*member, F.col("leader.node").alias("hub")).distinct())
+    weighed = with_group_totals(cells, "hub", ["node"], load=(F.sum, _load(block_documents)))
+    cell = F.struct("hub", F.ceil(F.col("load") / block_documents).alias("n_blocks"))
+    return weighed.groupBy("node").agg(
         F.max("n_shingles").alias("n_shingles"), F.collect_set(cell).alias("cells")
     )
 
@@ -117,13 +113,11 @@ def _open_tiles(
     """Tiles in which each member that is still apart from its hub meets its whole cell."""
     in_split_cell = F.exists("cells", lambda cell: cell["n_blocks"] > 1)
     hopeful = _hopeful(members.where(in_split_cell), likeness)
-    hopeful = hopeful.select("node", "text", "slack", _load(block_documents).alias("load"))
+    hopeful = hopeful.select("node", "text", "n_shingles", "slack")
     # A hub has met all its members already.
     hopeful = checkpoint(hopeful.join(compared.where("n_blocks > 1 AND node != hub"), "node"))
-    best = {"best": (F.max, "slack"), "best_apart": (F.max, F.expr("if(apart, slack, NULL)"))}
-    matchable = with_group_totals(hopeful, "hub", ["node"], **best)
     weighed = with_group_totals(
-        checkpoint(matchable.where("slack + if(apart, best, best_apart) >= 0")),
+        checkpoint(_matchable(hopeful, likeness).withColumn("load", _load(block_documents))),
         "hub",
         ["node"],
         outer_load=(F.sum, F.col("load") * F.col("apart").cast("int")),
@@ -145,8 +139,7 @@ def _open_tiles(
 def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that have enough shingles in common with all the others to match one of them.
 
-    Two members overlap by at most the mean of those numbers, so they can match only if the sum of
-    their ``slack`` is not negative.
+    ``slack`` is not negative if those shingles would do for a partner of the member's own size.
     """
 
     def hashes(blocks):
@@ -164,6 +157,24 @@ def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
     return counted.where(100 * n_common >= needed).withColumn("slack", slack)
 
 
+def _matchable(hopeful: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that could match the most favourable partner in their cell.
+
+    Two members overlap by at most the common shingles of either. So their slacks must not add up to
+    less than 0, and a member without slack needs a partner that is smaller by enough.
+    """
+    bounded = with_group_totals(
+        hopeful,
+        "hub",
+        ["node"],
+        best=(F.max, "slack"),
+        best_apart=(F.max, F.expr("if(apart, slack, NULL)")),
+        smallest=(F.min, "n_shingles"),
+    )
+    sized = bounded.where(f"slack + {likeness.percent} * (n_shingles - smallest) >= 0")
+    return sized.where("slack + if(apart, best, best_apart) >= 0")
+
+
 def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """Link each ``parent`` to the smallest it reaches, and mark those ``apart`` from the hub."""
 
