@@ -12,6 +12,8 @@
 No bucket is capped and no pair of documents is ever a row.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from tillcast.llm.corpus import checkpoint, fetch_documents, row_key
 from tillcast.llm.groups import into_tiles, map_groups, salted_lookup, with_group_totals
 from tillcast.llm.hashing import Shingles
 from tillcast.llm.minmax_hashing import SKETCH_TYPE, Likeness, join_labels, sketch
-from tillcast.llm.text_blocks import TextBlock, list_array, per_text, utf8
+from tillcast.llm.text_blocks import TextBlock, list_array, per_text, struct_array, utf8
 
 BLOCK_DOCUMENTS = 256
 
@@ -142,15 +144,19 @@ def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
     ``slack`` is not negative if those shingles would do for a partner of the member's own size.
     """
 
-    def hashes(blocks):
+    def tally(blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
+        """Each shingle of a block once, under its first text and with its number of texts."""
         for block in blocks:
             sets = Shingles.of(block, likeness.width)
-            yield list_array(sets.offsets, sets.hashes.view(np.int64))
+            hashes, firsts, _, counts = np.unique_all(sets.hashes.view(np.int64))
+            order = np.argsort(firsts)
+            tallies = struct_array(hash=hashes[order], n=counts[order])
+            yield list_array(np.searchsorted(firsts[order], sets.offsets), tallies)
 
     # Exploding a named column would make Spark infer a filter that computes the hashes again.
-    held = F.explode(per_text("text", hashes, "array<long>")).alias("hash")
+    held = F.inline(per_text("text", tally, "array<struct<hash: long, n: long>>"))
     holders = members.select("node", held).groupBy("hash")
-    private = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    private = holders.agg(F.sum("n").alias("n"), F.min("node").alias("node")).where("n = 1")
     counted = members.join(private.groupBy("node").count(), "node", "left")
     n_common, needed = F.expr("n_shingles - nvl(count, 0)"), likeness.percent * F.col("n_shingles")
     slack = (100 + likeness.percent) * n_common - 2 * needed
