@@ -1,6 +1,7 @@
 import random
 from itertools import takewhile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, runs_python
@@ -58,11 +59,14 @@ def test_turn_rows_are_ordered_and_counted_once(spark):
     assert pair.rejected == rendered([("assistant", "c")])[0]
 
 
-def test_the_pages_of_a_long_conversation_join_up(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("pair_id", [1, None])
+def test_the_pages_of_a_long_conversation_join_up(spark, configure, pair_id, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     chosen = [(["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(100)]
     rejected = [*chosen[:37], ("assistant", "other"), *chosen[38:90]]
     sides = {True: chosen, False: rejected}
-    rows = [(1, side, n, *turn) for side, turns in sides.items() for n, turn in enumerate(turns)]
+    rows = [(pair_id, side, n, *turn) for side in sides for n, turn in enumerate(sides[side])]
     turns = spark.createDataFrame(rows, TURN_ROWS).withColumn("page", F.lit("clashing"))
     pages = sorted(format_turns(turns, page_turns=16).collect())
     assert [page.n_prompt_turns for page in pages] == [16, 16, 5, 0, 0, 0, 0]

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import running_sums
 from tillcast.llm.corpus import text_or_empty
 from tillcast.llm.groups import salted_lookup
+from tillcast.operators.execution import materialize
+from tillcast.operators.lookup import lookup
 
 UNKNOWN_ROLE = "unknown"
 PAGE_TURNS = 1024
 
 _SIDES = ("chosen", "rejected")
+_TURN_COLUMNS = ("preferred", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -82,19 +85,25 @@ def format_turns(
     are ordered by role and text. A repeated row counts once, a turn whose ``preferred`` is null
     belongs to both sides, and null is an id like any other.
     """
-    # Where a pair forks is found from digests, and matters only to its later pages.
-    digests = _pages(turns.withColumn("text", F.sha2(text_or_empty(), 256)), page_turns)
-    differing = digests.where("n_prompt_turns < greatest(size(chosen), size(rejected))")
-    forks = differing.groupBy("pair").agg(F.min("page").alias("fork"))
-
-    pages = _pages(turns, page_turns)
-    forked = salted_lookup(pages.where("page > 0"), forks, "pair", ["page"])
+    page = F.expr(f"greatest(turn, 0) div {page_turns} AS page")
+    paged = turns.select(F.struct("pair_id").alias("pair"), page, *_TURN_COLUMNS)
+    pages = _pages(paged)
+    forked = salted_lookup(pages.where("page > 0"), _forks(paged), "pair", ["page"])
     later = forked.withColumn("n_prompt_turns", F.expr("if(page > fork, 0, n_prompt_turns)"))
     whole = pages.where("page = 0").unionByName(later.drop("fork"))
-    return _render(whole, template, "pair_id", "page")
+    return _render(whole, template, "pair.pair_id", "page")
+
 
+def _forks(paged: DataFrame) -> DataFrame:
+    """For each pair with later pages, the first page on which the digests of its sides differ."""
+    long_pairs = materialize(paged.where("page > 0").select("pair").distinct())
+    digests = paged.withColumn("text", F.sha2(text_or_empty(), 256))
+    pages = _pages(lookup(digests, long_pairs, "pair"))
+    differing = pages.where("n_prompt_turns < greatest(size(chosen), size(rejected))")
+    return differing.groupBy("pair").agg(F.min("page").alias("fork"))
 
-def _pages(turns: DataFrame, page_turns: int) -> DataFrame:
+
+def _pages(paged: DataFrame) -> DataFrame:
     turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text").alias("turn")
     gathered = F.array_sort(F.collect_set(F.struct(turn, "preferred"))).alias("turns")
 
@@ -102,9 +111,8 @@ def _pages(turns: DataFrame, page_turns: int) -> DataFrame:
         own = F.filter("turns", lambda one: ~one["preferred"].eqNullSafe(not preferred))
         return F.array_distinct(own["turn"]).alias("chosen" if preferred else "rejected")
 
-    page = F.expr(f"greatest(turn, 0) div {page_turns} AS page")
-    pages = turns.groupBy("pair_id", page).agg(gathered).select("*", side(True), side(False))
-    return _with_common_turns(pages, "pair_id", "page").withColumn("pair", F.struct("pair_id"))
+    pages = paged.groupBy("pair", "page").agg(gathered).select("*", side(True), side(False))
+    return _with_common_turns(pages, "pair", "page")
 
 
 def _with_common_turns(pairs: DataFrame, *keys: str) -> DataFrame:
