@@ -73,6 +73,35 @@ def test_a_crowd_just_below_the_threshold_needs_no_tiles(spark, monkeypatch):
     assert dealt.call_args.args[0].isEmpty()
 
 
+def test_large_groups_that_share_buckets_need_no_tiles(spark, monkeypatch):
+    dealt = Mock(wraps=near_duplicates.into_tiles)
+    monkeypatch.setattr(near_duplicates, "into_tiles", dealt)
+    originals = [f"{prose(240, 0)} {prose(60, seed)}" for seed in (1, 2)]
+    documents = [(number, edited(originals[number % 2], 1, 9 + number)) for number in range(3000)]
+    found = near_duplicate_groups(corpus(spark, documents)).select("doc_id", "component_id")
+    assert dict(found.collect()) == {number: number % 2 for number, _ in documents}
+    assert dealt.called and all(call.args[0].isEmpty() for call in dealt.call_args_list)
+
+
+def test_single_links_between_the_groups_of_one_bucket_are_found(spark, monkeypatch):
+    def in_one_bucket(sets):
+        return sets.selectExpr("node", "n_shingles", "struct(0L AS node) AS leader")
+
+    monkeypatch.setattr(near_duplicates, "_with_leaders", in_one_bucket)
+    monkeypatch.setattr(near_duplicates, "_MAX_MOVES", 2)
+    # Windows of 200 words match if they start at most 21 apart. Only the last ones join groups.
+    crowds = {0: 60, 60: 30, 400: 50, 460: 30, 800: 40, 1200: 30, 1260: 30}
+    story, starts = words(1500, 1), [start for start, size in crowds.items() for _ in range(size)]
+    starts += [20, 40, 420, 440, 1220, 1240]
+    documents = [(n, " ".join([*story[at : at + 200], f"no{n}"])) for n, at in enumerate(starts)]
+    ranks = [(n, (crowds.get(at, 0), n)) for n, at in enumerate(starts)]
+    standings = spark.createDataFrame(ranks, "node long, standing struct<size: long, node: long>")
+    monkeypatch.setattr(near_duplicates, "_standings", lambda _: standings)
+    found = sorted(near_duplicate_groups(corpus(spark, documents), block_documents=4).collect())
+    assert found == groups_by_all_pairs(documents, width=5)
+    assert sum(row.kept for row in found) == 4
+
+
 def test_odd_texts_and_a_tie_with_the_threshold(spark):
     fourteen, long = words(14, 4), prose(200_000, 5)
     texts = [None, None, "", " \n", "Two Words", "two\twords", "two words two", "É", "é"]

@@ -8,11 +8,15 @@
    in linear work.
 4. In a cell of several blocks, the members that are still apart from the hub meet all the other
    members in bounded tiles, unless they have too many shingles of their own to match any.
+5. Members of another large group, too far from the hub to match any of its followers, move to a
+   cell of their own instead, where steps 3 to 5 repeat. Large groups thus stay linear work even
+   where they share buckets.
 
 No bucket is capped and no pair of documents is ever a row.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +28,14 @@ from tillcast.llm.corpus import checkpoint, fetch_documents, row_key
 from tillcast.llm.groups import into_tiles, map_groups, salted_lookup, with_group_totals
 from tillcast.llm.hashing import Shingles
 from tillcast.llm.minmax_hashing import SKETCH_TYPE, Likeness, join_labels, sketch
-from tillcast.llm.text_blocks import TextBlock, list_array, per_text, struct_array, utf8
+from tillcast.llm.text_blocks import TextBlock, list_array, offsets_of, per_text, struct_array, utf8
 
 BLOCK_DOCUMENTS = 256
 
 # Towards the size of a block, a document counts once for every so many shingles or part of that.
 _SHINGLES_PER_DOCUMENT = 2048
+# After so many moves to a new cell, the tiles compare all that is left.
+_MAX_MOVES = 4
 
 
 def near_duplicate_groups(
@@ -62,12 +68,9 @@ def _groups(documents: DataFrame, likeness: Likeness, block_documents: int) -> D
     )
 
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), utf8("text").alias("text"))
-    members = checkpoint(texts.join(_cells(sets, block_documents).hint("merge"), "node"))
-    compared = checkpoint(_compare(_blocks(members), likeness))
-    if not compared.where("apart AND n_blocks > 1").isEmpty():
-        tiles = _open_tiles(members, compared, likeness, block_documents)
-        compared = compared.union(_compare(tiles, likeness))
-    roots = smallest_reachable(compared.where("parent != node").select("node", "parent"))
+    found = _links(texts, _with_leaders(sets), likeness, block_documents)
+    links = reduce(DataFrame.union, found).where("parent != node")
+    roots = smallest_reachable(links.select("node", "parent"))
 
     components = sets.join(roots, "node", "left").selectExpr("set_digest", "nvl(parent, node) root")
     component = F.expr("if(doc_id IS NULL OR n_shingles = 0, doc_id, root)")
@@ -80,8 +83,33 @@ def _groups(documents: DataFrame, likeness: Likeness, block_documents: int) -> D
     )
 
 
-def _cells(sets: DataFrame, block_documents: int) -> DataFrame:
-    """For each document that shares a bucket, its cells and how many blocks each of them has."""
+def _links(
+    texts: DataFrame, led: DataFrame, likeness: Likeness, block_documents: int
+) -> Iterator[DataFrame]:
+    """Confirmed links that connect all the matching members of every leader's cell."""
+    for n_moves in range(_MAX_MOVES + 1):
+        members = checkpoint(texts.join(_cells(led, block_documents).hint("merge"), "node"))
+        compared = checkpoint(_compare(_blocks(members), likeness))
+        yield compared
+        split = compared.where("n_blocks > 1")
+        if split.where("apart").isEmpty():
+            return
+        if n_moves == 0:
+            standings = _standings(split)
+
+        unsettled = _unsettled(members, split.join(standings, "node", "left"), likeness)
+        moving = F.expr("distant AND standing IS NOT NULL") & F.lit(n_moves < _MAX_MOVES)
+        unsettled = checkpoint(unsettled.withColumn("moving", moving))
+        yield _compare(_open_tiles(unsettled, block_documents), likeness)
+        movers = unsettled.where("moving").select("node", "n_shingles", "hub", "standing")
+        if movers.isEmpty():
+            return
+        texts = members.select("node", "text")
+        led = with_group_totals(movers, "hub", ["node"], leader=(F.max, "standing"))
+
+
+def _with_leaders(sets: DataFrame) -> DataFrame:
+    """A row for each document and bucket that it shares, with that bucket's ``leader``."""
     member = ["node", "n_shingles"]
     entries = sets.select(*member, F.explode("buckets").alias("bucket"))
     counted = with_group_totals(entries, "bucket", ["node"], crowd=(F.sum, F.lit(1)))
@@ -91,9 +119,18 @@ def _cells(sets: DataFrame, block_documents: int) -> DataFrame:
     sharing = counted.where("crowd > 1").groupBy(member)
     sharing = checkpoint(sharing.agg(standing, F.collect_set("bucket").alias("buckets")))
     entries = sharing.withColumn("bucket", F.explode("buckets"))
-    led = with_group_totals(entries, "bucket", ["node"], leader=(F.min, "standing"))
+    return with_group_totals(entries, "bucket", ["node"], leader=(F.min, "standing"))
 
-    cells = checkpoint(led.select(*member, F.col("leader.node").alias("hub")).distinct())
+
+def _standings(split: DataFrame) -> DataFrame:
+    """The members of large groups. The largest group stands highest, and within it, its hub."""
+    standing = F.struct("n_blocks", F.expr("node = hub AS is_hub"), "node")
+    return split.where("NOT apart").groupBy("node").agg(F.max(standing).alias("standing"))
+
+
+def _cells(led: DataFrame, block_documents: int) -> DataFrame:
+    """For each document, the cells of its leaders and how many blocks each of them has."""
+    cells = checkpoint(led.selectExpr("node", "n_shingles", "leader.node AS hub").distinct())
     weighed = with_group_totals(cells, "hub", ["node"], load=(F.sum, _load(block_documents)))
     cell = F.struct("hub", F.ceil(F.col("load") / block_documents).alias("n_blocks"))
     return weighed.groupBy("node").agg(
@@ -109,20 +146,22 @@ def _blocks(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"tile": F.struct("hub", "block"), "parent": F.col("node")})
 
 
-def _open_tiles(
-    members: DataFrame, compared: DataFrame, likeness: Likeness, block_documents: int
-) -> DataFrame:
-    """Tiles in which each member that is still apart from its hub meets its whole cell."""
+def _unsettled(members: DataFrame, split: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of split cells that may have a link which the blocks have not found."""
     in_split_cell = F.exists("cells", lambda cell: cell["n_blocks"] > 1)
     hopeful = _hopeful(members.where(in_split_cell), likeness)
-    hopeful = hopeful.select("node", "text", "n_shingles", "slack")
     # A hub has met all its members already.
-    hopeful = checkpoint(hopeful.join(compared.where("n_blocks > 1 AND node != hub"), "node"))
+    return _matchable(checkpoint(hopeful.join(split.where("node != hub"), "node")), likeness)
+
+
+def _open_tiles(unsettled: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles in which each member that is apart from its hub, and stays, meets its whole cell."""
+    outer = F.expr("apart AND NOT moving")
     weighed = with_group_totals(
-        checkpoint(_matchable(hopeful, likeness).withColumn("load", _load(block_documents))),
+        unsettled.withColumn("load", _load(block_documents)),
         "hub",
         ["node"],
-        outer_load=(F.sum, F.col("load") * F.col("apart").cast("int")),
+        outer_load=(F.sum, F.col("load") * outer.cast("int")),
         cell_load=(F.sum, "load"),
     ).where("outer_load > 0")
     counted = weighed.withColumns(
@@ -131,10 +170,10 @@ def _open_tiles(
             "n_inner": F.ceil((F.col("cell_load") - F.col("outer_load")) / block_documents),
         }
     )
-    # Outer blocks come first. Inner blocks, already connected, meet only those.
+    # Outer blocks come first. Inner blocks meet only those.
     inner_block = F.col("n_outer") + _block_among("n_inner")
-    block = F.when(F.col("apart"), _block_among("n_outer")).otherwise(inner_block)
-    n_partners = F.col("n_outer") + F.col("n_inner") * F.col("apart").cast("int")
+    block = F.when(outer, _block_among("n_outer")).otherwise(inner_block)
+    n_partners = F.col("n_outer") + F.col("n_inner") * outer.cast("int")
     return into_tiles(counted, "hub", block, n_partners)
 
 
@@ -160,7 +199,9 @@ def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
     counted = members.join(private.groupBy("node").count(), "node", "left")
     n_common, needed = F.expr("n_shingles - nvl(count, 0)"), likeness.percent * F.col("n_shingles")
     slack = (100 + likeness.percent) * n_common - 2 * needed
-    return counted.where(100 * n_common >= needed).withColumn("slack", slack)
+    return counted.where(100 * n_common >= needed).select(
+        "node", "text", "n_shingles", n_common.alias("n_common"), slack.alias("slack")
+    )
 
 
 def _matchable(hopeful: DataFrame, likeness: Likeness) -> DataFrame:
@@ -168,36 +209,53 @@ def _matchable(hopeful: DataFrame, likeness: Likeness) -> DataFrame:
 
     Two members overlap by at most the common shingles of either. So their slacks must not add up to
     less than 0, and a member without slack needs a partner that is smaller by enough.
+
+    They also overlap by at most what one has of the hub plus what the other has beyond it. A member
+    is ``distant`` if that is too little for a match with any that the hub has reached.
     """
+
+    def surplus(overlap: str) -> Column:
+        return (100 + likeness.percent) * F.expr(overlap) - likeness.percent * F.col("n_shingles")
+
     bounded = with_group_totals(
         hopeful,
         "hub",
         ["node"],
         best=(F.max, "slack"),
         best_apart=(F.max, F.expr("if(apart, slack, NULL)")),
+        best_follower=(F.max, F.when(~F.col("apart"), surplus("n_common - n_of_hub"))),
         smallest=(F.min, "n_shingles"),
     )
     sized = bounded.where(f"slack + {likeness.percent} * (n_shingles - smallest) >= 0")
-    return sized.where("slack + if(apart, best, best_apart) >= 0")
+    beyond_reach = F.coalesce(surplus("n_of_hub") + F.col("best_follower") < 0, F.lit(True))
+    matchable = sized.where("slack + if(apart, best, best_apart) >= 0")
+    return matchable.select(*hopeful.columns, (F.col("apart") & beyond_reach).alias("distant"))
 
 
 def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link each ``parent`` to the smallest it reaches, and mark those ``apart`` from the hub."""
+    """Link each ``parent`` to the smallest it reaches, and mark those ``apart`` from the hub.
+
+    In the blocks of a split cell, ``n_of_hub`` counts a member's shingles that the hub has too.
+    """
 
     def compare(rows: pa.RecordBatch, tile_offsets: np.ndarray) -> pa.RecordBatch:
         sets = Shingles.of(TextBlock.of(rows["text"]), likeness.width)
         parents, apart = rows["parent"].to_numpy().copy(), np.ones(len(rows), bool)
         is_hub = rows["node"].to_numpy() == rows["hub"].to_numpy()
+        is_split, n_of_hub = rows["n_blocks"].to_numpy() > 1, np.zeros(len(rows), np.int64)
         for tile in map(slice, tile_offsets, tile_offsets[1:]):
             offsets = sets.offsets[tile.start : tile.stop + 1]
             hashes, offsets = sets.hashes[offsets[0] : offsets[-1]], offsets - offsets[0]
             parents[tile] = join_labels(hashes, offsets, parents[tile], likeness.percent)
             apart[tile] = ~np.isin(parents[tile], parents[tile][is_hub[tile]])
-        columns = [rows["hub"], rows["n_blocks"], rows["parent"], parents, apart]
-        return pa.record_batch(columns, ["hub", "n_blocks", "node", "parent", "apart"])
+            if is_split[tile.start] and is_hub[tile].any():
+                of_hub = np.isin(hashes, hashes[np.repeat(is_hub[tile], np.diff(offsets))])
+                n_of_hub[tile] = np.diff(offsets_of(of_hub)[offsets])
+        found = {"node": rows["parent"], "parent": parents, "apart": apart, "n_of_hub": n_of_hub}
+        return pa.record_batch({"hub": rows["hub"], "n_blocks": rows["n_blocks"], **found})
 
     needed = tiles.select("tile", "hub", "n_blocks", "node", "parent", "text")
-    schema = "hub long, n_blocks long, node long, parent long, apart boolean"
+    schema = "hub long, n_blocks long, node long, parent long, apart boolean, n_of_hub long"
     return map_groups(needed, "tile", compare, schema)
 
 
