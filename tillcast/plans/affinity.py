@@ -1,25 +1,33 @@
 """Which products are bought together.
 
 Counting shared baskets takes work in the square of a basket's size, and a till whose receipt number
-never advanced makes a basket of the whole range. Rare products are therefore dropped first, equal
-baskets are counted once, the very largest never form pairs, and other large ones are cut into
+never advanced makes a basket of the whole range. Small baskets, which are nearly all, are gathered
+by one shuffle and form their pairs on the spot. In the others, rare products are dropped first,
+equal baskets are counted once, the very largest never form pairs, and other large ones are cut into
 tiles. The counts are exact.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.execution import materialize, shuffle_partitions
 from tillcast.operators.lookup import lookup
+from tillcast.operators.task_sizes import CROWDED_ROWS, bounded_tasks, split_crowded
 from tillcast.plans.baskets import BASKET
 from tillcast.plans.scopes import of_known_products, of_known_stores
 from tillcast.sources.warehouse import Warehouse
 
 _BITS_IN_A_MASK = 63
+_SMALL_BASKET = 32
 
 
 def product_affinity(
-    spark: SparkSession, source: str, min_baskets: int = 5, block_products: int = 256
+    spark: SparkSession,
+    source: str,
+    min_baskets: int = 5,
+    block_products: int = 256,
+    crowded_lines: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Support, confidence and lift of each two products that share ``min_baskets``, in both orders.
 
@@ -29,28 +37,28 @@ def product_affinity(
         raise ValueError("min_baskets and block_products must be positive")
     warehouse = Warehouse(spark, source)
     bought = warehouse.sales.where("receipt IS NOT NULL AND unitssold > 0")
-    items = bought.select(*BASKET, "product_id").distinct()
-    items = materialize(of_known_stores(of_known_products(items, warehouse), warehouse))
-    sizes = materialize(items.groupBy(BASKET).agg(F.count("*").alias("size")))
+    bought = bought.where("store_id IS NOT NULL").select(*BASKET, "product_id")
+    with bounded_tasks(warehouse.sales):
+        ordinary, crowded = split_crowded(bought, BASKET, crowded_lines)
+        baskets = _as_baskets(of_known_products(ordinary, warehouse))
+        baskets = of_known_stores(baskets, warehouse).persist(StorageLevel.DISK_ONLY)
+        try:
+            is_small = F.col("size") <= min(_SMALL_BASKET, block_products)
+            items = baskets.where(~is_small).selectExpr(*BASKET, "explode(products) AS product_id")
+            if crowded is not None:
+                distinct = of_known_products(crowded.distinct(), warehouse)
+                items = items.unionByName(of_known_stores(distinct, warehouse))
+            n_baskets, products, pairs = _count(
+                baskets.where(is_small), materialize(items), min_baskets, block_products
+            )
+        finally:
+            baskets.unpersist()
 
-    # Any pair that counts is also in a basket other than these, so they are only noted as bits.
-    largest = sizes.orderBy(F.desc("size"), *BASKET).head(min(min_baskets - 1, _BITS_IN_A_MASK))
-    bits = [
-        F.when((F.col("store_id") == row.store_id) & (F.col("receipt") == row.receipt), 1 << place)
-        for place, row in enumerate(largest)
-    ]
-    bit = F.coalesce(*bits, F.lit(0))
-    counted = items.groupBy("product_id").agg(F.count("*").alias("n"), F.bit_or(bit).alias("mask"))
-    products = materialize(counted.where(F.col("n") >= min_baskets))
-    others = lookup(items.where(bit == 0), products.select("product_id"), "product_id")
-
-    pairs = _shared_baskets(others, sizes, block_products)
     pairs = lookup(pairs, products.toDF("product_id", "n_product", "mask"), "product_id")
     pairs = lookup(pairs, products.toDF("partner_id", "n_partner", "partner_mask"), "partner_id")
     both_orders = """stack(2, product_id, partner_id, n_product, n_partner,
                               partner_id, product_id, n_partner, n_product)
                      AS (product_id, partner_id, n_product, n_partner)"""
-    n_baskets = sizes.count()
     return (
         pairs.selectExpr("n_both + bit_count(mask & partner_mask) AS n_both", both_orders)
         .where(F.col("n_both") >= min_baskets)
@@ -67,8 +75,63 @@ def product_affinity(
     )
 
 
-def _shared_baskets(items: DataFrame, sizes: DataFrame, block_products: int) -> DataFrame:
-    """``n_both`` for each ``product_id`` and higher ``partner_id``, summed within tasks first."""
+def _as_baskets(lines: DataFrame) -> DataFrame:
+    """Each basket's distinct ``products`` and their number, ``size``.
+
+    A window sorts the lines once. An aggregation would sort them before the shuffle as well.
+    """
+    basket = Window.partitionBy(BASKET).orderBy("product_id")
+    whole = basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = lines.select(
+        *BASKET,
+        F.collect_list("product_id").over(whole).alias("products"),
+        F.row_number().over(basket).alias("place"),
+    )
+    last_lines = gathered.where("place = size(products)")
+    distinct = last_lines.select(*BASKET, F.array_distinct("products").alias("products"))
+    return distinct.withColumn("size", F.size("products"))
+
+
+def _count(
+    small: DataFrame, items: DataFrame, min_baskets: int, block_products: int
+) -> tuple[int, DataFrame, DataFrame]:
+    """The number of baskets, the frequent products, and the pairs that may be frequent.
+
+    ``small`` has a row per small basket, and ``items`` one per product of every other basket.
+    """
+    sizes = materialize(items.groupBy(BASKET).agg(F.count("*").alias("size")))
+
+    # Any pair that counts is also in a basket other than these, so they are only noted as bits.
+    by_size = sizes.where(F.col("size") > block_products).orderBy(F.desc("size"), *BASKET)
+    largest = by_size.head(min(min_baskets - 1, _BITS_IN_A_MASK))
+    bits = [
+        F.when((F.col("store_id") == row.store_id) & (F.col("receipt") == row.receipt), 1 << place)
+        for place, row in enumerate(largest)
+    ]
+    bit = F.coalesce(*bits, F.lit(0))
+
+    # A null product in every small basket counts those baskets in the same pass.
+    held = small.selectExpr("explode(array_append(products, bigint(NULL))) product_id", "0 bit")
+    held = held.union(items.select("product_id", bit)).groupBy("product_id")
+    counted = materialize(held.agg(F.count("*").alias("n"), F.bit_or("bit").alias("mask")))
+    n_small = sum(row.n for row in counted.where("product_id IS NULL").collect())
+    products = counted.where(F.col("product_id").isNotNull() & (F.col("n") >= min_baskets))
+
+    others = lookup(items.where(bit == 0), products.select("product_id"), "product_id")
+    pairs = (
+        small.selectExpr("products", "explode(products) AS product_id")
+        .selectExpr("product_id", "explode(products) AS partner_id", "1L AS n_both")
+        .where("product_id < partner_id")
+        .unionByName(_tiled_pairs(others, sizes, block_products))
+        .groupBy("product_id", "partner_id")
+        .agg(F.sum("n_both").alias("n_both"))
+        .where(F.col("n_both") + len(largest) >= min_baskets)
+    )
+    return n_small + sizes.count(), products, materialize(pairs)
+
+
+def _tiled_pairs(items: DataFrame, sizes: DataFrame, block_products: int) -> DataFrame:
+    """Rows that add up to ``n_both`` for each ``product_id`` and higher ``partner_id``."""
     large = sizes.where(F.col("size") > block_products)
     n_blocks = F.ceil(F.coalesce("size", F.lit(1)) / block_products)
     blocks = materialize(
@@ -92,8 +155,7 @@ def _shared_baskets(items: DataFrame, sizes: DataFrame, block_products: int) ->
         .select("*", F.explode("products").alias("one"))
         .select("one", F.explode("partners").alias("other"), "count", "same")
         .where("one < other OR NOT same")
-        .groupBy(*_in_order("one", "other"))
-        .agg(F.sum("count").alias("n_both"))
+        .select(*_in_order("one", "other"), F.col("count").alias("n_both"))
     )
 
 
