@@ -34,7 +34,7 @@ def lookup(
     Otherwise the facts are shuffled to a salted join. If the caller only sums some ``additive``
     columns, batch facts that agree in all the others are summed before that.
     """
-    if _fits_a_broadcast(dimension, max_bytes):
+    if fits_a_broadcast(dimension, max_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if additive and not facts.isStreaming:
         facts = sum_by(facts, facts.drop(*additive).columns)
@@ -42,7 +42,7 @@ def lookup(
     return _salted_join(facts, dimension.hint("merge"), keys, how)
 
 
-def _fits_a_broadcast(dimension: DataFrame, max_bytes: int) -> bool:
+def fits_a_broadcast(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measures the rows unless the size of their files leaves no doubt."""
     limit = dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
     estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.money import profit, revenue, to_euros
 from tillcast.operators.aggregates import bitmap_bit, count_bits, few_distinct
 from tillcast.operators.execution import materialize
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import fits_a_broadcast, lookup
 from tillcast.operators.quantiles import QUARTILES
 from tillcast.operators.segment_model import DEFAULT_K, segment
+from tillcast.operators.task_sizes import CROWDED_ROWS, split_crowded, tasks_for
 from tillcast.plans.scopes import of_known_stores
 from tillcast.sources.warehouse import Warehouse
 
@@ -18,35 +19,44 @@ BASKET_FEATURES = ["n_lines", "units", "revenue", "n_categories"]
 _BITS_IN_A_LONG = 64
 
 
-def receipt_baskets(spark: SparkSession, source: str) -> DataFrame:
+def receipt_baskets(
+    spark: SparkSession, source: str, crowded_lines: int = CROWDED_ROWS
+) -> DataFrame:
     """Every basket's first day, size, money and breadth.
 
-    Lines are summed per basket and product first, so a receipt number that a till never advanced
-    is spread over many tasks.
+    Baskets are short, so partial sums would be as many as the lines and much wider. The lines are
+    therefore shuffled once as they are. Only a basket of about ``crowded_lines`` or more, as under
+    a receipt number that a till never advanced, is summed per product over many tasks first.
     """
     warehouse = Warehouse(spark, source)
     products, n_categories = _with_category_marks(warehouse)
-    per_product = (
-        _basket_lines(warehouse, products)
-        .groupBy(*BASKET, "product_id", "category_mark")
-        .agg(
-            F.min("ds").alias("first_ds"),
-            F.count("*").alias("n_lines"),
-            F.sum("unitssold").alias("units"),
-            F.sum(revenue()).alias("revenue"),
-            F.sum(profit()).alias("profit"),
-        )
+    products, n_tasks = products.where("costed"), tasks_for(warehouse.sales)
+    ordinary, crowded = split_crowded(_receipted_lines(warehouse), BASKET, crowded_lines)
+    if fits_a_broadcast(products) and fits_a_broadcast(warehouse.dates):
+        lines = _described(ordinary.repartition(n_tasks, *BASKET), warehouse, products)
+    else:
+        lines = _described(ordinary, warehouse, products).repartition(n_tasks, *BASKET)
+    baskets = _roll_up(lines, n_categories)
+    if crowded is not None:
+        baskets = baskets.union(_roll_up(_described(crowded, warehouse, products), n_categories))
+    return of_known_stores(baskets, warehouse)
+
+
+def _roll_up(lines: DataFrame, n_categories: Column) -> DataFrame:
+    per_product = lines.groupBy(*BASKET, "product_id", "category_mark", "price", "cost").agg(
+        F.min("ds").alias("first_ds"),
+        F.count("*").alias("n_lines"),
+        F.sum("unitssold").alias("unitssold"),
     )
-    baskets = per_product.groupBy(*BASKET).agg(
+    return per_product.groupBy(*BASKET).agg(
         F.min("first_ds").alias("first_ds"),
         F.sum("n_lines").alias("n_lines"),
-        F.sum("units").alias("units"),
-        to_euros(F.sum("revenue")).alias("revenue"),
-        to_euros(F.sum("profit")).alias("profit"),
+        F.sum("unitssold").alias("units"),
+        to_euros(F.sum(revenue())).alias("revenue"),
+        to_euros(F.sum(profit())).alias("profit"),
         F.count("*").alias("n_products"),
         n_categories,
     )
-    return of_known_stores(baskets, warehouse)
 
 
 def basket_segments(spark: SparkSession, source: str, k: int = DEFAULT_K) -> DataFrame:
@@ -91,7 +101,14 @@ def approx_basket_quartiles(
 
 
 def _basket_lines(warehouse: Warehouse, products: DataFrame) -> DataFrame:
-    lines = warehouse.sales.where("store_id IS NOT NULL AND receipt IS NOT NULL")
+    return _described(_receipted_lines(warehouse), warehouse, products)
+
+
+def _receipted_lines(warehouse: Warehouse) -> DataFrame:
+    return warehouse.sales.where("store_id IS NOT NULL AND receipt IS NOT NULL")
+
+
+def _described(lines: DataFrame, warehouse: Warehouse, products: DataFrame) -> DataFrame:
     return lookup(lookup(lines, warehouse.dates, "date_id"), products.where("costed"), "product_id")
 
 
