@@ -84,11 +84,7 @@ class KeyedTable:
 
     def touched_by(self, change: str) -> DataFrame:
         """The keys of the rows that a change inserted or updated."""
-        commit, digest = self._latest(), _digest(change)
-        if commit.change != digest:
-            commit = self._load(int(read_marker(self.spark, self._index_entry(digest))))
-        own = {part: [commit.folder] for part, live in commit.live.items() if commit.folder in live}
-        return self._scan(own).where(F.col(_VERSION) == commit.version).select(self.keys)
+        return self._written_by(change).select(self.keys)
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         """Insert the rows with new keys and update the others. ``rows`` has each key once."""
@@ -109,6 +105,13 @@ class KeyedTable:
             if folder not in latest.live.get(part, ())
         ]
 
+    def _written_by(self, change: str) -> DataFrame:
+        commit, digest = self._latest(), _digest(change)
+        if commit.change != digest:
+            commit = self._load(int(read_marker(self.spark, self._index_entry(digest))))
+        own = {part: [commit.folder] for part, live in commit.live.items() if commit.folder in live}
+        return self._scan(own).where(F.col(_VERSION) == commit.version)
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators.execution import materialize
-from tillcast.session import apply_defaults
+from tillcast.operators.execution import materialize, shuffle_partitions
+from tillcast.operators.task_sizes import n_splits, temporarily
 from tillcast.sources.folders import exists, is_file, new_run_folder
 from tillcast.sources.keyed_table import UNPARTITIONED, KeyedTable
 from tillcast.sources.schemas import SCHEMAS, NoFilesError
@@ -16,19 +16,11 @@ from tillcast.sources.warehouse import Warehouse, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
 # By default, Spark silently ignores a file that is a week older than the newest one it has seen.
 _NO_FILE_AGE_LIMIT = "1000000d"
 
-# State that grows with the receipts belongs on the executors' disks, not on their heaps.
-_LARGE_STATE = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Adaptive execution merges them again where a micro-batch is small.
+_SHUFFLE_TASKS_PER_SPLIT = 4
 
 
 @dataclass(frozen=True)
@@ -92,41 +84,40 @@ class SalesStream:
         """A result table in the job's state folder."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys, partition)
 
-    def run(
-        self,
-        updates: DataFrame,
-        on_batch: Callable[[DataFrame, str], None],
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        large_state: bool = False,
-    ) -> None:
-        """Pass the changed rows of each micro-batch through ``condense`` to ``on_batch``.
+    def run(self, updates: DataFrame, on_batch: Callable[[DataFrame, str], None]) -> None:
+        """Pass the changed rows of each micro-batch to ``on_batch``.
 
         ``on_batch`` also gets the batch's name. If no file has arrived yet, it is given one empty
         batch, so that the job's tables exist.
         """
+        # Spark commits its state only if the batch is read in full, even when it is replayed
+        # and the tables have it already.
+        self._for_each_batch(updates, lambda rows, batch: on_batch(materialize(rows), batch))
+
+    def run_on_lines(self, on_batch: Callable[[Warehouse, str], None]) -> None:
+        """As :meth:`run`, but pass on the warehouse with each micro-batch's lines as its sales."""
+
+        def handle(lines: DataFrame, batch: str) -> None:
+            n_tasks = max(shuffle_partitions(lines), _SHUFFLE_TASKS_PER_SPLIT * n_splits(lines))
+            with temporarily(lines.sparkSession, {"spark.sql.shuffle.partitions": n_tasks}):
+                on_batch(self.warehouse.with_sales(lines), batch)
 
-        def handle(batch: DataFrame, number: int) -> None:
-            # Spark commits its state only if the batch is read in full, even when it is replayed
-            # and the tables have it already.
-            on_batch(materialize(condense(batch)), f"batch {number}")
+        self._for_each_batch(self.arriving().sale_lines, handle)
 
+    def _for_each_batch(
+        self, updates: DataFrame, on_batch: Callable[[DataFrame, str], None]
+    ) -> None:
         interval = self.feed.interval
-        writer = (
+        query = (
             updates.writeStream.outputMode("update")
-            .foreachBatch(handle)
+            .foreachBatch(lambda rows, number: on_batch(rows, f"batch {number}"))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
         )
-        # The query keeps the settings that it starts with, so the session can have its own back.
-        borrowed = apply_defaults(self.spark, _LARGE_STATE if large_state else {})
-        try:
-            query = writer.start()
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not exists(self.spark, f"{self.folder}/checkpoint/offsets/0"):
-            on_batch(condense(self.spark.createDataFrame([], updates.schema)), "nothing yet")
+            on_batch(self.spark.createDataFrame([], updates.schema), "nothing yet")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.aggregates import sum_by
-from tillcast.plans.scopes import costed_lines
+from tillcast.operators.execution import materialize
+from tillcast.operators.lookup import lookup
 from tillcast.plans.store_features import sales_features
 from tillcast.plans.store_ledger import LEDGER_KEYS, ledger_entries, lines_with_store
 from tillcast.sources.keyed_table import BY_STORE, TotalsTable
+from tillcast.sources.seen_table import SeenTable
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.sales_stream import SALES_TABLE, Feed, SalesStream
 
@@ -23,12 +25,8 @@ _STREAMED_FEATURES = [
     "active_days",
 ]
 
-# Each distinct count of the ledger: the value that it counts, and the category it is booked under.
-_DISTINCT_COUNTS = {
-    "total_receipts": ("receipt", "NULL"),
-    "active_days": ("unix_date(ds)", "NULL"),
-    "n_products_sold": ("product_id", "category"),
-}
+# The distinct counts of the ledger. The table ``seen`` tells them apart by their places here.
+_DISTINCT_COUNTS = ["total_receipts", "active_days", "n_products_sold"]
 
 
 def stream_store_features(
@@ -49,44 +47,45 @@ def stream_store_features(
 def follow_ledger(stream: SalesStream, on_change: Callable[[DataFrame, str], None]) -> None:
     """Add each micro-batch to the table ``ledger``, then pass on that of the stores it touched."""
     ledger = TotalsTable(stream.spark, f"{stream.folder}/ledger", LEDGER_KEYS, BY_STORE)
-
-    def book(increments: DataFrame, batch: str) -> None:
-        ledger.upsert(increments, batch)
-        on_change(ledger.read(matching=increments.select("store_id")), batch)
-
-    increments = ledger_increments(stream.arriving())
-    stream.run(increments, book, lambda rows: sum_by(rows, LEDGER_KEYS), large_state=True)
-
-
-def ledger_increments(arriving: Warehouse) -> DataFrame:
-    """What streaming lines add to the ledger: their amounts, and 1 for each value that is new."""
-    lines = lines_with_store(arriving).selectExpr(
-        "*", "1 AS n_lines", "int(unitssold IS NOT NULL) AS n_with_units", "0 AS n_new_products"
-    )
-    marks = ", ".join(
-        f"{which}, bigint({value}), string({category})"
-        for which, (value, category) in enumerate(_DISTINCT_COUNTS.values())
+    seen = SeenTable(stream.spark, f"{stream.folder}/seen", [*LEDGER_KEYS, "which"])
+    if ledger.exists() and not seen.exists():
+        raise ValueError(f"{stream.folder} lacks the table 'seen'; start on a new state folder")
+
+    def book(arrived: Warehouse, batch: str) -> None:
+        if not ledger.has(batch):
+            ledger.upsert(ledger_increments(arrived, seen, batch), batch)
+        on_change(ledger.read(matching=ledger.touched_by(batch).select("store_id")), batch)
+
+    stream.run_on_lines(book)
+
+
+def ledger_increments(arrived: Warehouse, seen: SeenTable, batch: str) -> DataFrame:
+    """What a micro-batch adds to the ledger: its amounts, and 1 for each value new to ``seen``."""
+    sold = materialize(
+        lines_with_store(arrived)
+        .groupBy("store_id", "product_id", "on_calendar")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count("unitssold").alias("n_with_units"),
+            F.sum("unitssold").alias("unitssold"),
+        )
     )
-    seen = costed_lines(arriving).selectExpr(
-        "store_id", f"stack({len(_DISTINCT_COUNTS)}, {marks}) AS (which, value, category)"
+    entries = ledger_entries(sold.withColumn("n_new_products", F.lit(0)), arrived)
+    counts = [f"if(which = {i}, n_new, 0) AS {name}" for i, name in enumerate(_DISTINCT_COUNTS)]
+    news = seen.add(_counted_values(arrived, sold), batch).selectExpr(*LEDGER_KEYS, *counts)
+    return sum_by(entries.unionByName(news, allowMissingColumns=True), LEDGER_KEYS)
+
+
+def _counted_values(arrived: Warehouse, sold: DataFrame) -> DataFrame:
+    """The receipts, days and products of costed lines. Only products have a ``category``."""
+    costed = arrived.products.where("costed").select("product_id", "category")
+    lines = lines_with_store(arrived).where("on_calendar")
+    lines = lines.select("store_id", "product_id", "receipt", "ds")
+    receipts_and_days = lookup(lines, costed.select("product_id"), "product_id").selectExpr(
+        "store_id", "stack(2, 0, receipt, 1, bigint(unix_date(ds))) AS (which, value)"
     )
-    counts = [f"int(which = {which}) AS {name}" for which, name in enumerate(_DISTINCT_COUNTS)]
-    news = first_sightings(seen.dropna(subset=["store_id", "value"]))
-    entries = ledger_entries(lines, arriving)
-    return entries.unionByName(news.selectExpr(*LEDGER_KEYS, *counts), allowMissingColumns=True)
-
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch where it first appears.
-
-    ``dropDuplicates`` does the same but shuffles every copy, so a busy value overloads its task.
-    An aggregation merges copies before the shuffle. The clock stands still during a micro-batch,
-    so a row is new exactly if it was first and last seen at the same time.
-    """
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+    shelves = sold.where("on_calendar").select("store_id", "product_id")
+    products = lookup(shelves, costed, "product_id").selectExpr(
+        *LEDGER_KEYS, "2 AS which", "product_id AS value"
     )
+    return receipts_and_days.unionByName(products, allowMissingColumns=True)
