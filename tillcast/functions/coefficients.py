@@ -1,6 +1,8 @@
 """Coefficients of the forecast model for one Arrow batch of series, for use inside tasks."""
 
 import logging
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tillcast.functions.additive_model import (
     WAVES,
     Wave,
 )
-from tillcast.functions.posterior_mode import posterior_mode
+from tillcast.functions.posterior_mode import Mode, posterior_mode
 
 COEFFICIENT_SCHEMA = (
     "k double, m double, sigma double, delta array<double>, "
@@ -26,7 +28,8 @@ COEFFICIENT_SCHEMA = (
 _WAVE_BOUNDS = np.cumsum([2] + [2 * wave.harmonics for wave in WAVES])
 _WAVE_SLOTS = [slice(start, stop) for start, stop in zip(_WAVE_BOUNDS, _WAVE_BOUNDS[1:])]
 _N_SMOOTH = _WAVE_BOUNDS[-1]
-_N_COLUMNS = _N_SMOOTH + MAX_CHANGEPOINTS + 1
+
+_SERIES_PER_SOLVE, _DAYS_PER_SOLVE = 1024, 1 << 15
 
 
 def with_coefficients(series: pa.RecordBatch) -> pa.RecordBatch:
@@ -34,56 +37,97 @@ def with_coefficients(series: pa.RecordBatch) -> pa.RecordBatch:
     n_obs = series["n_obs"].to_numpy()
     fitted = n_obs >= MIN_OBSERVATIONS
     usable = series.filter(pa.array(fitted))
-
-    # Stretching a column by its prior's scale gives it a unit prior; by 0, removes it.
-    stretch = np.ones((len(usable), _N_COLUMNS))
-    stretch[:, :2] = LINE_PRIOR
-    for wave, slot in zip(WAVES, _WAVE_SLOTS, strict=True):
-        stretch[:, slot] = WAVE_PRIOR * usable[wave.name].to_numpy(zero_copy_only=False)[:, None]
-    gram = _gram_matrices(usable) * stretch[:, :, None] * stretch[:, None, :]
-    mode = posterior_mode(gram, n_obs[fitted], _N_SMOOTH, rate=1 / CHANGE_PRIOR)
-    smooth = mode.smooth * stretch[:, :_N_SMOOTH]
+    shapes = [(len(usable), _N_SMOOTH), (len(usable), MAX_CHANGEPOINTS), len(usable), len(usable)]
+    mode = Mode(*map(np.zeros, shapes), np.zeros(len(usable), bool))
+    for rows, n_days in _of_like_length(n_obs[fitted]):
+        for whole, part in zip(mode, _fit(usable.take(rows), n_days), strict=True):
+            whole[rows] = part
 
     n_changes = usable["changepoints"].value_lengths().to_numpy()
-    scalars = {"k": smooth[:, 0], "m": smooth[:, 1], "sigma": mode.sigma}
-    arrays = {"delta": [row[:count] for row, count in zip(mode.sparse, n_changes, strict=True)]}
-    arrays |= {wave.column: list(smooth[:, slot]) for wave, slot in zip(WAVES, _WAVE_SLOTS)}
+    scalars = {"k": mode.smooth[:, 0], "m": mode.smooth[:, 1], "sigma": mode.sigma}
+    columns = {name: pa.array(values) for name, values in scalars.items()}
+    columns["delta"] = _as_lists(mode.sparse, n_changes)
+    for wave, slot in zip(WAVES, _WAVE_SLOTS, strict=True):
+        n_weights = np.full(len(usable), 2 * wave.harmonics)
+        columns[wave.column] = _as_lists(mode.smooth[:, slot], n_weights)
     places = pa.array(np.cumsum(fitted) - 1, mask=~fitted)
-    for name, values in (scalars | arrays).items():
-        kind = pa.float64() if name in scalars else pa.list_(pa.float64())
-        series = series.append_column(name, pa.array(values, kind).take(places))
+    for name, values in columns.items():
+        series = series.append_column(name, values.take(places))
     if not mode.converged.all():
         logging.getLogger(__name__).warning("%d fits did not converge", (~mode.converged).sum())
     return series.append_column("converged", pa.array(mode.converged).take(places))
 
 
-def _gram_matrices(series: pa.RecordBatch) -> np.ndarray:
-    """Reduce each series to the products of its regression columns, all that the fit needs."""
+def _of_like_length(n_obs: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Groups of series to solve together, each with the number of days that it is padded to.
+
+    That number follows from a series' own length, so its fit does not depend on its company.
+    """
+    step = np.maximum(2 ** np.floor(np.log2(n_obs) - 1).astype(int), 4)
+    padded = -(-n_obs // step) * step
+    for n_days in np.unique(padded).tolist():
+        rows = np.flatnonzero(padded == n_days)
+        at_most = min(max(_DAYS_PER_SOLVE // n_days, 1), _SERIES_PER_SOLVE)
+        for group in np.array_split(rows, -(-len(rows) // at_most)):
+            yield group, n_days
+
+
+def _fit(series: pa.RecordBatch, n_days: int) -> Mode:
+    """Fit series of at most ``n_days``, with no more hinges than so many days can have."""
+    n_hinges = min(n_days, MAX_CHANGEPOINTS)
+    columns = _regression_columns(series, n_days, n_hinges)
+
+    # Stretching a column by its prior's scale gives it a unit prior; by 0, removes it.
+    stretch = np.ones((len(series), columns.shape[2]))
+    stretch[:, :2] = LINE_PRIOR
+    for wave, slot in zip(WAVES, _WAVE_SLOTS, strict=True):
+        stretch[:, slot] = WAVE_PRIOR * series[wave.name].to_numpy(zero_copy_only=False)[:, None]
+    gram = columns.mT @ columns
+    gram *= stretch[:, :, None]
+    gram *= stretch[:, None, :]
+    mode = posterior_mode(gram, series["n_obs"].to_numpy(), _N_SMOOTH, rate=1 / CHANGE_PRIOR)
+    sparse = np.pad(mode.sparse, [(0, 0), (0, MAX_CHANGEPOINTS - n_hinges)])
+    return mode._replace(smooth=mode.smooth * stretch[:, :_N_SMOOTH], sparse=sparse)
+
+
+def _regression_columns(series: pa.RecordBatch, n_days: int, n_hinges: int) -> np.ndarray:
+    """A matrix per series with a row per day. Rows and hinges beyond its own are zero."""
     history, changepoints = series["history"], series["changepoints"]
     observations = history.flatten()
-    all_days = _per_series(history, observations.field("ds").cast(pa.int32()))
-    all_values = _per_series(history, observations.field("y").cast(pa.float64(), safe=False))
-    all_knots = _per_series(changepoints, changepoints.flatten().cast(pa.int32()))
-    cycles = [_one_cycle(wave) for wave in WAVES]
+    days, observed = _padded(history, observations.field("ds").cast(pa.int32()), n_days)
+    values, _ = _padded(history, observations.field("y").cast(pa.float64(), safe=False), n_days)
+    knots, is_knot = _padded(changepoints, changepoints.flatten().cast(pa.int32()), n_hinges)
+    elapsed = np.where(observed, days - days[:, :1], 0)
+    span = elapsed.max(axis=1, keepdims=True)
+    knots = np.where(is_knot, knots - days[:, :1], span)
+
+    columns = np.empty((len(series), n_days, _N_SMOOTH + n_hinges + 1))
+    columns[:, :, 0], columns[:, :, 1] = elapsed / span, 1
+    for wave, slot in zip(WAVES, _WAVE_SLOTS, strict=True):
+        columns[:, :, slot] = _one_cycle(wave).take(days % wave.cycle, axis=0)
+    hinges = np.maximum(elapsed[:, :, None] - knots[:, None, :], 0)
+    np.divide(hinges, span[:, :, None], out=columns[:, :, _N_SMOOTH:-1])
+    columns[:, :, -1] = values / series["y_scale"].to_numpy()[:, None]
+    columns[~observed] = 0
+    return columns
+
 
-    grams = np.empty((len(series), _N_COLUMNS, _N_COLUMNS))
-    for row, y_scale in enumerate(series["y_scale"].to_numpy()):
-        days, knots = all_days[row], all_knots[row]
-        span = days[-1] - days[0]
-        columns = np.zeros((len(days), _N_COLUMNS))
-        columns[:, 0], columns[:, 1] = (days - days[0]) / span, 1
-        for cycle, slot in zip(cycles, _WAVE_SLOTS, strict=True):
-            columns[:, slot] = cycle[days % len(cycle)]
-        columns[:, _N_SMOOTH : _N_SMOOTH + len(knots)] = np.maximum(days[:, None] - knots, 0) / span
-        columns[:, -1] = all_values[row] / y_scale
-        grams[row] = columns.T @ columns
-    return grams
+def _padded(lists: pa.ListArray, elements: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lists as the rows of a matrix that is filled up with zeros, and which cells are theirs."""
+    filled = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    values = elements.to_numpy()
+    matrix = np.zeros(filled.shape, values.dtype)
+    matrix[filled] = values
+    return matrix, filled
 
 
-def _per_series(lists: pa.ListArray, elements: pa.Array) -> list[np.ndarray]:
-    return np.split(elements.to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+def _as_lists(matrix: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """The first ``lengths`` cells of each row."""
+    offsets = pa.array(np.cumulative_sum(lengths, include_initial=True), pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix[np.arange(matrix.shape[1]) < lengths[:, None]])
 
 
+@cache
 def _one_cycle(wave: Wave) -> np.ndarray:
     """Sine then cosine of each harmonic, with a row for every day of the wave's cycle."""
     angles = np.outer(np.arange(wave.cycle), wave.frequencies)

@@ -31,8 +31,6 @@ MODEL_COLUMNS = [
 BAND_COLUMNS = ["yhat", "yhat_lower", "yhat_upper"]
 IS_FITTED = "status = 'fitted'"
 
-_SERIES_PER_SOLVE = 256
-
 
 def fit_models(
     series: DataFrame, weekly: Column | bool = True, yearly: Column | bool = True
@@ -62,9 +60,7 @@ def fit_models(
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _SERIES_PER_SOLVE):
-            yield with_coefficients(batch.slice(start, _SERIES_PER_SOLVE))
+    return map(with_coefficients, batches)
 
 
 def predict(models: DataFrame, days: Column | str, coverage: float = COVERAGE) -> DataFrame:

@@ -10,6 +10,7 @@ from tillcast.operators.execution import materialize
 from tillcast.operators.forecasting import IS_FITTED, fit_models, predict
 from tillcast.operators.lookup import lookup
 from tillcast.operators.series import HORIZON, days_after, pack
+from tillcast.operators.task_sizes import CROWDED_ROWS, split_crowded, tasks_for
 from tillcast.plans.daily_series import units_per_day
 from tillcast.plans.scopes import dated_lines, of_known_products, of_known_stores
 from tillcast.sources.warehouse import Warehouse
@@ -17,15 +18,24 @@ from tillcast.sources.warehouse import Warehouse
 SHELF = ["store_id", "product_id"]
 
 
-def store_product_forecast(spark: SparkSession, source: str, horizon: int = HORIZON) -> DataFrame:
+def store_product_forecast(
+    spark: SparkSession, source: str, horizon: int = HORIZON, crowded_lines: int = CROWDED_ROWS
+) -> DataFrame:
     """The units that each product should sell in each store over the next ``horizon`` days.
 
     These are very many short series. They are fitted in batches, and the total has a closed form,
     so the job never makes a row per forecast day. A day without a sale is unobserved, not zero,
     so a slow seller's forecast is its pace on the days when it sells.
+
+    Few lines share a series and a day, so they are shuffled once, straight to their series. Only a
+    series of about ``crowded_lines`` or more is summed per day over many tasks first.
     """
     warehouse = Warehouse(spark, source)
-    lines = dated_lines(warehouse).where("unitssold IS NOT NULL")
+    lines = dated_lines(warehouse).select(*SHELF, "ds", "unitssold").dropna()
+    lines, crowded = split_crowded(lines, SHELF, crowded_lines)
+    if crowded is not None:
+        lines = lines.unionByName(sum_by(crowded, [*SHELF, "ds"]))
+    lines = lines.repartition(tasks_for(warehouse.sales), *SHELF)
     series = _on_known_shelves(pack(units_per_day(lines, *SHELF), SHELF), warehouse)
     sold = F.expr("aggregate(history.y, 0L, (total, y) -> total + y)")
     return fit_models(series.withColumn("history_units", sold)).select(
