@@ -5,7 +5,7 @@ import pytest
 from tests.warehouses import HIGHEST_ID, LOWEST_ID, calendar, product, store, write_warehouse
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.seen_table import SeenTable
-from tillcast.streaming.segments import stream_online_segments
+from tillcast.streaming.segments import stream_online_segments, stream_store_segments
 
 
 def running_receipts(folder) -> str:
@@ -38,3 +38,9 @@ def test_a_ledger_without_its_seen_values_is_not_resumed(spark, small, tmp_path)
     KeyedTable(spark, f"{tmp_path}/ledger", ["id"]).upsert(spark.range(1), "batch 0")
     with pytest.raises(ValueError, match="new state folder"):
         stream_online_segments(spark, small, str(tmp_path))
+
+
+def test_rescored_segments_keep_no_state_entry_per_receipt(spark, tmp_path):
+    source, state = running_receipts(tmp_path / "warehouse"), tmp_path / "state"
+    assert stream_store_segments(spark, source, str(state)).collect() == [(1, 640, 0, 0.0)]
+    assert not (state / "checkpoint" / "state").exists()
