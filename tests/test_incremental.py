@@ -107,3 +107,13 @@ def test_a_refresh_refits_only_the_stores_in_the_load(spark, awkward, tmp_path,
     totals = from_scratch.groupBy("store_id").agg(F.sum("yhat").alias("units_next_90"))
     assert_same_table(state.where("n_obs > 1").select(totals.columns), totals)
     assert {row.units_next_90 for row in state.where("n_obs = 1").collect()} == {None}
+
+
+def test_a_table_of_many_files_is_combined_by_many_tasks(spark, tmp_path, configure):
+    table = TotalsTable(spark, str(tmp_path), ["id"])
+    for load in ("first", "second"):
+        table.upsert(spark.range(0, 1200, 1, 12).withColumn("n", F.lit(1)), load)
+    configure({"spark.sql.shuffle.partitions": "1"})
+    per_task = table.read().groupBy(F.spark_partition_id()).sum("n").collect()
+    totals = [total for _, total in per_task]
+    assert sum(totals) == 2400 and max(totals) < 2400

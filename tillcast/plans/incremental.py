@@ -18,6 +18,7 @@ from tillcast.operators.forecasting import (
     predict,
 )
 from tillcast.operators.series import HORIZON, days_after, pack
+from tillcast.operators.task_sizes import bounded_tasks
 from tillcast.plans.daily_series import sales_per_day, units_per_day
 from tillcast.plans.scopes import dated_lines, of_known_stores, priced_lines
 from tillcast.sources.keyed_table import BY_MONTH, BY_STORE, KeyedTable, TotalsTable
@@ -33,9 +34,10 @@ class StoreDailySales:
 
     def merge(self, lines: DataFrame, load: str) -> None:
         """Insert the load's new store days, and add its late lines to the days stored already."""
-        priced = priced_lines(self._warehouse.with_sales(lines), "store_id")
-        daily = sales_per_day(priced, "store_id")
-        self._table.upsert(of_known_stores(daily, self._warehouse), load)
+        with bounded_tasks(lines):
+            priced = priced_lines(self._warehouse.with_sales(lines), "store_id")
+            daily = sales_per_day(priced, "store_id")
+            self._table.upsert(of_known_stores(daily, self._warehouse), load)
 
     def read(self) -> DataFrame:
         """The table after all loads so far, with its revenue in euros."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.operators.execution import materialize
+from tillcast.operators.task_sizes import n_splits
 from tillcast.sources.folders import create_marker, exists, list_names, read_marker
 
 log = logging.getLogger(__name__)
@@ -75,12 +76,15 @@ class KeyedTable:
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         live = self._known.live if matching is None else self._live_for(matching)
-        rows = self._scan(live)
+        rows = stored = self._scan(live)
         if matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted"))
             rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        is_merged = all(len(folders) == 1 for folders in live.values())
-        return (rows if is_merged else self._combine(rows)).drop(_VERSION)
+        if any(len(folders) > 1 for folders in live.values()):
+            # A key has one row per folder at most, so combining before the shuffle saves little,
+            # and would hold all the keys of a file split in memory.
+            rows = self._combine(rows.repartition(n_splits(stored), *self.keys))
+        return rows.drop(_VERSION)
 
     def touched_by(self, change: str) -> DataFrame:
         """The keys of the rows that a change inserted or updated."""
