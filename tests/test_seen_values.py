@@ -6,6 +6,7 @@ from tests.warehouses import HIGHEST_ID, LOWEST_ID, calendar, product, store, wr
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.seen_table import SeenTable
 from tillcast.streaming.segments import stream_online_segments, stream_store_segments
+from tillcast.streaming.store_totals import stream_store_features
 
 
 def running_receipts(folder) -> str:
@@ -44,3 +45,10 @@ def test_rescored_segments_keep_no_state_entry_per_receipt(spark, tmp_path):
     source, state = running_receipts(tmp_path / "warehouse"), tmp_path / "state"
     assert stream_store_segments(spark, source, str(state)).collect() == [(1, 640, 0, 0.0)]
     assert not (state / "checkpoint" / "state").exists()
+
+
+def test_store_features_count_receipts_without_a_state_entry_each(spark, tmp_path):
+    source, state = running_receipts(tmp_path / "warehouse"), tmp_path / "state"
+    (row,) = stream_store_features(spark, source, str(state)).collect()
+    assert (row.total_receipts, row.n_products_sold, row.active_days) == (640, 1, 1)
+    assert not (state / "checkpoint" / "state").exists()
