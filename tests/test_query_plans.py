@@ -173,3 +173,9 @@ def test_generated_code_is_small_enough_for_the_jvm_to_compile(
     job(spark, small).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= 8000
+
+
+def test_the_census_widens_its_shuffle_with_its_input(medium, configure, fact_plans):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "64k"})
+    (plan,) = fact_plans(data_quality.warehouse_source, medium)
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan))) > 4
