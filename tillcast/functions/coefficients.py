@@ -28,6 +28,7 @@ COEFFICIENT_SCHEMA = (
 _WAVE_BOUNDS = np.cumsum([2] + [2 * wave.harmonics for wave in WAVES])
 _WAVE_SLOTS = [slice(start, stop) for start, stop in zip(_WAVE_BOUNDS, _WAVE_BOUNDS[1:])]
 _N_SMOOTH = _WAVE_BOUNDS[-1]
+_N_COLUMNS = _N_SMOOTH + MAX_CHANGEPOINTS + 1
 
 _SERIES_PER_SOLVE, _DAYS_PER_SOLVE = 1024, 1 << 15
 
@@ -73,35 +74,37 @@ def _of_like_length(n_obs: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
 
 
 def _fit(series: pa.RecordBatch, n_days: int) -> Mode:
-    """Fit series of at most ``n_days``, with no more hinges than so many days can have."""
-    n_hinges = min(n_days, MAX_CHANGEPOINTS)
-    columns = _regression_columns(series, n_days, n_hinges)
+    """Fit series of at most ``n_days``."""
+    columns = _regression_columns(series, n_days)
 
     # Stretching a column by its prior's scale gives it a unit prior; by 0, removes it.
-    stretch = np.ones((len(series), columns.shape[2]))
+    stretch = np.ones((len(series), _N_COLUMNS))
     stretch[:, :2] = LINE_PRIOR
     for wave, slot in zip(WAVES, _WAVE_SLOTS, strict=True):
         stretch[:, slot] = WAVE_PRIOR * series[wave.name].to_numpy(zero_copy_only=False)[:, None]
-    gram = columns.mT @ columns
+
+    # The padding is left out, as it would change the rounding, to which short series are sensitive.
+    n_obs, gram = series["n_obs"].to_numpy(), np.empty((len(series), _N_COLUMNS, _N_COLUMNS))
+    for own, length, products in zip(columns, n_obs, gram, strict=True):
+        np.matmul(own[:length].T, own[:length], out=products)
     gram *= stretch[:, :, None]
     gram *= stretch[:, None, :]
-    mode = posterior_mode(gram, series["n_obs"].to_numpy(), _N_SMOOTH, rate=1 / CHANGE_PRIOR)
-    sparse = np.pad(mode.sparse, [(0, 0), (0, MAX_CHANGEPOINTS - n_hinges)])
-    return mode._replace(smooth=mode.smooth * stretch[:, :_N_SMOOTH], sparse=sparse)
+    mode = posterior_mode(gram, n_obs, _N_SMOOTH, rate=1 / CHANGE_PRIOR)
+    return mode._replace(smooth=mode.smooth * stretch[:, :_N_SMOOTH])
 
 
-def _regression_columns(series: pa.RecordBatch, n_days: int, n_hinges: int) -> np.ndarray:
+def _regression_columns(series: pa.RecordBatch, n_days: int) -> np.ndarray:
     """A matrix per series with a row per day. Rows and hinges beyond its own are zero."""
     history, changepoints = series["history"], series["changepoints"]
     observations = history.flatten()
     days, observed = _padded(history, observations.field("ds").cast(pa.int32()), n_days)
     values, _ = _padded(history, observations.field("y").cast(pa.float64(), safe=False), n_days)
-    knots, is_knot = _padded(changepoints, changepoints.flatten().cast(pa.int32()), n_hinges)
+    knots, is_knot = _padded(changepoints, changepoints.flatten().cast(pa.int32()), MAX_CHANGEPOINTS)
     elapsed = np.where(observed, days - days[:, :1], 0)
     span = elapsed.max(axis=1, keepdims=True)
     knots = np.where(is_knot, knots - days[:, :1], span)
 
-    columns = np.empty((len(series), n_days, _N_SMOOTH + n_hinges + 1))
+    columns = np.empty((len(series), n_days, _N_COLUMNS))
     columns[:, :, 0], columns[:, :, 1] = elapsed / span, 1
     for wave, slot in zip(WAVES, _WAVE_SLOTS, strict=True):
         columns[:, :, slot] = _one_cycle(wave).take(days % wave.cycle, axis=0)
