@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from tillcast.operators.aggregates import sum_by
+from tillcast.operators.aggregates import bitmap_bit, bitmap_word, sum_by
 from tillcast.operators.execution import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_WORDS = 1 << 20
 
 # Spark estimates sizes from compressed files. In memory, rows may take this many times as much.
 _EXPANSION = 64
@@ -42,6 +43,23 @@ def lookup(
     return _salted_join(facts, dimension.hint("merge"), keys, how)
 
 
+def with_membership(facts: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
+    """Keep all facts, and say in ``flag`` whether their whole-number key is among the members.
+
+    The members become a bitmap, which has up to 64 times fewer rows, and never more. It is
+    broadcast unless it exceeds :data:`MAX_BROADCAST_WORDS` or the session allows no broadcasts.
+    """
+    word, bit = bitmap_word(F.col(key)).alias("_word"), bitmap_bit(F.col(key))
+    facts, bitmap = facts.select("*", word), members.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    is_allowed = members.sparkSession._jconf.autoBroadcastJoinThreshold() > 0
+    if is_allowed and bitmap.count() <= MAX_BROADCAST_WORDS:
+        joined = facts.join(F.broadcast(bitmap), "_word", "left")
+    else:
+        joined = _salted_join(facts, bitmap.hint("merge"), ("_word",), "left")
+    is_member = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return joined.withColumn(flag, is_member).drop("_word", "_bits")
+
+
 def fits_a_broadcast(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measures the rows unless the size of their files leaves no doubt."""
     limit = dimension.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -34,7 +34,7 @@ def temporarily(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[No
 
 def n_splits(table: DataFrame) -> int:
     """How many tasks of bounded size read a table. Give it a scan, as a shuffle would be run."""
-    with temporarily(table.sparkSession, _small_tasks(table.sparkSession)):
+    with temporarily(table.sparkSession, small_tasks(table.sparkSession)):
         return max(table.select("*").rdd.getNumPartitions(), 1)
 
 
@@ -47,7 +47,7 @@ def tasks_for(table: DataFrame) -> int:
 def bounded_tasks(table: DataFrame) -> Iterator[None]:
     """Run the block's jobs with small reads, and shuffles as wide as the table calls for."""
     wide = {"spark.sql.shuffle.partitions": tasks_for(table)}
-    with temporarily(table.sparkSession, _small_tasks(table.sparkSession) | wide):
+    with temporarily(table.sparkSession, small_tasks(table.sparkSession) | wide):
         yield
 
 
@@ -69,7 +69,7 @@ def split_crowded(
     return marked.where(~is_crowded).drop("_drawn"), marked.where(is_crowded).drop("_drawn")
 
 
-def _small_tasks(spark: SparkSession) -> dict[str, int]:
+def small_tasks(spark: SparkSession) -> dict[str, int]:
     """The sizes of file splits and shuffle reads. Smaller ones that the session has chosen stay."""
     names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes

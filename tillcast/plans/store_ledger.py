@@ -8,18 +8,27 @@ jobs from increments, and both derive their features with the same code.
 * ``total_receipts`` and ``active_days`` belong to no category and are booked under the null one.
 """
 
-from itertools import chain
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import cost_of_goods, profit, revenue
-from tillcast.operators.aggregates import bitmap_bit, bitmap_word, count_bits, per, sum_by
+from tillcast.operators.aggregates import sum_by
+from tillcast.operators.combining import combine_by
+from tillcast.operators.lookup import with_membership
+from tillcast.operators.number_sets import SET_COLUMNS, bitmaps_of, united_sizes
 from tillcast.plans.scopes import with_match
 from tillcast.sources.warehouse import Warehouse
 
 LEDGER_KEYS = ["store_id", "category"]
 
+# The distinct counts of the ledger. The column ``which`` tells them apart by their places here.
+DISTINCT_COUNTS = ["total_receipts", "active_days", "n_products_sold"]
+
+_SOLD = ["product_id", "on_calendar"]
+
 
 def store_ledger(warehouse: Warehouse, *keys: str) -> DataFrame:
     """The ledger of all sale lines from one scan, split by further ``keys`` that the lines have.
@@ -27,32 +36,64 @@ def store_ledger(warehouse: Warehouse, *keys: str) -> DataFrame:
     Each line counts towards a sum per product, a bitmap of receipts and a bitmap of days. Prices
     are looked up after that, which multiplies once per store and product instead of once per line.
     """
-    costed_products = warehouse.products.where("costed").select("product_id")
-    lines = with_match(lines_with_store(warehouse), costed_products, "product_id", "is_costed")
-    receipt, day = (
-        F.expr(f"if(is_costed AND on_calendar, {value}, NULL)")
-        for value in ("receipt", "unix_date(ds)")
-    )
     store = [*keys, "store_id"]
-    groupings = [["product_id", "on_calendar"], ["receipt_word"], ["day_word"]]
-    sums = (
-        lines.where("product_id IS NOT NULL")
-        .withColumns({"receipt_word": bitmap_word(receipt), "receipt_bit": bitmap_bit(receipt)})
-        .withColumns({"day_word": bitmap_word(day), "day_bit": bitmap_bit(day)})
-        .groupingSets([store + grouping for grouping in groupings], *store, *chain(*groupings))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count("unitssold").alias("n_with_units"),
-            per("product_id", F.sum("unitssold")).alias("unitssold"),
-            F.lit(1).alias("n_new_products"),
-            per("receipt_word", count_bits("receipt_bit")).alias("total_receipts"),
-            per("day_word", count_bits("day_bit")).alias("active_days"),
-        )
-    )
-    entries = ledger_entries(sums, warehouse, *keys, "total_receipts", "active_days")
+    sold, sets = condensed_lines(warehouse, *keys)
+    sold = sum_by(sold, [*store, *_SOLD]).withColumn("n_new_products", F.lit(1))
+    sizes = united_sizes(sets, [*store, "which"])
+    counts = sizes.select(*store, *distinct_counts("size")).drop("n_products_sold")
+    entries = counts.unionByName(ledger_entries(sold, warehouse, *keys), allowMissingColumns=True)
     return sum_by(entries, [*keys, *LEDGER_KEYS])
 
 
+def condensed_lines(warehouse: Warehouse, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """What the ledger needs of the lines, materialised from one scan, per store and ``keys``.
+
+    First come the sums per product for :func:`ledger_entries`, then the sets of the receipts and
+    days of costed lines, told apart by ``which``. In both, a key may have several partial rows.
+    """
+    store, costed = [*keys, "store_id"], warehouse.products.where("costed")
+    lines = lines_with_store(warehouse).where("product_id IS NOT NULL")
+    lines = with_membership(lines, costed, "product_id", "is_costed").select(
+        *store,
+        *_SOLD,
+        "unitssold",
+        F.expr("if(is_costed AND on_calendar, receipt, NULL) AS receipt"),
+        F.expr("if(is_costed AND on_calendar, unix_date(ds), NULL) AS day"),
+    )
+    sums = {"n_lines": "long", "n_with_units": "long", "unitssold": "decimal(38, 0)"}
+    sets = {"which": "int", **SET_COLUMNS}
+    blanks = [F.lit(None).cast(kind).alias(name) for name, kind in (sums | sets).items()]
+    schema = lines.select(*store, *_SOLD, *blanks).schema.toNullable()
+    rows = combine_by(lines, "store_id", partial(_condense, store=store), schema, warehouse.sales)
+    sold = rows.where("which IS NULL").select(*store, *_SOLD, *sums)
+    return (
+        sold.withColumn("unitssold", F.col("unitssold").cast("long")),
+        rows.where("size > 0").select(*store, *sets),
+    )
+
+
+def _condense(lines: pa.Table, store: list[str]) -> pa.Table:
+    # Arrow would let a sum of 64-bit numbers overflow silently.
+    wide = lines.append_column("units", lines["unitssold"].cast(pa.decimal128(38, 0)))
+    sums = {"count_all": "n_lines", "units_count": "n_with_units", "units_sum": "unitssold"}
+    sold = wide.group_by([*store, *_SOLD], use_threads=False).aggregate(
+        [([], "count_all"), ("units", "count"), ("units", "sum")]
+    )
+    parts = [sold.select([*store, *_SOLD, *sums]).rename_columns(sums)]
+    counted = ["receipt", "day"]
+    stores = lines.group_by(store, use_threads=False).aggregate([(c, "list") for c in counted])
+    for which, name in enumerate(counted):
+        owners = {key: stores[key] for key in store}
+        owners["which"] = pa.repeat(pa.scalar(which, pa.int32()), len(stores))
+        parts.append(pa.table(owners | bitmaps_of(stores[f"{name}_list"].combine_chunks())))
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def distinct_counts(count: str) -> list[Column]:
+    """The :data:`DISTINCT_COUNTS` of a row: ``count`` in the one that ``which`` names, else 0."""
+    return [F.expr(f"if(which = {i}, {count}, 0) AS {c}") for i, c in enumerate(DISTINCT_COUNTS)]
+
+
 def lines_with_store(warehouse: Warehouse) -> DataFrame:
     """The lines that name a store, with their ``ds``, and ``on_calendar`` if its id is known."""
     lines = warehouse.sales.where("store_id IS NOT NULL")

@@ -5,54 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.aggregates import bitmap_bit, bitmap_word
 from tillcast.operators.execution import materialize
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import with_membership
+from tillcast.operators.number_sets import as_set, each_word, page_of_word, set_of, united
 from tillcast.sources.keyed_table import _VERSION, KeyedTable
 
-# A page is a run of 1,024 words.
-_PAGE_BITS = 10
-
 
 class SeenTable(KeyedTable):
-    """Sets of whole numbers, as one row of ``bits`` per owner and ``word`` of 64 numbers.
+    """Sets of whole numbers, stored as the rows of :mod:`tillcast.operators.number_sets`.
 
     A change stores only the bits that it is the first to set. It scans the stored words, but
     shuffles only those on the pages that it has numbers in.
     """
 
     def __init__(self, spark: SparkSession, path: str, owners: Sequence[str], **options):
-        super().__init__(spark, path, [*owners, "word"], **options)
+        super().__init__(spark, path, [*owners, "page"], **options)
         self.owners = list(owners)
 
-    def add(self, values: DataFrame, change: str) -> DataFrame:
+    def add(self, values: DataFrame, change: str, sets: DataFrame | None = None) -> DataFrame:
         """Add each row's ``value``, unless null, and return per owner how many were new: ``n_new``.
 
+        ``sets`` holds further numbers, already as sets. Both are read several times.
         The latest change may be repeated after a stop, and then gives the same counts again.
         """
         if not self.has(change):
-            self.upsert(self._unseen(values.where("value IS NOT NULL")), change)
-        return self._written_by(change).groupBy(self.owners).agg(F.sum("n_new").alias("n_new"))
-
-    def _unseen(self, values: DataFrame) -> DataFrame:
-        value = F.col("value")
-        words = values.select(
-            *self.owners,
-            bitmap_word(value).alias("word"),
-            bitmap_bit(value).alias("arrived"),
-            F.lit(0).cast("long").alias("known"),
-        )
-        if self.exists():
-            page = F.shiftright("word", _PAGE_BITS).alias("page")
-            pages = materialize(words.select(page).distinct())
-            near = lookup(self._scan(self._known.live).select("*", page), pages, "page")
-            words = words.unionByName(near.selectExpr(*self.keys, "0L AS arrived", "bits AS known"))
-        unseen = words.groupBy(self.keys).agg(F.expr("bit_or(arrived) & ~bit_or(known) AS bits"))
-        return unseen.where("bits != 0").withColumn("n_new", F.bit_count("bits"))
+            arrived = values.dropna(subset="value").select(*self.owners, *set_of(F.col("value")))
+            if sets is not None:
+                arrived = arrived.unionByName(sets, allowMissingColumns=True)
+            self.upsert(self._unseen(arrived), change)
+        n_new = F.sum("n_new" if self._has_a_row_per_word() else "size").alias("n_new")
+        return self._written_by(change).groupBy(self.owners).agg(n_new)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """One row of ``bits`` per owner and ``word`` of 64 numbers."""
+        return super().read(matching).select(*self.owners, each_word())
+
+    def _unseen(self, arrived: DataFrame) -> DataFrame:
+        if not self.exists():
+            return united(arrived, self.owners)
+        if self._has_a_row_per_word():
+            words = self._scan(self._known.live).select(*self.owners, *as_set())
+            self.replace(united(words, self.owners), "words packed")
+        pages = materialize(arrived.select(each_word()).select(page_of_word()).distinct())
+        stored = self._scan(self._known.live).select(*self.owners, each_word())
+        near = with_membership(stored.select("*", page_of_word()), pages, "page", "is_near")
+        return united(arrived, self.owners, near.where("is_near").select(*self.owners, *as_set()))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.keys).agg(
-            F.bit_or("bits").alias("bits"),
-            F.max_by("n_new", _VERSION).alias("n_new"),
-            F.max(_VERSION).alias(_VERSION),
-        )
+        """Merge the committed rows. Those of a change under way stay apart, to be counted."""
+        version = F.lit(self._known.version)
+        is_committed = F.col(_VERSION) <= version
+        merged = united(rows.where(is_committed), self.owners)
+        return merged.withColumn(_VERSION, version).unionByName(rows.where(~is_committed))
+
+    def _has_a_row_per_word(self) -> bool:
+        """Whether the table has its earlier layout, which the next change converts."""
+        return any(field["name"] == "word" for field in self._known.schema["fields"])

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators.execution import materialize, shuffle_partitions
-from tillcast.operators.task_sizes import n_splits, temporarily
+from tillcast.operators.execution import materialize
+from tillcast.operators.task_sizes import small_tasks, tasks_for, temporarily
 from tillcast.sources.folders import exists, is_file, new_run_folder
 from tillcast.sources.keyed_table import UNPARTITIONED, KeyedTable
 from tillcast.sources.schemas import SCHEMAS, NoFilesError
@@ -19,9 +19,6 @@ log = logging.getLogger(__name__)
 # By default, Spark silently ignores a file that is a week older than the newest one it has seen.
 _NO_FILE_AGE_LIMIT = "1000000d"
 
-# Adaptive execution merges them again where a micro-batch is small.
-_SHUFFLE_TASKS_PER_SPLIT = 4
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -98,11 +95,12 @@ class SalesStream:
         """As :meth:`run`, but pass on the warehouse with each micro-batch's lines as its sales."""
 
         def handle(lines: DataFrame, batch: str) -> None:
-            n_tasks = max(shuffle_partitions(lines), _SHUFFLE_TASKS_PER_SPLIT * n_splits(lines))
-            with temporarily(lines.sparkSession, {"spark.sql.shuffle.partitions": n_tasks}):
+            wide = {"spark.sql.shuffle.partitions": tasks_for(lines)}
+            with temporarily(lines.sparkSession, wide):
                 on_batch(self.warehouse.with_sales(lines), batch)
 
-        self._for_each_batch(self.arriving().sale_lines, handle)
+        with temporarily(self.spark, small_tasks(self.spark)):
+            self._for_each_batch(self.arriving().sale_lines, handle)
 
     def _for_each_batch(
         self, updates: DataFrame, on_batch: Callable[[DataFrame, str], None]

@@ -9,7 +9,12 @@ from tillcast.operators.aggregates import sum_by
 from tillcast.operators.execution import materialize
 from tillcast.operators.lookup import lookup
 from tillcast.plans.store_features import sales_features
-from tillcast.plans.store_ledger import LEDGER_KEYS, ledger_entries, lines_with_store
+from tillcast.plans.store_ledger import (
+    LEDGER_KEYS,
+    condensed_lines,
+    distinct_counts,
+    ledger_entries,
+)
 from tillcast.sources.keyed_table import BY_STORE, TotalsTable
 from tillcast.sources.seen_table import SeenTable
 from tillcast.sources.warehouse import Warehouse
@@ -25,9 +30,6 @@ _STREAMED_FEATURES = [
     "active_days",
 ]
 
-# The distinct counts of the ledger. The table ``seen`` tells them apart by their places here.
-_DISTINCT_COUNTS = ["total_receipts", "active_days", "n_products_sold"]
-
 
 def stream_store_features(
     spark: SparkSession, source: str, state_folder: str | None = None, feed: Feed = SALES_TABLE
@@ -61,31 +63,16 @@ def follow_ledger(stream: SalesStream, on_change: Callable[[DataFrame, str], Non
 
 def ledger_increments(arrived: Warehouse, seen: SeenTable, batch: str) -> DataFrame:
     """What a micro-batch adds to the ledger: its amounts, and 1 for each value new to ``seen``."""
-    sold = materialize(
-        lines_with_store(arrived)
-        .groupBy("store_id", "product_id", "on_calendar")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count("unitssold").alias("n_with_units"),
-            F.sum("unitssold").alias("unitssold"),
-        )
-    )
+    sold, receipts_and_days = condensed_lines(arrived)
     entries = ledger_entries(sold.withColumn("n_new_products", F.lit(0)), arrived)
-    counts = [f"if(which = {i}, n_new, 0) AS {name}" for i, name in enumerate(_DISTINCT_COUNTS)]
-    news = seen.add(_counted_values(arrived, sold), batch).selectExpr(*LEDGER_KEYS, *counts)
-    return sum_by(entries.unionByName(news, allowMissingColumns=True), LEDGER_KEYS)
+    news = seen.add(_costed_products(arrived, sold), batch, receipts_and_days)
+    counts = news.select(*LEDGER_KEYS, *distinct_counts("n_new"))
+    return sum_by(entries.unionByName(counts, allowMissingColumns=True), LEDGER_KEYS)
 
 
-def _counted_values(arrived: Warehouse, sold: DataFrame) -> DataFrame:
-    """The receipts, days and products of costed lines. Only products have a ``category``."""
+def _costed_products(arrived: Warehouse, sold: DataFrame) -> DataFrame:
+    """The products of costed lines. Unlike receipts and days, they have a ``category``."""
     costed = arrived.products.where("costed").select("product_id", "category")
-    lines = lines_with_store(arrived).where("on_calendar")
-    lines = lines.select("store_id", "product_id", "receipt", "ds")
-    receipts_and_days = lookup(lines, costed.select("product_id"), "product_id").selectExpr(
-        "store_id", "stack(2, 0, receipt, 1, bigint(unix_date(ds))) AS (which, value)"
-    )
     shelves = sold.where("on_calendar").select("store_id", "product_id")
-    products = lookup(shelves, costed, "product_id").selectExpr(
-        *LEDGER_KEYS, "2 AS which", "product_id AS value"
-    )
-    return receipts_and_days.unionByName(products, allowMissingColumns=True)
+    products = lookup(shelves, costed, "product_id")
+    return materialize(products.selectExpr(*LEDGER_KEYS, "2 AS which", "product_id AS value"))
