@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
@@ -18,6 +18,7 @@ _ROW_OVERHEAD, _FIELD_BYTES = 32, 8
 
 # A key with a third of all rows then loads a task with under three times its fair share.
 _PARTITIONS_PER_SALT, _MIN_SALTS = 8, 16
+_MAX_BUSY_KEYS = 10_000
 
 
 def lookup(
@@ -27,6 +28,7 @@ def lookup(
     how: str = "inner",
     additive: Sequence[str] = (),
     max_bytes: int = MAX_BROADCAST_BYTES,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join batch or streaming facts to a dimension that has one row per key.
 
@@ -34,13 +36,16 @@ def lookup(
     ``spark.sql.autoBroadcastJoinThreshold`` and it takes at most ``max_bytes`` in memory.
     Otherwise the facts are shuffled to a salted join. If the caller only sums some ``additive``
     columns, batch facts that agree in all the others are summed before that.
+
+    Salting copies the dimension many times. Given a ``probe``, a table that has the facts' keys
+    about as often and is cheap to read, only the keys that are busy in it are salted and copied.
     """
     if fits_a_broadcast(dimension, max_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if additive and not facts.isStreaming:
         facts = sum_by(facts, facts.drop(*additive).columns)
     # Without the hint, Spark might trust a low estimate and broadcast after all.
-    return _salted_join(facts, dimension.hint("merge"), keys, how)
+    return _salted_join(facts, dimension.hint("merge"), keys, how, probe)
 
 
 def with_membership(facts: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
@@ -72,19 +77,32 @@ def fits_a_broadcast(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...], how: str
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: tuple[str, ...],
+    how: str,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Spread a hot key over several tasks; adaptive execution splits what is still too large.
 
     The salt is a hash of the fact row, so a retried task sends every row to the same place. It
     reads every column of the facts, so drop wide ones that are not needed first.
     """
-    n_salts = max(shuffle_partitions(facts) // _PARTITIONS_PER_SALT, _MIN_SALTS)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(n_salts)))
-    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0L, {n_salts - 1}L))"))
+    n_tasks = shuffle_partitions(facts)
+    n_salts = F.lit(max(n_tasks // _PARTITIONS_PER_SALT, _MIN_SALTS)).cast("long")
+    if probe is not None:
+        n_salts = F.when(_is_busy(probe, keys, n_tasks), n_salts).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), n_salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_busy(rows: DataFrame, keys: tuple[str, ...], n_tasks: int) -> Column:
+    """Holds for every key with over half a task's share of the rows, and for a few others."""
+    key, share = F.xxhash64(*keys), 1 / min(2 * n_tasks, _MAX_BUSY_KEYS)
+    return key.isin(rows.select(key.alias("key")).freqItems(["key"], share).first()[0])
+
+
 def _bytes_in_memory(frame: DataFrame) -> int:
     lengths = [
         F.sum(F.octet_length(F.col(field.name).cast("string")))

@@ -4,19 +4,24 @@ A row lists some ``words``, which are runs of 64 numbers, and the ``bits`` of ea
 counts those bits. An owner may have any number of rows, and they may overlap.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.aggregates import bitmap_bit, bitmap_word
+from tillcast.operators.aggregates import bitmap_bit, bitmap_word, count_bits, sum_by
 
 SET_COLUMNS = {"words": "array<long>", "bits": "array<long>", "size": "long"}
 CROWDED_WORDS = 100_000
+# A prime, so that numbers which differ only in their high bits still spread over the slots.
+PAGE_SLOTS = 1_048_573
 
 _MIN_TASK_WORDS, _MAX_TASK_WORDS = 20_000, 500_000
+# In an array, a word takes far less memory than as a row of an aggregation.
+_MAX_ARRAY_WORDS = 1_000_000
 # A page is a run of 1,024 words.
 _PAGE_BITS = 10
 
@@ -33,13 +38,7 @@ def bitmaps_of(lists: pa.ListArray) -> dict[str, pa.Array]:
     starts = np.flatnonzero(np.diff(places >> 6, prepend=-1))
     bits = np.bitwise_or.reduceat(1 << (places & 63), starts)
     rows, codes = np.divmod(places[starts] >> 6, n_words)
-    offsets = np.searchsorted(rows, np.arange(len(lists) + 1)).astype(np.int32)
-    n_before = np.cumulative_sum(np.bitwise_count(bits.view(np.uint64)), include_initial=True)
-    return {
-        "words": pa.ListArray.from_arrays(offsets, words.dictionary.take(codes)),
-        "bits": pa.ListArray.from_arrays(offsets, bits),
-        "size": pa.array(np.diff(n_before[offsets]), pa.int64()),
-    }
+    return _packed(len(lists), rows, words.dictionary.to_numpy()[codes], bits)
 
 
 def set_of(number: Column) -> list[Column]:
@@ -62,45 +61,107 @@ def page_of_word() -> Column:
     return F.shiftright("word", _PAGE_BITS).alias("page")
 
 
-def united(sets: DataFrame, owners: Sequence[str], without: DataFrame | None = None) -> DataFrame:
-    """The union of each owner's sets, less those in ``without``: a row per owner and ``page``."""
-    alone, words = _merged(sets, owners, without)
-    listed = words.groupBy(*owners, "page").agg(
-        F.collect_list(F.struct("word", "bits")).alias("listed"), _size()
-    )
-    columns = ["listed.word AS words", "listed.bits AS bits", "size"]
-    return alone.unionByName(listed.selectExpr(*owners, "page", *columns))
+def near(sets: DataFrame, others: DataFrame) -> DataFrame:
+    """Cut sets down to the pages that any of ``others`` has a number in, and perhaps a few more.
 
+    Pages share a fixed number of slots, so the tasks get a small mask however many there are.
+    """
+    pages = others.select(F.explode("words").alias("word")).select(page_of_word())
+    slots = pages.select(F.pmod("page", F.lit(PAGE_SLOTS))).distinct().toArrow()[0].to_numpy()
+    mask, n_slots = np.packbits(np.bincount(slots, minlength=PAGE_SLOTS)), PAGE_SLOTS
 
-def united_sizes(sets: DataFrame, owners: Sequence[str]) -> DataFrame:
-    """As :func:`united`, but only the ``size`` of each row."""
-    alone, words = _merged(sets, owners)
-    return alone.drop("words", "bits").unionByName(words.groupBy(*owners, "page").agg(_size()))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_used = np.unpackbits(mask).view(bool)
+        for batch in batches:
+            rows, words, bits = _listed(batch)
+            kept = is_used[(words >> _PAGE_BITS) % n_slots]
+            yield _refilled(batch, rows[kept], words[kept], bits[kept])
 
+    return sets.mapInArrow(cut, sets.schema).where("size > 0")
 
-def _size() -> Column:
-    return F.sum(F.bit_count("bits")).alias("size")
 
+def united(sets: DataFrame, owners: Sequence[str], without: DataFrame | None = None) -> DataFrame:
+    """The union of each owner's sets, less those in ``without``: a row per owner and ``page``.
 
-def _merged(
-    sets: DataFrame, owners: Sequence[str], without: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The sets that meet no other and so stay as they are, and the words left of all the rest."""
-    rows = sets.select(*owners, *SET_COLUMNS, F.lit(False).alias("_less"))
+    Scattered numbers have a word each, so the sets are merged as arrays and never as rows of words.
+    """
+    rows, keys = sets.select(*owners, *SET_COLUMNS, F.lit(False).alias("_less")), [*owners, "page"]
     if without is not None:
         rows = rows.union(without.select(*owners, *SET_COLUMNS, F.lit(True)))
-    rows = _gathered(rows, owners)
-    left = F.expr("bit_or(bits) & ~bit_or(if(_less, bits, 0)) AS bits")
-    # Both sides read all the columns, and so share one shuffle.
-    words = rows.where("_n_rows > 1 AND size > 0").select(*owners, "page", "_less", each_word())
-    return (
-        rows.where("_n_rows = 1 AND NOT _less").drop("_n_rows", "_less"),
-        words.groupBy(*owners, "page", "word").agg(left).where("bits != 0"),
-    )
+    ordered = _gathered(rows, owners, _MAX_ARRAY_WORDS)[0].sortWithinPartitions(*keys, "_less")
+    merged = ordered.mapInArrow(partial(_merge_sorted, keys=keys), ordered.schema)
+    return merged.where("size > 0").drop("_less")
+
+
+def united_sizes(sets: DataFrame, owners: Sequence[str]) -> DataFrame:
+    """As :func:`united`, but only the ``size`` of each row. A set that meets no other has it."""
+    rows, keys = _gathered(sets.select(*owners, *SET_COLUMNS), owners, _MAX_TASK_WORDS)
+    rows = rows.withColumn("_n_rows", F.count("*").over(Window.partitionBy(*keys)))
+    words = rows.where("_n_rows > 1 AND size > 0").select(*owners, "page", each_word())
+    words = words.groupBy(*owners, "page", "word").agg(count_bits("bits").alias("size"))
+    alone = rows.where("_n_rows = 1").select(*owners, "size", "page")
+    return alone.unionByName(sum_by(words.drop("word"), [*owners, "page"]))
+
+
+def _merge_sorted(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """A batch's last set may go on in the next. That is sound as the rows that remove come last."""
+    unfinished = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()
+        merged = _merge_neighbours(rows, keys)
+        unfinished = [merged.take([len(merged) - 1])]
+        yield merged[:-1]
+    yield from unfinished
+
+
+def _merge_neighbours(sets: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
+    """One row for each run of rows with the same keys, which may be null."""
+    opens = np.arange(len(sets)) == 0
+    for key in keys:
+        opens[1:] |= np.diff(sets[key].dictionary_encode("encode").indices.to_numpy()) != 0
+    rows, words, bits = _listed(sets)
+    runs, codes = (np.cumsum(opens) - 1)[rows], pa.array(words).dictionary_encode()
+    places = runs * len(codes.dictionary) + codes.indices.to_numpy()
+    order = np.argsort(places)
+    starts = np.flatnonzero(np.diff(places[order], prepend=-1))
+    less = bits * sets["_less"].to_numpy(zero_copy_only=False)[rows]
+    held, removed = (np.bitwise_or.reduceat(part[order], starts) for part in (bits, less))
+    left = held & ~removed
+    kept = order[starts[left != 0]]
+    return _refilled(sets.filter(opens), runs[kept], words[kept], left[left != 0])
+
+
+def _listed(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the word and the bits of every word in some sets."""
+    words, bits = (sets[name].flatten().to_numpy() for name in ("words", "bits"))
+    return np.repeat(np.arange(len(sets)), sets["words"].value_lengths().to_numpy()), words, bits
+
+
+def _refilled(
+    sets: pa.RecordBatch, rows: np.ndarray, words: np.ndarray, bits: np.ndarray
+) -> pa.RecordBatch:
+    """The same owners with these words in place of their own."""
+    columns = dict(zip(sets.column_names, sets.columns, strict=True))
+    return pa.record_batch(columns | _packed(len(sets), rows, words, bits)).cast(sets.schema)
+
+
+def _packed(
+    n_rows: int, rows: np.ndarray, words: np.ndarray, bits: np.ndarray
+) -> dict[str, pa.Array]:
+    """The :data:`SET_COLUMNS` for words that are in the order of their ``rows``."""
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    n_before = np.cumulative_sum(np.bitwise_count(bits.view(np.uint64)), include_initial=True)
+    return {
+        "words": pa.ListArray.from_arrays(offsets, words),
+        "bits": pa.ListArray.from_arrays(offsets, bits),
+        "size": pa.array(np.diff(n_before[offsets]), pa.int64()),
+    }
 
 
-def _gathered(sets: DataFrame, owners: Sequence[str]) -> DataFrame:
-    """Partition by owner and ``page``, and count the ``_n_rows`` of each. Reads ``sets`` twice.
+def _gathered(
+    sets: DataFrame, owners: Sequence[str], task_words: int
+) -> tuple[DataFrame, Sequence[str]]:
+    """Partition by owner and ``page``, and name the keys that this took. Reads ``sets`` twice.
 
     Most owners' rows are shuffled as they are, under a null page. An owner that lists more than
     :data:`CROWDED_WORDS` is dealt page by page, so that no task or row has to hold it whole.
@@ -113,12 +174,11 @@ def _gathered(sets: DataFrame, owners: Sequence[str]) -> DataFrame:
         F.coalesce(F.sum("n_words"), F.lit(0)), F.collect_list(F.when(is_crowded, F.col("owner")))
     ).first()
     n_cores = sets.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_words // _MAX_TASK_WORDS + 1, min(n_words // _MIN_TASK_WORDS, n_cores))
+    n_tasks = max(n_words // task_words + 1, min(n_words // _MIN_TASK_WORDS, n_cores))
 
     dealt, keys = sets.withColumn("page", F.lit(None).cast("long")), owners
     if crowded:
         words = sets.where(owner.isin(crowded)).select(*carried, each_word())
         paged = words.select(*carried, *as_set(), page_of_word())
         dealt, keys = dealt.where(~owner.isin(crowded)).unionByName(paged), [*owners, "page"]
-    n_rows = F.count("*").over(Window.partitionBy(*keys))
-    return dealt.repartition(n_tasks, *keys).withColumn("_n_rows", n_rows)
+    return dealt.repartition(n_tasks, *keys), keys

@@ -60,7 +60,9 @@ def of_known_products(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lookup(rows, warehouse.products.select("product_id"), "product_id")
 
 
-def with_match(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+def with_match(
+    rows: DataFrame, dimension: DataFrame, key: str, flag: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Keep all rows, add the dimension's columns, and say in ``flag`` whether the key matched."""
-    matched = lookup(rows, dimension.withColumn(flag, F.lit(True)), key, how="left")
+    matched = lookup(rows, dimension.withColumn(flag, F.lit(True)), key, how="left", probe=probe)
     return matched.withColumn(flag, F.col(flag).isNotNull())

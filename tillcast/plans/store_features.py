@@ -149,27 +149,35 @@ def feature_table(warehouse: Warehouse, categories: Sequence[str] | None = None)
 
 
 def features_from_ledger(
-    ledger: DataFrame, warehouse: Warehouse, categories: Sequence[str] | None = None
+    ledger: DataFrame,
+    warehouse: Warehouse,
+    categories: Sequence[str] | None = None,
+    stock: DataFrame | None = None,
 ) -> DataFrame:
-    """Derive and materialise the feature table. A missing number is 0; missing text stays null."""
+    """Derive and materialise the feature table. A missing number is 0; missing text stays null.
+
+    A caller that needs many such tables can pass the :func:`inventory_features` as ``stock``.
+    """
     # Stores that get no row still have a say in the categories, so they are dropped last.
-    sellers = materialize(_sellers(ledger, warehouse))
+    sellers = materialize(_sellers(ledger, warehouse, stock))
     shares = shares_of(categories_in(sellers) if categories is None else categories)
     return _trading(sellers).select("*", shares).drop("mix")
 
 
-def store_profiles(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_profiles(
+    ledger: DataFrame, warehouse: Warehouse, stock: DataFrame | None = None
+) -> DataFrame:
     """The feature table with the map ``mix`` in place of ``shares``, open to new categories."""
-    return _trading(_sellers(ledger, warehouse))
+    return _trading(_sellers(ledger, warehouse, stock))
 
 
-def _sellers(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _sellers(ledger: DataFrame, warehouse: Warehouse, stock: DataFrame | None) -> DataFrame:
     return (
         category_shares(ledger)
         .groupBy("store_id")
         .agg(*_sales_measures(), _share_map())
         .transform(with_ratios)
-        .join(inventory_features(warehouse), "store_id", "left")
+        .join(inventory_features(warehouse) if stock is None else stock, "store_id", "left")
         .join(warehouse.stores.withColumn("is_known", F.lit(True)), "store_id", "left")
     )
 

@@ -38,17 +38,18 @@ def store_ledger(warehouse: Warehouse, *keys: str) -> DataFrame:
     """
     store = [*keys, "store_id"]
     sold, sets = condensed_lines(warehouse, *keys)
-    sold = sum_by(sold, [*store, *_SOLD]).withColumn("n_new_products", F.lit(1))
+    sold = with_products(sum_by(sold, [*store, *_SOLD]), warehouse, probe=sold)
+    sold = sold.withColumn("n_new_products", F.lit(1))
     sizes = united_sizes(sets, [*store, "which"])
     counts = sizes.select(*store, *distinct_counts("size")).drop("n_products_sold")
-    entries = counts.unionByName(ledger_entries(sold, warehouse, *keys), allowMissingColumns=True)
+    entries = counts.unionByName(ledger_entries(sold, *keys), allowMissingColumns=True)
     return sum_by(entries, [*keys, *LEDGER_KEYS])
 
 
 def condensed_lines(warehouse: Warehouse, *keys: str) -> tuple[DataFrame, DataFrame]:
     """What the ledger needs of the lines, materialised from one scan, per store and ``keys``.
 
-    First come the sums per product for :func:`ledger_entries`, then the sets of the receipts and
+    First come the sums per product for :func:`with_products`, then the sets of the receipts and
     days of costed lines, told apart by ``which``. In both, a key may have several partial rows.
     """
     store, costed = [*keys, "store_id"], warehouse.products.where("costed")
@@ -100,8 +101,13 @@ def lines_with_store(warehouse: Warehouse) -> DataFrame:
     return with_match(lines, warehouse.dates, "date_id", "on_calendar")
 
 
-def ledger_entries(sold: DataFrame, warehouse: Warehouse, *carried: str) -> DataFrame:
-    """Price rows that each stand for some lines of one store and product.
+def with_products(sold: DataFrame, warehouse: Warehouse, probe: DataFrame) -> DataFrame:
+    """Add each product's columns and ``is_known``. ``probe`` has the materialised sums."""
+    return with_match(sold, warehouse.products, "product_id", "is_known", probe)
+
+
+def ledger_entries(sold: DataFrame, *carried: str) -> DataFrame:
+    """Price rows :func:`with_products` that each stand for some lines of one store and product.
 
     ``sold`` has ``on_calendar``, ``unitssold``, and the counts ``n_lines``, ``n_with_units`` and
     ``n_new_products``. A row without a known product adds nothing but its ``carried`` columns.
@@ -116,7 +122,7 @@ def ledger_entries(sold: DataFrame, warehouse: Warehouse, *carried: str) -> Data
         "profit": profit(),
     }
     counts = F.expr("costed AND on_calendar")
-    return with_match(sold, warehouse.products, "product_id", "is_known").select(
+    return sold.select(
         *LEDGER_KEYS,
         *carried,
         F.expr("if(is_known, unitssold, NULL) AS cat_units"),

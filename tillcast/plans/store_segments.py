@@ -112,9 +112,11 @@ def segment_stores(
     return segment(stores, ["store_id"], model_features(stores), k, search)
 
 
-def features_for(model: SegmentModel, ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
+def features_for(
+    model: SegmentModel, ledger: DataFrame, warehouse: Warehouse, stock: DataFrame | None = None
+) -> DataFrame:
     """The feature table as a model knows it: new categories are ignored, absent ones are 0."""
-    return features_from_ledger(ledger, warehouse, categories_of(model.scaler.features))
+    return features_from_ledger(ledger, warehouse, categories_of(model.scaler.features), stock)
 
 
 def label_stores(

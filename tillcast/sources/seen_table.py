@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.execution import materialize
-from tillcast.operators.lookup import with_membership
-from tillcast.operators.number_sets import as_set, each_word, page_of_word, set_of, united
+from tillcast.operators.number_sets import SET_COLUMNS, as_set, each_word, near, set_of, united
 from tillcast.sources.keyed_table import _VERSION, KeyedTable
 
 
@@ -46,10 +45,8 @@ class SeenTable(KeyedTable):
         if self._has_a_row_per_word():
             words = self._scan(self._known.live).select(*self.owners, *as_set())
             self.replace(united(words, self.owners), "words packed")
-        pages = materialize(arrived.select(each_word()).select(page_of_word()).distinct())
-        stored = self._scan(self._known.live).select(*self.owners, each_word())
-        near = with_membership(stored.select("*", page_of_word()), pages, "page", "is_near")
-        return united(arrived, self.owners, near.where("is_near").select(*self.owners, *as_set()))
+        stored = self._scan(self._known.live).select(*self.owners, *SET_COLUMNS)
+        return united(arrived, self.owners, materialize(near(stored, arrived)))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Merge the committed rows. Those of a change under way stay apart, to be counted."""

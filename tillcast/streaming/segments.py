@@ -1,5 +1,8 @@
 """Store segments kept current, under a saved model or under centres that move with the stream."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.execution import materialize
@@ -9,6 +12,7 @@ from tillcast.plans.store_features import (
     RATIOS,
     categories_in,
     categories_of,
+    inventory_features,
     share_features,
     shares_of,
     store_profiles,
@@ -42,9 +46,10 @@ def stream_store_segments(
     if not saved.exists():
         return stream.postponed(_SEGMENT_SCHEMA)
     model, table = saved.load(), stream.table("segments", ["store_id"], BY_STORE)
+    stock = _standing_stock(stream)
 
     def rescore(ledger: DataFrame, batch: str) -> None:
-        scored = model.score(features_for(model, ledger, stream.warehouse))
+        scored = model.score(features_for(model, ledger, stream.warehouse, stock()))
         table.upsert(scored.select(_SEGMENT_COLUMNS), batch)
 
     follow_ledger(stream, rescore)
@@ -74,9 +79,10 @@ def stream_online_segments(
         raise ValueError(f"memory must lie between 0 and 1, not {memory}")
     stream = SalesStream(spark, source, "stream_online_segments", state_folder, feed)
     saved, profiles = _online_state(spark, stream.folder)
+    stock = _standing_stock(stream)
 
     def adapt(ledger: DataFrame, batch: str) -> None:
-        touched = store_profiles(ledger, stream.warehouse)
+        touched = store_profiles(ledger, stream.warehouse, stock())
         touched = materialize(touched.select("store_id", "total_rows", *RATIOS, "mix"))
         # The model is saved first, as it needs the touched stores' earlier profiles.
         if not saved.has(batch):
@@ -103,6 +109,11 @@ def online_segments(spark: SparkSession, state_folder: str) -> DataFrame:
     return model.score(stores).select(_SEGMENT_COLUMNS)
 
 
+def _standing_stock(stream: SalesStream) -> Callable[[], DataFrame]:
+    """The inventory stands still, so it is summed once, when a micro-batch first asks for it."""
+    return cache(lambda: materialize(inventory_features(stream.warehouse)))
+
+
 def _online_state(spark: SparkSession, folder: str) -> tuple[SavedModels, KeyedTable]:
     profiles = KeyedTable(spark, f"{folder}/profiles", ["store_id"], BY_STORE)
     return SavedModels(spark, f"{folder}/model"), profiles

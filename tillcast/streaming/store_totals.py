@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.aggregates import sum_by
 from tillcast.operators.execution import materialize
-from tillcast.operators.lookup import lookup
 from tillcast.plans.store_features import sales_features
 from tillcast.plans.store_ledger import (
     LEDGER_KEYS,
     condensed_lines,
     distinct_counts,
     ledger_entries,
+    with_products,
 )
 from tillcast.sources.keyed_table import BY_STORE, TotalsTable
 from tillcast.sources.seen_table import SeenTable
@@ -64,15 +64,14 @@ def follow_ledger(stream: SalesStream, on_change: Callable[[DataFrame, str], Non
 def ledger_increments(arrived: Warehouse, seen: SeenTable, batch: str) -> DataFrame:
     """What a micro-batch adds to the ledger: its amounts, and 1 for each value new to ``seen``."""
     sold, receipts_and_days = condensed_lines(arrived)
-    entries = ledger_entries(sold.withColumn("n_new_products", F.lit(0)), arrived)
-    news = seen.add(_costed_products(arrived, sold), batch, receipts_and_days)
+    sold = materialize(with_products(sold, arrived, probe=sold))
+    entries = ledger_entries(sold.withColumn("n_new_products", F.lit(0)))
+    news = seen.add(_costed_products(sold), batch, receipts_and_days)
     counts = news.select(*LEDGER_KEYS, *distinct_counts("n_new"))
     return sum_by(entries.unionByName(counts, allowMissingColumns=True), LEDGER_KEYS)
 
 
-def _costed_products(arrived: Warehouse, sold: DataFrame) -> DataFrame:
+def _costed_products(sold: DataFrame) -> DataFrame:
     """The products of costed lines. Unlike receipts and days, they have a ``category``."""
-    costed = arrived.products.where("costed").select("product_id", "category")
-    shelves = sold.where("on_calendar").select("store_id", "product_id")
-    products = lookup(shelves, costed, "product_id")
-    return materialize(products.selectExpr(*LEDGER_KEYS, "2 AS which", "product_id AS value"))
+    costed = sold.where("costed AND on_calendar")
+    return costed.selectExpr(*LEDGER_KEYS, "2 AS which", "product_id AS value")
